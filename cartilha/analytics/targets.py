@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.analytics.units import lasting_units
 from cartilha.functions.indicators import gap, required_growth
+from cartilha.functions.literals import decode
 from cartilha.functions.numeric import clamp, round2, round6
 from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
@@ -67,25 +68,20 @@ def horizon_scenarios(
 
 def target_trajectory(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
     """Each unit's yearly targets beside its straight-line projection, and its first missed year."""
-    rate = F.col("current_rate")
-    pace = rate - F.col("base_rate")
-    steps, misses = [], []
-    for year in programme.target_years:
-        target = F.col(target_column(year))
-        projected = round2(clamp(rate + (year - programme.current_year) * pace, 0.0, 100.0))
-        steps.append(
-            F.struct(
-                F.lit(year).alias("target_year"),
-                target.alias("target"),
-                projected.alias("projected"),
-                gap(projected, target).alias("gap"),
-            )
-        )
-        misses.append(F.when(steps[-1]["gap"] < 0, year))
-    path = _units_with_targets(spark, source, programme).select(
-        *UNIT_KEY, F.inline(F.array(*steps)), F.coalesce(*misses).alias("first_miss")
+    rate, year = F.col("current_rate"), F.col("target_year")
+    projected = rate + (year - programme.current_year) * (rate - F.col("base_rate"))
+    target = decode(year, {due: F.col(target_column(due)) for due in programme.target_years})
+    path = (
+        _units_with_targets(spark, source, programme)
+        .withColumn("target_year", F.explode(F.lit(list(programme.target_years))))
+        .select(*UNIT_KEY, year, target.alias("target"), round2(clamp(projected, 0.0, 100.0)).alias("projected"))
+    )
+    first_miss = F.min(F.when(F.col("gap") < 0, year)).over(Window.partitionBy(*UNIT_KEY))
+    return (
+        having(path, "target")
+        .withColumn("gap", gap(F.col("projected"), F.col("target")))
+        .withColumn("first_miss", first_miss)
     )
-    return having(path, "target")
 
 
 def equalization_floor(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:

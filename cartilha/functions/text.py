@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartilha.functions.literals import literal
+
 # The ways in which deliveries write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -25,7 +27,8 @@ def named(column_name: str) -> Column:
 
 def missing_to_null(text: Column) -> Column:
     """Null for the tokens that stand for a missing value. Padded tokens are ordinary text."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    # For a dozen columns, `isin` generates a method too long for the JVM to compile.
+    return F.when(~F.array_contains(literal(MISSING_TOKENS, "array<string>"), text), text)
 
 
 def is_integer(text: Column) -> Column:

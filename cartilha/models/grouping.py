@@ -50,7 +50,7 @@ def vulnerability_cluster_count(
     """Split municipalities into 2 to `most` groups, and mark the split with the best variance ratio."""
     points, axes = standardized(materialize(vulnerability_features(spark, source, programme)), _FEATURES)
     different = points.select(*axes).distinct().limit(most + 1).count()
-    splits = dict(sorted(kmeans(points, axes, _START_ORDER, range(2, different)).items()))
+    splits = kmeans(points, axes, _START_ORDER, range(2, different))
     chosen = max(splits, key=lambda count: splits[count].variance_ratio(), default=None)
     options = [
         F.struct(F.lit(count), split.label(axes), F.lit(split.variance_ratio()), F.lit(count == chosen))

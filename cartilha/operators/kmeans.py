@@ -6,20 +6,20 @@ start from equal slices of a given order, and each pass over the points advances
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartilha.functions.literals import literal
-from cartilha.functions.numeric import add_up
+from cartilha.functions.numeric import add_up, square
 from cartilha.operators.ordered import running_totals
 
 type Centres = list[list[float]]
 
-_CENTRES = "array<array<double>>"
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -28,25 +28,21 @@ class Clustering:
     centres: Centres
     means: Centres
     sizes: list[int]
-    within_squares: float
+    squares_to_centres: float
 
     def variance_ratio(self) -> float:
-        """The Calinski-Harabasz score of centred points: higher means better separated."""
-        between = sum(
-            size * sum(value**2 for value in mean)
-            for size, mean in zip(self.sizes, self.means, strict=True)
-        )
-        count = len(self.sizes)
-        return (between / (count - 1)) / (self.within_squares / (sum(self.sizes) - count))
+        """The Calinski-Harabasz score: higher means better separated."""
+        sizes, means = np.array(self.sizes), np.array(self.means)
+        between = sizes @ np.square(means - np.average(means, axis=0, weights=sizes)).sum(axis=1)
+        within = self.squares_to_centres - sizes @ np.square(means - self.centres).sum(axis=1)
+        return float((between / (len(sizes) - 1)) / (within / (sizes.sum() - len(sizes))))
 
     def label(self, axes: Sequence[str]) -> Column:
         """A point's cluster, numbered from 1 by ascending mean on the first axis."""
         numbers = [sorted(self.means).index(mean) + 1 for mean in self.means]
-        distances = F.transform(
-            literal(self.centres, _CENTRES),
-            lambda centre: add_up((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(axes)),
-        )
-        return literal(numbers, "array<int>")[_smallest(distances)]
+        distances = _squared_distances(self.centres, axes)
+        nearest = F.array_position(distances, F.array_min(distances)).cast("int")
+        return F.element_at(literal(numbers, "array<int>"), nearest)
 
 
 def kmeans(
@@ -61,64 +57,75 @@ def kmeans(
     A count is done when no cluster is empty and at most `unsettled_share` of the points are nearer
     to another cluster's mean than to their own. Only cluster statistics leave the executors.
     """
-    if not counts:
-        return {}
-    statistics = [
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, axes)).alias("mean"),
-        (add_up(map(F.var_pop, axes)) * F.count("*")).alias("squares"),
-        F.count_if(F.col("cluster") != F.col("earlier_cluster")).alias("moved"),
-    ]
-
-    def describe(assigned: DataFrame) -> dict[int, list[Row]]:
-        clusters = defaultdict(list)
-        for row in sorted(assigned.groupBy("k", "cluster").agg(*statistics).collect()):
-            clusters[row.k].append(row)
-        return clusters
-
-    ranked = running_totals(points, [], start_order, points=F.lit(1))
-    equal_slice = F.expr("(points_through - 1) * k DIV points_total")
-    sliced = ranked.withColumn("k", F.explode(F.lit(list(counts))))
-    start = describe(sliced.withColumns({"cluster": equal_slice, "earlier_cluster": equal_slice}))
-    centres = {count: [cluster.mean for cluster in start[count]] for count in counts}
-
-    distances = {name: _squared_distances(name, axes, max(counts)) for name in ("centres", "earlier")}
-    assignment = {"cluster": _smallest(distances["centres"]), "earlier_cluster": _smallest(distances["earlier"])}
-    candidates: dict[int, Clustering] = {}
+    centres = _slice_means(points, axes, start_order, counts) if counts else {}
+    splits: dict[int, Clustering] = {}
     while centres:
-        runs = [
-            {"k": count, "centres": now, "earlier": candidates[count].centres if count in candidates else now}
-            for count, now in centres.items()
-        ]
-        run_type = f"array<struct<k:int, centres:{_CENTRES}, earlier:{_CENTRES}>>"
-        assigned = points.select(*axes, F.inline(literal(runs, run_type))).withColumns(assignment)
-        for count, clusters in describe(assigned).items():
+        earlier = {count: split.centres for count, split in splits.items()}
+        for count, clusters in _assign(points.select(*axes), centres, earlier).items():
             means, sizes = [row.mean for row in clusters], [row.size for row in clusters]
             moved = sum(row.moved for row in clusters)
-            if count in candidates and moved <= unsettled_share * sum(sizes):
+            if count in splits and moved <= unsettled_share * sum(sizes):
                 del centres[count]
             elif len(clusters) == count:
-                within = sum(row.squares for row in clusters)
-                candidates[count] = Clustering(centres[count], means, sizes, within)
+                splits[count] = Clustering(centres[count], means, sizes, sum(row.squares for row in clusters))
                 centres[count] = means
             else:
-                # An emptied cluster starts again from the point that is served worst.
-                served = F.struct(F.array_min(distances["centres"]), *axes)
-                [[_, *farthest]] = assigned.where(F.col("k") == count).agg(F.max(served)).first()
-                candidates.pop(count, None)
-                centres[count] = [*means, farthest]
-    return candidates
-
-
-def _squared_distances(centres: str, axes: Sequence[str], most: int) -> Column:
-    """Spelled out, null beyond the last centre, so that one compiled plan serves every pass."""
-
-    def to_centre(number: int) -> str:
-        offsets = [f"({axis} - get({centres}, {number})[{at}])" for at, axis in enumerate(axes)]
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-    return F.array(*[F.expr(to_centre(number)) for number in range(most)])
-
-
-def _smallest(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+                splits.pop(count, None)
+                centres[count] = [*means, _farthest_point(points, axes, means)]
+    return dict(sorted(splits.items()))
+
+
+def _slice_means(
+    points: DataFrame, axes: Sequence[str], order: Sequence[str], counts: Sequence[int]
+) -> dict[int, Centres]:
+    slices = (
+        running_totals(points, [], order, points=F.lit(1))
+        .withColumn("k", F.explode(F.lit(list(counts))))
+        .groupBy("k", F.expr("(points_through - 1) * k DIV points_total"))
+        .agg(F.array(*map(F.avg, axes)))
+    )
+    found = sorted(slices.collect())
+    return {count: [mean for k, _, mean in found if k == count] for count in counts}
+
+
+def _assign(points: DataFrame, centres: Mapping[int, Centres], earlier: Mapping[int, Centres]) -> dict[int, list[Row]]:
+    """One pass: the statistics of every count's non-empty clusters, and how many points have moved."""
+    axes = points.columns
+    runs = [(count, np.array(now), np.array(earlier.get(count, now))) for count, now in centres.items()]
+
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_numpy() for column in batch.columns]
+            for count, *both in runs:
+                now, before = (sum(np.subtract.outer(x, c) ** 2 for x, c in zip(columns, at.T, strict=True)) for at in both)
+                cluster = now.argmin(axis=1)
+                amounts = {"size": np.ones(len(cluster)), "moved": cluster != before.argmin(axis=1), "squares": now.min(axis=1)}
+                amounts.update(zip(axes, columns, strict=True))
+                sums = {name: np.bincount(cluster, amount, minlength=count) for name, amount in amounts.items()}
+                yield pa.record_batch({"k": np.full(count, count), "cluster": np.arange(count), **sums})
+
+    schema = ", ".join(["k bigint, cluster bigint", *[f"{name} double" for name in ("size", "moved", "squares", *axes)]])
+    totals = points.mapInArrow(batch_sums, schema).where("size > 0").groupBy("k", "cluster").agg(
+        F.sum("size").cast("bigint").alias("size"),
+        F.sum("moved").alias("moved"),
+        F.sum("squares").alias("squares"),
+        F.array(*[F.sum(axis) / F.sum("size") for axis in axes]).alias("mean"),
+    )
+    clusters = defaultdict(list)
+    for row in sorted(totals.collect()):
+        clusters[row.k].append(row)
+    return clusters
+
+
+def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Centres) -> list[float]:
+    """The point that `centres` serve worst, from which an emptied cluster starts again."""
+    distance = F.array_min(_squared_distances(centres, axes))
+    [[_, *point]] = points.agg(F.max(F.struct(distance, *axes))).first()
+    return point
+
+
+def _squared_distances(centres: Centres, axes: Sequence[str]) -> Column:
+    return F.transform(
+        literal(centres, "array<array<double>>"),
+        lambda centre: add_up(square(F.col(axis) - centre[at]) for at, axis in enumerate(axes)),
+    )

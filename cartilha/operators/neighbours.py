@@ -70,7 +70,7 @@ def _search_radii(candidates: DataFrame, key: str, axes: Sequence[str], wanted:
     rows = candidates.withColumn("_position", F.struct(_z_order(axes).alias("z"), key))
     cuts = CutPoints.sample(rows, F.col("_position"))
     nearby = Window.partitionBy("_slice").orderBy("_position").rowsBetween(-2 * wanted, 2 * wanted)
-    rows = rows.withColumn("_slice", cuts.count_below(F.col("_position")))
+    rows = cuts.with_slice(rows, F.col("_position"), "_slice")
     rows = rows.withColumn("_nearby", F.collect_list(F.struct(*axes)).over(nearby))
     distances = F.sort_array(F.transform("_nearby", lambda other: _distance(other, axes)))
     reach = F.greatest(F.array_max(F.slice(distances, 1, wanted)) * _PADDING, F.lit(_SMALLEST_REACH))

@@ -32,15 +32,15 @@ def running_totals(
     cuts = CutPoints.sample(rows, position)
     split_groups = ", ".join(map(str, {cut["_group"] for cut in cuts.values}))
     is_split = F.expr(f"_group IN ({split_groups})") if split_groups else F.lit(False)
-    rows = rows.withColumn("_slice", F.when(is_split, cuts.count_below(position)))
-    rows = rows.withColumn("_tied", cuts.at(F.col("_slice")).eqNullSafe(position))
+    rows = cuts.with_slice(rows.withColumn("_position", F.when(is_split, position)), F.col("_position"), "_slice")
+    rows = rows.withColumn("_tied", (cuts.at(F.col("_slice")) == F.col("_position")).eqNullSafe(True))
     piece = [*keys, "_slice", "_tied"]
 
     group = Window.partitionBy("_group", *keys)
     carried = (
         rows.where(is_split)
-        .groupBy("_group", *piece)
-        .agg(*[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()])
+        .groupBy(*piece)
+        .agg(F.max("_group").alias("_group"), *[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()])
         .withColumns(
             {
                 f"_{name}": F.struct(

@@ -11,7 +11,7 @@ from cartilha.functions.literals import literal
 
 SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 2
-_MOST_SLICES = 50_000
+_MOST_SLICES = 20_000
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class CutPoints:
     """
 
     values: list
-    data_type: str
+    array: Column
 
     @classmethod
     def sample(cls, frame: DataFrame, position: Column) -> Self:
@@ -38,20 +38,21 @@ class CutPoints:
             F.sort_array(F.collect_list("at")),
             lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0,
         )
-        [values] = sample.agg(F.to_json(spaced)).first()
-        return cls(json.loads(values)[:-1], f"array<{sample.schema['at'].dataType.simpleString()}>")
+        values = json.loads(sample.agg(F.to_json(spaced)).first()[0])[:-1]
+        return cls(values, literal(values, f"array<{sample.schema['at'].dataType.simpleString()}>"))
 
-    def count_below(self, position: Column) -> Column:
-        """How many cut points lie below `position`, by binary search."""
-        cuts = literal(self.values, self.data_type)
-        strides = [2**power for power in range(len(self.values).bit_length(), -1, -1)]
+    def with_slice(self, frame: DataFrame, position: Column, name: str) -> DataFrame:
+        """Add the number of cut points below `position`; 0 where that is null.
 
-        def advance(found: Column, stride: Column) -> Column:
-            is_below = F.get(cuts, found + stride - 1) < position
-            return F.when(is_below, found + stride).otherwise(found)
-
-        return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
+        Each step of the binary search is a projection of its own. Spark compiles those, whereas it
+        would interpret a loop written with `aggregate`.
+        """
+        frame = frame.withColumn(name, F.lit(0))
+        for power in reversed(range(len(self.values).bit_length())):
+            further = F.col(name) + 2**power
+            frame = frame.withColumn(name, F.when(self.at(further - 1) < position, further).otherwise(F.col(name)))
+        return frame
 
     def at(self, index: Column) -> Column:
         """The cut point with `index` others before it; null beyond the last."""
-        return F.get(literal(self.values, self.data_type), index)
+        return F.get(self.array, index)

@@ -1,6 +1,6 @@
 SELECT DISTINCT
     table_name, id_municipio, sigla_uf, ano, rede,
-    nullif(COLUMNS('^meta_alfabetizacao_.*')::DOUBLE, 'NaN'::DOUBLE) AS "\0"
+    if(isnan(COLUMNS('^meta_alfabetizacao_.*')::DOUBLE), NULL, COLUMNS('^meta_alfabetizacao_.*')::DOUBLE) AS "\0"
 FROM (SELECT 'meta_municipio' AS table_name, * FROM meta_municipio
       UNION ALL BY NAME SELECT 'meta_uf' AS table_name, * FROM meta_uf
       UNION ALL BY NAME SELECT 'meta_brasil' AS table_name, * FROM meta_brasil)

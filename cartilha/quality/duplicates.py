@@ -34,10 +34,10 @@ def silver_duplicate_audit(
 
 
 def silver_duplicate_examples(
-    spark: SparkSession, source: Source, limit: int = 6, programme: Programme = DEFAULT
+    spark: SparkSession, source: Source, limit: int = 6, years: Sequence[int] | None = None, programme: Programme = DEFAULT
 ) -> DataFrame:
     """The first `limit` rows with a repeated primary key in each silver table."""
-    tables = _silver_tables(spark, source, programme.years)
+    tables = _silver_tables(spark, source, years or programme.years)
     examples = {table.name: duplicate_examples(rows, table.key, limit) for table, rows in tables.items()}
     return stack_labelled(examples, "table_name").select(
         "table_name", "example_no", "id_aluno", "id_municipio", "sigla_uf", "rede", "ano"

@@ -1,10 +1,14 @@
 """What the raw sources hold, and where they leave gaps."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from cartilha.functions.indicators import classify_score
+from cartilha.functions.literals import literal
 from cartilha.functions.numeric import sum_or_zero
 from cartilha.functions.text import named
 from cartilha.operators.frames import having, stack, stack_labelled
@@ -28,42 +32,46 @@ def source_column_profile(
 ) -> DataFrame:
     """Nulls, exact distinct values and extremes of every raw column, per year.
 
-    Each table is read once and unpivoted, and equal values are counted before the shuffle. That is
-    far narrower than one `count_distinct` per column, which pads every copy with all the others.
+    Columns of one kind are unpivoted together and equal values are counted before the shuffle. That
+    is far narrower than one `count_distinct` per column, which pads each value with all the others.
     """
+    frames = concurrently(spark, lambda table: raw_rows(spark, source, table, programme.years), SOURCE_TABLES)
+    names, cells = [], defaultdict(list)
+    for table, rows in zip(SOURCE_TABLES, frames, strict=True):
+        for kind, fields in groupby(sorted(rows.schema, key=_widest_type), _widest_type):
+            columns = [field.name for field in fields]
+            values = F.posexplode(F.array(*[named(column).cast(kind) for column in columns]))
+            unpivoted = rows.select(F.col(table.year_column).alias("year"), values.alias("column", "value"))
+            cells[kind].append(unpivoted.withColumn("column", F.col("column") + len(names)))
+            names += [{"table_name": table.name, "column_name": column} for column in columns]
 
-    def unpivot(table: Table) -> DataFrame:
-        rows = raw_rows(spark, source, table, programme.years)
-        cells = [part for field in rows.schema for part in _cell(field)]
-        return rows.select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.year_column).alias("year"),
-            F.stack(F.lit(len(rows.columns)), *cells).alias("column_name", "whole", "real", "text"),
+    def summarise(kind: str) -> DataFrame:
+        number = (F.lit(None) if kind == "string" else F.col("value")).cast("double")
+        return (
+            stack(cells[kind])
+            .groupBy("column", "year", "value")
+            .count()
+            .groupBy("column", "year")
+            .agg(
+                F.sum("count").alias("row_count"),
+                sum_or_zero(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                F.min(number).alias("min_value"),
+                F.max(number).alias("max_value"),
+            )
         )
 
-    key = ("table_name", "year", "column_name")
-    values = stack(concurrently(spark, unpivot, SOURCE_TABLES)).groupBy(*key, "whole", "real", "text").count()
-    number = F.coalesce("real", F.col("whole").cast("double"))
-    is_null = number.isNull() & F.isnull("text")
-    return values.groupBy(*key).agg(
-        F.sum("count").alias("row_count"),
-        sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-    )
+    profile = stack(map(summarise, cells))
+    name = literal(names, "array<struct<table_name:string, column_name:string>>")[F.col("column")]
+    measures = profile.drop("column", "year").columns
+    return profile.withColumn("name", name).select("name.table_name", "year", "name.column_name", *measures)
 
 
-def _cell(field: StructField) -> list[Column]:
-    """A column's name, and its value in whichever of three slots keeps it exact."""
-    slot = "string"
+def _widest_type(field: StructField) -> str:
+    """The one of three types that keeps all of a column's values apart."""
     if isinstance(field.dataType, IntegralType):
-        slot = "bigint"
-    elif isinstance(field.dataType, FractionalType):
-        slot = "double"
-    value = {slot: named(field.name)}
-    slots = [value.get(kind, F.lit(None)).cast(kind) for kind in ("bigint", "double", "string")]
-    return [F.lit(field.name), *slots]
+        return "bigint"
+    return "double" if isinstance(field.dataType, NumericType) else "string"
 
 
 def source_coverage_audit(

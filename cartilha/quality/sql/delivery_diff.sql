@@ -1,9 +1,9 @@
 WITH first_rows AS (
-    SELECT DISTINCT id_municipio, serie, rede, nullif(COLUMNS('^(taxa|media|proporcao)_.*'), 'NaN'::DOUBLE) AS "\0"
+    SELECT DISTINCT id_municipio, serie, rede, if(isnan(COLUMNS('^(taxa|media|proporcao)_.*')), NULL, COLUMNS('^(taxa|media|proporcao)_.*')) AS "\0"
     FROM municipio WHERE ano = 2024
 ),
 second_rows AS (
-    SELECT DISTINCT id_municipio, serie, rede, nullif(COLUMNS('^(taxa|media|proporcao)_.*'), 'NaN'::DOUBLE) AS "\0"
+    SELECT DISTINCT id_municipio, serie, rede, if(isnan(COLUMNS('^(taxa|media|proporcao)_.*')), NULL, COLUMNS('^(taxa|media|proporcao)_.*')) AS "\0"
     FROM municipio_reenvio WHERE ano = 2024
 ),
 differing AS (

@@ -2,7 +2,7 @@ WITH students AS $silver_students,
 results AS (
     SELECT DISTINCT delivery, id_municipio, ano, serie,
            CASE rede WHEN 2 THEN 'Estadual' WHEN 3 THEN 'Municipal' WHEN 5 THEN 'Pública' END AS network,
-           nullif(COLUMNS('^(taxa|media|proporcao)_.*'), 'NaN'::DOUBLE)
+           if(isnan(COLUMNS('^(taxa|media|proporcao)_.*')), NULL, COLUMNS('^(taxa|media|proporcao)_.*'))
     FROM (SELECT 'municipio' AS delivery, * FROM municipio
           UNION ALL BY NAME SELECT 'municipio_reenvio' AS delivery, * FROM municipio_reenvio)
     WHERE ano IN (2023, 2024) AND rede IS DISTINCT FROM 0

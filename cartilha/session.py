@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes to a few year or month folders; keeping them all open saves sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Results may arrive weeks late, so stream state is never dropped and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

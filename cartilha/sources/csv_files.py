@@ -24,6 +24,8 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+_NEVER_SPLIT_BYTES = 256 << 20
+_ALWAYS_SPLIT_BYTES = 4 << 30
 
 
 def read_csv(
@@ -31,7 +33,7 @@ def read_csv(
     path: str,
     types: Mapping[str, str] | None = None,
     columns: Sequence[str] | None = None,
-    split_above_bytes: int = 256 << 20,
+    split_above_bytes: int | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, binding each file's fields by its own header.
 
@@ -40,6 +42,7 @@ def read_csv(
             their values, which costs one more pass.
         columns: The only columns to parse; all by default.
         split_above_bytes: Files of up to this size are read by one task each, larger ones by many.
+            Splitting costs a shuffle, so by default only files that would hold up the job are split.
     """
     text = _read_as_text(spark, path, split_above_bytes)
     text = text.select(*[missing_to_null(named(name)).alias(name) for name in columns or text.columns])
@@ -47,7 +50,7 @@ def read_csv(
     if undeclared := [name for name, kind in kinds.items() if kind is None]:
         inferred = text.agg(*[inferred_type(named(name)) for name in undeclared]).first()
         kinds.update(zip(undeclared, inferred, strict=True))
-    return nan_to_null(text.select(*[_typed(name, kind) for name, kind in kinds.items()]))
+    return nan_to_null(text.select(*[_typed(name, kind).alias(name) for name, kind in kinds.items()]))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -59,16 +62,20 @@ def _typed(name: str, kind: str) -> Column:
     text = named(name)
     if kind == "string":
         return text
-    # Exporters write an integer column with gaps as `3.0`.
-    whole = F.regexp_replace(text, r"\.0*$", "")
-    complaint = F.concat(F.lit(f"column {name} must be {kind} but holds: "), text)
-    failure = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(text.try_cast(kind), whole.try_cast(kind), failure).alias(name)
+    spelled = text
+    if kind in ("int", "bigint"):
+        # Exporters write an integer column with gaps as `3.0`.
+        spelled = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    failure = F.raise_error(F.lit(f"column {name} holds a value that is not of type {kind}"))
+    return F.when(text.isNotNull(), F.coalesce(spelled.try_cast(kind), failure))
 
 
-def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int) -> DataFrame:
+def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int | None) -> DataFrame:
     """One scan per layout, because Spark's reader would bind all files by the first one's header."""
     found = list(files.data_files(spark, path))
+    if split_above_bytes is None:
+        fair_share = sum(size for _, size in found) // spark.sparkContext.defaultParallelism
+        split_above_bytes = min(max(2 * fair_share, _NEVER_SPLIT_BYTES), _ALWAYS_SPLIT_BYTES)
     headers = concurrently(spark, lambda file: files.first_line(spark, file[0]), found)
     layouts = defaultdict(list)
     for (file, size), header in zip(found, headers, strict=True):
@@ -123,7 +130,7 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], names: Sequence[s
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
     records = placed.where(~is_fragment).select(text).union(rejoined.select(text))
-    record = F.rtrim(text, F.lit("\r"))
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     schema = ", ".join(f"field{number} string" for number in range(len(names)))
     parsed = records.where(record != "").select(F.from_csv(record, schema, _OPTIONS).alias("record"))
     return parsed.select("record.*").toDF(*names)

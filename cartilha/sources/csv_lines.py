@@ -13,29 +13,28 @@ from pyspark.sql import functions as F
 
 from cartilha.functions import text
 from cartilha.operators.joins import lookup
+from cartilha.sources.scratch import materialize
 
 FILE = "id_arquivo"
 LINE_KINDS = ("empty", "overlong", "bad_number", "short", "complete")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line number and the lower-case column names on that line."""
-    first = F.ltrim(F.min_by("texto", "nu_linha"), F.lit(text.BYTE_ORDER_MARK))
-    return lines.groupBy(FILE).agg(
-        F.min("nu_linha").alias("header_line"), text.csv_fields(F.lower(first)).alias("header")
-    )
+    """Each file's first line number and the lower-case column names on that line.
+
+    They are stored, because Spark would otherwise take them for as large as the lines themselves.
+    """
+    first = F.replace(F.min_by("texto", "nu_linha"), F.lit(text.BYTE_ORDER_MARK))
+    names = text.csv_fields(F.lower(first))
+    return materialize(lines.groupBy(FILE).agg(F.min("nu_linha").alias("header_line"), names.alias("header")))
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The non-empty data lines with the typed `columns` and the `rejection` reason, if any."""
-    positions = [F.array_position("header", name).cast("int") - 1 for name in columns]
-    headers = file_headers(lines).withColumn("positions", F.array(*positions))
-    written = _with_fields(lines, headers).where(_is_data() & ~_is_empty())
-    written = written.withColumns(
-        {
-            f"written_{name}": text.missing_to_null(F.get("fields", F.col("positions")[number]))
-            for number, name in enumerate(columns)
-        }
+    positions = {f"at_{name}": F.array_position("header", name).cast("int") - 1 for name in columns}
+    data = _with_fields(lines, file_headers(lines).withColumns(positions)).where(_is_data() & ~_is_empty())
+    written = data.withColumns(
+        {f"written_{name}": text.missing_to_null(F.get("fields", F.col(f"at_{name}"))) for name in columns}
     )
     typed = written.withColumns(
         {name: text.parse(F.col(f"written_{name}"), kind) for name, kind in columns.items()}

@@ -1,5 +1,5 @@
 -- Within one micro-batch, the lowest delivery number stands for a send.
 SELECT min(id_evento) AS id_evento, ts_envio, nu_ano_avaliacao, sg_uf, co_municipio, id_aluno, id_escola,
-       nullif(vl_proficiencia_lp, 'NaN'::DOUBLE) AS vl_proficiencia_lp, in_alfabetizado
+       if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp, in_alfabetizado
 FROM eventos
 GROUP BY ALL

@@ -39,6 +39,8 @@ def data_folder(scale: str) -> str:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's extracts as views."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in EXTRACTS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
