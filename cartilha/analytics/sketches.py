@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.functions.sketches import distinct_estimate, distinct_sketch
 from cartilha.operators.frames import having
 from cartilha.operators.tallies import SCORE
 from cartilha.plans.inputs import Source, raw_rows, scored_students
@@ -14,17 +15,10 @@ from cartilha.sources.lake import Lake
 
 COVERAGE_SKETCHES = "gold/cobertura"
 
-# 2^14 HyperLogLog registers take 8 KB and have a standard error of 0.8 percent.
-_REGISTER_BITS = 14
 # Quantile ranks are off by at most one thousandth of the group.
 _QUANTILE_ACCURACY = 1000
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    """An aggregate that summarises the different non-null values; sketches can be merged."""
-    return F.hll_sketch_agg(value, _REGISTER_BITS)
-
-
 def approx_score_quantiles(
     spark: SparkSession,
     source: Source,
@@ -69,7 +63,7 @@ def coverage_estimates(sketches: DataFrame) -> DataFrame:
     return sketches.cube("ano", "sigla_uf").agg(
         F.sum("row_count").alias("row_count"),
         *[
-            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+            distinct_estimate(F.hll_union_agg(name)).alias(name)
             for name in ("students", "schools", "municipalities")
         ],
     )

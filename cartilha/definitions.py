@@ -8,9 +8,18 @@ from pathlib import Path
 from string import Template
 
 
+def _files(name: str) -> list[Path]:
+    return list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
+
+
+def has_definition(name: str) -> bool:
+    """Whether SQL states the job called `name`. Estimates, samples and fitted models have none."""
+    return bool(_files(name))
+
+
 def sql_definition(name: str) -> str:
     """The self-contained SQL statement called `name`, over the raw tables."""
-    [path] = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    [path] = _files(name)
     return expand(path.read_text(encoding="utf-8"))
 
 

@@ -7,9 +7,9 @@ states and schools, not with events.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.analytics.sketches import distinct_sketch
 from cartilha.functions.clock import HOUR, MINUTE, SECOND, micros, period_number
 from cartilha.functions.numeric import percent
+from cartilha.functions.sketches import distinct_estimate, distinct_sketch
 from cartilha.operators.frames import having
 from cartilha.operators.tallies import OUTCOME, SCORE
 from cartilha.programme import DEFAULT, Programme
@@ -99,7 +99,7 @@ def track_coverage(events: DataFrame, lake: Lake, programme: Programme = DEFAULT
     located = having(events, "sg_uf").where(F.col("nu_ano_avaliacao").isin(*programme.stream_years))
     coverage = located.groupBy(*keys).agg(
         F.count("*").alias("events"),
-        F.hll_sketch_estimate(distinct_sketch("id_aluno")).alias("students"),
-        F.hll_sketch_estimate(distinct_sketch("id_escola")).alias("schools"),
+        distinct_estimate(distinct_sketch("id_aluno")).alias("students"),
+        distinct_estimate(distinct_sketch("id_escola")).alias("schools"),
     )
     return keep_current(coverage, lake, COVERAGE, keys)

@@ -1,4 +1,4 @@
-"""Helpers for comparing results with their SQL definitions."""
+"""Helpers for comparing results, reading plans and stopping jobs."""
 
 import math
 import os
@@ -6,21 +6,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
-EXTRACTS = (
-    "alunos",
-    "alunos_reenvio",
-    "alunos_csv",
-    "municipio",
-    "municipio_reenvio",
-    "uf",
-    "meta_municipio",
-    "meta_uf",
-    "meta_brasil",
-    "eventos",
-    "mensagens",
-)
+from cartilha.definitions import expand
+from tests.builders import COLUMNS
 
 _SPARK_TYPES = {
     "INTEGER": "int",
@@ -41,13 +31,19 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
     connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-    for name in EXTRACTS:
+    for name in COLUMNS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
+def query(folder: str, statement: str) -> pd.DataFrame:
+    """The result of SQL that may refer to the library's definitions as `$name`."""
+    with connect(folder) as connection:
+        return connection.sql(expand(statement)).df()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """Same column names, types and rows as `statement` gives on the extracts in `folder`."""
     with connect(folder) as connection:
@@ -73,6 +69,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def parquet_files(folder: str) -> set[Path]:
+    """The data files at or below `folder`, without staged or checkpointed ones."""
+    found = Path(folder).rglob("*.parquet")
+    return {file for file in found if not any(part[0] in "_." for part in file.relative_to(folder).parts)}
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+def stop(*arguments: object) -> None:
+    """A stand-in for any step at which a test stops a job."""
+    raise Stop
+
+
 def _is_same(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
