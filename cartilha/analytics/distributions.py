@@ -55,6 +55,25 @@ def cutoff_sensitivity(
     )
 
 
+def cutoff_bunching(
+    spark: SparkSession, source: Source, width: float = 5.0, critical_z: float = 3.0, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Per municipality, the scores within `width` points below and above the cutoff.
+
+    Honest marking puts about as many on either side of so narrow a band. An excess above it of more
+    than `critical_z` standard deviations suggests that near misses were marked up.
+    """
+    margin = F.col(SCORE) - programme.cutoff
+    students = having(scored_students(spark, source, programme), "id_municipio")
+    below, above = F.count_if(margin < 0), F.count_if(margin >= 0)
+    z = (above - below) / F.sqrt(F.count("*"))
+    return (
+        students.where((margin >= -width) & (margin < width))
+        .groupBy("ano", "id_municipio")
+        .agg(below.alias("just_below"), above.alias("just_above"), z.alias("z"), (z > critical_z).alias("suspect"))
+    )
+
+
 def municipal_score_percentiles(
     spark: SparkSession, source: Source, programme: Programme = DEFAULT
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import exact_percentiles, percentile, running_totals
 from cartilha.operators.tallies import OUTCOME, SCORE, exact_rate, mean_score, tally
-from cartilha.plans.inputs import Source, public_students, scored_students
+from cartilha.plans.inputs import Source, public_students, rated_students, scored_students
+from cartilha.plans.scorecards import RATE, STATE_KEY, member_rates, student_cells
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import MUNICIPAL, STATE_RUN
 from cartilha.sources.scratch import materialize
@@ -46,6 +47,20 @@ def state_inequality(spark: SparkSession, source: Source, programme: Programme =
     )
 
 
+def spread_extremes(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+    """The best and worst municipality behind each spread of the state scorecard, with their size.
+
+    A spread between two municipalities of a handful of students is noise. Ties go to the lower id.
+    """
+    members = member_rates(materialize(student_cells(rated_students(spark, source, programme))))
+    member = ["id_municipio", F.col(RATE).alias("rate"), F.col("total_alunos_avaliados").alias("students")]
+    extremes = [
+        F.min_by(F.struct(F.lit(name).alias("extreme"), *member), F.struct(sign * F.col(RATE), "id_municipio"))
+        for name, sign in (("best", -1), ("worst", 1))
+    ]
+    return members.groupBy(*STATE_KEY).agg(F.inline(F.array(*extremes)))
+
+
 def network_gap(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
     """State-run minus municipal literacy, overall and within the municipalities that have both."""
     counts = {}

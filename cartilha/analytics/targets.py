@@ -1,6 +1,7 @@
 """Who is falling short of their targets, and what it would take to reach them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cartilha.plans import inputs
 from cartilha.plans.inputs import Source
 from cartilha.plans.scorecards import UNIT_KEY
 from cartilha.programme import DEFAULT, Programme
-from cartilha.schemas import MUNICIPAL_TARGETS, PUBLIC, STATE_TARGETS, target_column
+from cartilha.schemas import MUNICIPAL_TARGETS, PUBLIC, STATE_TARGETS, STUDENTS, target_column
 from cartilha.sources.scratch import materialize
 
 _PLACE = ("sigla_uf", "id_municipio")
@@ -120,6 +121,31 @@ def equalization_floor(spark: SparkSession, source: Source, programme: Programme
     )
 
 
+def target_revisions(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+    """The municipal targets that the edition in force changed, and whether that changed a verdict.
+
+    `changes_verdict` is known for the current year's target of a unit with students: it is true
+    if the unit's rate reaches one of the two versions but not the other.
+    """
+    versions = []
+    for name, edition in (("old_target", programme.target_edition - 1), ("new_target", programme.target_edition)):
+        wide = inputs.targets_in_force(spark, source, MUNICIPAL_TARGETS, replace(programme, target_edition=edition))
+        versions.append(wide.select(*UNIT_KEY, F.array(*map(target_column, programme.target_years)).alias(name)))
+    students = inputs.clean_rows(spark, source, STUDENTS, [programme.current_year])
+    rates = tally(students, *UNIT_KEY).select(*UNIT_KEY, published_rate().alias("rate"))
+    units = versions[0].join(versions[1], list(UNIT_KEY)).join(rates, list(UNIT_KEY), "left")
+
+    years = F.lit(list(programme.target_years)).alias("target_year")
+    old, new, rate = F.col("old_target"), F.col("new_target"), F.col("rate")
+    changes_verdict = F.when(F.col("target_year") == programme.current_year, (rate >= old) != (rate >= new))
+    return (
+        units.select(*UNIT_KEY, rate, F.inline(F.arrays_zip(years, old, new)))
+        .where(old != new)
+        .withColumns({"change": gap(new, old), "changes_verdict": changes_verdict})
+        .drop("rate")
+    )
+
+
 def _units_with_targets(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:
     units = lasting_units(inputs.rated_students(spark, source, programme), programme)
     rates = [published_rate(prefix).alias(f"{prefix}rate") for prefix in ("base_", "current_")]

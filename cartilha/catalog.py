@@ -25,8 +25,11 @@ REPORTS = _by_name(
     duplicates.silver_duplicate_examples,
     duplicates.student_key_conflicts,
     duplicates.gold_fanout_audit,
+    duplicates.state_label_conflicts,
     profiles.source_column_profile,
     profiles.source_coverage_audit,
+    profiles.cleaning_losses,
+    profiles.reporting_completeness,
     profiles.classify_scores,
     reconciliation.official_reconciliation,
     dashboards.national_target_tracking,
@@ -42,12 +45,15 @@ REPORTS = _by_name(
     targets.horizon_scenarios,
     targets.target_trajectory,
     targets.equalization_floor,
+    targets.target_revisions,
     inequality.state_inequality,
+    inequality.spread_extremes,
     inequality.network_gap,
     inequality.score_variance_split,
     inequality.school_outliers,
     distributions.proficiency_levels,
     distributions.cutoff_sensitivity,
+    distributions.cutoff_bunching,
     distributions.municipal_score_percentiles,
     distributions.student_percentile_rank,
     sketches.approx_score_quantiles,

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha import catalog
 from cartilha.errors import LakeError
 from cartilha.plans import batch, bronze, corrections, gold, silver
-from cartilha.plans.inputs import Source
+from cartilha.plans.inputs import EVENT_TABLE, Source
 from cartilha.programme import DEFAULT, Programme
 from cartilha.quality import duplicates
 from cartilha.quality.inventory import inventory
 from cartilha.session import start_session
 from cartilha.sources.extracts import read_extract
 from cartilha.sources.lake import Lake
+from cartilha.streaming import monitoring, results
 from cartilha.streaming.compaction import compact_events
+from cartilha.streaming.sinks import drop_old_versions
 
 
 class Commands:
@@ -77,8 +79,10 @@ class Commands:
         return self._deliver(corrections.apply_corrections(self.lake, resent, self.years, self.options.recount))
 
     def compact(self) -> list[DataFrame]:
-        """Merge the small files of the stored events."""
-        return [compact_events(self.lake)]
+        """Merge small event files and drop superseded rows, while no stream is running."""
+        for table in (*results.KEYED_TABLES, *monitoring.KEYED_TABLES):
+            drop_old_versions(self.lake, table)
+        return [compact_events(self.lake)] if self.lake.has(EVENT_TABLE) else []
 
     def report(self) -> list[DataFrame]:
         """Compute a report from a lake or from a folder of extracts."""

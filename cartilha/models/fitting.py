@@ -98,7 +98,8 @@ class Moments:
 
 def standardized(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add z-scores of a stored frame's `columns`, 0 for a constant one; return them with their names."""
-    means, deviations = frame.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]
+    means, deviations = frame.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
     scores = {
         f"z_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, mean, deviation in zip(columns, means, deviations, strict=True)

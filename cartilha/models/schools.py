@@ -26,11 +26,13 @@ def shrunken_school_means(spark: SparkSession, source: Source, programme: Progra
     the schools and then runs on that short summary.
     """
     students = having(scored_students(spark, source, programme), "id_escola")
+    # Merging partial variances can leave a trace of rounding even where all scores are equal.
+    varies = F.min(SCORE) < F.max(SCORE)
     schools = materialize(
         students.groupBy("ano", "id_escola").agg(
             F.count("*").alias("students"),
             F.avg(SCORE).alias("raw_mean"),
-            (F.var_pop(SCORE) * F.count("*")).alias("within_squares"),
+            F.when(varies, F.var_pop(SCORE) * F.count("*")).otherwise(0.0).alias("within_squares"),
         )
     )
     by_size = schools.groupBy("ano", "students").agg(

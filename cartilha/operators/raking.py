@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from cartilha.operators.joins import lookup
 from cartilha.sources.scratch import Scratch
 
-_SWEEPS_PER_CHECKPOINT = 5
-
 
 def rake(
     cells: DataFrame,
@@ -38,15 +36,13 @@ def rake(
 
     def adjusted(rows: DataFrame) -> DataFrame:
         scale = F.sum(wanted) / F.sum(F.col("weight") * F.col(observed))
-        return rows.groupBy(*coarse).agg((F.max("factor") * scale).alias("factor"))
+        return scratch.keep(rows.groupBy(*coarse).agg((F.max("factor") * scale).alias("factor")))
 
     factors = adjusted(cells.withColumns({"factor": F.lit(1.0), "weight": F.lit(1.0)}))
     arranged = cells.repartition(*fine).sortWithinPartitions(*fine).persist()
     try:
-        for sweep in range(2, sweeps + 1):
+        for _ in range(sweeps - 1):
             factors = adjusted(weighted(arranged, factors))
-            if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-                factors = scratch.keep(factors)
     finally:
         arranged.unpersist()
     return weighted(cells, factors).drop("factor")

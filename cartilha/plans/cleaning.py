@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cartilha import schemas
 from cartilha.errors import MissingOutcomeError
 from cartilha.functions.literals import decode
+from cartilha.functions.numeric import sum_or_zero
+from cartilha.functions.text import named
 from cartilha.operators.frames import differs_from, lowercase_columns, nan_to_null
 from cartilha.operators.tallies import OUTCOME
 from cartilha.schemas import RESULT_TABLES, STUDENTS, TARGET_TABLES, Table
@@ -53,8 +55,7 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
         return rows.withColumns({name: F.col(name).cast("double") for name in targets}).distinct()
     if table in RESULT_TABLES:
         return collapse_and_decode(rows, schemas.RESULT_NETWORKS)
-    rows = rows.withColumn(OUTCOME, F.col(OUTCOME).cast("bigint"))
-    return collapse_and_decode(rows, schemas.STUDENT_NETWORKS)
+    return collapse_and_decode(_with_whole_outcome(rows), schemas.STUDENT_NETWORKS)
 
 
 def with_network_labels(
@@ -66,9 +67,7 @@ def with_network_labels(
 
 def collapse_and_decode(rows: DataFrame, networks: Mapping[int, str]) -> DataFrame:
     """Distinct rows with network labels. Codes, which are shorter, go through the shuffle."""
-    code = F.col("rede")
-    known = rows.withColumn("rede", F.when(code.isin(*networks), code))
-    return with_network_labels(known.distinct(), networks)
+    return with_network_labels(_with_known_codes(rows, networks).distinct(), networks)
 
 
 def measure_funnel(raw: DataFrame, table: Table) -> Funnel:
@@ -86,6 +85,39 @@ def measure_funnel(raw: DataFrame, table: Table) -> Funnel:
     return Funnel(*counts.first())
 
 
+def count_losses(raw_students: DataFrame, *keys: str) -> DataFrame:
+    """Per group, how many raw students each rule of `clean` removes and how many it keeps."""
+    network, presence, complete = _filters(STUDENTS)
+    fate = (
+        F.when(~network, "private")
+        .when(~presence.eqNullSafe(True), "absent")
+        .when(~complete, "without_outcome")
+        .otherwise("kept")
+    )
+    rows = standardize(raw_students, STUDENTS).withColumn("_fate", fate)
+    rows = _with_known_codes(_with_whole_outcome(rows), schemas.STUDENT_NETWORKS)
+    variants = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+
+    def copies(name: str) -> Column:
+        return sum_or_zero(F.when(F.col("_fate") == name, F.col("_copies")))
+
+    kept = F.count_if(F.col("_fate") == "kept")
+    return variants.groupBy(*keys).agg(
+        F.sum("_copies").alias("raw_rows"),
+        *[copies(name).alias(name) for name in ("private", "absent", "without_outcome")],
+        (copies("kept") - kept).alias("repeats"),
+        kept.alias("kept"),
+    )
+
+
+def _with_whole_outcome(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(OUTCOME, F.col(OUTCOME).cast("bigint"))
+
+
+def _with_known_codes(rows: DataFrame, networks: Mapping[int, str]) -> DataFrame:
+    return rows.withColumn("rede", F.when(F.col("rede").isin(*networks), F.col("rede")))
+
+
 def _filters(table: Table) -> tuple[Column, Column, Column]:
     """The network, presence and completeness conditions that a row of `table` must meet."""
     passes = F.lit(True)

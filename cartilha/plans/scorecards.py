@@ -76,7 +76,7 @@ def municipal_scorecard(
 
 def member_rates(cells: DataFrame) -> DataFrame:
     """Each state's municipalities, rated over all their students, whichever state those name."""
-    rates = metrics(cells, MUNICIPAL_KEY).select(*MUNICIPAL_KEY, RATE)
+    rates = metrics(cells, MUNICIPAL_KEY)
     members = having(cells, "sigla_uf").select("sigla_uf", *MUNICIPAL_KEY)
     return members.join(rates, list(MUNICIPAL_KEY))
 

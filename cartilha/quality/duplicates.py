@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.duplicates import count_duplicates, duplicate_examples, repeated_keys
@@ -68,8 +68,8 @@ def gold_fanout_audit(spark: SparkSession, source: Source, programme: Programme
     """The municipal scorecard keys that are repeated by several states or several target rows."""
     students = having(clean_rows(spark, source, STUDENTS, programme.years), "id_municipio")
     # A municipality has at most one group for each of two years and four network values.
-    municipalities = students.groupBy("id_municipio", "sigla_uf", "ano", "rede").count()
-    municipalities = municipalities.groupBy("id_municipio").agg(
+    cells = students.select("sigla_uf", *MUNICIPAL_KEY).distinct()
+    municipalities = cells.groupBy("id_municipio").agg(
         F.count_distinct(F.struct("sigla_uf")).alias("states"),
         F.collect_set(F.struct("ano", "rede")).alias("groups"),
     )
@@ -84,6 +84,24 @@ def gold_fanout_audit(spark: SparkSession, source: Source, programme: Programme
     )
 
 
+def state_label_conflicts(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+    """The stray state codes that repeat a municipality's scorecard rows, and what they should be.
+
+    `home_state` is the code that most of the municipality's students have. A stray one is `missing`,
+    a `spelling` variant that differs in case or padding only, or an `other_state`.
+    """
+    students = having(clean_rows(spark, source, STUDENTS, programme.years), "id_municipio")
+    labels = students.groupBy("id_municipio", "sigla_uf").agg(F.count("*").alias("students"))
+    by_votes = Window.partitionBy("id_municipio").orderBy(F.isnull("sigla_uf"), F.desc("students"), "sigla_uf")
+    is_variant = F.upper(F.trim("sigla_uf")) == F.upper(F.trim("home_state"))
+    fault = F.when(F.isnull("sigla_uf"), "missing").when(is_variant, "spelling").otherwise("other_state")
+    return (
+        labels.withColumn("home_state", F.first("sigla_uf").over(by_votes))
+        .where("sigla_uf IS DISTINCT FROM home_state")
+        .withColumn("fault", fault)
+    )
+
+
 def _silver_tables(spark: SparkSession, source: Source, years: Sequence[int]) -> dict[Table, DataFrame]:
     rows = concurrently(spark, lambda table: clean_rows(spark, source, table, years), SOURCE_TABLES)
     return dict(zip(SOURCE_TABLES, rows, strict=True))

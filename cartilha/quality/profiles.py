@@ -9,11 +9,13 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from cartilha.functions.indicators import classify_score
 from cartilha.functions.literals import literal
-from cartilha.functions.numeric import sum_or_zero
+from cartilha.functions.numeric import percent, sum_or_zero
 from cartilha.functions.text import named
 from cartilha.operators.frames import having, stack, stack_labelled
+from cartilha.operators.joins import lookup
 from cartilha.operators.tallies import OUTCOME, SCORE
-from cartilha.plans.inputs import Source, clean_rows, raw_events, raw_rows
+from cartilha.plans.cleaning import count_losses
+from cartilha.plans.inputs import Source, clean_rows, public_students, raw_events, raw_rows
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import (
     MUNICIPAL,
@@ -98,6 +100,29 @@ def source_coverage_audit(
     return coverage.where("NOT (students > 0 AND has_result AND has_target)")
 
 
+def cleaning_losses(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+    """Why each municipality has fewer students in silver than it delivered, rule by rule."""
+    return count_losses(raw_rows(spark, source, STUDENTS, programme.years), "ano", "id_municipio")
+
+
+def reporting_completeness(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+    """How much of each municipality has reported for each streamed year.
+
+    The public schools of the current year are expected to report, and `coverage` is the percentage
+    of their students whose school has. A live rate with low coverage says little.
+    """
+    students = having(public_students(spark, source, programme, programme.current_year), "id_municipio", "id_escola")
+    expected = students.groupBy("id_municipio", "id_escola").count()
+    expected = expected.withColumn("ano", F.explode(F.lit(list(programme.stream_years))))
+    senders = raw_events(spark, source).select(F.col("nu_ano_avaliacao").alias("ano"), "id_escola").distinct()
+    schools = lookup(expected, senders.withColumn("has_reported", F.lit(1)), ["ano", "id_escola"])
+    return schools.groupBy("ano", "id_municipio").agg(
+        F.count("*").alias("expected_schools"),
+        F.count("has_reported").alias("reporting_schools"),
+        percent(sum_or_zero(F.col("has_reported") * F.col("count")), F.sum("count")).alias("coverage"),
+    )
+
+
 def classify_scores(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
     """How the outcome supplied with raw results and events compares with the one their score implies."""
     tables = {"alunos": raw_rows(spark, source, STUDENTS), "eventos": raw_events(spark, source)}

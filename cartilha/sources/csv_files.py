@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartilha.errors import MissingDataError
 from cartilha.functions.text import BYTE_ORDER_MARK, inferred_type, missing_to_null, named
 from cartilha.operators.frames import nan_to_null, stack
-from cartilha.session import concurrently
 from cartilha.sources import files
 
 _OPTIONS = {
@@ -76,7 +75,7 @@ def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int | None)
     if split_above_bytes is None:
         fair_share = sum(size for _, size in found) // spark.sparkContext.defaultParallelism
         split_above_bytes = min(max(2 * fair_share, _NEVER_SPLIT_BYTES), _ALWAYS_SPLIT_BYTES)
-    headers = concurrently(spark, lambda file: files.first_line(spark, file[0]), found)
+    headers = files.first_lines(spark, [file for file, _ in found])
     layouts = defaultdict(list)
     for (file, size), header in zip(found, headers, strict=True):
         if header:

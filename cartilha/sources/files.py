@@ -1,10 +1,14 @@
 """The few file system calls that DataFrame readers and writers lack. Any Hadoop URI works."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Calls to an object store are slow, but many can be under way at once.
+_PARALLEL_CALLS = 16
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -41,6 +45,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move all `data_files` below `source` to the same places below `target`."""
+
+    def deliver(file: str) -> None:
+        move(spark, file, target + file.removeprefix(source))
+
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(deliver, [file for file, _ in data_files(spark, source)]))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -71,14 +85,19 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return next((file for file, _ in data_files(spark, path)), None)
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 file, or None if the file is empty."""
-    system, location = _locate(spark, path)
-    text = _java(spark, "java.io.InputStreamReader")(system.open(location), "UTF-8")
-    try:
-        return _java(spark, "java.io.BufferedReader")(text).readLine()
-    finally:
-        text.close()
+def first_lines(spark: SparkSession, paths: Iterable[str]) -> list[str | None]:
+    """The first line of each UTF-8 file, or None for an empty one."""
+
+    def read(path: str) -> str | None:
+        system, location = _locate(spark, path)
+        text = _java(spark, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+        try:
+            return _java(spark, "java.io.BufferedReader")(text).readLine()
+        finally:
+            text.close()
+
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(read, paths))
 
 
 class OwnFolder:

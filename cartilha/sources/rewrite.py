@@ -15,14 +15,12 @@ from cartilha.sources import files
 
 log = logging.getLogger(__name__)
 
-_STAGING = "_rewrites"
-
 
 def rewrite(
     spark: SparkSession, table: str, stage: Callable[[str], None], publish: Callable[[str], None]
 ) -> None:
     """Let `stage` write and check a copy at the path it is given, then `publish` from that path."""
-    staging = files.OwnFolder(spark, f"{table}/{_STAGING}")
+    staging = files.OwnFolder(spark, _staging_area(table))
     try:
         stage(f"{staging.path}/rows")
     except Exception:
@@ -46,8 +44,14 @@ def require_settled(spark: SparkSession, table: str) -> None:
         raise UnfinishedRewriteError(f"a rewrite of {table} is running or must be run again")
 
 
+def _staging_area(table: str) -> str:
+    """Outside the table's folder, which an overwrite may replace as a whole."""
+    layer, name = table.rsplit("/", 1)
+    return f"{layer}/_rewrites/{name}"
+
+
 def _unfinished(spark: SparkSession, table: str) -> list[str]:
-    parent = f"{table}/{_STAGING}"
+    parent = _staging_area(table)
     stagings = [f"{parent}/{name}" for name in files.children(spark, parent)]
     return [staging for staging in stagings if files.exists(spark, f"{staging}/ready")]
 

@@ -14,12 +14,13 @@ from cartilha.operators.frames import having
 from cartilha.operators.tallies import OUTCOME, SCORE
 from cartilha.programme import DEFAULT, Programme
 from cartilha.sources.lake import Lake
-from cartilha.streaming.sinks import keep_current
+from cartilha.streaming.sinks import KeyedTable, keep_current
 
-DAILY_VOLUME = "gold/envios_diarios"
-DAILY_SCORES = "gold/notas_diarias"
-SCHOOL_ACTIVITY = "gold/atividade_escolas"
-COVERAGE = "gold/cobertura_streaming"
+DAILY_VOLUME = KeyedTable("gold/envios_diarios", ("send_day", "sg_uf"))
+DAILY_SCORES = KeyedTable("gold/notas_diarias", ("send_day", "sg_uf"))
+SCHOOL_ACTIVITY = KeyedTable("gold/atividade_escolas", ("id_escola", "slot"))
+COVERAGE = KeyedTable("gold/cobertura_streaming", ("nu_ano_avaliacao", "sg_uf"))
+KEYED_TABLES = (DAILY_VOLUME, DAILY_SCORES, SCHOOL_ACTIVITY, COVERAGE)
 
 
 def monitor_days(events: DataFrame, lake: Lake, late_after: int = HOUR) -> DataFrame:
@@ -31,7 +32,7 @@ def monitor_days(events: DataFrame, lake: Lake, late_after: int = HOUR) -> DataF
         F.count_if(delay > late_after).alias("late_events"),
         (F.max(delay) / SECOND).alias("max_delay_seconds"),
     )
-    return keep_current(days, lake, DAILY_VOLUME, ["send_day", "sg_uf"])
+    return keep_current(days, lake, DAILY_VOLUME)
 
 
 def monitor_sliding_window(
@@ -51,7 +52,7 @@ def monitor_sliding_window(
     )
     starts = F.explode(F.sequence(F.date_sub("send_day", days - 1), "send_day"))
     return (
-        keep_current(daily, lake, DAILY_SCORES, ["send_day", "sg_uf"])
+        keep_current(daily, lake, DAILY_SCORES)
         .withColumn("window_start", starts)
         .groupBy("window_start", "sg_uf")
         .agg(
@@ -80,7 +81,7 @@ def track_upload_sessions(events: DataFrame, lake: Lake, longest_pause: int = 30
     in_time = Window.partitionBy("id_escola").orderBy("slot")
     pause = micros(F.col("first_sent")) - micros(F.lag("last_sent").over(in_time))
     return (
-        keep_current(slots, lake, SCHOOL_ACTIVITY, ["id_escola", "slot"])
+        keep_current(slots, lake, SCHOOL_ACTIVITY)
         .withColumn("session", F.count_if(pause > longest_pause).over(in_time))
         .groupBy("id_escola", "session")
         .agg(
@@ -95,11 +96,10 @@ def track_upload_sessions(events: DataFrame, lake: Lake, longest_pause: int = 30
 
 def track_coverage(events: DataFrame, lake: Lake, programme: Programme = DEFAULT) -> DataFrame:
     """Events and estimated different students and schools per year and state, in two sketches each."""
-    keys = ["nu_ano_avaliacao", "sg_uf"]
     located = having(events, "sg_uf").where(F.col("nu_ano_avaliacao").isin(*programme.stream_years))
-    coverage = located.groupBy(*keys).agg(
+    coverage = located.groupBy(*COVERAGE.keys).agg(
         F.count("*").alias("events"),
         distinct_estimate(distinct_sketch("id_aluno")).alias("students"),
         distinct_estimate(distinct_sketch("id_escola")).alias("schools"),
     )
-    return keep_current(coverage, lake, COVERAGE, keys)
+    return keep_current(coverage, lake, COVERAGE)

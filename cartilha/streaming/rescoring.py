@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.clock import DAY, micros, period_number
-from cartilha.operators.frames import having, stack
+from cartilha.operators.frames import having, stack_labelled
 from cartilha.operators.joins import lookup
 from cartilha.operators.tallies import SCORE
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import EVENT_STUDENT
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
-from cartilha.streaming.sinks import VERSION, Batch, drain, stored_rows
+from cartilha.streaming.sinks import Batch, drain, stored_rows
 
 RESCORES = "gold/reavaliacoes"
 
@@ -44,8 +44,8 @@ def detect_rescoring(
         with Scratch(lake.spark) as scratch:
             fresh = scratch.keep(rows)
             periods = {period + step for [period] in fresh.select("period").distinct().collect() for step in (-1, 0, 1)}
-            nearby = batch.earlier(_SENT_SCORES, fresh.schema).where(F.col("period").isin(*periods))
-            known = stack([fresh, nearby]).withColumn("is_fresh", F.isnull(VERSION)).drop(VERSION, "period")
+            nearby = stored_rows(lake, _SENT_SCORES, fresh.schema).where(F.col("period").isin(*periods))
+            known = stack_labelled({True: fresh, False: nearby}, "is_fresh").drop("period")
             rescored = known.groupBy(*EVENT_STUDENT).agg(
                 (F.bool_or("is_fresh") & (F.min("score") < F.max("score"))).alias("is_rescored")
             )
@@ -60,7 +60,7 @@ def detect_rescoring(
                 ((first >= programme.cutoff) != (second >= programme.cutoff)).alias("crossed_cutoff"),
             )
             batch.append(RESCORES, described)
-            batch.upsert(_SENT_SCORES, fresh, ["period"])
+            batch.append(_SENT_SCORES, fresh, ["period"])
 
     drain(scores, lake, RESCORES, update)
     return stored_rows(lake, RESCORES, _SCHEMA)

@@ -15,22 +15,23 @@ from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import EVENT_FIELDS, EVENT_STUDENT, SEND_ORDER, STUDENT_RENAMES, target_column
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
-from cartilha.streaming.sinks import Batch, current_rows, drain, keep_current, stored_rows
+from cartilha.streaming.sinks import Batch, KeyedTable, current_rows, drain, keep_current, stored_rows
 
-LATEST_RESULTS = "silver/resultado_atual"
-SCORECARD = "gold/painel_municipio"
-ALERTS = "gold/alertas_risco"
-
-_COUNTED_RESULTS = "state/resultados_contados"
-_RUNNING_TOTALS = "state/totais_municipio"
 _MUNICIPALITY = ("ano", "id_municipio")
 
+ALERTS = "gold/alertas_risco"
+LATEST_RESULTS = KeyedTable("silver/resultado_atual", EVENT_STUDENT)
+SCORECARD = KeyedTable("gold/painel_municipio", _MUNICIPALITY)
+_COUNTED_RESULTS = KeyedTable("state/resultados_contados", ("ano", "id_aluno"))
+_RUNNING_TOTALS = KeyedTable("state/totais_municipio", _MUNICIPALITY)
+KEYED_TABLES = (LATEST_RESULTS, SCORECARD, _COUNTED_RESULTS, _RUNNING_TOTALS)
+
 
 def track_latest_results(events: DataFrame, lake: Lake) -> DataFrame:
     """Keep each student's last sent event of a year, and how many deliveries there were."""
     identified = having(events, *EVENT_STUDENT).select(*EVENT_FIELDS, "id_evento", "ts_envio")
     latest = latest_rows(identified, EVENT_STUDENT, SEND_ORDER, deliveries=F.count("*"))
-    return keep_current(latest, lake, LATEST_RESULTS, EVENT_STUDENT)
+    return keep_current(latest, lake, LATEST_RESULTS)
 
 
 def track_scorecard(
@@ -41,7 +42,7 @@ def track_scorecard(
     A batch withdraws what its students counted for before and adds what they count for now, so it
     rewrites only the municipalities that they left or are in.
     """
-    student = ("ano", "id_aluno")
+    student = _COUNTED_RESULTS.keys
     results = having(events, "id_aluno").withColumnsRenamed(STUDENT_RENAMES)
     results = results.where(F.col("ano").isin(*programme.stream_years))
     latest = latest_rows(results.select(*student, "id_municipio", OUTCOME, *SEND_ORDER), student, SEND_ORDER)
@@ -62,18 +63,18 @@ def track_scorecard(
     def update(rows: DataFrame, batch: Batch) -> None:
         with Scratch(lake.spark) as scratch:
             now = scratch.keep(rows)
-            before = batch.previous(_COUNTED_RESULTS, now, student)
+            before = batch.previous(_COUNTED_RESULTS, now)
             change = scratch.keep(add_tallies(stack([counted(now, 1), counted(before, -1)]), *_MUNICIPALITY))
-            totals = add_tallies(stack([change, batch.previous(SCORECARD, change, _MUNICIPALITY)]), *_MUNICIPALITY)
+            totals = add_tallies(stack([change, batch.previous(SCORECARD, change)]), *_MUNICIPALITY)
             scored = totals.join(targets, "id_municipio", "left").withColumns(indicators)
             batch.upsert(SCORECARD, scored.select(*totals.columns, *indicators))
             batch.upsert(_COUNTED_RESULTS, now)
 
-    drain(latest.drop(*SEND_ORDER), lake, SCORECARD, update, "update")
+    drain(latest.drop(*SEND_ORDER), lake, SCORECARD.name, update, "update")
     schema = StructType.fromDDL(
         "ano int, id_municipio bigint, students bigint, rate double, target double, gap double, flag_risco bigint"
     )
-    return current_rows(lake, SCORECARD, _MUNICIPALITY, schema).where("students > 0")
+    return current_rows(lake, SCORECARD, schema).where("students > 0")
 
 
 def raise_risk_alerts(
@@ -103,7 +104,7 @@ def raise_risk_alerts(
         with Scratch(lake.spark) as scratch:
             rows = scratch.keep(rows)
             added = rows.groupBy(*_MUNICIPALITY).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-            opening = scratch.keep(batch.previous(_RUNNING_TOTALS, added, _MUNICIPALITY))
+            opening = scratch.keep(batch.previous(_RUNNING_TOTALS, added))
             running = running_totals(rows, _MUNICIPALITY, ["arrived", "id_evento"], **amounts)
             running = lookup(running, opening, _MUNICIPALITY).withColumns(
                 {name: F.coalesce(name, F.lit(0)) + F.col(f"{name}_through") for name in amounts}

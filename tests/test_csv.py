@@ -2,6 +2,7 @@
 
 import csv
 import random
+from itertools import product
 
 import pytest
 
@@ -15,7 +16,10 @@ TYPES = {"id": "int", "score": "double", "note": "string"}
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
-    rows = [(number, 0.1 * number, note) for number, note in enumerate([*AWKWARD_TEXTS, None])]
+    symbols = ' \t\r\n,"\\#a'
+    jumbles = ["".join(jumble) for length in (1, 2, 3) for jumble in product(symbols, repeat=length)]
+    notes = [*AWKWARD_TEXTS, *jumbles, None]
+    rows = [(number, 0.1 * number, note) for number, note in enumerate(notes)]
     write_csv(spark.createDataFrame(rows, "id int, score double, note string"), str(tmp_path / "out"))
     assert_rows(read_csv(spark, str(tmp_path / "out"), TYPES), rows, 0)
 

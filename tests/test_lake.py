@@ -73,7 +73,7 @@ def test_years_written_by_pandas_may_differ_in_columns_and_types(lake):
 def test_a_table_can_be_rewritten_from_itself(lake, notes):
     lake.rewrite_years(TABLE, notes.where("ano = 2024").withColumn("note", F.upper("note")), YEARS)
     assert_rows(lake.read_years(TABLE, YEARS), [(2024, "B"), (2024, "B")])
-    assert not list(Path(lake.path(TABLE), "_rewrites").iterdir())
+    assert not list(Path(lake.path("bronze/_rewrites/notes")).iterdir())
 
 
 def test_a_rewrite_that_stops_after_emptying_a_year_is_completed_later(lake, notes, monkeypatch):

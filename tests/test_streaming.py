@@ -11,7 +11,7 @@ from cartilha.definitions import has_definition, sql_definition
 from cartilha.errors import RowCountError
 from cartilha.plans.inputs import EVENT_TABLE
 from cartilha.sources import files, rewrite
-from cartilha.streaming import cleaning, compaction, ingest, jobs, sinks
+from cartilha.streaming import cleaning, compaction, ingest, jobs, results, sinks
 from tests.builders import START, add_file, event, odd_tables, student, write_extracts
 from tests.support import Stop, assert_matches_sql, assert_rows, parquet_files, query, stop
 
@@ -144,6 +144,21 @@ def test_coverage_estimates_are_close_and_do_not_rise_with_retries(spark, lake,
     assert [row[3:] for row in retried] == [row[3:] for row in estimated]
 
 
+def test_a_moved_student_is_withdrawn_also_after_old_versions_were_dropped(spark, lake, tmp_path):
+    folder = write_extracts(tmp_path, eventos=[event(0, pupil=2, score=700.0)])
+    for day, town in enumerate((101, 102), start=1):
+        add_file(folder, "eventos", [event(day, sent=timedelta(days=day), co_municipio=town)])
+        jobs.stream_municipal_scorecard(spark, folder, lake.root)
+    for table in results.KEYED_TABLES:
+        sinks.drop_old_versions(lake, table)
+    assert_rows(lake.read(results.SCORECARD.name).select("id_municipio", "rate"), [(101, 0.0), (102, 100.0)])
+
+    superseded_on_arrival = event(4, score=500.0, delay=timedelta(days=30))
+    add_file(folder, "eventos", [event(3, sent=timedelta(days=3)), superseded_on_arrival])
+    scorecard = jobs.stream_municipal_scorecard(spark, folder, lake.root)
+    assert_rows(scorecard, [(2025, 101, 2, 50.0, None, None, 0)])
+
+
 @pytest.fixture
 def fragmented(spark, lake, tmp_path):
     """The extracts of a lake whose events came in three runs, and so have three files a month."""
