@@ -48,7 +48,9 @@ def national_target_tracking(
     )
 
 
-def indicator_rollup(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def indicator_rollup(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Counts, rate and mean score for country, states and municipalities, with network subtotals.
 
     The nine combinations of level and subtotal multiply municipal tallies, not students.
@@ -75,7 +77,9 @@ def indicator_rollup(spark: SparkSession, source: Source, programme: Programme =
     )
 
 
-def school_scorecard(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def school_scorecard(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Each public school's rate, risk flag, distance from its municipality and rank within it."""
     municipality = ["ano", "id_municipio"]
     students = having(inputs.public_students(spark, source, programme), "id_municipio")
@@ -104,8 +108,10 @@ def school_scorecard(spark: SparkSession, source: Source, programme: Programme =
     )
 
 
-def participation_rates(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """Attendance per municipal network, and its rate if none or all of the untested were literate."""
+def participation_rates(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Attendance per municipality and network, and the rate if no or all absentees had passed."""
     students = having(inputs.enrolled_students(spark, source, programme), "id_municipio")
     enrolled, tested = F.count("*"), F.count_if("is_tested")
     literate = F.count_if(F.col("is_tested") & (F.col(OUTCOME) == 1))

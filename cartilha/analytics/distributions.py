@@ -14,10 +14,13 @@ from cartilha.schemas import LEVEL_BOUNDS, LEVEL_COLUMNS
 from cartilha.sources.scratch import materialize
 
 
-def proficiency_levels(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """Each municipal network's percentages of students per score level, laid out as the official ones."""
+def proficiency_levels(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Percentages of students per score level, laid out like the official municipal ones."""
     level = add_up((F.col(SCORE) >= bound).cast("int") for bound in LEVEL_BOUNDS)
-    students = having(scored_students(spark, source, programme), "id_municipio").withColumn("level", level)
+    students = having(scored_students(spark, source, programme), "id_municipio")
+    students = students.withColumn("level", level)
     shares = [
         percent(F.count_if(F.col("level") == number), F.count("*")).alias(name)
         for number, name in enumerate(LEVEL_COLUMNS)
@@ -42,7 +45,10 @@ def cutoff_sensitivity(
         students.groupBy("ano", "sigla_uf", reached)
         .count()
         .groupBy("ano", "sigla_uf")
-        .agg(F.sum("count").alias("students"), F.collect_list(F.struct("reached", "count")).alias("bins"))
+        .agg(
+            F.sum("count").alias("students"),
+            F.collect_list(F.struct("reached", "count")).alias("bins"),
+        )
     )
     passing = F.filter("bins", lambda bin_: bin_["reached"] >= F.col("cutoff"))["count"]
     at_or_above = F.aggregate(passing, F.lit(0).cast("bigint"), lambda total, count: total + count)
@@ -56,7 +62,11 @@ def cutoff_sensitivity(
 
 
 def cutoff_bunching(
-    spark: SparkSession, source: Source, width: float = 5.0, critical_z: float = 3.0, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    width: float = 5.0,
+    critical_z: float = 3.0,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Per municipality, the scores within `width` points below and above the cutoff.
 
@@ -70,7 +80,12 @@ def cutoff_bunching(
     return (
         students.where((margin >= -width) & (margin < width))
         .groupBy("ano", "id_municipio")
-        .agg(below.alias("just_below"), above.alias("just_above"), z.alias("z"), (z > critical_z).alias("suspect"))
+        .agg(
+            below.alias("just_below"),
+            above.alias("just_above"),
+            z.alias("z"),
+            (z > critical_z).alias("suspect"),
+        )
     )
 
 
@@ -88,7 +103,7 @@ def municipal_score_percentiles(
 def student_percentile_rank(
     spark: SparkSession, source: Source, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """For every student, the percentage of the country and of the municipality scoring no higher."""
+    """For every student, the percentage of the country and the municipality scoring no higher."""
     students = scored_students(spark, source, programme).select(
         "id_aluno", "ano", "id_municipio", F.col(SCORE).alias("score")
     )

@@ -21,7 +21,9 @@ _PLACE = (*_STATE, "id_municipio")
 _NORMAL_MAD = 0.6745
 
 
-def state_inequality(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def state_inequality(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Spread, outer deciles and student-weighted Gini coefficient of each state's municipal rates.
 
     Among all pairs, a rate is added once for each student below it and subtracted once for each
@@ -47,15 +49,22 @@ def state_inequality(spark: SparkSession, source: Source, programme: Programme =
     )
 
 
-def spread_extremes(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def spread_extremes(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """The best and worst municipality behind each spread of the state scorecard, with their size.
 
     A spread between two municipalities of a handful of students is noise. Ties go to the lower id.
     """
     members = member_rates(materialize(student_cells(rated_students(spark, source, programme))))
-    member = ["id_municipio", F.col(RATE).alias("rate"), F.col("total_alunos_avaliados").alias("students")]
+    member = [
+        "id_municipio", F.col(RATE).alias("rate"), F.col("total_alunos_avaliados").alias("students")
+    ]
     extremes = [
-        F.min_by(F.struct(F.lit(name).alias("extreme"), *member), F.struct(sign * F.col(RATE), "id_municipio"))
+        F.min_by(
+            F.struct(F.lit(name).alias("extreme"), *member),
+            F.struct(sign * F.col(RATE), "id_municipio"),
+        )
         for name, sign in (("best", -1), ("worst", 1))
     ]
     return members.groupBy(*STATE_KEY).agg(F.inline(F.array(*extremes)))
@@ -85,7 +94,9 @@ def network_gap(spark: SparkSession, source: Source, programme: Programme = DEFA
     return having(gaps, "raw_gap")
 
 
-def score_variance_split(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def score_variance_split(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Each state's score variance between municipalities, between schools and within schools.
 
     Each level adds up its squared totals divided by size, and a variance is the difference of two
@@ -94,7 +105,9 @@ def score_variance_split(spark: SparkSession, source: Source, programme: Program
     students = having(scored_students(spark, source, programme), *_PLACE, "id_escola")
     score = F.col(SCORE) - programme.cutoff
     level = students.groupBy(*_PLACE, "id_escola").agg(
-        F.count("*").alias("students"), F.sum(score).alias("total"), F.sum(square(score)).alias("student")
+        F.count("*").alias("students"),
+        F.sum(score).alias("total"),
+        F.sum(square(score)).alias("student"),
     )
     explained = square(F.col("total")) / F.col("students")
     sums = ["students", "total", "student"]
@@ -124,7 +137,7 @@ def school_outliers(
     threshold: float = 3.5,
     programme: Programme = DEFAULT,
 ) -> DataFrame:
-    """Schools whose mean score is more than `threshold` robust deviations from their state's median."""
+    """Schools whose mean score is over `threshold` robust deviations from their state's median."""
     students = having(scored_students(spark, source, programme), "sigla_uf", "id_escola")
     schools = materialize(
         tally(students, *_STATE, "id_escola")
@@ -133,13 +146,17 @@ def school_outliers(
     )
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        return lookup(rows, exact_percentiles(rows, _STATE, value, {name: 0.5}).drop("row_count"), _STATE)
+        medians = exact_percentiles(rows, _STATE, value, {name: 0.5})
+        return lookup(rows, medians.drop("row_count"), _STATE)
 
     deviation = F.col("mean_score") - F.col("state_median")
-    centred = with_median(schools, "mean_score", "state_median").withColumn("distance", F.abs(deviation))
+    centred = with_median(schools, "mean_score", "state_median").withColumn(
+        "distance", F.abs(deviation)
+    )
     scaled = with_median(materialize(centred), "distance", "typical_distance")
+    robust_z = F.try_divide(_NORMAL_MAD * deviation, F.col("typical_distance"))
     return (
-        scaled.withColumn("robust_z", F.try_divide(_NORMAL_MAD * deviation, F.col("typical_distance")))
+        scaled.withColumn("robust_z", robust_z)
         .where(F.abs("robust_z") > threshold)
         .drop("distance", "typical_distance")
     )

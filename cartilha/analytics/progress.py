@@ -9,7 +9,13 @@ from cartilha.functions.numeric import percent, round6
 from cartilha.operators.components import connected_components
 from cartilha.operators.frames import having, stack
 from cartilha.operators.joins import lookup
-from cartilha.operators.tallies import exact_rate, in_both_years, published_rate, side_by_side, tally
+from cartilha.operators.tallies import (
+    exact_rate,
+    in_both_years,
+    published_rate,
+    side_by_side,
+    tally,
+)
 from cartilha.plans import inputs
 from cartilha.plans.inputs import Source
 from cartilha.plans.scorecards import UNIT_KEY, student_cells
@@ -17,12 +23,18 @@ from cartilha.programme import DEFAULT, Programme
 from cartilha.sources.scratch import materialize
 
 
-def risk_transitions(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def risk_transitions(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Per state and network, the municipalities that entered, left or stayed in risk."""
 
     def status(prefix: str) -> Column:
         rate = published_rate(prefix)
-        return F.when(rate.isNull(), "untested").when(rate < programme.risk_rate, "at_risk").otherwise("ok")
+        return (
+            F.when(rate.isNull(), "untested")
+            .when(rate < programme.risk_rate, "at_risk")
+            .otherwise("ok")
+        )
 
     units = located_units(student_cells(inputs.rated_students(spark, source, programme)), programme)
     return units.groupBy(
@@ -51,18 +63,27 @@ def significant_changes(
         after.alias(f"students_{programme.current_year}"),
         (100 * change).alias("rate_change"),
         z.alias("z"),
-        F.when(z > critical_z, "up").when(z < -critical_z, "down").otherwise("unclear").alias("verdict"),
+        F.when(z > critical_z, "up")
+        .when(z < -critical_z, "down")
+        .otherwise("unclear")
+        .alias("verdict"),
     )
 
 
-def batch_stream_series(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """Each municipality's yearly rate and its change, through the batch years and the streamed ones."""
+def batch_stream_series(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Each municipality's yearly rate and its change, through the batch and the streamed years."""
     students = stack(
-        [inputs.public_students(spark, source, programme), inputs.streamed_students(spark, source, programme)]
+        [
+            inputs.public_students(spark, source, programme),
+            inputs.streamed_students(spark, source, programme),
+        ]
     )
     yearly = tally(having(students, "id_municipio"), "id_municipio", "ano")
     series = Window.partitionBy("id_municipio").orderBy("ano")
-    return yearly.select("id_municipio", "ano", "students", published_rate().alias("rate")).withColumns(
+    rates = yearly.select("id_municipio", "ano", "students", published_rate().alias("rate"))
+    return rates.withColumns(
         {
             "previous_year": F.lag("ano").over(series),
             "rate_change": gap(F.col("rate"), F.lag("rate").over(series)),
@@ -70,7 +91,9 @@ def batch_stream_series(spark: SparkSession, source: Source, programme: Programm
     )
 
 
-def state_change_split(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def state_change_split(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Split each state's change into progress within municipalities and shifts between them.
 
     Sums over shares are written as weighted means, so state totals need not be joined back.
@@ -87,17 +110,21 @@ def state_change_split(spark: SparkSession, source: Source, programme: Programme
 
     change = exact_rate("current_") - exact_rate("base_")
     level = (exact_rate("current_") + exact_rate("base_")) / 2
+    within = (weighted(change, "base_") + weighted(change, "current_")) / 2
+    mix = weighted(level, "current_") - weighted(level, "base_")
     return places.groupBy("sigla_uf").agg(
         F.count("*").alias("municipalities"),
         round6(pooled_rate("base_")).alias(f"rate_{programme.base_year}"),
         round6(pooled_rate("current_")).alias(f"rate_{programme.current_year}"),
-        round6((weighted(change, "base_") + weighted(change, "current_")) / 2).alias("within_effect"),
-        round6(weighted(level, "current_") - weighted(level, "base_")).alias("mix_effect"),
+        round6(within).alias("within_effect"),
+        round6(mix).alias("mix_effect"),
     )
 
 
-def comparable_areas(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """Merge municipalities that share schools into areas, so both years cover the same territory."""
+def comparable_areas(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Merge municipalities that share schools into areas that are the same in both years."""
     students = having(inputs.public_students(spark, source, programme), "id_municipio")
     keys = ["id_municipio", "id_escola", "ano"]
     cells = materialize(tally(students, *keys).select(*keys, "students", "literate"))
@@ -107,7 +134,8 @@ def comparable_areas(spark: SparkSession, source: Source, programme: Programme =
     hubs = schools.groupBy("id_escola").agg(
         F.min("id_municipio").alias("hub"), F.max("id_municipio").alias("last")
     )
-    links = lookup(schools, hubs.where("hub != last"), ["id_escola"], "inner").select("id_municipio", "hub")
+    links = lookup(schools, hubs.where("hub != last"), ["id_escola"], "inner")
+    links = links.select("id_municipio", "hub")
     linked = connected_components(links).toDF("id_municipio", "area_id")
 
     places = side_by_side(cells.drop("id_escola"), ["id_municipio"], programme)

@@ -35,7 +35,9 @@ def stratified_audit_sample(
     students = having(scored_students(spark, source, programme), "id_municipio")
     lot = F.xxhash64(F.lit(seed), *map(named, students.columns)).alias("lot")
     tests = students.select(*stratum, "id_aluno", "id_escola", F.col(SCORE).alias("score"), lot)
-    drawn = top_rows(tests, stratum, ["lot", "id_aluno", "id_escola", "score"], per_stratum, "draw_no")
+    drawn = top_rows(
+        tests, stratum, ["lot", "id_aluno", "id_escola", "score"], per_stratum, "draw_no"
+    )
     size = F.count("*")
     sizes = students.groupBy(*stratum).agg(
         size.alias("stratum_size"), (size / F.least(size, F.lit(per_stratum))).alias("weight")
@@ -89,7 +91,7 @@ def bootstrap_rate_errors(
 def absence_raking(
     spark: SparkSession, source: Source, sweeps: int = 15, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """Weights that let tested students stand for the enrolled, by state network and by municipality."""
+    """Weight tested students up to the enrolled ones, by state network and by municipality."""
     cell = ["ano", "sigla_uf", "id_municipio", "rede"]
     cells = (
         having(enrolled_students(spark, source, programme), *cell)
@@ -98,7 +100,9 @@ def absence_raking(
         .agg(F.count("*").alias("enrolled"), F.count_if("is_tested").alias("tested"))
         .where(F.col("tested") > 0)
     )
-    return rake(cells, "tested", "enrolled", ["ano", "sigla_uf", "rede"], ["ano", "id_municipio"], sweeps)
+    return rake(
+        cells, "tested", "enrolled", ["ano", "sigla_uf", "rede"], ["ano", "id_municipio"], sweeps
+    )
 
 
 def _poisson_draw(hashed: Column) -> Column:

@@ -70,9 +70,12 @@ def coverage_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_rollup(
-    spark: SparkSession, source: Source, lake_root: str | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    lake_root: str | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
-    """Store the coverage sketches, and estimate students, schools and municipalities from them alone."""
+    """Store the coverage sketches, and estimate students, schools and municipalities from them."""
     sketches = coverage_sketches(raw_rows(spark, source, STUDENTS, programme.years))
     stored = Lake.at(spark, lake_root).replace_years(COVERAGE_SKETCHES, sketches, programme.years)
     return coverage_estimates(stored)

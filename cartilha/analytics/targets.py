@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.analytics.units import lasting_units
-from cartilha.functions.indicators import gap, required_growth
-from cartilha.functions.literals import decode
+from cartilha.functions.indicators import gap, required_growth, target_for
 from cartilha.functions.numeric import clamp, round2, round6
 from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
@@ -38,8 +37,12 @@ def priority_municipalities(
         .withColumn("shortfall", needed - F.col("literate"))
         .where(F.col("shortfall") > 0)
     )
-    ranked = top_rows(short, ["sigla_uf"], [F.desc("shortfall"), "id_municipio"], per_state, "priority")
-    return ranked.select("sigla_uf", "priority", "id_municipio", "students", "literate", "target", "shortfall")
+    ranked = top_rows(
+        short, ["sigla_uf"], [F.desc("shortfall"), "id_municipio"], per_state, "priority"
+    )
+    return ranked.select(
+        "sigla_uf", "priority", "id_municipio", "students", "literate", "target", "shortfall"
+    )
 
 
 def horizon_scenarios(
@@ -67,15 +70,22 @@ def horizon_scenarios(
     )
 
 
-def target_trajectory(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def target_trajectory(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Each unit's yearly targets beside its straight-line projection, and its first missed year."""
     rate, year = F.col("current_rate"), F.col("target_year")
     projected = rate + (year - programme.current_year) * (rate - F.col("base_rate"))
-    target = decode(year, {due: F.col(target_column(due)) for due in programme.target_years})
+    target = target_for(year, programme.target_years)
     path = (
         _units_with_targets(spark, source, programme)
         .withColumn("target_year", F.explode(F.lit(list(programme.target_years))))
-        .select(*UNIT_KEY, year, target.alias("target"), round2(clamp(projected, 0.0, 100.0)).alias("projected"))
+        .select(
+            *UNIT_KEY,
+            year,
+            target.alias("target"),
+            round2(clamp(projected, 0.0, 100.0)).alias("projected"),
+        )
     )
     first_miss = F.min(F.when(F.col("gap") < 0, year)).over(Window.partitionBy(*UNIT_KEY))
     return (
@@ -85,15 +95,21 @@ def target_trajectory(spark: SparkSession, source: Source, programme: Programme
     )
 
 
-def equalization_floor(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def equalization_floor(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """The minimum municipal rate that would bring each state to its final target.
 
     Suppose the weakest municipalities, up to some rate, were all set to one level. The level that
     meets the target follows from their running totals. Too few have to be lifted higher, and too
     many would lower some good ones, so the floor is the smallest such level and needs no search.
     """
-    students = having(inputs.public_students(spark, source, programme, programme.current_year), *_PLACE)
-    places = tally(students, *_PLACE).select(*_PLACE, "students", "literate", exact_rate().alias("rate"))
+    students = having(
+        inputs.public_students(spark, source, programme, programme.current_year), *_PLACE
+    )
+    places = tally(students, *_PLACE).select(
+        *_PLACE, "students", "literate", exact_rate().alias("rate")
+    )
     places = materialize(places)
     final_target = target_column(programme.horizon)
     targets = (
@@ -102,7 +118,9 @@ def equalization_floor(spark: SparkSession, source: Source, programme: Programme
         .select("sigla_uf", F.least(final_target, F.lit(100.0)).alias("target"))
     )
 
-    weakest = running_totals(places, ["sigla_uf"], ["rate"], students=F.col("students"), literate=F.col("literate"))
+    weakest = running_totals(
+        places, ["sigla_uf"], ["rate"], students=F.col("students"), literate=F.col("literate")
+    )
     deficit = F.col("target") * F.col("students_total") - 100 * F.col("literate_total")
     is_reached = 100 * F.col("literate_total") / F.col("students_total") >= F.col("target")
     level = (100 * F.col("literate_through") + deficit) / F.col("students_through")
@@ -121,23 +139,34 @@ def equalization_floor(spark: SparkSession, source: Source, programme: Programme
     )
 
 
-def target_revisions(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def target_revisions(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """The municipal targets that the edition in force changed, and whether that changed a verdict.
 
     `changes_verdict` is known for the current year's target of a unit with students: it is true
     if the unit's rate reaches one of the two versions but not the other.
     """
-    versions = []
-    for name, edition in (("old_target", programme.target_edition - 1), ("new_target", programme.target_edition)):
-        wide = inputs.targets_in_force(spark, source, MUNICIPAL_TARGETS, replace(programme, target_edition=edition))
-        versions.append(wide.select(*UNIT_KEY, F.array(*map(target_column, programme.target_years)).alias(name)))
+
+    def version(edition: int, name: str) -> DataFrame:
+        settings = replace(programme, target_edition=edition)
+        wide = inputs.targets_in_force(spark, source, MUNICIPAL_TARGETS, settings)
+        path = F.array(*map(target_column, programme.target_years))
+        return wide.select(*UNIT_KEY, path.alias(name))
+
     students = inputs.clean_rows(spark, source, STUDENTS, [programme.current_year])
     rates = tally(students, *UNIT_KEY).select(*UNIT_KEY, published_rate().alias("rate"))
-    units = versions[0].join(versions[1], list(UNIT_KEY)).join(rates, list(UNIT_KEY), "left")
+    units = (
+        version(programme.target_edition - 1, "old_target")
+        .join(version(programme.target_edition, "new_target"), list(UNIT_KEY))
+        .join(rates, list(UNIT_KEY), "left")
+    )
 
     years = F.lit(list(programme.target_years)).alias("target_year")
     old, new, rate = F.col("old_target"), F.col("new_target"), F.col("rate")
-    changes_verdict = F.when(F.col("target_year") == programme.current_year, (rate >= old) != (rate >= new))
+    changes_verdict = F.when(
+        F.col("target_year") == programme.current_year, (rate >= old) != (rate >= new)
+    )
     return (
         units.select(*UNIT_KEY, rate, F.inline(F.arrays_zip(years, old, new)))
         .where(old != new)

@@ -4,7 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cartilha.analytics import dashboards, distributions, inequality, progress, sampling, sketches, targets
+from cartilha.analytics import (
+    dashboards,
+    distributions,
+    inequality,
+    progress,
+    sampling,
+    sketches,
+    targets,
+)
 from cartilha.models import classifiers, forecast, grouping, outlook, regression, schools
 from cartilha.plans import bronze, extra_sittings, gold
 from cartilha.quality import duplicates, gates, profiles, reconciliation

@@ -37,7 +37,14 @@ class Commands:
     def run(self) -> list[DataFrame]:
         """Run all batch stages, from the six CSV deliveries to gold."""
         options = self.options
-        batch.run_batch(self.lake, options.input, self.years, not options.lenient, options.run_id, self.programme)
+        batch.run_batch(
+            self.lake,
+            options.input,
+            self.years,
+            not options.lenient,
+            options.run_id,
+            self.programme,
+        )
         return [gold.headline_counts(self.lake)]
 
     def ingest(self) -> list[DataFrame]:
@@ -76,7 +83,9 @@ class Commands:
     def correct(self) -> list[DataFrame]:
         """Merge resent student results into bronze and refresh the municipal counts."""
         resent = read_extract(self.spark, self.options.input, corrections.EXTRACT)
-        return self._deliver(corrections.apply_corrections(self.lake, resent, self.years, self.options.recount))
+        return self._deliver(
+            corrections.apply_corrections(self.lake, resent, self.years, self.options.recount)
+        )
 
     def compact(self) -> list[DataFrame]:
         """Merge small event files and drop superseded rows, while no stream is running."""
@@ -90,15 +99,25 @@ class Commands:
 
     def delivery(self) -> list[DataFrame]:
         """Examine or load a side delivery."""
-        return self._call(catalog.DELIVERY_JOBS[self.options.name], self.options.input, self.lake.root)
+        return self._call(
+            catalog.DELIVERY_JOBS[self.options.name], self.options.input, self.lake.root
+        )
 
     def stream(self) -> list[DataFrame]:
         """Take the events that have arrived since the last run through a streaming job."""
-        return self._call(catalog.STREAM_JOBS[self.options.name], self.options.input, self.lake.root)
+        return self._call(
+            catalog.STREAM_JOBS[self.options.name], self.options.input, self.lake.root
+        )
 
-    def _call(self, job: Callable[..., DataFrame], source: Source, lake_root: str | None) -> list[DataFrame]:
+    def _call(
+        self, job: Callable[..., DataFrame], source: Source, lake_root: str | None
+    ) -> list[DataFrame]:
         offered = {"lake_root": lake_root, "programme": self.programme}
-        taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+        taken = {
+            name: value
+            for name, value in offered.items()
+            if name in inspect.signature(job).parameters
+        }
         return self._deliver(job(self.spark, source, **taken))
 
     def _deliver(self, result: DataFrame) -> list[DataFrame]:
@@ -110,19 +129,32 @@ class Commands:
 
 def _programme_file(path: str) -> Programme:
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
-    return Programme(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()})
+    return Programme(
+        **{
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in settings.items()
+        }
+    )
 
 
 _OPTIONS = {
     "input": {"required": True, "help": "folder of the deliveries or extracts"},
     "lake": {"required": True, "help": "root of the lake, as a path or Hadoop URI"},
     "years": {"type": int, "nargs": "+", "help": "years to process; by default the programme's"},
-    "lenient": {"action": "store_true", "help": "work around missing outcomes and conflicting official results"},
+    "lenient": {
+        "action": "store_true",
+        "help": "work around missing outcomes and conflicting official results",
+    },
     "run-id": {"help": "a name for this delivery; a restart with it skips finished stages"},
     "parquet": {"action": "store_true", "help": "the deliveries are Parquet extracts, not CSV"},
     "guard": {"action": "store_true", "help": "stop if a lookup would repeat an indicator row"},
-    "recount": {"action": "store_true", "help": "rebuild the counts first, as needed after a new main delivery"},
-    "output": {"help": "a new folder for the whole result as Parquet, instead of printing its first rows"},
+    "recount": {
+        "action": "store_true",
+        "help": "rebuild the counts first, as needed after a new main delivery",
+    },
+    "output": {
+        "help": "a new folder for the whole result as Parquet, instead of printing its first rows"
+    },
 }
 _COMMANDS = {
     "run": ("input", "lake", "years", "lenient", "run-id"),
@@ -139,23 +171,37 @@ _COMMANDS = {
     "delivery": ("input", "lake", "output"),
     "stream": ("input", "lake", "output"),
 }
-_CATALOGS = {"report": catalog.REPORTS, "delivery": catalog.DELIVERY_JOBS, "stream": catalog.STREAM_JOBS}
+_CATALOGS = {
+    "report": catalog.REPORTS, "delivery": catalog.DELIVERY_JOBS, "stream": catalog.STREAM_JOBS
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. The help of `report`, `delivery` and `stream` lists their jobs."""
-    parser = argparse.ArgumentParser("cartilha", description="A Spark lake of child literacy indicators.")
-    parser.add_argument("--programme", type=_programme_file, default=DEFAULT, help="JSON file of programme settings")
+    """The parser of all commands. The help of a command with named jobs lists them."""
+    parser = argparse.ArgumentParser(
+        "cartilha", description="A Spark lake of child literacy indicators."
+    )
+    parser.add_argument(
+        "--programme", type=_programme_file, default=DEFAULT, help="JSON file of programme settings"
+    )
     parser.set_defaults(lake=None, years=None)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, options in _COMMANDS.items():
         summary, jobs = getattr(Commands, name).__doc__, _CATALOGS.get(name, {})
-        listing = "\n".join(f"{job:30}{function.__doc__.splitlines()[0]}" for job, function in jobs.items())
+        listing = "\n".join(
+            f"{job:30}{function.__doc__.splitlines()[0]}" for job, function in jobs.items()
+        )
         command = commands.add_parser(
-            name, help=summary, description=summary, epilog=listing, formatter_class=argparse.RawTextHelpFormatter
+            name,
+            help=summary,
+            description=summary,
+            epilog=listing,
+            formatter_class=argparse.RawTextHelpFormatter,
         )
         if jobs:
-            command.add_argument("name", choices=jobs, metavar="name", help="one of the names below")
+            command.add_argument(
+                "name", choices=jobs, metavar="name", help="one of the names below"
+            )
         if name == "report":
             source = command.add_mutually_exclusive_group(required=True)
             for option in ("input", "lake"):

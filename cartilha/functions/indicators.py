@@ -4,10 +4,14 @@ Gaps, flags and growth are taken from the rate as published, that is, already ro
 0 when a value is missing, never null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartilha.functions.literals import decode
 from cartilha.functions.numeric import round2
+from cartilha.schemas import target_column
 
 
 def flag(condition: Column) -> Column:
@@ -25,6 +29,11 @@ def risk_flag(rate: Column, risk_rate: float) -> Column:
     return flag(rate < risk_rate)
 
 
+def target_for(year: Column, target_years: Iterable[int]) -> Column:
+    """The target for `year`, from a row that has a column for each of `target_years`."""
+    return decode(year, {due: F.col(target_column(due)) for due in target_years})
+
+
 def gap(rate: Column, benchmark: Column) -> Column:
     """The points by which `rate` exceeds a target or another rate."""
     return round2(rate - benchmark)

@@ -24,7 +24,7 @@ def risk_classifier(
     """Each unit's probability of being at risk this year, from last year's share, size and network.
 
     The logistic regression minimises mean log loss plus `penalty` times the squared coefficients on
-    the municipalities that are not held out. The probability is null unless those have both classes.
+    the municipalities that are not held out. The probability is null if those are all of one class.
     """
     at_risk = f"at_risk_{programme.current_year}"
     features = {
@@ -35,21 +35,30 @@ def risk_classifier(
     is_at_risk = 100 * F.col("current_literate") < programme.risk_rate * F.col("current_students")
     described = {"held_out": is_held_out(), at_risk: is_at_risk.cast("int")}
     units = lasting_units(rated_students(spark, source, programme), programme)
-    units = materialize(units.withColumns(described | features).select(*UNIT_KEY, *described, *features))
+    units = materialize(
+        units.withColumns(described | features).select(*UNIT_KEY, *described, *features)
+    )
 
     training = units.where(~F.col("held_out"))
     probability = F.lit(None).cast("double")
     if training.select(at_risk).distinct().count() == 2:
         # MLlib halves its penalty.
-        learner = LogisticRegression(labelCol=at_risk, regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500)
+        learner = LogisticRegression(
+            labelCol=at_risk, regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+        )
         model = learner.fit(training.withColumn("features", array_to_vector(F.array(*features))))
-        terms = [float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray(), strict=True)]
+        terms = [
+            float(weight) * F.col(name)
+            for name, weight in zip(features, model.coefficients.toArray(), strict=True)
+        ]
         probability = 1 / (1 + F.exp(-(model.intercept + add_up(terms))))
     return units.select(*UNIT_KEY, *described, probability.alias("probability"))
 
 
-def student_literacy_model(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """How likely a child of each current school is to be literate, learned from the base year alone.
+def student_literacy_model(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """How likely a child of each current school is to be literate, learned from the base year.
 
     Starting from the national share, network, state, municipality and school each add what their
     base-year students did better than expected so far, discounted for small numbers. A new school
@@ -57,8 +66,12 @@ def student_literacy_model(spark: SparkSession, source: Source, programme: Progr
     """
     keys = ["sigla_uf", "id_municipio", "id_escola", "rede"]
     yearly = tally(rated_students(spark, source, programme), "ano", *keys)
-    cells = materialize(side_by_side(yearly.select("ano", *keys, "students", "literate"), keys, programme))
-    literate, students = cells.agg(sum_or_zero("base_literate"), sum_or_zero("base_students")).first()
+    cells = materialize(
+        side_by_side(yearly.select("ano", *keys, "students", "literate"), keys, programme)
+    )
+    literate, students = cells.agg(
+        sum_or_zero("base_literate"), sum_or_zero("base_students")
+    ).first()
     national = (literate + 0.5) / (students + 1)
 
     cells = cells.withColumn("expected", F.lit(national))

@@ -57,7 +57,8 @@ class Moments:
         size = sum(part.size for part in parts)
         mean = sum(part.size * part.mean for part in parts) / size
         scatter = sum(
-            part.scatter + part.size * np.outer(part.mean - mean, part.mean - mean) for part in parts
+            part.scatter + part.size * np.outer(part.mean - mean, part.mean - mean)
+            for part in parts
         )
         return cls(size, mean, scatter)
 
@@ -97,7 +98,8 @@ class Moments:
 
 
 def standardized(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Add z-scores of a stored frame's `columns`, 0 for a constant one; return them with their names."""
+    """Store `frame` and add z-scores of `columns`, 0 for a constant; also return their names."""
+    frame = materialize(frame)
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]
     means, deviations = frame.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
     scores = {
@@ -115,9 +117,14 @@ def with_group_effect(
     A row adds `residual` over `size` observations, each with variance `noise`. How much groups
     really differ is estimated by the method of moments. Null and unseen groups get zero.
     """
-    totals = having(rows, group).groupBy(group).agg(F.sum(residual).alias("sum"), F.sum(size).alias("size"))
+    totals = (
+        having(rows, group)
+        .groupBy(group)
+        .agg(F.sum(residual).alias("sum"), F.sum(size).alias("size"))
+    )
     totals = materialize(totals.where("size > 0"))
-    [between] = totals.agg(F.sum(square(F.col("sum")) / F.col("size") - noise) / F.sum("size")).first()
+    beyond_noise = square(F.col("sum")) / F.col("size") - noise
+    [between] = totals.agg(F.sum(beyond_noise) / F.sum("size")).first()
     if between is None or between <= 0:
         return rows.withColumn(name, F.lit(0.0))
     effects = totals.select(group, (F.col("sum") / (F.col("size") + noise / between)).alias(name))

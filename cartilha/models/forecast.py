@@ -38,7 +38,9 @@ def fit_forecast(units: DataFrame, factors: Factors, is_training: Column) -> Dat
     training = Moments.of(units.where(is_training).agg(*moment_columns(columns)).first())
     if not training.size:
         unexplained = dict.fromkeys([*factors, "state"], F.lit(0.0))
-        return units.withColumns(unexplained | dict.fromkeys(["baseline", "predicted"], F.col("before")))
+        return units.withColumns(
+            unexplained | dict.fromkeys(["baseline", "predicted"], F.col("before"))
+        )
 
     terms = dict(zip(features, training.terms(numbers, columns), strict=True))
     parts = {factor: add_up(terms[name] for name in names) for factor, names in factors.items()}
@@ -50,8 +52,10 @@ def fit_forecast(units: DataFrame, factors: Factors, is_training: Column) -> Dat
     return units.withColumn("predicted", linear + F.col("state"))
 
 
-def rate_forecast_holdout(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """Every unit's predicted current rate, from a model that never saw a fifth of the municipalities."""
+def rate_forecast_holdout(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Every unit's predicted current rate, from a model trained without a fifth of the places."""
     units = located_units(student_cells(rated_students(spark, source, programme)), programme)
     factors = {"past_results": _past_results(programme), "network": network_indicators()}
     return fit_forecast(units, factors, ~is_held_out()).select(
@@ -66,16 +70,20 @@ def rate_forecast_holdout(spark: SparkSession, source: Source, programme: Progra
 def rate_factor_contributions(
     spark: SparkSession, source: Source, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """The points that past results, network, size, attendance and state add to each unit's forecast.
+    """The points that past results, network, size, attendance and state add to each forecast.
 
     The model is additive, so these are its exact Shapley values: `baseline` plus a unit's five
     contributions is its unclipped `predicted_rate`. `factor_rank` orders them by size within the
     unit, and `importance` is a factor's mean absolute contribution over all units. They describe
     association, not cause.
     """
-    cells = tally(enrolled_students(spark, source, programme), "ano", "sigla_uf", *UNIT_KEY, "is_tested")
+    cells = tally(
+        enrolled_students(spark, source, programme), "ano", "sigla_uf", *UNIT_KEY, "is_tested"
+    )
     tested_only = {name: F.when(F.col("is_tested"), F.col(name)) for name in TALLIES}
-    cells = cells.withColumn("enrolled", F.col("students")).withColumns(tested_only).drop("is_tested")
+    cells = (
+        cells.withColumn("enrolled", F.col("students")).withColumns(tested_only).drop("is_tested")
+    )
     factors = {
         "past_results": _past_results(programme),
         "network": network_indicators(),
@@ -86,7 +94,10 @@ def rate_factor_contributions(
 
     names = [*factors, "state"]
     importance = fitted.agg(*[F.avg(F.abs(name)).alias(name) for name in names]).first().asDict()
-    parts = [F.struct(-F.abs(name), F.lit(name).alias("factor"), F.col(name).alias("contribution")) for name in names]
+    parts = [
+        F.struct(-F.abs(name), F.lit(name).alias("factor"), F.col(name).alias("contribution"))
+        for name in names
+    ]
     ranked = fitted.select("*", F.posexplode(F.sort_array(F.array(*parts))).alias("index", "part"))
     return ranked.select(
         *UNIT_KEY,
@@ -104,4 +115,8 @@ def _past_results(programme: Programme) -> dict[str, Column]:
     """The base year's rate and mean score, each counting for less the smaller the cohort was."""
     trust = F.col("base_students") / (F.col("base_students") + _EVEN_ODDS_COHORT)
     margin = F.coalesce(mean_score("base_") - programme.cutoff, F.lit(0.0))
-    return {"trust": trust, "trusted_rate": trust * exact_rate("base_"), "trusted_margin": trust * margin}
+    return {
+        "trust": trust,
+        "trusted_rate": trust * exact_rate("base_"),
+        "trusted_margin": trust * margin,
+    }

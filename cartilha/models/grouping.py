@@ -13,7 +13,6 @@ from cartilha.plans import inputs
 from cartilha.plans.inputs import Source
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import target_column
-from cartilha.sources.scratch import materialize
 
 _FEATURES = ("rate", "gap", "risk", "growth")
 _START_ORDER = ("rate", "id_municipio")
@@ -38,34 +37,42 @@ def vulnerability_clusters(
     spark: SparkSession, source: Source, levels: int = 4, programme: Programme = DEFAULT
 ) -> DataFrame:
     """Group municipalities into `levels` of vulnerability; cluster 1 has the lowest mean rate."""
-    points, axes = standardized(materialize(vulnerability_features(spark, source, programme)), _FEATURES)
+    points, axes = standardized(vulnerability_features(spark, source, programme), _FEATURES)
     levels = points.select(*axes).distinct().limit(levels).count()
-    cluster = kmeans(points, axes, _START_ORDER, [levels])[levels].label(axes) if levels else F.lit(1)
+    cluster = (
+        kmeans(points, axes, _START_ORDER, [levels])[levels].label(axes) if levels else F.lit(1)
+    )
     return points.select("id_municipio", *_FEATURES, cluster.alias("cluster"))
 
 
 def vulnerability_cluster_count(
     spark: SparkSession, source: Source, most: int = 8, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """Split municipalities into 2 to `most` groups, and mark the split with the best variance ratio."""
-    points, axes = standardized(materialize(vulnerability_features(spark, source, programme)), _FEATURES)
+    """Split municipalities into 2 to `most` groups, and mark the best separated split."""
+    points, axes = standardized(vulnerability_features(spark, source, programme), _FEATURES)
     different = points.select(*axes).distinct().limit(most + 1).count()
     splits = kmeans(points, axes, _START_ORDER, range(2, different))
     chosen = max(splits, key=lambda count: splits[count].variance_ratio(), default=None)
     options = [
-        F.struct(F.lit(count), split.label(axes), F.lit(split.variance_ratio()), F.lit(count == chosen))
+        F.struct(
+            F.lit(count), split.label(axes), F.lit(split.variance_ratio()), F.lit(count == chosen)
+        )
         for count, split in splits.items()
     ]
     rows = F.array(*options).cast("array<struct<k:int, cluster:int, score:double, chosen:boolean>>")
-    return points.select("id_municipio", F.inline(rows)).select("k", "id_municipio", "cluster", "score", "chosen")
+    return points.select("id_municipio", F.inline(rows)).select(
+        "k", "id_municipio", "cluster", "score", "chosen"
+    )
 
 
 def peer_municipalities(
     spark: SparkSession, source: Source, peers: int = 5, programme: Programme = DEFAULT
 ) -> DataFrame:
     """Each municipality's most similar `peers` in the base year, by rate, mean score and size."""
-    students = having(inputs.scored_students(spark, source, programme, programme.base_year), "id_municipio")
+    students = having(
+        inputs.scored_students(spark, source, programme, programme.base_year), "id_municipio"
+    )
     features = {"rate": exact_rate(), "score": mean_score(), "log_students": F.log("students")}
     places = tally(students, "id_municipio").withColumns(features).select("id_municipio", *features)
-    points, axes = standardized(materialize(places), list(features))
+    points, axes = standardized(places, list(features))
     return nearest_neighbours(points, "id_municipio", axes, peers)

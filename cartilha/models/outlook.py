@@ -1,12 +1,13 @@
-"""Each municipality's likely path to the horizon, with honest uncertainty."""
+"""Each municipality's likely path to the horizon, and how uncertain that is."""
 
 import math
 from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.literals import decode
+from cartilha.functions.indicators import target_for
 from cartilha.functions.numeric import clamp, normal_cdf, square
 from cartilha.operators.frames import having, stack
 from cartilha.operators.joins import lookup
@@ -15,13 +16,21 @@ from cartilha.plans import inputs
 from cartilha.plans.geography import school_networks
 from cartilha.plans.inputs import Source
 from cartilha.programme import DEFAULT, Programme
-from cartilha.schemas import MUNICIPAL, STUDENTS, target_column
+from cartilha.schemas import MUNICIPAL, STUDENTS
 from cartilha.sources.scratch import materialize
 
 # Municipalities are taken to differ by at least half a point in level and in yearly trend.
 _LEAST_VARIANCE = 0.005**2
 
 
+class _Pooled(NamedTuple):
+    """The national mean of an estimate, and each line's shrunken estimate with its variance."""
+
+    national: float
+    estimate: Column
+    variance: Column
+
+
 def target_outlook(
     spark: SparkSession, source: Source, coverage: float = 0.9, programme: Programme = DEFAULT
 ) -> DataFrame:
@@ -33,7 +42,9 @@ def target_outlook(
     networks = school_networks(inputs.raw_rows(spark, source, STUDENTS))
     streamed = lookup(inputs.streamed_students(spark, source, programme), networks, ["id_escola"])
     students = stack([inputs.rated_students(spark, source, programme), streamed])
-    history = tally(having(students, "id_municipio").where(F.col("rede") == MUNICIPAL), "id_municipio", "ano")
+    history = tally(
+        having(students, "id_municipio").where(F.col("rede") == MUNICIPAL), "id_municipio", "ano"
+    )
 
     years = range(programme.current_year + 1, programme.horizon + 1)
     trends = fit_trends(history, programme.current_year)
@@ -42,9 +53,11 @@ def target_outlook(
 
     ahead = F.col("ano") - programme.current_year - F.col("centre")
     expected = F.col("level") + F.col("slope") * ahead
-    deviation = F.sqrt(F.col("level_variance") + F.col("slope_variance") * square(ahead) + F.col("cohort_variance"))
+    deviation = F.sqrt(
+        F.col("level_variance") + F.col("slope_variance") * square(ahead) + F.col("cohort_variance")
+    )
     margin = NormalDist().inv_cdf(0.5 + coverage / 2) * deviation
-    target = decode(F.col("ano"), {year: F.col(target_column(year)) for year in programme.target_years})
+    target = target_for(F.col("ano"), programme.target_years)
     needed = F.asin(F.sqrt(clamp(target, 0.0, 100.0) / 100))
     return paths.select(
         "id_municipio",
@@ -76,21 +89,22 @@ def fit_trends(history: DataFrame, origin: int) -> DataFrame:
         )
     )
     spare = F.col("observed_years") - 2
-    excess = F.sum(F.col("misfit") - spare) / F.sum(F.col("level_weight") * spare / F.col("observed_years"))
+    mean_weight = F.col("level_weight") / F.col("observed_years")
+    excess = F.sum(F.col("misfit") - spare) / F.sum(mean_weight * spare)
     cohort_variance = max(_lines(points, 0.0).where(spare > 0).agg(excess).first()[0] or 0.0, 0.0)
 
     lines = materialize(_lines(points, cohort_variance))
-    national_slope, slopes = _pooled(lines, F.col("slope"), F.col("slope_weight"))
-    drift = national_slope * F.col("centre")
-    _, levels = _pooled(lines, F.col("level") - drift, F.col("level_weight"))
+    slopes = _pooled(lines, F.col("slope"), F.col("slope_weight"))
+    drift = slopes.national * F.col("centre")
+    levels = _pooled(lines, F.col("level") - drift, F.col("level_weight"))
     return lines.select(
         "id_municipio",
         "observed_years",
         "centre",
-        (levels[0] + drift).alias("level"),
-        levels[1].alias("level_variance"),
-        slopes[0].alias("slope"),
-        slopes[1].alias("slope_variance"),
+        (levels.estimate + drift).alias("level"),
+        levels.variance.alias("level_variance"),
+        slopes.estimate.alias("slope"),
+        slopes.variance.alias("slope_variance"),
         F.lit(cohort_variance).alias("cohort_variance"),
     )
 
@@ -101,7 +115,9 @@ def _lines(points: DataFrame, cohort_variance: float) -> DataFrame:
     time, angle, total = F.col("time"), F.col("angle"), F.sum(weight)
 
     def scatter(first: Column, second: Column) -> Column:
-        return F.sum(weight * first * second) - F.sum(weight * first) * F.sum(weight * second) / total
+        return (
+            F.sum(weight * first * second) - F.sum(weight * first) * F.sum(weight * second) / total
+        )
 
     slope_weight = F.when(F.count("*") > 1, scatter(time, time)).otherwise(0.0)
     slope = F.coalesce(F.try_divide(scatter(time, angle), slope_weight), F.lit(0.0))
@@ -116,22 +132,19 @@ def _lines(points: DataFrame, cohort_variance: float) -> DataFrame:
     )
 
 
-def _pooled(lines: DataFrame, estimate: Column, weight: Column) -> tuple[float, tuple[Column, Column]]:
-    """The national mean of an estimate, and each line's shrunken estimate and its variance.
-
-    The variance between municipalities is that of DerSimonian and Laird (1986).
-    """
+def _pooled(lines: DataFrame, estimate: Column, weight: Column) -> _Pooled:
+    """Shrink an estimate, with DerSimonian and Laird's (1986) variance between municipalities."""
     informed = lines.where(weight > 0)
-    total = F.sum(weight)
+    total, others = F.sum(weight), F.count("*") - 1
     heterogeneity = F.sum(weight * square(estimate)) - square(F.sum(weight * estimate)) / total
-    excess = F.try_divide(heterogeneity - (F.count("*") - 1), total - F.sum(square(weight)) / total)
-    [between] = informed.agg(F.greatest(F.when(F.count("*") > 1, excess), F.lit(_LEAST_VARIANCE))).first()
+    excess = F.try_divide(heterogeneity - others, total - F.sum(square(weight)) / total)
+    between = max(informed.agg(F.when(others > 0, excess)).first()[0] or 0.0, _LEAST_VARIANCE)
 
     say = 1 / (1 / weight + between)
     mean, doubt = informed.agg(F.sum(say * estimate) / F.sum(say), 1 / F.sum(say)).first()
     mean, doubt = mean or 0.0, doubt or 0.0
     pull = 1 / (1 + between * weight)
-    return mean, (estimate + pull * (mean - estimate), pull * between + square(pull) * doubt)
+    return _Pooled(mean, estimate + pull * (mean - estimate), pull * between + square(pull) * doubt)
 
 
 def _as_rate(angle: Column) -> Column:

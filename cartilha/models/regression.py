@@ -22,14 +22,18 @@ def network_indicators() -> dict[str, Column]:
     return {name: (F.col("rede") == label).cast("double") for name, label in networks.items()}
 
 
-def rate_regression(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def rate_regression(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Regress the current rate on the base rate, network and state, and forecast one more year.
 
     State effects are absorbed by centring within each state, so the system to solve has three
     unknowns however many states there are.
     """
     units = located_units(student_cells(rated_students(spark, source, programme)), programme)
-    variables = {**network_indicators(), "before": exact_rate("base_"), "after": exact_rate("current_")}
+    variables = {
+        **network_indicators(), "before": exact_rate("base_"), "after": exact_rate("current_")
+    }
     units = having(units, "sigla_uf").where(in_both_years()).withColumns(variables)
     units = materialize(units.select(*UNIT_KEY, "sigla_uf", *variables))
 
@@ -63,11 +67,16 @@ def rate_model_cross_validation(
 
     One pass takes each fold's moments, from which all fits follow; a second pass scores them.
     """
-    variables = {"before": exact_rate("base_"), "score": mean_score("base_"), "after": exact_rate("current_")}
+    variables = {
+        "before": exact_rate("base_"), "score": mean_score("base_"), "after": exact_rate("current_")
+    }
     columns = list(variables)
-    units = lasting_units(scored_students(spark, source, programme), programme).withColumns(variables)
-    units = materialize(units.select(fold().alias("fold"), *columns))
-    folds = {row.fold: Moments.of(row) for row in units.groupBy("fold").agg(*moment_columns(columns)).collect()}
+    units = lasting_units(scored_students(spark, source, programme), programme)
+    units = materialize(units.withColumns(variables).select(fold().alias("fold"), *columns))
+    folds = {
+        row.fold: Moments.of(row)
+        for row in units.groupBy("fold").agg(*moment_columns(columns)).collect()
+    }
 
     def trained_without(held_out: int, features: list[int]) -> Column:
         parts = [moments for number, moments in folds.items() if number != held_out]
@@ -79,7 +88,9 @@ def rate_model_cross_validation(
     for model, features in {"mean": [], "line": [0], "line_score": [0, 1]}.items():
         by_fold = F.array(*[trained_without(number, features) for number in range(FOLDS)])
         predictions[model] = by_fold[F.col("fold")]
-    errors = units.withColumns({model: value - F.col("after") for model, value in predictions.items()})
+    errors = units.withColumns(
+        {model: value - F.col("after") for model, value in predictions.items()}
+    )
     return (
         errors.unpivot("fold", list(predictions), "model", "error")
         .groupBy("model", "fold")

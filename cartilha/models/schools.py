@@ -18,7 +18,9 @@ _RATIOS = np.concatenate([[0.0], np.logspace(-12, 24, 361)])
 _BISECTIONS = 60
 
 
-def shrunken_school_means(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def shrunken_school_means(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Each school's mean score, pulled towards the national level the fewer students it has.
 
     The likelihood depends on schools only through a few sums for each school size. A year of n
@@ -46,13 +48,23 @@ def shrunken_school_means(spark: SparkSession, source: Source, programme: Progra
         for year, summary in summaries.items()
         if any(within_squares > 0 for *_, within_squares in summary)
     ]
-    years = report_frame(spark, fits, {"ano": "int", "mu": "double", "tau2": "double", "sigma2": "double"})
+    years = report_frame(
+        spark, fits, {"ano": "int", "mu": "double", "tau2": "double", "sigma2": "double"}
+    )
     shrunken = F.expr("mu + (raw_mean - mu) * tau2 / (tau2 + sigma2 / students)")
-    return schools.drop("within_squares").join(F.broadcast(years), "ano").withColumn("shrunken_mean", shrunken)
+    return (
+        schools.drop("within_squares")
+        .join(F.broadcast(years), "ano")
+        .withColumn("shrunken_mean", shrunken)
+    )
 
 
 def fit_variance_components(
-    size: np.ndarray, schools: np.ndarray, mean: np.ndarray, variance: np.ndarray, within: np.ndarray
+    size: np.ndarray,
+    schools: np.ndarray,
+    mean: np.ndarray,
+    variance: np.ndarray,
+    within: np.ndarray,
 ) -> tuple[float, float, float]:
     """Maximum-likelihood national mean, school variance and noise variance.
 

@@ -38,7 +38,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"
+    ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
     return offers.groupBy("node").agg(F.min_by("first.id", "first.draw").alias("leader"))
 

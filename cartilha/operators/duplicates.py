@@ -12,7 +12,9 @@ from cartilha.functions.text import named
 def count_duplicates(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row with the size of `frame` and its surplus copies of whole rows and of keys."""
     by_row = frame.groupBy(*map(named, frame.columns)).agg(F.count("*").alias("_copies"))
-    by_key = by_row.groupBy(*key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("variants"))
+    by_key = by_row.groupBy(*key).agg(
+        F.sum("_copies").alias("rows"), F.count("*").alias("variants")
+    )
     row_count = sum_or_zero("rows")
     return by_key.agg(
         row_count.alias("row_count"),

@@ -54,7 +54,9 @@ def measure_fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> F
     if not repeated_keys:
         return FanOut(row_count, row_count, 0, 0)
     used = lookup(rows.groupBy(*keys).count(), repeated, keys, "inner")
-    added, used_keys = used.agg(sum_or_zero(F.col("count") * F.col("surplus")), F.count("*")).first()
+    added, used_keys = used.agg(
+        sum_or_zero(F.col("count") * F.col("surplus")), F.count("*")
+    ).first()
     return FanOut(row_count, row_count + added, repeated_keys, used_keys)
 
 

@@ -67,7 +67,9 @@ def kmeans(
             if count in splits and moved <= unsettled_share * sum(sizes):
                 del centres[count]
             elif len(clusters) == count:
-                splits[count] = Clustering(centres[count], means, sizes, sum(row.squares for row in clusters))
+                splits[count] = Clustering(
+                    centres[count], means, sizes, sum(row.squares for row in clusters)
+                )
                 centres[count] = means
             else:
                 splits.pop(count, None)
@@ -88,23 +90,44 @@ def _slice_means(
     return {count: [mean for k, _, mean in found if k == count] for count in counts}
 
 
-def _assign(points: DataFrame, centres: Mapping[int, Centres], earlier: Mapping[int, Centres]) -> dict[int, list[Row]]:
-    """One pass: the statistics of every count's non-empty clusters, and how many points have moved."""
+def _assign(
+    points: DataFrame, centres: Mapping[int, Centres], earlier: Mapping[int, Centres]
+) -> dict[int, list[Row]]:
+    """One pass: statistics of every count's non-empty clusters, and how many points have moved."""
     axes = points.columns
-    runs = [(count, np.array(now), np.array(earlier.get(count, now))) for count, now in centres.items()]
+    runs = [
+        (count, np.array(now), np.array(earlier.get(count, now))) for count, now in centres.items()
+    ]
 
     def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [column.to_numpy() for column in batch.columns]
             for count, *both in runs:
-                now, before = (sum(np.subtract.outer(x, c) ** 2 for x, c in zip(columns, at.T, strict=True)) for at in both)
+                now, before = (
+                    sum(np.subtract.outer(x, c) ** 2 for x, c in zip(columns, at.T, strict=True))
+                    for at in both
+                )
                 cluster = now.argmin(axis=1)
-                amounts = {"size": np.ones(len(cluster)), "moved": cluster != before.argmin(axis=1), "squares": now.min(axis=1)}
+                amounts = {
+                    "size": np.ones(len(cluster)),
+                    "moved": cluster != before.argmin(axis=1),
+                    "squares": now.min(axis=1),
+                }
                 amounts.update(zip(axes, columns, strict=True))
-                sums = {name: np.bincount(cluster, amount, minlength=count) for name, amount in amounts.items()}
-                yield pa.record_batch({"k": np.full(count, count), "cluster": np.arange(count), **sums})
-
-    schema = ", ".join(["k bigint, cluster bigint", *[f"{name} double" for name in ("size", "moved", "squares", *axes)]])
+                sums = {
+                    name: np.bincount(cluster, amount, minlength=count)
+                    for name, amount in amounts.items()
+                }
+                yield pa.record_batch(
+                    {"k": np.full(count, count), "cluster": np.arange(count), **sums}
+                )
+
+    schema = ", ".join(
+        [
+            "k bigint, cluster bigint",
+            *[f"{name} double" for name in ("size", "moved", "squares", *axes)],
+        ]
+    )
     totals = points.mapInArrow(batch_sums, schema).where("size > 0").groupBy("k", "cluster").agg(
         F.sum("size").cast("bigint").alias("size"),
         F.sum("moved").alias("moved"),

@@ -58,7 +58,7 @@ def _distance(other: Column, axes: Sequence[str]) -> Column:
 
 
 def _z_order(axes: Sequence[str]) -> Column:
-    """Interleave the bits of all axes. Reading binary digits in a higher base spreads them apart."""
+    """Interleave the bits of all axes. Reading binary digits in a higher base spreads them out."""
     bits, base = 60 // len(axes), 2 ** len(axes)
     steps = [F.floor((F.atan(axis) / 4 + 0.5) * 2**bits) for axis in axes]
     spread = [F.conv(F.bin(step), base, 10).cast("bigint") for step in steps]
@@ -73,6 +73,8 @@ def _search_radii(candidates: DataFrame, key: str, axes: Sequence[str], wanted:
     rows = cuts.with_slice(rows, F.col("_position"), "_slice")
     rows = rows.withColumn("_nearby", F.collect_list(F.struct(*axes)).over(nearby))
     distances = F.sort_array(F.transform("_nearby", lambda other: _distance(other, axes)))
-    reach = F.greatest(F.array_max(F.slice(distances, 1, wanted)) * _PADDING, F.lit(_SMALLEST_REACH))
+    reach = F.greatest(
+        F.array_max(F.slice(distances, 1, wanted)) * _PADDING, F.lit(_SMALLEST_REACH)
+    )
     spots = rows.where("_copy = 1").select(*axes, reach.alias("_reach"))
     return spots.withColumn("_level", F.ceil(F.log2("_reach")))

@@ -27,48 +27,58 @@ def running_totals(
     bounds its broadcast. A very frequent value becomes a cut point. The rows that tie on one need
     nothing but that table and are spread over all tasks.
     """
-    rows = frame.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    position = F.struct("_group", *order)
-    cuts = CutPoints.sample(rows, position)
-    split_groups = ", ".join(map(str, {cut["_group"] for cut in cuts.values}))
-    is_split = F.expr(f"_group IN ({split_groups})") if split_groups else F.lit(False)
-    rows = cuts.with_slice(rows.withColumn("_position", F.when(is_split, position)), F.col("_position"), "_slice")
-    rows = rows.withColumn("_tied", (cuts.at(F.col("_slice")) == F.col("_position")).eqNullSafe(True))
+    rows, is_split = _sliced(frame, keys, order)
     piece = [*keys, "_slice", "_tied"]
-
-    group = Window.partitionBy("_group", *keys)
-    carried = (
-        rows.where(is_split)
-        .groupBy(*piece)
-        .agg(F.max("_group").alias("_group"), *[F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()])
-        .withColumns(
-            {
-                f"_{name}": F.struct(
-                    F.col(f"_{name}").alias("own"),
-                    F.sum(f"_{name}").over(group.orderBy("_slice", "_tied")).alias("through"),
-                    F.sum(f"_{name}").over(group).alias("total"),
-                )
-                for name in amounts
-            }
-        )
-        .drop("_group")
-    )
+    carried = _carried_sums(rows.where(is_split), keys, amounts)
 
     rows = rows.withColumn("_salt", F.when(F.col("_tied"), F.spark_partition_id()))
     so_far = Window.partitionBy(*piece, "_salt").orderBy(*order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local, combined = {}, {}
+    in_piece, in_group = {}, {}
     for name, amount in amounts.items():
         through, total, carry = f"{name}_through", f"{name}_total", F.col(f"_{name}")
-        local[through] = F.sum(amount).over(so_far)
-        local[total] = F.sum(amount).over(whole)
-        earlier = F.coalesce(carry["through"] - carry["own"], F.lit(0))
-        combined[through] = F.when(F.col("_tied"), carry["through"]).otherwise(
-            earlier + F.col(through)
+        in_piece[through] = F.sum(amount).over(so_far)
+        in_piece[total] = F.sum(amount).over(whole)
+        own = F.when(F.col("_tied"), carry["own"]).otherwise(F.col(through))
+        in_group[through] = F.coalesce(carry["before"], F.lit(0)) + own
+        in_group[total] = F.coalesce(carry["total"], F.col(total))
+    joined = lookup(rows.withColumns(in_piece), F.broadcast(carried), piece)
+    return joined.withColumns(in_group).select(*frame.columns, *in_group)
+
+
+def _sliced(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """Add each row's `_slice` and whether it is `_tied` with the cut point that ends the slice.
+
+    Also returns the condition that picks the rows of split groups.
+    """
+    rows = frame.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    cuts = CutPoints.sample(rows, F.struct("_group", *order))
+    split_groups = ", ".join(map(str, {cut["_group"] for cut in cuts.values}))
+    is_split = F.expr(f"_group IN ({split_groups})") if split_groups else F.lit(False)
+
+    position = F.col("_position")
+    rows = rows.withColumn("_position", F.when(is_split, F.struct("_group", *order)))
+    is_tied = position.isNotNull() & position.eqNullSafe(cuts.at(F.col("_slice")))
+    return cuts.with_slice(rows, position, "_slice").withColumn("_tied", is_tied), is_split
+
+
+def _carried_sums(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Per piece of a group: its `own` sums, the sums `before` it and the `total` ones."""
+    own = [F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()]
+    pieces = rows.groupBy(*keys, "_slice", "_tied").agg(F.max("_group").alias("_group"), *own)
+    group = Window.partitionBy("_group", *keys)
+    earlier = group.orderBy("_slice", "_tied").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carry(column: str) -> Column:
+        return F.struct(
+            F.col(column).alias("own"),
+            F.sum(column).over(earlier).alias("before"),
+            F.sum(column).over(group).alias("total"),
         )
-        combined[total] = F.coalesce(carry["total"], F.col(total))
-    joined = lookup(rows.withColumns(local), F.broadcast(carried), piece)
-    return joined.withColumns(combined).select(*frame.columns, *combined)
+
+    return pieces.withColumns({f"_{name}": carry(f"_{name}") for name in amounts}).drop("_group")
 
 
 def percentile(value: str, counted: str, share: float) -> Column:

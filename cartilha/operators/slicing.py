@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.literals import literal
+from cartilha.session import shuffle_partitions
 
 SAMPLES_PER_SLICE = 20
 _SLICES_PER_PARTITION = 2
@@ -31,7 +32,7 @@ class CutPoints:
 
         Each stretch between, before or after them holds at least `SAMPLES_PER_SLICE` sampled rows.
         """
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(frame.sparkSession)
         size = min(partitions * _SLICES_PER_PARTITION, _MOST_SLICES) * SAMPLES_PER_SLICE
         sample = frame.select(position.alias("at")).sample(size / max(frame.count(), size), seed=0)
         spaced = F.filter(
@@ -50,7 +51,9 @@ class CutPoints:
         frame = frame.withColumn(name, F.lit(0))
         for power in reversed(range(len(self.values).bit_length())):
             further = F.col(name) + 2**power
-            frame = frame.withColumn(name, F.when(self.at(further - 1) < position, further).otherwise(F.col(name)))
+            frame = frame.withColumn(
+                name, F.when(self.at(further - 1) < position, further).otherwise(F.col(name))
+            )
         return frame
 
     def at(self, index: Column) -> Column:

@@ -15,7 +15,9 @@ from cartilha.programme import Programme
 SCORE = "vl_proficiencia_lp"
 OUTCOME = "in_alfabetizado"
 
-TALLIES = ("students", "literate", "outcome_sum", "scored", "score_coarse", "score_fine", "identified")
+TALLIES = (
+    "students", "literate", "outcome_sum", "scored", "score_coarse", "score_fine", "identified"
+)
 
 
 def tally(students: DataFrame, *keys: str) -> DataFrame:
@@ -42,7 +44,9 @@ def with_pools(tallies: DataFrame, pools: Mapping[str, Sequence[str]]) -> DataFr
     """Repeat each tally under the name of every pool that its network belongs to."""
     network = F.col("rede")
     names = [F.when(network.isin(*members), pool) for pool, members in pools.items()]
-    return tallies.withColumn("rede", F.explode(F.array(network, *names))).where(network.isNotNull())
+    return tallies.withColumn(
+        "rede", F.explode(F.array(network, *names))
+    ).where(network.isNotNull())
 
 
 def side_by_side(tallies: DataFrame, keys: Sequence[str], programme: Programme) -> DataFrame:

@@ -36,7 +36,9 @@ def run_batch(
     def ingest() -> None:
         if strict:
             students = bronze.read_delivery(lake.spark, input_folder, STUDENTS)
-            cleaning.measure_funnel(in_years(students, STUDENTS, years), STUDENTS).require_outcomes()
+            cleaning.measure_funnel(
+                in_years(students, STUDENTS, years), STUDENTS
+            ).require_outcomes()
         bronze.ingest(lake, input_folder, years)
 
     stages = {

@@ -36,7 +36,9 @@ def ingest(lake: Lake, input_folder: str, years: Sequence[int] = DEFAULT.years)
     All deliveries are opened before the first write, so a missing one leaves the lake as it was.
     """
     spark = lake.spark
-    deliveries = concurrently(spark, lambda table: read_delivery(spark, input_folder, table), SOURCE_TABLES)
+    deliveries = concurrently(
+        spark, lambda table: read_delivery(spark, input_folder, table), SOURCE_TABLES
+    )
     rows = dict(zip(SOURCE_TABLES, deliveries, strict=True))
     concurrently(spark, lambda table: land(lake, table, rows[table], years), SOURCE_TABLES)
 
@@ -47,7 +49,9 @@ def ingest_extracts(
     """Land the listed years of tables that were delivered as Parquet extracts."""
     spark = lake.spark
     concurrently(
-        spark, lambda table: land(lake, table, read_extract(spark, folder, table.name), years), tables
+        spark,
+        lambda table: land(lake, table, read_extract(spark, folder, table.name), years),
+        tables,
     )
 
 
@@ -72,7 +76,10 @@ def municipalities_by_state(spark: SparkSession, input_folder: str) -> DataFrame
 
 
 def year_census(
-    spark: SparkSession, source: Source, lake_root: str | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    lake_root: str | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Rows, present students and schools per state and network code, from one year's folder.
 
@@ -134,5 +141,7 @@ def republication_history(
     """
     first = read_extract(spark, folder, "municipio")
     second = read_extract(spark, folder, "municipio_reenvio")
-    loads = [(first, programme.years), (second, [programme.current_year]), (second, programme.years)]
+    loads = [
+        (first, programme.years), (second, [programme.current_year]), (second, programme.years)
+    ]
     return reload_municipal_results(Lake.at(spark, lake_root), loads)

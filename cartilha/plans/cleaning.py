@@ -47,7 +47,7 @@ def sat_the_test() -> Column:
 
 
 def clean(raw: DataFrame, table: Table) -> DataFrame:
-    """The silver rows of `table`, for one shuffle. Tested students without an outcome are left out."""
+    """The silver rows of `table`, in one shuffle. Students without an outcome are left out."""
     network, presence, complete = _filters(table)
     rows = standardize(raw, table).where(network & presence & complete)
     if table in TARGET_TABLES:

@@ -59,12 +59,14 @@ def upsert_students(lake: Lake, corrections: DataFrame, years: Sequence[int]) ->
         action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action")
         actions = materialize(stack([keys, known]).groupBy(*_STUDENT_KEY).agg(action))
         if touched:
-            lake.rewrite_years(STUDENTS.bronze, merge(students, winners), touched, STUDENTS.year_column)
+            lake.rewrite_years(
+                STUDENTS.bronze, merge(students, winners), touched, STUDENTS.year_column
+            )
     return actions
 
 
 def municipal_counts(students: DataFrame) -> DataFrame:
-    """Tested and literate students, and their rate, per year, municipality and network of raw rows."""
+    """Tested and literate students among raw rows, per year, municipality and network."""
     counts = tally(having(cleaning.clean(students, STUDENTS), *MUNICIPAL_KEY), *MUNICIPAL_KEY)
     return counts.select(*MUNICIPAL_KEY, "students", "literate", exact_rate().alias("rate"))
 
@@ -90,7 +92,9 @@ def refresh_counts(
         changes = materialize(_changed_groups(before, after))
 
     if touched := _years_in(changes, "ano"):
-        untouched = lookup(lake.read_years(MUNICIPAL_COUNTS, touched), changes, MUNICIPAL_KEY, "anti")
+        untouched = lookup(
+            lake.read_years(MUNICIPAL_COUNTS, touched), changes, MUNICIPAL_KEY, "anti"
+        )
         renamed = [F.col(f"{name}_after").alias(name) for name in ("students", "literate", "rate")]
         recounted = changes.where(F.col("students_after") > 0).select(*MUNICIPAL_KEY, *renamed)
         lake.rewrite_years(MUNICIPAL_COUNTS, stack([untouched, recounted]), touched)
@@ -143,9 +147,17 @@ def _changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:
         for side in ("before", "after")
         for name in ("students", "literate")
     ]
-    compared = stack_labelled({"before": before, "after": after}, "side").groupBy(*MUNICIPAL_KEY).agg(*counts)
-    changed = compared.where("students_before != students_after OR literate_before != literate_after")
-    return changed.withColumn("rate_after", percent(F.col("literate_after"), F.col("students_after")))
+    compared = (
+        stack_labelled({"before": before, "after": after}, "side")
+        .groupBy(*MUNICIPAL_KEY)
+        .agg(*counts)
+    )
+    changed = compared.where(
+        "students_before != students_after OR literate_before != literate_after"
+    )
+    return changed.withColumn(
+        "rate_after", percent(F.col("literate_after"), F.col("students_after"))
+    )
 
 
 def _years_in(rows: DataFrame, year_column: str) -> list[int]:

@@ -40,14 +40,18 @@ def build_layer(
     does not blank the other. With `guard`, a lookup that would repeat rows raises instead.
     """
     years = years or programme.years
-    tables = (silver.INTEGRATED, STATE_RESULTS.silver, MUNICIPAL_TARGETS.silver, STATE_TARGETS.silver)
+    tables = (
+        silver.INTEGRATED, STATE_RESULTS.silver, MUNICIPAL_TARGETS.silver, STATE_TARGETS.silver
+    )
     students, results, municipal_targets, state_targets = concurrently(
         lake.spark, lambda table: lake.read_years(table, years), tables
     )
     with Scratch(lake.spark) as scratch:
         cells = scratch.keep(scorecards.student_cells(students))
         rows = {
-            MUNICIPALITIES: scorecards.municipal_scorecard(cells, municipal_targets, programme, guard),
+            MUNICIPALITIES: scorecards.municipal_scorecard(
+                cells, municipal_targets, programme, guard
+            ),
             STATES: scorecards.state_scorecard(cells, results, state_targets, programme, guard),
             NETWORKS: scorecards.network_scorecard(cells),
         }
@@ -97,21 +101,29 @@ def gold_headlines(
 
 
 def gold_municipality(
-    spark: SparkSession, source: Source, lake_root: str | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    lake_root: str | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Store and return the municipal scorecard: rate, targets, gap, risk and required growth."""
     results = clean_rows(spark, source, MUNICIPAL_RESULTS, programme.years)
     targets = clean_rows(spark, source, MUNICIPAL_TARGETS, programme.years)
     with Scratch(spark) as scratch:
-        cells = scratch.keep(silver.with_official_results(_cells(spark, source, programme), results))
+        cells = scratch.keep(
+            silver.with_official_results(_cells(spark, source, programme), results)
+        )
         rows = scorecards.municipal_scorecard(cells, targets, programme)
         return Lake.at(spark, lake_root).replace_years(MUNICIPALITIES, rows, programme.years)
 
 
 def gold_state(
-    spark: SparkSession, source: Source, lake_root: str | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    lake_root: str | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
-    """Store and return the state scorecard, with a pooled public network and the municipal spread."""
+    """Store and return the state scorecard, with a pooled public network and municipal spreads."""
     results = clean_rows(spark, source, STATE_RESULTS, programme.years)
     targets = clean_rows(spark, source, STATE_TARGETS, programme.years)
     with Scratch(spark) as scratch:
@@ -121,20 +133,30 @@ def gold_state(
 
 
 def gold_evolution(
-    spark: SparkSession, source: Source, lake_root: str | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    lake_root: str | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Store and return the comparison of both years for each municipality and network."""
     cells = tally(rated_students(spark, source, programme), *silver.MUNICIPAL_KEY)
     rates = scorecards.metrics(cells, silver.MUNICIPAL_KEY)
     targets = clean_rows(spark, source, MUNICIPAL_TARGETS, [programme.target_edition])
-    return Lake.at(spark, lake_root).replace(EVOLUTION, scorecards.evolution(rates, targets, programme))
+    return Lake.at(spark, lake_root).replace(
+        EVOLUTION, scorecards.evolution(rates, targets, programme)
+    )
 
 
 def gold_network(
-    spark: SparkSession, source: Source, lake_root: str | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    lake_root: str | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Store and return the national comparison of school networks."""
-    rows = scorecards.network_scorecard(tally(rated_students(spark, source, programme), "ano", "rede"))
+    rows = scorecards.network_scorecard(
+        tally(rated_students(spark, source, programme), "ano", "rede")
+    )
     return Lake.at(spark, lake_root).replace_years(NETWORKS, rows, programme.years)
 
 

@@ -50,7 +50,9 @@ def raw_events(spark: SparkSession, source: Source) -> DataFrame:
     return read_extract(spark, source, "eventos")
 
 
-def clean_rows(spark: SparkSession, source: Source, table: Table, years: Sequence[int]) -> DataFrame:
+def clean_rows(
+    spark: SparkSession, source: Source, table: Table, years: Sequence[int]
+) -> DataFrame:
     """The silver rows of `years`."""
     if isinstance(source, Lake):
         return source.read_years(table.silver, years)
@@ -79,14 +81,16 @@ def scored_students(
 
 
 def municipal_students(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:
-    """The current year's tested students of the municipal network, which municipal targets are for."""
+    """The current year's tested students in the schools that a known municipality runs."""
     students = clean_rows(spark, source, STUDENTS, [programme.current_year])
     return having(students, "id_municipio").where(F.col("rede") == MUNICIPAL)
 
 
 def streamed_students(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:
-    """Each student's last sent result of a streamed year, if it has an outcome, under silver names."""
-    events = in_years(having(raw_events(spark, source), "id_aluno"), STUDENTS, programme.stream_years)
+    """Each student's last sent result of a streamed year, if it has an outcome; silver names."""
+    events = in_years(
+        having(raw_events(spark, source), "id_aluno"), STUDENTS, programme.stream_years
+    )
     latest = latest_rows(events, schemas.EVENT_STUDENT, schemas.SEND_ORDER)
     return having(latest, OUTCOME).withColumnsRenamed(schemas.STUDENT_RENAMES)
 
@@ -103,7 +107,7 @@ def enrolled_students(spark: SparkSession, source: Source, programme: Programme)
 def targets_in_force(
     spark: SparkSession, source: Source, table: Table, programme: Programme
 ) -> DataFrame:
-    """One row per place and network from the current edition. Of conflicting targets the highest counts."""
+    """One row per place and network of the current edition, with the highest of any conflict."""
     keys = [column for column in table.key if column != "ano"]
     edition = having(raw_rows(spark, source, table, [programme.target_edition]), *keys)
     names = [target_column(year) for year in programme.target_years]

@@ -57,7 +57,9 @@ def municipal_scorecard(
 ) -> DataFrame:
     """Metrics, state, targets, gap, risk and required growth per year, municipality and network."""
     rows = metrics(cells, MUNICIPAL_KEY, **{OFFICIAL_RATE: F.max(OFFICIAL_RATE)})
-    rows = _attach(rows, cells.select("id_municipio", "sigla_uf").distinct(), ["id_municipio"], guard)
+    rows = _attach(
+        rows, cells.select("id_municipio", "sigla_uf").distinct(), ["id_municipio"], guard
+    )
     renamed = {target_column(year): f"meta_mun_alf_{year}" for year in programme.target_years}
     rows = _attach(rows, _measures(targets, MUNICIPAL_KEY, renamed), MUNICIPAL_KEY, guard)
 
@@ -124,7 +126,9 @@ def evolution(
 ) -> DataFrame:
     """Each municipal network's two yearly `rates` side by side, and against one common target."""
     yearly = {year: F.max(F.when(F.col("ano") == year, F.col(RATE))) for year in programme.years}
-    rows = rates.groupBy(*UNIT_KEY).agg(*[rate.alias(f"taxa_{year}") for year, rate in yearly.items()])
+    rows = rates.groupBy(*UNIT_KEY).agg(
+        *[rate.alias(f"taxa_{year}") for year, rate in yearly.items()]
+    )
 
     target = f"meta_mun_alf_{programme.target_year}"
     edition = targets.where(F.col("ano") == programme.target_edition)
@@ -132,7 +136,9 @@ def evolution(
     rows = _attach(rows, _measures(edition, UNIT_KEY, renamed), UNIT_KEY, guard)
 
     change = gap(F.col(f"taxa_{programme.current_year}"), F.col(f"taxa_{programme.base_year}"))
-    reached = {f"atingiu_meta_{year}": flag(F.col(f"taxa_{year}") >= F.col(target)) for year in yearly}
+    reached = {
+        f"atingiu_meta_{year}": flag(F.col(f"taxa_{year}") >= F.col(target)) for year in yearly
+    }
     return rows.withColumns({"variacao": change, **reached, "melhorou": flag(change > 0)})
 
 

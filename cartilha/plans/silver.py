@@ -37,7 +37,9 @@ def clean_layer(lake: Lake, years: Sequence[int] = DEFAULT.years, strict: bool =
     A strict run writes no table if a tested student lacks an outcome. Otherwise such students are
     counted as rejected and left out.
     """
-    stored = concurrently(lake.spark, lambda table: lake.read_years(table.bronze, years), SOURCE_TABLES)
+    stored = concurrently(
+        lake.spark, lambda table: lake.read_years(table.bronze, years), SOURCE_TABLES
+    )
     return clean_tables(lake, dict(zip(SOURCE_TABLES, stored, strict=True)), years, strict)
 
 
@@ -50,20 +52,26 @@ def clean_tables(
     def store(table: Table) -> int:
         return lake.replace_years(table.silver, cleaning.clean(raw[table], table), years).count()
 
-    funnels = concurrently(lake.spark, lambda table: cleaning.measure_funnel(raw[table], table), raw)
+    funnels = concurrently(
+        lake.spark, lambda table: cleaning.measure_funnel(raw[table], table), raw
+    )
     if strict:
         for funnel in funnels:
             funnel.require_outcomes()
     report = [
         (table.name, *funnel, funnel.after_presence - funnel.rejected - stored, stored)
-        for table, funnel, stored in zip(raw, funnels, concurrently(lake.spark, store, raw), strict=True)
+        for table, funnel, stored in zip(
+            raw, funnels, concurrently(lake.spark, store, raw), strict=True
+        )
     ]
     counts = (*cleaning.Funnel._fields, "duplicates_removed", "silver_rows")
-    return report_frame(lake.spark, report, {"table_name": "string"} | dict.fromkeys(counts, "bigint"))
+    return report_frame(
+        lake.spark, report, {"table_name": "string"} | dict.fromkeys(counts, "bigint")
+    )
 
 
 def with_official_results(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the official municipal rate and mean score. Conflicting results give nulls, never copies."""
+    """Add the official municipal rate and mean score. Conflicts give nulls, never copies."""
     is_only_result = F.count("*") == 1
     official = results.groupBy(*MUNICIPAL_KEY).agg(
         F.when(is_only_result, F.max("taxa_alfabetizacao")).alias(OFFICIAL_RATE),
@@ -72,10 +80,14 @@ def with_official_results(rows: DataFrame, results: DataFrame) -> DataFrame:
     return lookup(rows, official, MUNICIPAL_KEY)
 
 
-def integrate_layer(lake: Lake, years: Sequence[int] = DEFAULT.years, strict: bool = True) -> FanOut:
+def integrate_layer(
+    lake: Lake, years: Sequence[int] = DEFAULT.years, strict: bool = True
+) -> FanOut:
     """Build the integrated table from the listed years of silver students and municipal results."""
     students = lake.read_years(STUDENTS.silver, years)
-    return integrate(lake, students, lake.read_years(MUNICIPAL_RESULTS.silver, years), years, strict)
+    return integrate(
+        lake, students, lake.read_years(MUNICIPAL_RESULTS.silver, years), years, strict
+    )
 
 
 def integrate(

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.text import named
 from cartilha.operators.duplicates import count_duplicates, duplicate_examples, repeated_keys
 from cartilha.operators.frames import having, stack_labelled
 from cartilha.operators.joins import lookup
-from cartilha.functions.text import named
 from cartilha.plans.inputs import Source, clean_rows
 from cartilha.plans.silver import MUNICIPAL_KEY, publish_clean
 from cartilha.programme import DEFAULT, Programme
@@ -34,11 +34,17 @@ def silver_duplicate_audit(
 
 
 def silver_duplicate_examples(
-    spark: SparkSession, source: Source, limit: int = 6, years: Sequence[int] | None = None, programme: Programme = DEFAULT
+    spark: SparkSession,
+    source: Source,
+    limit: int = 6,
+    years: Sequence[int] | None = None,
+    programme: Programme = DEFAULT,
 ) -> DataFrame:
     """The first `limit` rows with a repeated primary key in each silver table."""
     tables = _silver_tables(spark, source, years or programme.years)
-    examples = {table.name: duplicate_examples(rows, table.key, limit) for table, rows in tables.items()}
+    examples = {
+        table.name: duplicate_examples(rows, table.key, limit) for table, rows in tables.items()
+    }
     return stack_labelled(examples, "table_name").select(
         "table_name", "example_no", "id_aluno", "id_municipio", "sigla_uf", "rede", "ano"
     )
@@ -64,7 +70,9 @@ def student_key_conflicts(
     )
 
 
-def gold_fanout_audit(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def gold_fanout_audit(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """The municipal scorecard keys that are repeated by several states or several target rows."""
     students = having(clean_rows(spark, source, STUDENTS, programme.years), "id_municipio")
     # A municipality has at most one group for each of two years and four network values.
@@ -84,17 +92,25 @@ def gold_fanout_audit(spark: SparkSession, source: Source, programme: Programme
     )
 
 
-def state_label_conflicts(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def state_label_conflicts(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """The stray state codes that repeat a municipality's scorecard rows, and what they should be.
 
-    `home_state` is the code that most of the municipality's students have. A stray one is `missing`,
+    `home_state` is the code that most of its students have. A stray code is either `missing`,
     a `spelling` variant that differs in case or padding only, or an `other_state`.
     """
     students = having(clean_rows(spark, source, STUDENTS, programme.years), "id_municipio")
     labels = students.groupBy("id_municipio", "sigla_uf").agg(F.count("*").alias("students"))
-    by_votes = Window.partitionBy("id_municipio").orderBy(F.isnull("sigla_uf"), F.desc("students"), "sigla_uf")
+    by_votes = Window.partitionBy("id_municipio").orderBy(
+        F.isnull("sigla_uf"), F.desc("students"), "sigla_uf"
+    )
     is_variant = F.upper(F.trim("sigla_uf")) == F.upper(F.trim("home_state"))
-    fault = F.when(F.isnull("sigla_uf"), "missing").when(is_variant, "spelling").otherwise("other_state")
+    fault = (
+        F.when(F.isnull("sigla_uf"), "missing")
+        .when(is_variant, "spelling")
+        .otherwise("other_state")
+    )
     return (
         labels.withColumn("home_state", F.first("sigla_uf").over(by_votes))
         .where("sigla_uf IS DISTINCT FROM home_state")
@@ -102,6 +118,8 @@ def state_label_conflicts(spark: SparkSession, source: Source, programme: Progra
     )
 
 
-def _silver_tables(spark: SparkSession, source: Source, years: Sequence[int]) -> dict[Table, DataFrame]:
+def _silver_tables(
+    spark: SparkSession, source: Source, years: Sequence[int]
+) -> dict[Table, DataFrame]:
     rows = concurrently(spark, lambda table: clean_rows(spark, source, table, years), SOURCE_TABLES)
     return dict(zip(SOURCE_TABLES, rows, strict=True))

@@ -43,7 +43,7 @@ def missing_outcome_gate(
 def join_guard(
     spark: SparkSession, folder: str, lake_root: str | None = None, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """Integrate each results delivery strictly into `<lake_root>/<delivery>`, or say why it was not."""
+    """Integrate each results delivery strictly into `<lake_root>/<delivery>`, or say why not."""
     lake, years = Lake.at(spark, lake_root), programme.years
     [students] = silver.publish_clean(lake, folder, [STUDENTS], years)
 
@@ -56,6 +56,8 @@ def join_guard(
             return delivery, *refusal.fan_out, False
         return delivery, *fan_out, True
 
-    counts = dict.fromkeys(("students", "joined_rows", "repeated_keys", "used_repeated_keys"), "bigint")
+    counts = dict.fromkeys(
+        ("students", "joined_rows", "repeated_keys", "used_repeated_keys"), "bigint"
+    )
     columns = {"delivery": "string", **counts, "published": "boolean"}
     return report_frame(spark, concurrently(spark, attempt, RESULT_DELIVERIES), columns)

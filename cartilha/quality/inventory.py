@@ -54,12 +54,26 @@ def inventory(lake: Lake, layers: Sequence[str] = tuple(LAYERS)) -> DataFrame:
         described.append((number, *table.split("/"), year, len(rows.columns), counts_students))
         nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
         students = _STUDENTS if counts_students else "0"
-        measured.append(rows.selectExpr(f"{number} AS folder", f"{nulls} AS nulls", f"{students} AS students"))
+        measured.append(
+            rows.selectExpr(f"{number} AS folder", f"{nulls} AS nulls", f"{students} AS students")
+        )
     if not measured:
         raise MissingDataError(f"{lake.root} has no table in {', '.join(layers)}")
-    totals = stack(measured).groupBy("folder").agg(
-        F.count("*").alias("row_count"), F.sum("nulls").alias("null_cells"), F.sum("students").alias("students")
+    totals = (
+        stack(measured)
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("nulls").alias("null_cells"),
+            F.sum("students").alias("students"),
+        )
+    )
+    listed = (
+        report_frame(lake.spark, described, _FOLDER)
+        .join(totals, "folder", "left")
+        .fillna(0, totals.columns)
     )
-    listed = report_frame(lake.spark, described, _FOLDER).join(totals, "folder", "left").fillna(0, totals.columns)
     students = F.when(F.col("counts_students"), F.col("students")).alias("students")
-    return listed.select("layer", "table_name", "year", "row_count", "column_count", "null_cells", students)
+    return listed.select(
+        "layer", "table_name", "year", "row_count", "column_count", "null_cells", students
+    )

@@ -37,13 +37,17 @@ def source_column_profile(
     Columns of one kind are unpivoted together and equal values are counted before the shuffle. That
     is far narrower than one `count_distinct` per column, which pads each value with all the others.
     """
-    frames = concurrently(spark, lambda table: raw_rows(spark, source, table, programme.years), SOURCE_TABLES)
+    frames = concurrently(
+        spark, lambda table: raw_rows(spark, source, table, programme.years), SOURCE_TABLES
+    )
     names, cells = [], defaultdict(list)
     for table, rows in zip(SOURCE_TABLES, frames, strict=True):
         for kind, fields in groupby(sorted(rows.schema, key=_widest_type), _widest_type):
             columns = [field.name for field in fields]
             values = F.posexplode(F.array(*[named(column).cast(kind) for column in columns]))
-            unpivoted = rows.select(F.col(table.year_column).alias("year"), values.alias("column", "value"))
+            unpivoted = rows.select(
+                F.col(table.year_column).alias("year"), values.alias("column", "value")
+            )
             cells[kind].append(unpivoted.withColumn("column", F.col("column") + len(names)))
             names += [{"table_name": table.name, "column_name": column} for column in columns]
 
@@ -66,7 +70,9 @@ def source_column_profile(
     profile = stack(map(summarise, cells))
     name = literal(names, "array<struct<table_name:string, column_name:string>>")[F.col("column")]
     measures = profile.drop("column", "year").columns
-    return profile.withColumn("name", name).select("name.table_name", "year", "name.column_name", *measures)
+    return profile.withColumn("name", name).select(
+        "name.table_name", "year", "name.column_name", *measures
+    )
 
 
 def _widest_type(field: StructField) -> str:
@@ -83,7 +89,9 @@ def source_coverage_audit(
 
     def evidence(table: Table, name: str, *required: str) -> DataFrame:
         rows = clean_rows(spark, source, table, programme.years).where(F.col("rede") == MUNICIPAL)
-        return having(rows, "id_municipio", *required).select("ano", "id_municipio", F.lit(1).alias(name))
+        return having(rows, "id_municipio", *required).select(
+            "ano", "id_municipio", F.lit(1).alias(name)
+        )
 
     found = stack(
         [
@@ -100,31 +108,47 @@ def source_coverage_audit(
     return coverage.where("NOT (students > 0 AND has_result AND has_target)")
 
 
-def cleaning_losses(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def cleaning_losses(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """Why each municipality has fewer students in silver than it delivered, rule by rule."""
     return count_losses(raw_rows(spark, source, STUDENTS, programme.years), "ano", "id_municipio")
 
 
-def reporting_completeness(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
+def reporting_completeness(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
     """How much of each municipality has reported for each streamed year.
 
     The public schools of the current year are expected to report, and `coverage` is the percentage
     of their students whose school has. A live rate with low coverage says little.
     """
-    students = having(public_students(spark, source, programme, programme.current_year), "id_municipio", "id_escola")
+    students = having(
+        public_students(spark, source, programme, programme.current_year),
+        "id_municipio",
+        "id_escola",
+    )
     expected = students.groupBy("id_municipio", "id_escola").count()
     expected = expected.withColumn("ano", F.explode(F.lit(list(programme.stream_years))))
-    senders = raw_events(spark, source).select(F.col("nu_ano_avaliacao").alias("ano"), "id_escola").distinct()
+    senders = (
+        raw_events(spark, source)
+        .select(F.col("nu_ano_avaliacao").alias("ano"), "id_escola")
+        .distinct()
+    )
     schools = lookup(expected, senders.withColumn("has_reported", F.lit(1)), ["ano", "id_escola"])
     return schools.groupBy("ano", "id_municipio").agg(
         F.count("*").alias("expected_schools"),
         F.count("has_reported").alias("reporting_schools"),
-        percent(sum_or_zero(F.col("has_reported") * F.col("count")), F.sum("count")).alias("coverage"),
+        percent(
+            sum_or_zero(F.col("has_reported") * F.col("count")), F.sum("count")
+        ).alias("coverage"),
     )
 
 
-def classify_scores(spark: SparkSession, source: Source, programme: Programme = DEFAULT) -> DataFrame:
-    """How the outcome supplied with raw results and events compares with the one their score implies."""
+def classify_scores(
+    spark: SparkSession, source: Source, programme: Programme = DEFAULT
+) -> DataFrame:
+    """Compare the outcome supplied with raw results and events to the one their score implies."""
     tables = {"alunos": raw_rows(spark, source, STUDENTS), "eventos": raw_events(spark, source)}
     outcome = F.col(OUTCOME)
     return (

@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 from cartilha.functions.indicators import gap
 from cartilha.functions.text import named
 from cartilha.operators.frames import having, stack_labelled
+from cartilha.operators.joins import lookup
 from cartilha.operators.tallies import add_tallies, published_rate, tally, with_pools
 from cartilha.plans.inputs import Source, clean_rows, public_students
 from cartilha.plans.silver import MUNICIPAL_KEY
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import MUNICIPAL_RESULTS, PUBLIC
-from cartilha.operators.joins import lookup
 from cartilha.sources.extracts import read_extract
 
 
 def official_reconciliation(
     spark: SparkSession, source: Source, tolerance: float = 5.0, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """Published municipal rates beside recomputed ones; suspect if over `tolerance` points apart."""
+    """Published municipal rates beside recomputed ones; suspect beyond `tolerance` points."""
     cells = tally(having(public_students(spark, source, programme), "id_municipio"), *MUNICIPAL_KEY)
     pooled = add_tallies(with_pools(cells, {PUBLIC: programme.public_networks}), *MUNICIPAL_KEY)
     computed = pooled.select(*MUNICIPAL_KEY, "students", published_rate().alias("computed_rate"))
-    results = having(clean_rows(spark, source, MUNICIPAL_RESULTS, programme.years), "taxa_alfabetizacao")
+    results = having(
+        clean_rows(spark, source, MUNICIPAL_RESULTS, programme.years), "taxa_alfabetizacao"
+    )
     official = results.select(*MUNICIPAL_KEY, F.col("taxa_alfabetizacao").alias("official_rate"))
     difference = gap(F.col("computed_rate"), F.col("official_rate"))
     return lookup(official.distinct(), computed, MUNICIPAL_KEY, "inner").withColumns(

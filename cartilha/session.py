@@ -28,6 +28,11 @@ def start_session(name: str = "cartilha", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the cluster wants a shuffle to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -41,15 +41,19 @@ def read_csv(
             their values, which costs one more pass.
         columns: The only columns to parse; all by default.
         split_above_bytes: Files of up to this size are read by one task each, larger ones by many.
-            Splitting costs a shuffle, so by default only files that would hold up the job are split.
+            Splitting costs a shuffle, so by default it is kept for files that hold up the job.
     """
     text = _read_as_text(spark, path, split_above_bytes)
-    text = text.select(*[missing_to_null(named(name)).alias(name) for name in columns or text.columns])
+    text = text.select(
+        *[missing_to_null(named(name)).alias(name) for name in columns or text.columns]
+    )
     kinds = {name: (types or {}).get(name.lower()) for name in text.columns}
     if undeclared := [name for name, kind in kinds.items() if kind is None]:
         inferred = text.agg(*[inferred_type(named(name)) for name in undeclared]).first()
         kinds.update(zip(undeclared, inferred, strict=True))
-    return nan_to_null(text.select(*[_typed(name, kind).alias(name) for name, kind in kinds.items()]))
+    return nan_to_null(
+        text.select(*[_typed(name, kind).alias(name) for name, kind in kinds.items()])
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -70,7 +74,7 @@ def _typed(name: str, kind: str) -> Column:
 
 
 def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int | None) -> DataFrame:
-    """One scan per layout, because Spark's reader would bind all files by the first one's header."""
+    """One scan per layout, as Spark's reader would bind all files by the first one's header."""
     found = list(files.data_files(spark, path))
     if split_above_bytes is None:
         fair_share = sum(size for _, size in found) // spark.sparkContext.defaultParallelism
@@ -90,7 +94,9 @@ def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int | None)
         if is_large:
             scans.append(_read_in_splits(spark, paths, names))
         else:
-            scans.append(spark.read.options(**_OPTIONS).csv(paths, schema, header=True, multiLine=True))
+            scans.append(
+                spark.read.options(**_OPTIONS).csv(paths, schema, header=True, multiLine=True)
+            )
     return stack(scans)
 
 
@@ -131,5 +137,7 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], names: Sequence[s
     records = placed.where(~is_fragment).select(text).union(rejoined.select(text))
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     schema = ", ".join(f"field{number} string" for number in range(len(names)))
-    parsed = records.where(record != "").select(F.from_csv(record, schema, _OPTIONS).alias("record"))
+    parsed = records.where(record != "").select(
+        F.from_csv(record, schema, _OPTIONS).alias("record")
+    )
     return parsed.select("record.*").toDF(*names)

@@ -26,15 +26,22 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     first = F.replace(F.min_by("texto", "nu_linha"), F.lit(text.BYTE_ORDER_MARK))
     names = text.csv_fields(F.lower(first))
-    return materialize(lines.groupBy(FILE).agg(F.min("nu_linha").alias("header_line"), names.alias("header")))
+    return materialize(
+        lines.groupBy(FILE).agg(F.min("nu_linha").alias("header_line"), names.alias("header"))
+    )
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The non-empty data lines with the typed `columns` and the `rejection` reason, if any."""
     positions = {f"at_{name}": F.array_position("header", name).cast("int") - 1 for name in columns}
-    data = _with_fields(lines, file_headers(lines).withColumns(positions)).where(_is_data() & ~_is_empty())
+    data = _with_fields(lines, file_headers(lines).withColumns(positions)).where(
+        _is_data() & ~_is_empty()
+    )
     written = data.withColumns(
-        {f"written_{name}": text.missing_to_null(F.get("fields", F.col(f"at_{name}"))) for name in columns}
+        {
+            f"written_{name}": text.missing_to_null(F.get("fields", F.col(f"at_{name}")))
+            for name in columns
+        }
     )
     typed = written.withColumns(
         {name: text.parse(F.col(f"written_{name}"), kind) for name, kind in columns.items()}

@@ -25,12 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it is there already."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     system, location = _locate(spark, path)

@@ -125,13 +125,17 @@ def _with_folder_year(rows: DataFrame, years: Sequence[int], year_column: str) -
 def _write_years(rows: DataFrame, path: str, years: Sequence[int]) -> None:
     """Write all years in one pass, then empty those that the pass had no rows for.
 
-    Every write names its files anew, so a folder was skipped if one of its old files is still there.
+    Every write names its files anew, so a folder was skipped if an old file is still in it.
     """
     spark = rows.sparkSession
-    old_files = {folder: files.any_data_file(spark, folder) for folder in _year_folders(path, years)}
+    old_files = {
+        folder: files.any_data_file(spark, folder) for folder in _year_folders(path, years)
+    }
     overwrite_partitions(rows, path, "year")
     for folder, old_file in old_files.items():
-        was_skipped = files.exists(spark, old_file) if old_file else not files.any_data_file(spark, folder)
+        was_skipped = (
+            files.exists(spark, old_file) if old_file else not files.any_data_file(spark, folder)
+        )
         if was_skipped:
             rows.drop("year").limit(0).write.mode("overwrite").parquet(folder)
     log.info("stored the years %s in %s", list(years), path)

@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A private folder that lasts until the application ends or, in a `with` block, until that does."""
+    """A private folder that lasts until its `with` block ends, or else the application."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark

@@ -24,7 +24,7 @@ KEYED_TABLES = (DAILY_VOLUME, DAILY_SCORES, SCHOOL_ACTIVITY, COVERAGE)
 
 
 def monitor_days(events: DataFrame, lake: Lake, late_after: int = HOUR) -> DataFrame:
-    """Volume, literate results and lateness per state and day of sending; late events update their day."""
+    """Volume, literate results and lateness per state and day of sending, however late."""
     delay = micros(F.col("ts_chegada")) - micros(F.col("ts_envio"))
     days = events.groupBy(F.to_date("ts_envio").alias("send_day"), "sg_uf").agg(
         F.count("*").alias("events"),
@@ -44,7 +44,9 @@ def monitor_sliding_window(
     instead of once per window.
     """
     score = F.col(SCORE)
-    valid = having(events, "sg_uf").where(score.between(programme.lowest_score, programme.highest_score))
+    valid = having(events, "sg_uf").where(
+        score.between(programme.lowest_score, programme.highest_score)
+    )
     daily = valid.groupBy(F.to_date("ts_envio").alias("send_day"), "sg_uf").agg(
         F.count("*").alias("events"),
         F.count_if(score >= programme.cutoff).alias("literate"),
@@ -63,7 +65,9 @@ def monitor_sliding_window(
     )
 
 
-def track_upload_sessions(events: DataFrame, lake: Lake, longest_pause: int = 30 * MINUTE) -> DataFrame:
+def track_upload_sessions(
+    events: DataFrame, lake: Lake, longest_pause: int = 30 * MINUTE
+) -> DataFrame:
     """Each school's runs of events without a pause of more than `longest_pause` microseconds.
 
     Without a watermark, `session_window` must emit all sessions in every batch, and it sorts all of
@@ -95,7 +99,7 @@ def track_upload_sessions(events: DataFrame, lake: Lake, longest_pause: int = 30
 
 
 def track_coverage(events: DataFrame, lake: Lake, programme: Programme = DEFAULT) -> DataFrame:
-    """Events and estimated different students and schools per year and state, in two sketches each."""
+    """Events and estimated students and schools per year and state, from two sketches each."""
     located = having(events, "sg_uf").where(F.col("nu_ano_avaliacao").isin(*programme.stream_years))
     coverage = located.groupBy(*COVERAGE.keys).agg(
         F.count("*").alias("events"),

@@ -8,7 +8,8 @@ from cartilha.operators.frames import having, stack_labelled
 from cartilha.operators.joins import lookup
 from cartilha.operators.tallies import SCORE
 from cartilha.programme import DEFAULT, Programme
-from cartilha.schemas import EVENT_STUDENT
+from cartilha.schemas import EVENT_STUDENT, ddl
+from cartilha.session import shuffle_partitions
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
 from cartilha.streaming.sinks import Batch, drain, stored_rows
@@ -16,16 +17,20 @@ from cartilha.streaming.sinks import Batch, drain, stored_rows
 RESCORES = "gold/reavaliacoes"
 
 _SENT_SCORES = "state/notas_enviadas"
-_SCHEMA = (
-    "first_event bigint, second_event bigint, id_aluno bigint, nu_ano_avaliacao int, "
-    "score_change double, crossed_cutoff boolean"
-)
+_COLUMNS = {
+    "first_event": "bigint",
+    "second_event": "bigint",
+    "id_aluno": "bigint",
+    "nu_ano_avaliacao": "int",
+    "score_change": "double",
+    "crossed_cutoff": "boolean",
+}
 
 
 def detect_rescoring(
     events: DataFrame, lake: Lake, within_days: int = 7, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """Append every pair of a student's events whose scores differ, sent at most `within_days` apart.
+    """Append each pair of a student's differing scores that were sent up to `within_days` apart.
 
     A stream-stream join without a watermark would hold every event in state for good. Events are
     instead stored by period of sending, and a batch reads back only the periods next to its own.
@@ -35,58 +40,66 @@ def detect_rescoring(
     scores = (
         having(events, *EVENT_STUDENT)
         .where(F.col(SCORE).between(programme.lowest_score, programme.highest_score))
-        .select(*EVENT_STUDENT, F.col("id_evento").alias("event"), F.col(SCORE).alias("score"), sent.alias("sent"))
+        .select(
+            *EVENT_STUDENT,
+            F.col("id_evento").alias("event"),
+            F.col(SCORE).alias("score"),
+            sent.alias("sent"),
+        )
         .withColumn("period", period_number(F.col("sent"), 2 * within_days * DAY))
     )
     first, second = F.col("first_score"), F.col("second_score")
+    changes = {
+        "score_change": second - first,
+        "crossed_cutoff": (first >= programme.cutoff) != (second >= programme.cutoff),
+    }
 
     def update(rows: DataFrame, batch: Batch) -> None:
         with Scratch(lake.spark) as scratch:
             fresh = scratch.keep(rows)
-            periods = {period + step for [period] in fresh.select("period").distinct().collect() for step in (-1, 0, 1)}
-            nearby = stored_rows(lake, _SENT_SCORES, fresh.schema).where(F.col("period").isin(*periods))
-            known = stack_labelled({True: fresh, False: nearby}, "is_fresh").drop("period")
-            rescored = known.groupBy(*EVENT_STUDENT).agg(
-                (F.bool_or("is_fresh") & (F.min("score") < F.max("score"))).alias("is_rescored")
-            )
-            suspects = scratch.keep(lookup(known, rescored.where("is_rescored"), EVENT_STUDENT, "semi"))
+            suspects = scratch.keep(_events_of_rescored_students(fresh, lake))
             pairs = _changed_pairs(suspects, within_days).where("first_is_fresh OR second_is_fresh")
-            described = pairs.select(
-                "first_event",
-                "second_event",
-                "id_aluno",
-                "nu_ano_avaliacao",
-                (second - first).alias("score_change"),
-                ((first >= programme.cutoff) != (second >= programme.cutoff)).alias("crossed_cutoff"),
-            )
-            batch.append(RESCORES, described)
+            batch.append(RESCORES, pairs.withColumns(changes).select(*_COLUMNS))
             batch.append(_SENT_SCORES, fresh, ["period"])
 
     drain(scores, lake, RESCORES, update)
-    return stored_rows(lake, RESCORES, _SCHEMA)
+    return stored_rows(lake, RESCORES, ddl(_COLUMNS))
+
+
+def _events_of_rescored_students(fresh: DataFrame, lake: Lake) -> DataFrame:
+    """The fresh and nearby stored events of those students in `fresh` who have several scores."""
+    periods = [period for [period] in fresh.select("period").distinct().collect()]
+    is_nearby = F.col("period").isin({period + step for period in periods for step in (-1, 0, 1)})
+    stored = stored_rows(lake, _SENT_SCORES, fresh.schema).where(is_nearby)
+    known = stack_labelled({True: fresh, False: stored}, "is_fresh").drop("period")
+    is_rescored = F.bool_or("is_fresh") & (F.min("score") < F.max("score"))
+    students = known.groupBy(*EVENT_STUDENT).agg(is_rescored.alias("is_rescored"))
+    return lookup(known, students.where("is_rescored"), EVENT_STUDENT, "semi")
 
 
 def _changed_pairs(events: DataFrame, within_days: int) -> DataFrame:
     """Pairs of events, in columns prefixed `first_` and `second_`.
 
-    The different scores of nearby days are matched first, and only then expanded to their events.
-    A score sent a million times is thus never compared with its own copies, and the work follows
-    the number of pairs reported.
+    An event is matched with the other scores of the following days, and only then with the events
+    that have those scores. A score sent a million times is thus never compared with its own
+    copies, and the work follows the number of pairs reported.
     """
     events = events.withColumn("day", period_number(F.col("sent"), DAY))
     details = events.drop(*EVENT_STUDENT).columns
     first, second = (
-        events.withColumnsRenamed({name: f"{side}_{name}" for name in details}) for side in ("first", "second")
+        events.withColumnsRenamed({name: f"{side}_{name}" for name in details})
+        for side in ("first", "second")
     )
-    first_key = [*EVENT_STUDENT, "first_day", "first_score"]
-    second_key = [*EVENT_STUDENT, "second_day", "second_score"]
-    later_days = F.explode(F.sequence("first_day", F.col("first_day") + within_days))
-    matches = (
-        first.select(*first_key)
-        .distinct()
-        .withColumn("second_day", later_days)
-        .join(second.select(*second_key).distinct(), second_key[:-1])
+    day_key = [*EVENT_STUDENT, "second_day"]
+    score_key = [*day_key, "second_score"]
+    following_days = F.explode(F.sequence("first_day", F.col("first_day") + within_days))
+    pause = F.col("second_sent") - F.col("first_sent")
+    # A few events can make many pairs, so their size is no guide to the number of tasks.
+    return (
+        first.repartition(shuffle_partitions(events.sparkSession), "first_event")
+        .withColumn("second_day", following_days)
+        .join(second.select(*score_key).distinct(), day_key)
         .where("first_score != second_score")
+        .join(second, score_key)
+        .where(pause.between(1, within_days * DAY))
     )
-    pause = F.col("second_sent") - F.col("first_sent")
-    return first.join(matches, first_key).join(second, second_key).where(pause.between(1, within_days * DAY))

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.functions.clock import micros
-from cartilha.functions.indicators import gap, risk_flag
-from cartilha.functions.literals import decode
+from cartilha.functions.indicators import gap, risk_flag, target_for
 from cartilha.operators.frames import having, stack
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import latest_rows, running_totals
 from cartilha.operators.tallies import OUTCOME, add_tallies, published_rate
 from cartilha.programme import DEFAULT, Programme
-from cartilha.schemas import EVENT_FIELDS, EVENT_STUDENT, SEND_ORDER, STUDENT_RENAMES, target_column
+from cartilha.schemas import EVENT_FIELDS, EVENT_STUDENT, SEND_ORDER, STUDENT_RENAMES
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
-from cartilha.streaming.sinks import Batch, KeyedTable, current_rows, drain, keep_current, stored_rows
+from cartilha.streaming.sinks import (
+    Batch,
+    KeyedTable,
+    current_rows,
+    drain,
+    keep_current,
+    stored_rows,
+)
 
 _MUNICIPALITY = ("ano", "id_municipio")
 
@@ -26,6 +32,14 @@ _COUNTED_RESULTS = KeyedTable("state/resultados_contados", ("ano", "id_aluno"))
 _RUNNING_TOTALS = KeyedTable("state/totais_municipio", _MUNICIPALITY)
 KEYED_TABLES = (LATEST_RESULTS, SCORECARD, _COUNTED_RESULTS, _RUNNING_TOTALS)
 
+_SCORECARD_SCHEMA = (
+    "ano int, id_municipio bigint, students bigint, "
+    "rate double, target double, gap double, flag_risco bigint"
+)
+_ALERT_SCHEMA = (
+    "id_evento bigint, ano int, id_municipio bigint, alert string, events bigint, literate bigint"
+)
+
 
 def track_latest_results(events: DataFrame, lake: Lake) -> DataFrame:
     """Keep each student's last sent event of a year, and how many deliveries there were."""
@@ -37,7 +51,7 @@ def track_latest_results(events: DataFrame, lake: Lake) -> DataFrame:
 def track_scorecard(
     events: DataFrame, targets: DataFrame, lake: Lake, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """Keep each municipality's rate, gap to its `targets` and risk flag over students' last results.
+    """Keep each municipality's rate over its students' last results, with gap and risk flag.
 
     A batch withdraws what its students counted for before and adds what they count for now, so it
     rewrites only the municipalities that they left or are in.
@@ -45,14 +59,16 @@ def track_scorecard(
     student = _COUNTED_RESULTS.keys
     results = having(events, "id_aluno").withColumnsRenamed(STUDENT_RENAMES)
     results = results.where(F.col("ano").isin(*programme.stream_years))
-    latest = latest_rows(results.select(*student, "id_municipio", OUTCOME, *SEND_ORDER), student, SEND_ORDER)
+    latest = latest_rows(
+        results.select(*student, "id_municipio", OUTCOME, *SEND_ORDER), student, SEND_ORDER
+    )
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
         tallies = {"students": F.lit(sign), "outcome_sum": sign * F.col(OUTCOME)}
         return having(rows, "id_municipio", OUTCOME).withColumns(tallies)
 
     rate = published_rate()
-    target = decode(F.col("ano"), {year: F.col(target_column(year)) for year in programme.stream_years})
+    target = target_for(F.col("ano"), programme.target_years)
     indicators = {
         "rate": rate,
         "target": target,
@@ -64,17 +80,18 @@ def track_scorecard(
         with Scratch(lake.spark) as scratch:
             now = scratch.keep(rows)
             before = batch.previous(_COUNTED_RESULTS, now)
-            change = scratch.keep(add_tallies(stack([counted(now, 1), counted(before, -1)]), *_MUNICIPALITY))
+            change = scratch.keep(
+                add_tallies(stack([counted(now, 1), counted(before, -1)]), *_MUNICIPALITY)
+            )
             totals = add_tallies(stack([change, batch.previous(SCORECARD, change)]), *_MUNICIPALITY)
             scored = totals.join(targets, "id_municipio", "left").withColumns(indicators)
             batch.upsert(SCORECARD, scored.select(*totals.columns, *indicators))
             batch.upsert(_COUNTED_RESULTS, now)
 
     drain(latest.drop(*SEND_ORDER), lake, SCORECARD.name, update, "update")
-    schema = StructType.fromDDL(
-        "ano int, id_municipio bigint, students bigint, rate double, target double, gap double, flag_risco bigint"
-    )
-    return current_rows(lake, SCORECARD, schema).where("students > 0")
+    return current_rows(
+        lake, SCORECARD, StructType.fromDDL(_SCORECARD_SCHEMA)
+    ).where("students > 0")
 
 
 def raise_risk_alerts(
@@ -83,7 +100,7 @@ def raise_risk_alerts(
     """Append an alert for each event that takes a municipality's running rate into or out of risk.
 
     Events count in order of arrival. A batch may be in any order, but later batches must hold later
-    arrivals, as they do when the consumer stamps them. A stateful Python function would walk through
+    arrivals, as they do when the consumer stamps them. A stateful Python function would go through
     a capital's events in one task; running totals on top of the stored ones spread them out.
     """
     counting = (
@@ -100,19 +117,21 @@ def raise_risk_alerts(
     before = is_at_risk(F.col("events") - 1, F.col("literate") - F.col(OUTCOME))
     alert = F.when(after, "entered").otherwise("recovered").alias("alert")
 
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_MUNICIPALITY).agg(*[F.sum(name).alias(name) for name in amounts])
+
     def update(rows: DataFrame, batch: Batch) -> None:
         with Scratch(lake.spark) as scratch:
             rows = scratch.keep(rows)
-            added = rows.groupBy(*_MUNICIPALITY).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+            added = totals(rows.withColumns(amounts))
             opening = scratch.keep(batch.previous(_RUNNING_TOTALS, added))
-            running = running_totals(rows, _MUNICIPALITY, ["arrived", "id_evento"], **amounts)
-            running = lookup(running, opening, _MUNICIPALITY).withColumns(
+            in_batch = running_totals(rows, _MUNICIPALITY, ["arrived", "id_evento"], **amounts)
+            overall = lookup(in_batch, opening, _MUNICIPALITY).withColumns(
                 {name: F.coalesce(name, F.lit(0)) + F.col(f"{name}_through") for name in amounts}
             )
-            batch.append(ALERTS, running.where(after != before).select("id_evento", *_MUNICIPALITY, alert, *amounts))
-            closing = stack([opening, added]).groupBy(*_MUNICIPALITY).agg(*[F.sum(name).alias(name) for name in amounts])
-            batch.upsert(_RUNNING_TOTALS, closing)
+            turning = overall.where(after != before)
+            batch.append(ALERTS, turning.select("id_evento", *_MUNICIPALITY, alert, *amounts))
+            batch.upsert(_RUNNING_TOTALS, totals(stack([opening, added])))
 
     drain(counting, lake, ALERTS, update)
-    schema = "id_evento bigint, ano int, id_municipio bigint, alert string, events bigint, literate bigint"
-    return stored_rows(lake, ALERTS, schema)
+    return stored_rows(lake, ALERTS, _ALERT_SCHEMA)

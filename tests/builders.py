@@ -95,13 +95,23 @@ def event(number, pupil=1, score=750.0, sent=timedelta(), delay=timedelta(second
 def result(place, year, network, rate, score=740.0):
     """An official result of a municipality, given by number, or of a state, given by code."""
     key = "sigla_uf" if isinstance(place, str) else "id_municipio"
-    return {key: place, "ano": year, "serie": 2, "rede": network, "taxa_alfabetizacao": rate, "media_portugues": score}
+    return {
+        key: place,
+        "ano": year,
+        "serie": 2,
+        "rede": network,
+        "taxa_alfabetizacao": rate,
+        "media_portugues": score,
+    }
 
 
 def target(place, year, first, final=80, network=None):
     """Targets that rise evenly from `first` to `final`, for a municipality or a state."""
     is_state = isinstance(place, str)
-    path = {schemas.target_column(2024 + step): round(first + (final - first) * step / 6, 2) for step in range(6)}
+    path = {
+        schemas.target_column(2024 + step): round(first + (final - first) * step / 6, 2)
+        for step in range(6)
+    }
     return {
         "sigla_uf" if is_state else "id_municipio": place,
         "ano": year,
@@ -133,13 +143,15 @@ def write_deliveries(folder: Path, **tables: Iterable[Mapping]) -> str:
     for table in schemas.SOURCE_TABLES:
         header = [name.upper() if table is schemas.STUDENTS else name for name in table.columns]
         rows = [[row.get(name) for name in table.columns] for row in tables.get(table.name, [])]
-        with open(folder / f"{table.long_name or table.name}.csv", "w", encoding="utf-8", newline="") as file:
+        with open(
+            folder / f"{table.long_name or table.name}.csv", "w", encoding="utf-8", newline=""
+        ) as file:
             csv.writer(file, lineterminator="\n").writerows([header, *rows])
     return str(folder)
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """All extracts with nulls and NaN everywhere, repeats, bad codes and one dominant municipality."""
+    """All extracts, with nulls and NaN everywhere, repeats, bad codes and one huge municipality."""
     draw = random.Random(seed)
     towns = {town: draw.choice(["AA", "BB", "CC"]) for town in range(-4, 26)}
     quality = {town: draw.gauss(745, 25) for town in towns}
@@ -156,8 +168,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def pupil() -> dict:
         town = 7 if draw.random() < 0.33 else draw.choice(list(towns))
-        school = 10 * town + draw.randrange(8 if town == 7 else 2) + (10 if draw.random() < 0.004 else 0)
-        score = 743.0 if draw.random() < 0.05 else round(draw.gauss(quality[town] + 150 * (school == 70), 45), 4)
+        school = (
+            10 * town + draw.randrange(8 if town == 7 else 2) + (10 if draw.random() < 0.004 else 0)
+        )
+        score = (
+            743.0
+            if draw.random() < 0.05
+            else round(draw.gauss(quality[town] + 150 * (school == 70), 45), 4)
+        )
         return student(
             draw.randrange(4000),
             score,
@@ -165,20 +183,29 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             state=draw.choice(["aa", "BB ", "Ç"]) if draw.random() < 0.01 else towns[town],
             town=town,
             school=school,
-            network=draw.choices([0, 1, 2, 3, 4, 9], [1, 2, 20, 40, 90 if school == 30 else 2, 1])[0],
+            network=draw.choices(
+                [0, 1, 2, 3, 4, 9], [1, 2, 20, 40, 90 if school == 30 else 2, 1]
+            )[0],
             in_presenca_lp=draw.choices([0, 1, 2], [10, 90, 1])[0],
             tx_observacao=draw.choice(AWKWARD_TEXTS) if draw.random() < 0.03 else None,
         )
 
     def results(places: Iterable, years: tuple) -> list[dict]:
-        keys = [(place, year, code) for place in places for year in years for code in (0, 2, 3, 5, 7)]
+        keys = [
+            (place, year, code) for place in places for year in years for code in (0, 2, 3, 5, 7)
+        ]
         chosen = draw.choices(keys, k=len(keys))
         return spoiled([result(*key, draw.choice([40.25, 61.5])) for key in chosen])
 
     def targets(places: Iterable, networks: list) -> list[dict]:
         keys = [(place, year) for place in places for year in (2023, 2024, 2024, 2025)]
         rows = [
-            target(*key, round(draw.uniform(30, 78), 2), draw.choice([20, 80, 80, 120]), draw.choice(networks))
+            target(
+                *key,
+                round(draw.uniform(30, 78), 2),
+                draw.choice([20, 80, 80, 120]),
+                draw.choice(networks),
+            )
             for key in keys
         ]
         return spoiled(rows)
@@ -190,13 +217,23 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             "nu_ano_avaliacao": draw.choices([2025, 2026, 2052], [20, 20, 1])[0],
             "id_aluno": draw.randrange(250),
             "in_alfabetizado": draw.choices([int(fields["in_alfabetizado"]), 0, 2], [40, 1, 1])[0],
-            "vl_proficiencia_lp": draw.choices([fields["vl_proficiencia_lp"], 0.0, 950.0], [40, 1, 1])[0],
+            "vl_proficiencia_lp": draw.choices(
+                [fields["vl_proficiencia_lp"], 0.0, 950.0], [40, 1, 1]
+            )[0],
         }
-        sends.append(blanked(fields) | {"sent": timedelta(days=draw.randrange(20), minutes=15 * draw.randrange(8))})
+        sends.append(
+            blanked(fields)
+            | {"sent": timedelta(days=draw.randrange(20), minutes=15 * draw.randrange(8))}
+        )
     sends += draw.choices(sends, k=150)
-    delays = [timedelta(microseconds=123), timedelta(hours=1), timedelta(days=12), timedelta(minutes=-5)]
-
-    resent = [correction(number, draw.randint(1, 3), 0) | pupil() | {"id_aluno": draw.randrange(150)} for number in range(250)]
+    delays = [
+        timedelta(microseconds=123), timedelta(hours=1), timedelta(days=12), timedelta(minutes=-5)
+    ]
+
+    resent = [
+        correction(number, draw.randint(1, 3), 0) | pupil() | {"id_aluno": draw.randrange(150)}
+        for number in range(250)
+    ]
     return {
         "alunos": spoiled([pupil() for _ in range(3000)]),
         "alunos_reenvio": [blanked(row, ("id_reenvio", "ts_reenvio")) for row in resent],
@@ -207,7 +244,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "meta_municipio": targets(towns, [None, None, None, "Estadual", "municipal"]),
         "meta_uf": targets(["AA", "BB", "CC"], [None, None, None, "Publica"]),
         "meta_brasil": targets(["BR"], [None]),
-        "eventos": [event(number, delay=draw.choice(delays), **send) for number, send in enumerate(sends)],
+        "eventos": [
+            event(number, delay=draw.choice(delays), **send) for number, send in enumerate(sends)
+        ],
         "mensagens": _odd_messages(draw, sends[:80]),
     }
 
@@ -224,23 +263,46 @@ def _odd_lines(draw: random.Random, students: list[dict]) -> list[dict]:
     for file in range(5):
         columns = draw.sample([*schemas.STUDENTS.columns, "co_caderno"], draw.randint(8, 13))
         quoting = csv.QUOTE_ALL if file % 2 else csv.QUOTE_MINIMAL
-        texts = ["\N{BYTE ORDER MARK}" * (file < 2) + written([name.upper() for name in columns], quoting)]
+        texts = [
+            "\N{BYTE ORDER MARK}" * (file < 2)
+            + written([name.upper() for name in columns], quoting)
+        ]
         for row in students[: 40 * file]:
             values = [row.get(name, "C1") for name in columns]
             if draw.random() < 0.3:
                 values[draw.randrange(len(values))] = draw.choice(["NA", "null", "", "7,5", "n/d"])
             kept = draw.choices([values, values[:3], [*values, "x"], []], [20, 1, 1, 1])[0]
             texts.append(written(kept, quoting))
-        lines += [{"id_arquivo": file, "nu_linha": at, "texto": text} for at, text in enumerate(texts, file + 1)]
+        lines += [
+            {"id_arquivo": file, "nu_linha": at, "texto": text}
+            for at, text in enumerate(texts, file + 1)
+        ]
     return lines[::-1]
 
 
 def _odd_messages(draw: random.Random, sends: list[dict]) -> list[dict]:
     """JSON bodies, some deliberately corrupted."""
-    bodies = [None, "", "null", "[1, 2]", "ping", "{}", '[{"ID_ALUNO": 1}]', '{"ID_ALUNO": 1} trailing', '{"id_aluno": 1}']
+    bodies = [
+        None,
+        "",
+        "null",
+        "[1, 2]",
+        "ping",
+        "{}",
+        '[{"ID_ALUNO": 1}]',
+        '{"ID_ALUNO": 1} trailing',
+        '{"id_aluno": 1}',
+    ]
     for send in sends:
-        fields = {name.upper(): send[name] for name in schemas.EVENT_FIELDS if send[name] is not NAN}
-        extra = draw.choice([{}, {}, {"ID_ESCOLA": "anexo"}, {"VL_PROFICIENCIA_LP": "7,5"}, {"X": {"ID_ALUNO": 0}}])
+        fields = {
+            name.upper(): send[name] for name in schemas.EVENT_FIELDS if send[name] is not NAN
+        }
+        extra = draw.choice(
+            [{}, {}, {"ID_ESCOLA": "anexo"}, {"VL_PROFICIENCIA_LP": "7,5"}, {"X": {"ID_ALUNO": 0}}]
+        )
         body = json.dumps(fields | extra, indent=draw.choice([None, 1]))
         bodies.append(body[:-7] if draw.random() < 0.1 else body)
-    return [{"id_mensagem": number, "ts_chegada": START, "corpo": body} for number, body in enumerate(bodies)]
+    return [
+        {"id_mensagem": number, "ts_chegada": START, "corpo": body}
+        for number, body in enumerate(bodies)
+    ]

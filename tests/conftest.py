@@ -18,7 +18,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The inputs are tiny, so start-up and planning are what takes time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
@@ -60,7 +62,7 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def in_parallel(request):
-    """Runs `check(**parameters)` for all selected cases of a test at once; each case awaits its own.
+    """Runs `check(**parameters)` for all selected cases of a test at once; each awaits its own.
 
     Small Spark jobs mostly wait for planning, so this saves minutes.
     """

@@ -34,7 +34,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     for name in COLUMNS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(name)
     return connection
 
 
@@ -72,7 +74,11 @@ def physical_plan(frame: DataFrame) -> str:
 def parquet_files(folder: str) -> set[Path]:
     """The data files at or below `folder`, without staged or checkpointed ones."""
     found = Path(folder).rglob("*.parquet")
-    return {file for file in found if not any(part[0] in "_." for part in file.relative_to(folder).parts)}
+    return {
+        file
+        for file in found
+        if not any(part[0] in "_." for part in file.relative_to(folder).parts)
+    }
 
 
 class Stop(Exception):

@@ -36,8 +36,18 @@ COUNTRY = {
         student(12, 770.0, state="BB", town=201, network=9),
         student(13, 780.0, 2022),
     ],
-    "municipio": [result(101, 2023, 3, 35.0), result(101, 2024, 3, 52.0), result(102, 2024, 0, 10.0), result(201, 2024, 7, 61.0)],
-    "uf": [result("AA", 2023, 5, 58.0), result("AA", 2024, 5, 66.0), result("AA", 2024, 3, 65.0), result("BB", 2024, 0, 1.0)],
+    "municipio": [
+        result(101, 2023, 3, 35.0),
+        result(101, 2024, 3, 52.0),
+        result(102, 2024, 0, 10.0),
+        result(201, 2024, 7, 61.0),
+    ],
+    "uf": [
+        result("AA", 2023, 5, 58.0),
+        result("AA", 2024, 5, 66.0),
+        result("AA", 2024, 3, 65.0),
+        result("BB", 2024, 0, 1.0),
+    ],
     "meta_municipio": [target(101, 2023, 45.0), target(101, 2024, 50.0), target(102, 2024, 70.0)],
     "meta_uf": [target("AA", 2023, 62.0), target("AA", 2024, 62.0)],
     "meta_brasil": [target("BR", 2024, 60.0)],
@@ -80,7 +90,9 @@ def test_municipal_scorecard(built):
 
 def test_state_scorecard_pools_public_students_without_the_federal_ones(built):
     assert_rows(
-        built.read_years(gold.STATES, YEARS).drop("uf_media_portugues", "meta_uf_alf_2024", "meta_uf_alf_2030"),
+        built.read_years(gold.STATES, YEARS).drop(
+            "uf_media_portugues", "meta_uf_alf_2024", "meta_uf_alf_2030"
+        ),
         [
             (2023, "AA", "Estadual", 100.0, 760.0, 1, None, None, 100.0, 100.0, 0.0),
             (2023, "AA", "Municipal", 50.0, 740.75, 4, None, None, 100.0, 33.33, 66.67),
@@ -119,12 +131,16 @@ def test_evolution_network_comparison_and_headlines(built):
 def test_an_unknown_network_matches_an_unknown_network(built):
     integrated = built.read_years(silver.INTEGRATED, YEARS)
     assert integrated.count() == 11
-    assert_rows(integrated.where("id_aluno = 12").select("rede", silver.OFFICIAL_RATE), [(None, 61.0)])
+    assert_rows(
+        integrated.where("id_aluno = 12").select("rede", silver.OFFICIAL_RATE), [(None, 61.0)]
+    )
 
 
 def test_the_audit_finds_the_one_repeated_key_and_changes_nothing(spark, built):
     stored = parquet_files(built.root)
-    assert_rows(duplicates.audit_duplicates(built).where("duplicate_keys > 0"), [("alunos", 11, 0, 1)])
+    assert_rows(
+        duplicates.audit_duplicates(built).where("duplicate_keys > 0"), [("alunos", 11, 0, 1)]
+    )
     examples = duplicates.silver_duplicate_examples(spark, built)
     assert_rows(examples.select("example_no", "id_aluno", "ano"), [(1, 8, 2024), (2, 8, 2024)])
     assert parquet_files(built.root) == stored
@@ -157,7 +173,9 @@ def test_gold_reads_no_remarks_and_shuffles_once(built, configure):
 def test_unknown_columns_pass_through_and_tell_rows_apart(spark, tmp_path):
     students = [student(1, network=0), student(1, network=9), student(2, in_alfabetizado=1.9)]
     raw = raw_rows(spark, write_extracts(tmp_path, alunos=students), STUDENTS)
-    assert_rows(cleaning.clean(raw, STUDENTS).select("id_aluno", "in_alfabetizado"), [(1, 1), (2, 1)])
+    assert_rows(
+        cleaning.clean(raw, STUDENTS).select("id_aluno", "in_alfabetizado"), [(1, 1), (2, 1)]
+    )
     extended = cleaning.clean(raw.withColumn("CO.Extra", F.col("tp_dependencia") / 2), STUDENTS)
     assert (extended.columns[-1], extended.count()) == ("co.extra", 3)
 
@@ -196,8 +214,14 @@ def test_gates_write_only_the_deliveries_that_pass(spark, lake, tmp_path):
     outcomes = gates.missing_outcome_gate(spark, folder, lake.root)
     assert_rows(outcomes, [("alunos", 12, 0, True), ("alunos_reenvio", 1, 1, False)])
     joins = gates.join_guard(spark, folder, lake.root)
-    assert_rows(joins, [("municipio", 11, 11, 0, 0, True), ("municipio_reenvio", 11, 13, 1, 1, False)])
-    assert lake.read(f"alunos/{STUDENTS.silver}").count() == lake.read(f"municipio/{silver.INTEGRATED}").count() == 11
+    assert_rows(
+        joins, [("municipio", 11, 11, 0, 0, True), ("municipio_reenvio", 11, 13, 1, 1, False)]
+    )
+    assert (
+        lake.read(f"alunos/{STUDENTS.silver}").count()
+        == lake.read(f"municipio/{silver.INTEGRATED}").count()
+        == 11
+    )
     assert not lake.has("alunos_reenvio")
     assert not lake.has("municipio_reenvio")
 
@@ -207,7 +231,9 @@ def test_a_municipality_under_two_states_is_repeated_unless_guarded(spark, tmp_p
     assert gold.gold_municipality(spark, folder).where("id_municipio = 101").count() == 6
     cells = scorecards.student_cells(silver.silver_integrated(spark, folder))
     with pytest.raises(FanOutError):
-        scorecards.municipal_scorecard(cells, clean_rows(spark, folder, MUNICIPAL_TARGETS, YEARS), Programme(), guard=True)
+        scorecards.municipal_scorecard(
+            cells, clean_rows(spark, folder, MUNICIPAL_TARGETS, YEARS), Programme(), guard=True
+        )
 
 
 def test_a_year_without_students_gives_a_null_column(spark, tmp_path):
@@ -215,7 +241,9 @@ def test_a_year_without_students_gives_a_null_column(spark, tmp_path):
     assert_rows(evolution, [(101, "Municipal", None, 100.0, None, None, 0, 0, 0)])
 
 
-def test_a_restart_skips_finished_stages_and_ends_with_the_same_lake(built, lake, tmp_path, monkeypatch):
+def test_a_restart_skips_finished_stages_and_ends_with_the_same_lake(
+    built, lake, tmp_path, monkeypatch
+):
     deliveries = write_deliveries(tmp_path / "csv", **COUNTRY)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Lake, "replace", stop)
@@ -239,5 +267,10 @@ def test_gold_can_be_built_one_year_at_a_time(lake, tmp_path):
 def test_the_next_cycle_needs_only_other_settings(spark, tmp_path):
     programme = Programme(base_year=2024, current_year=2025, target_year=2025)
     folder = write_extracts(tmp_path, **country_with(alunos=[student(1, 800.0, 2025)]))
-    evolution = gold.gold_evolution(spark, folder, programme=programme).where("taxa_2025 IS NOT NULL")
-    assert_rows(evolution.select("taxa_2024", "variacao", "meta_mun_alf_2025", "atingiu_meta_2025"), [(50.0, 50.0, 55.0, 1)])
+    evolution = gold.gold_evolution(spark, folder, programme=programme).where(
+        "taxa_2025 IS NOT NULL"
+    )
+    assert_rows(
+        evolution.select("taxa_2024", "variacao", "meta_mun_alf_2025", "atingiu_meta_2025"),
+        [(50.0, 50.0, 55.0, 1)],
+    )

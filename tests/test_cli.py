@@ -18,16 +18,26 @@ def test_stages_run_one_by_one_and_reports_read_the_lake(spark, lake, tmp_path,
     assert main(["run", "--input", deliveries, *at_lake]) == 1
     assert "1 of 3 tested students have no outcome" in capsys.readouterr().err
 
-    for command in (["ingest", "--input", deliveries], ["clean", "--lenient"], ["integrate"], ["gold"], ["audit"]):
+    for command in (
+        ["ingest", "--input", deliveries],
+        ["clean", "--lenient"],
+        ["integrate"],
+        ["gold"],
+        ["audit"],
+    ):
         assert main([*command, *at_lake]) == 0
     assert "duplicate_keys" in capsys.readouterr().out
     assert_rows(lake.read(gold.EVOLUTION).select("taxa_2023", "taxa_2024"), [(0.0, 100.0)])
 
     output = str(tmp_path / "report")
     assert main(["report", "participation_rates", *at_lake, "--output", output]) == 0
-    assert_rows(spark.read.parquet(output).select("ano", "participation"), [(2023, 100.0), (2024, 50.0)])
+    assert_rows(
+        spark.read.parquet(output).select("ano", "participation"), [(2023, 100.0), (2024, 50.0)]
+    )
 
-    extracts = write_extracts(tmp_path / "extracts", alunos_reenvio=[correction(1, 1, 2, 700.0)], eventos=[event(1)])
+    extracts = write_extracts(
+        tmp_path / "extracts", alunos_reenvio=[correction(1, 1, 2, 700.0)], eventos=[event(1)]
+    )
     for command in (["correct"], ["stream", "bronze_stream_ingest"], ["delivery", "delivery_diff"]):
         assert main([*command, "--input", extracts, *at_lake]) == 0
     assert main(["compact", *at_lake]) == 0
@@ -36,9 +46,13 @@ def test_stages_run_one_by_one_and_reports_read_the_lake(spark, lake, tmp_path,
 
 def test_programme_settings_come_from_a_file(spark, tmp_path, capsys):
     settings = tmp_path / "programme.json"
-    settings.write_text(json.dumps({"base_year": 2024, "current_year": 2025, "stream_years": [2026]}))
+    settings.write_text(
+        json.dumps({"base_year": 2024, "current_year": 2025, "stream_years": [2026]})
+    )
     extracts = write_extracts(tmp_path, alunos=STUDENTS)
-    assert main(["--programme", str(settings), "report", "risk_transitions", "--input", extracts]) == 0
+    assert (
+        main(["--programme", str(settings), "report", "risk_transitions", "--input", extracts]) == 0
+    )
     assert "status_2025" in capsys.readouterr().out
 
 

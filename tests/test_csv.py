@@ -17,15 +17,21 @@ TYPES = {"id": "int", "score": "double", "note": "string"}
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     symbols = ' \t\r\n,"\\#a'
-    jumbles = ["".join(jumble) for length in (1, 2, 3) for jumble in product(symbols, repeat=length)]
+    jumbles = [
+        "".join(jumble) for length in (1, 2, 3) for jumble in product(symbols, repeat=length)
+    ]
     notes = [*AWKWARD_TEXTS, *jumbles, None]
     rows = [(number, 0.1 * number, note) for number, note in enumerate(notes)]
-    write_csv(spark.createDataFrame(rows, "id int, score double, note string"), str(tmp_path / "out"))
+    write_csv(
+        spark.createDataFrame(rows, "id int, score double, note string"), str(tmp_path / "out")
+    )
     assert_rows(read_csv(spark, str(tmp_path / "out"), TYPES), rows, 0)
 
 
 def test_each_file_binds_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}ID,SCORE\n1,NA\n2.0,7.5\n", encoding="utf-8")
+    (tmp_path / "a.csv").write_text(
+        "\N{BYTE ORDER MARK}ID,SCORE\n1,NA\n2.0,7.5\n", encoding="utf-8"
+    )
     (tmp_path / "b.csv").write_text('"note","id"\r\n"NULL",3\r\nok,N/A\r\n')
     (tmp_path / "c.csv").write_text("id,score\n")
     (tmp_path / "d.csv").write_text("")
@@ -35,11 +41,16 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
 
 def test_undeclared_columns_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text("whole,gaps,late.text\n" + "1,2,3\n" * 500 + "4,NA,x\n")
-    assert read_csv(spark, str(tmp_path)).dtypes == [("whole", "bigint"), ("gaps", "double"), ("late.text", "string")]
+    assert read_csv(spark, str(tmp_path)).dtypes == [
+        ("whole", "bigint"), ("gaps", "double"), ("late.text", "string")
+    ]
 
 
 @pytest.mark.parametrize("split_above_bytes", [0, None])
-@pytest.mark.parametrize(("line", "complaint"), [('1,"7,5"', "score holds"), ("1.5,2", "id holds"), ("1,2,3", "MALFORMED")])
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [('1,"7,5"', "score holds"), ("1.5,2", "id holds"), ("1,2,3", "MALFORMED")],
+)
 def test_a_broken_line_fails_the_read(spark, tmp_path, line, complaint, split_above_bytes):
     (tmp_path / "a.csv").write_text(f"id,score\n{line}\n")
     with pytest.raises(Exception, match=complaint):
@@ -67,16 +78,40 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, co
 
 
 def test_the_state_lookup_parses_two_columns_only(spark, tmp_path):
-    students = [student(1, town=102), student(2), student(3, year=2019), student(4, state="aa", town=None), student(5, state=None)]
+    students = [
+        student(1, town=102),
+        student(2),
+        student(3, year=2019),
+        student(4, state="aa", town=None),
+        student(5, state=None),
+    ]
     members = bronze.municipalities_by_state(spark, write_deliveries(tmp_path, alunos=students))
     assert_rows(members, [("AA", [101, 102], 2), ("aa", [], 0)])
     assert "ReadSchema: struct<SG_UF:string,CO_MUNICIPIO:string>" in physical_plan(members)
 
 
 def test_rejected_lines_are_set_aside_with_their_text(spark, lake, tmp_path):
-    texts = ["SG_UF,ID_ALUNO,TP_SERIE", "AA,1,2", "", "BB", "CC,3,2,extra", "DD,four,2", "EE,5,3000000000"]
-    lines = [{"id_arquivo": 9, "nu_linha": number, "texto": text} for number, text in enumerate(texts, start=1)]
-    loaded = extra_sittings.load_student_files(spark, write_extracts(tmp_path, alunos_csv=lines), lake.root)
-    assert_rows(loaded.select("nu_linha", "sg_uf", "id_aluno", "id_escola"), [(2, "AA", 1, None), (4, "BB", None, None)])
-    rejected = [(9, 5, texts[4], "overlong"), (9, 6, texts[5], "bad_number"), (9, 7, texts[6], "bad_number")]
+    texts = [
+        "SG_UF,ID_ALUNO,TP_SERIE",
+        "AA,1,2",
+        "",
+        "BB",
+        "CC,3,2,extra",
+        "DD,four,2",
+        "EE,5,3000000000",
+    ]
+    lines = [
+        {"id_arquivo": 9, "nu_linha": number, "texto": text}
+        for number, text in enumerate(texts, start=1)
+    ]
+    loaded = extra_sittings.load_student_files(
+        spark, write_extracts(tmp_path, alunos_csv=lines), lake.root
+    )
+    assert_rows(
+        loaded.select("nu_linha", "sg_uf", "id_aluno", "id_escola"),
+        [(2, "AA", 1, None), (4, "BB", None, None)],
+    )
+    rejected = [
+        (9, 5, texts[4], "overlong"), (9, 6, texts[5], "bad_number"), (9, 7, texts[6], "bad_number")
+    ]
     assert_rows(lake.read(extra_sittings.REJECTED), rejected)

@@ -66,10 +66,20 @@ def odd_lake(spark, folders):
 
 @pytest.mark.parametrize(
     "name",
-    ["gold_state", "year_census", "participation_rates", "batch_stream_series", "horizon_scenarios"],
+    [
+        "gold_state",
+        "year_census",
+        "participation_rates",
+        "batch_stream_series",
+        "horizon_scenarios",
+    ],
 )
-def test_report_gives_the_same_from_a_stored_lake(spark, folders, odd_lake, in_parallel, request, name):
+def test_report_gives_the_same_from_a_stored_lake(
+    spark, folders, odd_lake, in_parallel, request, name
+):
     def check(name):
-        assert_matches_sql(catalog.REPORTS[name](spark, odd_lake), sql_definition(name), folders["odd"])
+        assert_matches_sql(
+            catalog.REPORTS[name](spark, odd_lake), sql_definition(name), folders["odd"]
+        )
 
     in_parallel(request, check)

@@ -14,7 +14,10 @@ both_data_sets = pytest.mark.parametrize("data", ["odd", "medium"])
 
 
 def tuples(frame):
-    return [tuple(None if pd.isna(value) else value for value in row) for row in frame.itertuples(index=False)]
+    return [
+        tuple(None if pd.isna(value) else value for value in row)
+        for row in frame.itertuples(index=False)
+    ]
 
 
 @both_data_sets
@@ -54,7 +57,9 @@ def test_distinct_estimates_are_close_and_come_from_the_stored_sketches(spark, l
 @both_data_sets
 def test_the_audit_sample_is_real_repeatable_and_unbiased(spark, folders, configure, data):
     columns = ["ano", "id_municipio", "id_aluno", "id_escola", "score"]
-    students = query(folders[data], "SELECT * FROM $scored_students WHERE id_municipio IS NOT NULL")[columns]
+    students = query(
+        folders[data], "SELECT * FROM $scored_students WHERE id_municipio IS NOT NULL"
+    )[columns]
     drawn = sampling.stratified_audit_sample(spark, folders[data])
     sample = drawn.toPandas()
     assert Counter(tuples(sample[columns])) <= Counter(tuples(students))
@@ -67,20 +72,25 @@ def test_the_audit_sample_is_real_repeatable_and_unbiased(spark, folders, config
     for year, rows in sample.groupby("ano"):
         scores = students.score[students.ano == year]
         error = scores.std() * np.linalg.norm(rows.weight) / rows.weight.sum()
-        assert np.average(rows.score, weights=rows.weight) == pytest.approx(scores.mean(), abs=5 * error)
+        assert np.average(rows.score, weights=rows.weight) == pytest.approx(
+            scores.mean(), abs=5 * error
+        )
 
     first = drawn.collect()
     configure("spark.sql.shuffle.partitions", "3")
     assert_rows(sampling.stratified_audit_sample(spark, folders[data]), first)
-    assert set(sampling.stratified_audit_sample(spark, folders[data], seed=1).collect()) != set(first)
+    assert (
+        set(sampling.stratified_audit_sample(spark, folders[data], seed=1).collect()) != set(first)
+    )
 
 
 @pytest.mark.parametrize("data", ["odd", "medium", "large"])
 def test_bootstrap_errors_agree_with_the_linearised_ones(spark, folders, data):
     schools = query(
         folders[data],
-        """SELECT ano, sigla_uf, count(*) AS n, 100 * avg(in_alfabetizado) AS rate FROM $public_students
-           WHERE sigla_uf IS NOT NULL AND id_escola IS NOT NULL GROUP BY ano, sigla_uf, id_escola""",
+        """SELECT ano, sigla_uf, count(*) AS n, 100 * avg(in_alfabetizado) AS rate
+           FROM $public_students WHERE sigla_uf IS NOT NULL AND id_escola IS NOT NULL
+           GROUP BY ano, sigla_uf, id_escola""",
     ).groupby(["ano", "sigla_uf"])
     results = sampling.bootstrap_rate_errors(spark, folders[data]).collect()
     assert len(results) == schools.ngroups
@@ -88,7 +98,9 @@ def test_bootstrap_errors_agree_with_the_linearised_ones(spark, folders, data):
     for row in results:
         state = schools.get_group(row[:2])
         rate = np.average(state.rate, weights=state.n)
-        assert (row.schools, row.students, row.rate) == (len(state), state.n.sum(), pytest.approx(rate))
+        assert (row.schools, row.students, row.rate) == (
+            len(state), state.n.sum(), pytest.approx(rate)
+        )
         if row.schools < 20:
             assert row[-3:] == (None, None, None)
         elif state.n.max() <= row.students / 5:
@@ -106,7 +118,8 @@ def test_raking_equals_the_plain_iteration(spark, folders):
         """SELECT ano, sigla_uf, id_municipio, rede, count(*) AS enrolled,
                   count(in_alfabetizado) FILTER (in_presenca_lp = 1) AS tested
            FROM $enrolled_students
-           WHERE rede IN ('Estadual', 'Municipal') AND sigla_uf IS NOT NULL AND id_municipio IS NOT NULL
+           WHERE rede IN ('Estadual', 'Municipal')
+             AND sigla_uf IS NOT NULL AND id_municipio IS NOT NULL
            GROUP BY ALL HAVING tested > 0""",
     ).assign(weight=1.0)
     for margin in [["ano", "sigla_uf", "rede"], ["ano", "id_municipio"]] * 15:
@@ -116,6 +129,8 @@ def test_raking_equals_the_plain_iteration(spark, folders):
 
 
 def test_one_sweep_of_raking_matches_the_municipal_enrolment(spark, tmp_path):
-    students = [student(1), student(2, None, in_presenca_lp=0), student(3, None, town=102, in_presenca_lp=0)]
+    students = [
+        student(1), student(2, None, in_presenca_lp=0), student(3, None, town=102, in_presenca_lp=0)
+    ]
     weights = sampling.absence_raking(spark, write_extracts(tmp_path, alunos=students), sweeps=1)
     assert_rows(weights, [(2024, "AA", 101, "Municipal", 2, 1, 2.0)])

@@ -37,7 +37,9 @@ def test_rounding_never_gives_a_negative_zero(apply):
 
 
 def test_clamp_keeps_null(apply):
-    assert apply(lambda value: numeric.clamp(value, 0.0, 100.0), [-1.0, 5.0, 101.0, None]) == [0, 5, 100, None]
+    assert apply(
+        lambda value: numeric.clamp(value, 0.0, 100.0), [-1.0, 5.0, 101.0, None]
+    ) == [0, 5, 100, None]
 
 
 def test_split_sums_are_exact_under_any_partitioning(spark):
@@ -46,34 +48,49 @@ def test_split_sums_are_exact_under_any_partitioning(spark):
     frame = spark.createDataFrame([(score,) for score in scores], "score double")
     coarse, fine = numeric.split_for_summing(F.col("score"))
     for partitions in (1, 7):
-        assert frame.repartition(partitions).agg(F.sum(coarse) + F.sum(fine)).first()[0] == math.fsum(scores)
+        assert (
+            frame.repartition(partitions).agg(F.sum(coarse) + F.sum(fine)).first()[0]
+            == math.fsum(scores)
+        )
 
 
 def test_normal_distribution_function(apply):
     points = [-40.0, -3.0, -0.5, 0.0, 1.96, 8.0]
-    assert apply(numeric.normal_cdf, points) == pytest.approx([NormalDist().cdf(z) for z in points], abs=1e-7)
+    assert apply(numeric.normal_cdf, points) == pytest.approx(
+        [NormalDist().cdf(z) for z in points], abs=1e-7
+    )
 
 
 def test_the_cutoff_is_inclusive_and_a_missing_score_is_not_literate(apply):
-    assert apply(lambda score: indicators.classify_score(score, 743), [742.9999, 743.0, None, NAN]) == [0, 1, 0, 0]
+    assert apply(
+        lambda score: indicators.classify_score(score, 743), [742.9999, 743.0, None, NAN]
+    ) == [0, 1, 0, 0]
 
 
-def test_risk_is_strict_and_judged_on_the_rounded_rate(apply):
-    flags = apply(lambda rate: indicators.risk_flag(numeric.round2(rate), 50), [49.994, 49.996, 50.0, None])
+def test_risk_is_strict_and_taken_from_the_rounded_rate(apply):
+    flags = apply(
+        lambda rate: indicators.risk_flag(numeric.round2(rate), 50), [49.994, 49.996, 50.0, None]
+    )
     assert flags == [1, 0, 0, 0]
 
 
 def test_no_growth_is_required_once_the_horizon_is_reached(apply):
-    growth = apply(lambda years: indicators.required_growth(F.lit(33.33), F.lit(80.0), years), [7, 0], "int")
+    growth = apply(
+        lambda years: indicators.required_growth(F.lit(33.33), F.lit(80.0), years), [7, 0], "int"
+    )
     assert growth == [6.67, None]
 
 
 def test_unknown_codes_decode_to_null(apply):
-    assert apply(lambda code: decode(code, {2: "b", 5: "ú"}), [5, 7, None], "int") == ["ú", None, None]
+    assert (
+        apply(lambda code: decode(code, {2: "b", 5: "ú"}), [5, 7, None], "int") == ["ú", None, None]
+    )
 
 
 def test_only_exact_tokens_are_missing(apply):
-    assert apply(text.missing_to_null, [*text.MISSING_TOKENS, " NA", "na"], "string") == [None] * 6 + [" NA", "na"]
+    assert apply(
+        text.missing_to_null, [*text.MISSING_TOKENS, " NA", "na"], "string"
+    ) == [None] * 6 + [" NA", "na"]
 
 
 @pytest.mark.parametrize(
@@ -84,19 +101,34 @@ def test_only_exact_tokens_are_missing(apply):
     ],
 )
 def test_numbers_are_parsed_strictly(apply, kind, spellings):
-    assert apply(lambda value: text.parse(value, kind), spellings, "string") == list(spellings.values())
+    assert apply(
+        lambda value: text.parse(value, kind), spellings, "string"
+    ) == list(spellings.values())
 
 
 def test_csv_fields_agree_with_the_standard_library(apply):
-    lines = ["a,b", ",", 'a,"b,c",', '"""x""",""', '" a ", b ', 'a\\,"b\\"', 'x"y,z', '"' + 'ab"",' * 20000 + '",end']
+    lines = [
+        "a,b",
+        ",",
+        'a,"b,c",',
+        '"""x""",""',
+        '" a ", b ',
+        'a\\,"b\\"',
+        'x"y,z',
+        '"' + 'ab"",' * 20000 + '",end',
+    ]
     assert apply(text.csv_fields, lines, "string") == list(csv.reader(lines))
 
 
 def test_clock_functions_ignore_the_session_zone(apply, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
-    skipped_hour, before_1970 = datetime(2026, 3, 8, 2, 30, 0, 120), datetime(1969, 12, 31, 23, 59, 59)
+    skipped_hour, before_1970 = (
+        datetime(2026, 3, 8, 2, 30, 0, 120), datetime(1969, 12, 31, 23, 59, 59)
+    )
     moments = [skipped_hour, before_1970]
-    assert apply(clock.compact_stamp, moments, "timestamp_ntz") == ["20260308_023000_000120", "19691231_235959_000000"]
+    assert apply(clock.compact_stamp, moments, "timestamp_ntz") == [
+        "20260308_023000_000120", "19691231_235959_000000"
+    ]
     assert apply(clock.two_digit_month, moments, "timestamp_ntz") == ["03", "12"]
     assert apply(clock.micros, moments, "timestamp_ntz") == [1772937000000120, -1000000]
     assert apply(lambda at: clock.period_number(at, 10), [-1, 0, 9, 10], "bigint") == [-1, 0, 0, 1]

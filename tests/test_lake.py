@@ -20,7 +20,9 @@ ROWS = [(2023, "a"), (2024, "b"), (2024, "b")]
 
 @pytest.fixture
 def notes(spark, lake):
-    rows = spark.createDataFrame([*ROWS, (2022, "early"), (None, "undated")], "ano int, note string")
+    rows = spark.createDataFrame(
+        [*ROWS, (2022, "early"), (None, "undated")], "ano int, note string"
+    )
     return lake.replace_years(TABLE, rows, YEARS)
 
 
@@ -31,7 +33,9 @@ def test_only_listed_years_are_stored_and_the_year_stays_in_the_rows(lake, notes
 
 def test_replacing_one_year_leaves_the_files_of_the_other(spark, lake, notes):
     untouched = parquet_files(lake.path(f"{TABLE}/year=2023"))
-    lake.replace_years(TABLE, spark.createDataFrame([(2023, "x"), (2024, "y")], notes.schema), [2024])
+    lake.replace_years(
+        TABLE, spark.createDataFrame([(2023, "x"), (2024, "y")], notes.schema), [2024]
+    )
     assert parquet_files(lake.path(f"{TABLE}/year=2023")) == untouched
     assert_rows(lake.read_years(TABLE, YEARS), [(2023, "a"), (2024, "y")])
 
@@ -40,11 +44,16 @@ def test_a_year_without_rows_is_emptied_and_can_be_filled_again(spark, lake, not
     lake.replace_years(TABLE, spark.createDataFrame([(2024, "y")], notes.schema), YEARS)
     emptied = lake.read_years(TABLE, [2023])
     assert (emptied.columns, emptied.count()) == (["ano", "note"], 0)
-    assert_rows(lake.replace_years(TABLE, spark.createDataFrame([(2023, "z")], notes.schema), YEARS), [(2023, "z")])
+    assert_rows(
+        lake.replace_years(TABLE, spark.createDataFrame([(2023, "z")], notes.schema), YEARS),
+        [(2023, "z")],
+    )
 
 
 def test_a_write_that_fails_keeps_the_stored_years(spark, lake, notes):
-    broken = spark.range(2023, 2025).select(F.col("id").alias("ano"), F.raise_error("bad row").cast("string"))
+    broken = spark.range(2023, 2025).select(
+        F.col("id").alias("ano"), F.raise_error("bad row").cast("string")
+    )
     with pytest.raises(PySparkException, match="bad row"):
         lake.replace_years(TABLE, broken.toDF("ano", "note"), YEARS)
     assert_rows(lake.read_years(TABLE, YEARS), ROWS)
@@ -102,6 +111,8 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x/"})) == "hdfs:///x"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x/"})
+    ) == "hdfs:///x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

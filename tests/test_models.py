@@ -14,10 +14,12 @@ LASTING_UNITS = """
     FROM $unit_counts LEFT JOIN $unit_states USING (id_municipio, rede)
     WHERE n1 > 0 AND n2 > 0 ORDER BY id_municipio, rede"""
 VULNERABILITY = """
-    SELECT id_municipio, 100 * k2 / n2 AS rate, rate - meta_alfabetizacao_2024 AS gap, (rate < 50)::INT AS risk,
+    SELECT id_municipio, 100 * k2 / n2 AS rate, rate - meta_alfabetizacao_2024 AS gap,
+           (rate < 50)::INT AS risk,
            (meta_alfabetizacao_2030 - rate) / 6 AS growth
     FROM $unit_counts JOIN $targets_in_force USING (id_municipio, rede)
-    WHERE rede = 'Municipal' AND n2 > 0 AND gap IS NOT NULL AND growth IS NOT NULL ORDER BY id_municipio"""
+    WHERE rede = 'Municipal' AND n2 > 0 AND gap IS NOT NULL AND growth IS NOT NULL
+    ORDER BY id_municipio"""
 
 both_data_sets = pytest.mark.parametrize("data", ["odd", "medium"])
 
@@ -39,11 +41,14 @@ def z_scores(frame):
 
 
 def cohort(town, year, literate, size, **others):
-    return [student(1000 * town + at, 800.0 if at < literate else 700.0, year, town=town, **others) for at in range(size)]
+    return [
+        student(1000 * town + at, 800.0 if at < literate else 700.0, year, town=town, **others)
+        for at in range(size)
+    ]
 
 
 def with_flipped_outcomes(tmp_path, is_chosen):
-    """The odd extracts, with the opposite 2024 outcome and a lower score for the chosen students."""
+    """The odd extracts, with the opposite 2024 outcome and a lower score for chosen students."""
 
     def flipped(row):
         outcome, score = row["in_alfabetizado"], row["vl_proficiencia_lp"]
@@ -57,14 +62,20 @@ def with_flipped_outcomes(tmp_path, is_chosen):
 @both_data_sets
 def test_regression_equals_least_squares_with_dummy_variables(spark, folders, data):
     units = query(folders[data], LASTING_UNITS).dropna(subset="sigla_uf")
-    design = np.column_stack([units.before, pd.get_dummies(units[["rede", "sigla_uf"]])]).astype(float)
+    design = np.column_stack(
+        [units.before, pd.get_dummies(units[["rede", "sigla_uf"]])]
+    ).astype(float)
     coefficients = np.linalg.lstsq(design, units.after)[0]
     fitted, slope = design @ coefficients, coefficients[0]
     result = in_order(regression.rate_regression(spark, folders[data]), UNIT)
     assert list(result.sigla_uf) == list(units.sigla_uf)
     np.testing.assert_allclose(result.slope, slope, atol=1e-6)
     np.testing.assert_allclose(result.fitted_2024, fitted, atol=1e-6)
-    np.testing.assert_allclose(result.forecast_2025, (fitted + slope * (units.after - units.before)).clip(0, 100), atol=1e-6)
+    np.testing.assert_allclose(
+        result.forecast_2025,
+        (fitted + slope * (units.after - units.before)).clip(0, 100),
+        atol=1e-6,
+    )
 
 
 def test_the_slope_is_zero_if_state_and_network_determine_the_base_rate(spark, tmp_path):
@@ -73,7 +84,9 @@ def test_the_slope_is_zero_if_state_and_network_determine_the_base_rate(spark, t
         base = network + 3 * (state == "BB")
         for year, literate in ((2023, base), (2024, town)):
             students += cohort(town, year, literate, 7, state=state, network=network)
-    result = in_order(regression.rate_regression(spark, write_extracts(tmp_path, alunos=students)), UNIT)
+    result = in_order(
+        regression.rate_regression(spark, write_extracts(tmp_path, alunos=students)), UNIT
+    )
     assert set(result.slope) == {0.0}
     np.testing.assert_allclose(result.fitted_2024, np.array([2, 3, 4, 5] * 2) * 100 / 7, atol=1e-6)
 
@@ -83,7 +96,8 @@ def test_cross_validation_equals_refitting_each_fold(spark, folders, data):
     units = query(
         folders[data],
         """SELECT id_municipio, 100 * avg(in_alfabetizado) FILTER (ano = 2023) AS before,
-                  avg(score) FILTER (ano = 2023) AS mean_score, 100 * avg(in_alfabetizado) FILTER (ano = 2024) AS after
+                  avg(score) FILTER (ano = 2023) AS mean_score,
+                  100 * avg(in_alfabetizado) FILTER (ano = 2024) AS after
            FROM $scored_students GROUP BY id_municipio, rede""",
     ).dropna()
     expected = []
@@ -92,7 +106,9 @@ def test_cross_validation_equals_refitting_each_fold(spark, folders, data):
         held = (units.id_municipio % 5 == fold).to_numpy(bool)
         predictions = {"persistence": units.before[held]}
         for width, model in enumerate(["mean", "line", "line_score"], start=1):
-            predictions[model] = design[held, :width] @ np.linalg.lstsq(design[~held, :width], units.after[~held])[0]
+            predictions[model] = (
+                design[held, :width] @ np.linalg.lstsq(design[~held, :width], units.after[~held])[0]
+            )
         for model, predicted in predictions.items():
             errors = predicted - units.after[held]
             expected.append((model, fold, len(errors), rmse(errors), float(errors.abs().mean())))
@@ -100,14 +116,23 @@ def test_cross_validation_equals_refitting_each_fold(spark, folders, data):
 
 
 def test_models_that_the_training_units_do_not_determine_have_no_error(spark, tmp_path):
-    students = cohort(1, 2023, 1, 2) + cohort(1, 2024, 2, 2) + cohort(2, 2023, 0, 2) + cohort(2, 2024, 0, 2)
-    errors = regression.rate_model_cross_validation(spark, write_extracts(tmp_path, alunos=students))
+    students = (
+        cohort(1, 2023, 1, 2)
+        + cohort(1, 2024, 2, 2)
+        + cohort(2, 2023, 0, 2)
+        + cohort(2, 2024, 0, 2)
+    )
+    errors = regression.rate_model_cross_validation(
+        spark, write_extracts(tmp_path, alunos=students)
+    )
     expected = [("persistence", 50.0), ("mean", 100.0), ("line", None), ("line_score", None)]
     assert_rows(errors.where("fold = 1").select("model", "rmse"), expected)
 
 
 @pytest.mark.parametrize(("data", "allowed"), [("medium", 1.15), ("large", 1.0)])
-def test_the_forecast_holds_up_against_a_straight_line_on_unseen_places(spark, folders, data, allowed):
+def test_the_forecast_holds_up_against_a_straight_line_on_unseen_places(
+    spark, folders, data, allowed
+):
     result = forecast.rate_forecast_holdout(spark, folders[data]).toPandas()
     training, unseen = result[~result.held_out], result[result.held_out]
     line = np.polyval(np.polyfit(training.rate_2023, training.rate_2024, 1), unseen.rate_2023)
@@ -117,8 +142,13 @@ def test_the_forecast_holds_up_against_a_straight_line_on_unseen_places(spark, f
 
 
 def test_held_out_results_do_not_influence_the_forecast(spark, folders, tmp_path):
-    altered = with_flipped_outcomes(tmp_path, lambda row: row["co_municipio"] is not None and row["co_municipio"] % 5 == 0)
-    first, second = (in_order(forecast.rate_forecast_holdout(spark, folder), UNIT) for folder in (folders["odd"], altered))
+    altered = with_flipped_outcomes(
+        tmp_path, lambda row: row["co_municipio"] is not None and row["co_municipio"] % 5 == 0
+    )
+    first, second = (
+        in_order(forecast.rate_forecast_holdout(spark, folder), UNIT)
+        for folder in (folders["odd"], altered)
+    )
     assert (first.rate_2024 != second.rate_2024).any()
     np.testing.assert_allclose(first.predicted_2024, second.predicted_2024, atol=1e-8)
 
@@ -129,12 +159,20 @@ def test_contributions_add_up_and_find_the_factor_that_matters(spark, tmp_path):
     for town in range(120):
         absent, state = int(draw.integers(0, 15)), f"S{town % 4}"
         students += cohort(town, 2023, int(draw.integers(5, 15)), 20, state=state)
-        students += [student(-at, None, 2023, state, town, in_presenca_lp=0) for at in range(absent)]
+        students += [
+            student(-at, None, 2023, state, town, in_presenca_lp=0) for at in range(absent)
+        ]
         students += cohort(town, 2024, 17 - absent + int(draw.integers(0, 3)), 20, state=state)
-    parts = forecast.rate_factor_contributions(spark, write_extracts(tmp_path, alunos=students)).toPandas()
+    parts = forecast.rate_factor_contributions(
+        spark, write_extracts(tmp_path, alunos=students)
+    ).toPandas()
     units = parts.sort_values("factor_rank").groupby(UNIT)
-    np.testing.assert_allclose(units.baseline.first() + units.contribution.sum(), units.predicted_rate.first())
-    assert all(rows.contribution.abs().is_monotonic_decreasing and len(rows) == 5 for _, rows in units)
+    np.testing.assert_allclose(
+        units.baseline.first() + units.contribution.sum(), units.predicted_rate.first()
+    )
+    assert all(
+        rows.contribution.abs().is_monotonic_decreasing and len(rows) == 5 for _, rows in units
+    )
     importance = parts.groupby("factor").importance.first()
     assert importance["attendance"] > 5 * importance.drop("attendance").max()
 
@@ -143,7 +181,9 @@ def test_contributions_add_up_and_find_the_factor_that_matters(spark, tmp_path):
 def test_the_risk_classifier_reaches_the_optimum(spark, folders, data):
     units = query(folders[data], LASTING_UNITS)
     design = with_intercept(units.k1 / units.n1, np.log(units.n1), units.rede == "Municipal")
-    at_risk, training = (2 * units.k2 < units.n2).to_numpy(), (units.id_municipio % 5 != 0).to_numpy()
+    at_risk, training = (
+        (2 * units.k2 < units.n2).to_numpy(), (units.id_municipio % 5 != 0).to_numpy()
+    )
     x, penalty, weights = design[training], np.diag([0, 0.001, 0.001, 0.001]), np.zeros(4)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -156,14 +196,21 @@ def test_the_risk_classifier_reaches_the_optimum(spark, folders, data):
 
 
 def test_no_risk_is_estimated_from_a_single_class(spark, tmp_path):
-    students = cohort(1, 2023, 1, 2) + cohort(1, 2024, 2, 2) + cohort(5, 2023, 1, 2) + cohort(5, 2024, 0, 2)
+    students = (
+        cohort(1, 2023, 1, 2)
+        + cohort(1, 2024, 2, 2)
+        + cohort(5, 2023, 1, 2)
+        + cohort(5, 2024, 0, 2)
+    )
     result = classifiers.risk_classifier(spark, write_extracts(tmp_path, alunos=students))
     assert_rows(result, [(1, "Municipal", False, 0, None), (5, "Municipal", True, 1, None)])
 
 
 @pytest.mark.parametrize("data", ["medium", "large"])
 def test_the_student_model_beats_the_municipal_share(spark, folders, data):
-    base = query(folders[data], "SELECT id_municipio, in_alfabetizado FROM $rated_students WHERE ano = 2023")
+    base = query(
+        folders[data], "SELECT id_municipio, in_alfabetizado FROM $rated_students WHERE ano = 2023"
+    )
     cells = classifiers.student_literacy_model(spark, folders[data]).toPandas()
     shares = base.groupby("id_municipio").in_alfabetizado.mean().to_dict()
     plain = cells.id_municipio.map(shares).fillna(base.in_alfabetizado.mean())
@@ -171,14 +218,18 @@ def test_the_student_model_beats_the_municipal_share(spark, folders, data):
     def squared_error(p):
         return (cells.literate * (1 - p) ** 2 + (cells.students - cells.literate) * p**2).sum()
 
-    assert cells.students.sum() == len(query(folders[data], "SELECT 1 FROM $rated_students WHERE ano = 2024"))
+    assert cells.students.sum() == len(
+        query(folders[data], "SELECT 1 FROM $rated_students WHERE ano = 2024")
+    )
     assert cells.probability.between(0, 1, inclusive="neither").all()
     assert squared_error(cells.probability) < squared_error(plain)
 
 
 def test_current_results_do_not_influence_the_student_model(spark, folders, tmp_path):
     first = classifiers.student_literacy_model(spark, folders["odd"])
-    second = classifiers.student_literacy_model(spark, with_flipped_outcomes(tmp_path, lambda row: True))
+    second = classifiers.student_literacy_model(
+        spark, with_flipped_outcomes(tmp_path, lambda row: True)
+    )
     assert_rows(second.drop("literate"), first.drop("literate").collect(), 1e-12)
 
 
@@ -186,7 +237,7 @@ def test_current_results_do_not_influence_the_student_model(spark, folders, tmp_
 def test_school_means_equal_those_of_expectation_maximisation(spark, folders, data):
     summaries = query(
         folders[data],
-        """SELECT ano, id_escola, count(*) AS n, avg(score) AS raw, var_pop(score) * count(*) AS within
+        """SELECT ano, id_escola, count(*) AS n, avg(score) AS raw, var_pop(score) * n AS within
            FROM $scored_students WHERE id_escola IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
     result = in_order(schools.shrunken_school_means(spark, folders[data]), ["ano", "id_escola"])
@@ -200,19 +251,40 @@ def test_school_means_equal_those_of_expectation_maximisation(spark, folders, da
             tau2 = np.mean((shrunken - mu) ** 2 + doubt)
             sigma2 = (summary.within.sum() + n @ ((raw - shrunken) ** 2 + doubt)) / n.sum()
         fitted = result[result.ano == year]
-        np.testing.assert_allclose(fitted[["mu", "tau2", "sigma2"]].iloc[0], [mu, tau2, sigma2], rtol=1e-9)
+        np.testing.assert_allclose(
+            fitted[["mu", "tau2", "sigma2"]].iloc[0], [mu, tau2, sigma2], rtol=1e-9
+        )
         np.testing.assert_allclose(fitted.shrunken_mean, shrunken, rtol=1e-9)
 
 
 def test_equal_schools_shrink_fully_and_a_year_without_variation_is_left_out(spark, tmp_path):
-    alike = [student(1, 700.0), student(2, 800.0), student(3, 702.0, school=2), student(4, 802.0, school=2)]
-    flat = [student(1, 700.1, 2023), student(2, 700.1, 2023), student(3, 700.1, 2023), student(4, 800.0, 2023, school=2)]
+    alike = [
+        student(1, 700.0),
+        student(2, 800.0),
+        student(3, 702.0, school=2),
+        student(4, 802.0, school=2),
+    ]
+    flat = [
+        student(1, 700.1, 2023),
+        student(2, 700.1, 2023),
+        student(3, 700.1, 2023),
+        student(4, 800.0, 2023, school=2),
+    ]
     result = schools.shrunken_school_means(spark, write_extracts(tmp_path, alunos=alike + flat))
-    assert_rows(result, [(2024, 1, 2, 750.0, 751.0, 0.0, 2501.0, 751.0), (2024, 2, 2, 752.0, 751.0, 0.0, 2501.0, 751.0)])
+    assert_rows(
+        result,
+        [
+            (2024, 1, 2, 750.0, 751.0, 0.0, 2501.0, 751.0),
+            (2024, 2, 2, 752.0, 751.0, 0.0, 2501.0, 751.0),
+        ],
+    )
 
 
 def within_squares(points, labels):
-    return sum(np.square(points[labels == label] - points[labels == label].mean(axis=0)).sum() for label in set(labels))
+    return sum(
+        np.square(points[labels == label] - points[labels == label].mean(axis=0)).sum()
+        for label in set(labels)
+    )
 
 
 def assert_settled(points, labels, count):
@@ -231,13 +303,17 @@ def test_vulnerability_clusters_are_settled_and_beat_quartiles(spark, folders, d
     points = z_scores(places.drop(columns="id_municipio"))
     assert_settled(points, result.cluster.to_numpy(), 4)
     quartiles = (places.rate.rank(method="first") - 1) * 4 // len(places)
-    assert within_squares(points, result.cluster.to_numpy()) <= within_squares(points, quartiles.to_numpy())
+    assert within_squares(points, result.cluster.to_numpy()) <= within_squares(
+        points, quartiles.to_numpy()
+    )
 
 
 @both_data_sets
 def test_the_cluster_count_with_the_best_score_is_chosen(spark, folders, data):
     points = z_scores(query(folders[data], VULNERABILITY).drop(columns="id_municipio"))
-    result = in_order(grouping.vulnerability_cluster_count(spark, folders[data]), ["k", "id_municipio"])
+    result = in_order(
+        grouping.vulnerability_cluster_count(spark, folders[data]), ["k", "id_municipio"]
+    )
     assert set(result.k) == set(range(2, 9))
     for count, split in result.groupby("k"):
         assert_settled(points, split.cluster.to_numpy(), count)
@@ -249,10 +325,15 @@ def test_the_cluster_count_with_the_best_score_is_chosen(spark, folders, data):
 
 def test_there_are_never_more_clusters_than_different_municipalities(spark, tmp_path):
     students = [row for town in range(9) for row in cohort(town, 2024, town % 3, 2)]
-    folder = write_extracts(tmp_path, alunos=students, meta_municipio=[target(town, 2024, 60.0) for town in range(9)])
+    folder = write_extracts(
+        tmp_path, alunos=students, meta_municipio=[target(town, 2024, 60.0) for town in range(9)]
+    )
     clusters = grouping.vulnerability_clusters(spark, folder).select("rate", "cluster")
     assert_rows(clusters.distinct(), [(0.0, 1), (50.0, 2), (100.0, 3)])
-    assert_rows(grouping.vulnerability_cluster_count(spark, folder).select("k", "chosen").distinct(), [(2, True)])
+    assert_rows(
+        grouping.vulnerability_cluster_count(spark, folder).select("k", "chosen").distinct(),
+        [(2, True)],
+    )
 
 
 @both_data_sets
@@ -265,8 +346,12 @@ def test_peers_are_the_truly_nearest(spark, folders, data):
     points = z_scores(places)
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     np.fill_diagonal(distances, np.inf)
-    result = in_order(grouping.peer_municipalities(spark, folders[data]), ["id_municipio", "peer_rank"])
-    assert list(result.peer_id) == list(places.index[np.argsort(distances, kind="stable")[:, :5].ravel()])
+    result = in_order(
+        grouping.peer_municipalities(spark, folders[data]), ["id_municipio", "peer_rank"]
+    )
+    assert list(result.peer_id) == list(
+        places.index[np.argsort(distances, kind="stable")[:, :5].ravel()]
+    )
     np.testing.assert_allclose(result.distance, np.sort(distances)[:, :5].ravel(), atol=1e-9)
 
 
@@ -284,7 +369,10 @@ def test_the_outlook_is_calibrated_on_a_simulated_country(spark, tmp_path):
             if year < 2025:
                 students += rows
             else:
-                events += [event(len(events) + at) | row | {"in_alfabetizado": int(at < literate)} for at, row in enumerate(rows)]
+                events += [
+                    event(len(events) + at) | row | {"in_alfabetizado": int(at < literate)}
+                    for at, row in enumerate(rows)
+                ]
     targets = [target(town, 2024, 55.0, 75) for town in range(1, towns)]
     folder = write_extracts(tmp_path, alunos=students, eventos=events, meta_municipio=targets)
 

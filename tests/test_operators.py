@@ -25,23 +25,34 @@ def skewed(spark):
     """Half of the rows are in one group, most of those have one value, and some keys are null."""
     draw = random.Random(0)
     rows = [(0, 5.0) for _ in range(2000)] + [(0, draw.uniform(0, 10)) for _ in range(1000)]
-    rows += [(draw.choice([None, draw.randrange(1, 300)]), round(draw.gauss(0, 3), 2)) for _ in range(3000)]
+    rows += [
+        (draw.choice([None, draw.randrange(1, 300)]), round(draw.gauss(0, 3), 2))
+        for _ in range(3000)
+    ]
     draw.shuffle(rows)
     numbered = [(*row, draw.randrange(5)) for row in rows]
-    return materialize(spark.createDataFrame(numbered, "key int, value double, amount int").repartition(8))
+    return materialize(
+        spark.createDataFrame(numbered, "key int, value double, amount int").repartition(8)
+    )
 
 
 def test_running_totals_equal_a_window(skewed):
     group = Window.partitionBy("key")
-    expected = skewed.select("*", F.sum("amount").over(group.orderBy("value")), F.sum("amount").over(group))
-    assert_rows(running_totals(skewed, ["key"], ["value"], amount=F.col("amount")), expected.collect())
+    expected = skewed.select(
+        "*", F.sum("amount").over(group.orderBy("value")), F.sum("amount").over(group)
+    )
+    assert_rows(
+        running_totals(skewed, ["key"], ["value"], amount=F.col("amount")), expected.collect()
+    )
 
 
 def test_running_totals_spread_a_hot_group_and_a_hot_value(skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "32")
     totals = running_totals(skewed, ["key"], ["value"], rows=F.lit(1))
-    per_task = Counter(row.task for row in totals.withColumn("task", F.spark_partition_id()).collect())
+    per_task = Counter(
+        row.task for row in totals.withColumn("task", F.spark_partition_id()).collect()
+    )
     assert max(per_task.values()) < 0.2 * per_task.total()
 
 
@@ -55,7 +66,10 @@ def test_slices_rise_with_position_and_are_balanced(spark):
 
 def test_percentiles_equal_numpy(skewed):
     groups = skewed.toPandas().fillna(-1).groupby("key")["value"]
-    expected = [(int(key), len(values), *np.quantile(values, [0, 0.1, 0.5, 1]).tolist()) for key, values in groups]
+    expected = [
+        (int(key), len(values), *np.quantile(values, [0, 0.1, 0.5, 1]).tolist())
+        for key, values in groups
+    ]
     shares = {"low": 0.0, "decile": 0.1, "median": 0.5, "high": 1.0}
     assert_rows(exact_percentiles(skewed, ["key"], "value", shares).fillna(-1), expected, 1e-12)
 
@@ -68,8 +82,13 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 
 def test_the_latest_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([(1, "old", 1, 9), (1, "tied", 2, 1), (1, None, 2, 2)], "key int, note string, day int, receipt int")
-    assert_rows(latest_rows(rows, ["key"], ["day", "receipt"], seen=F.count("*")), [(1, None, 2, 2, 3)])
+    rows = spark.createDataFrame(
+        [(1, "old", 1, 9), (1, "tied", 2, 1), (1, None, 2, 2)],
+        "key int, note string, day int, receipt int",
+    )
+    assert_rows(
+        latest_rows(rows, ["key"], ["day", "receipt"], seen=F.count("*")), [(1, None, 2, 2, 3)]
+    )
 
 
 def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(spark, configure):
@@ -77,7 +96,9 @@ def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60000, numPartitions=8).select("id", F.when(F.col("id") % 5 == 0, F.col("id")).alias("key"))
+    rows = spark.range(60000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 5 == 0, F.col("id")).alias("key")
+    )
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert "SortMergeJoin(skew=true)" in physical_plan(joined)
     assert joined.where("key IS NULL AND count = 48000").count() == 48000
@@ -85,9 +106,13 @@ def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(
 
 def test_only_repeated_keys_that_are_used_fail_the_guard(spark):
     table = spark.createDataFrame([(1,), (2,), (2,), (None,), (None,), (None,)], "key int")
-    assert require_no_fan_out(spark.createDataFrame([(1,), (3,)], "key int"), table, ["key"]) == FanOut(2, 2, 2, 0)
+    assert require_no_fan_out(
+        spark.createDataFrame([(1,), (3,)], "key int"), table, ["key"]
+    ) == FanOut(2, 2, 2, 0)
     with pytest.raises(FanOutError) as refusal:
-        require_no_fan_out(spark.createDataFrame([(1,), (None,), (None,)], "key int"), table, ["key"])
+        require_no_fan_out(
+            spark.createDataFrame([(1,), (None,), (None,)], "key int"), table, ["key"]
+        )
     assert refusal.value.fan_out == FanOut(3, 7, 2, 1)
 
 
@@ -107,7 +132,9 @@ def test_stacking_aligns_by_name_and_excluding_keeps_nulls(spark):
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = [(node + 1, node) for node in range(-50, 250)]
     star = [(5000, node) for node in range(1000, 1300)]
-    links = spark.createDataFrame([*chain, *star, (900, 900), (901, 902), (902, 901)], "a bigint, b bigint")
+    links = spark.createDataFrame(
+        [*chain, *star, (900, 900), (901, 902), (902, 901)], "a bigint, b bigint"
+    )
     expected = [(node, -50) for node in range(-50, 251)] + [(901, 901), (902, 901)]
     expected += [(node, 1000) for node in (*range(1000, 1300), 5000)]
     assert_rows(connected_components(links), expected)
@@ -118,16 +145,22 @@ def crowded_points():
     draw = np.random.default_rng(0)
     line = np.column_stack([np.ones(300), draw.normal(size=300) / 1000, np.zeros(300)])
     lattice = [(x, y, -2) for x in range(6) for y in range(6)]
-    return np.vstack([draw.normal(size=(500, 3)), line, np.full((300, 3), 0.5), lattice, [(90, -70, 3)]])
+    return np.vstack(
+        [draw.normal(size=(500, 3)), line, np.full((300, 3), 0.5), lattice, [(90, -70, 3)]]
+    )
 
 
-@pytest.mark.parametrize("spots", [crowded_points(), np.eye(3), np.zeros((1, 3))], ids=["crowded", "three", "one"])
+@pytest.mark.parametrize(
+    "spots", [crowded_points(), np.eye(3), np.zeros((1, 3))], ids=["crowded", "three", "one"]
+)
 def test_nearest_neighbours_equal_brute_force(spark, spots):
     expected = []
     for key, spot in enumerate(spots):
         distances = np.sqrt(np.square(spots - spot).sum(axis=1))
         peers = [int(peer) for peer in np.argsort(distances, kind="stable") if peer != key][:5]
-        expected += [(key, rank, peer, float(distances[peer])) for rank, peer in enumerate(peers, start=1)]
+        expected += [
+            (key, rank, peer, float(distances[peer])) for rank, peer in enumerate(peers, start=1)
+        ]
     rows = [(key, *spot) for key, spot in enumerate(spots.tolist())]
     points = materialize(spark.createDataFrame(rows, "key bigint, x double, y double, z double"))
     assert_rows(nearest_neighbours(points, "key", ["x", "y", "z"], 5), expected, 1e-12)
@@ -138,4 +171,7 @@ def test_kmeans_leaves_no_cluster_empty_when_most_points_coincide(spark):
     points = materialize(spark.createDataFrame(rows, "key int, x double"))
     splits = kmeans(points, ["x"], ["x", "key"], [2, 4])
     assert sorted(splits[2].sizes) == [2, 61]
-    assert_rows(points.select("x", splits[4].label(["x"])).distinct(), [(0.0, 1), (1.0, 2), (5.0, 3), (6.0, 4)])
+    assert_rows(
+        points.select("x", splits[4].label(["x"])).distinct(),
+        [(0.0, 1), (1.0, 2), (5.0, 3), (6.0, 4)],
+    )

@@ -1,5 +1,6 @@
 """Streaming jobs: the same results however the stream is cut, stopped and replayed."""
 
+import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from cartilha import catalog
 from cartilha.definitions import has_definition, sql_definition
 from cartilha.errors import RowCountError
 from cartilha.plans.inputs import EVENT_TABLE
+from cartilha.schemas import EVENT_FIELDS, ddl
 from cartilha.sources import files, rewrite
 from cartilha.streaming import cleaning, compaction, ingest, jobs, results, sinks
 from tests.builders import START, add_file, event, odd_tables, student, write_extracts
@@ -36,12 +38,17 @@ def test_one_run_matches_the_definition(spark, folders, in_parallel, request, na
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_three_deliveries_and_a_replay_match_the_definition(spark, tmp_path_factory, in_parallel, request, name):
+def test_three_deliveries_and_a_replay_match_the_definition(
+    spark, tmp_path_factory, in_parallel, request, name
+):
     base = tmp_path_factory.getbasetemp()
 
     def check(name):
         tables = odd_tables()
-        feeds = {feed: sorted(tables.pop(feed), key=lambda row: row["ts_chegada"]) for feed in ("eventos", "mensagens")}
+        feeds = {
+            feed: sorted(tables.pop(feed), key=lambda row: row["ts_chegada"])
+            for feed in ("eventos", "mensagens")
+        }
         folder, lake_root = write_extracts(base / name, **tables), str(base / name / "lake")
         for third in range(3):
             for feed, rows in feeds.items():
@@ -52,7 +59,9 @@ def test_three_deliveries_and_a_replay_match_the_definition(spark, tmp_path_fact
         definition = sql_definition(name)
         if name == "stream_deduplicate":
             # Which delivery stands for a send depends on which arrives first.
-            result, definition = result.drop("id_evento"), f"SELECT * EXCLUDE (id_evento) FROM ({definition})"
+            result, definition = (
+                result.drop("id_evento"), f"SELECT * EXCLUDE (id_evento) FROM ({definition})"
+            )
         assert_matches_sql(result, definition, folder)
 
     in_parallel(request, check)
@@ -67,11 +76,15 @@ def stored_numbers(spark, lake):
     return sorted(row.id_evento for row in spark.read.parquet(lake.path(EVENT_TABLE)).collect())
 
 
-def test_a_stop_between_two_files_of_a_batch_neither_loses_nor_repeats(spark, lake, tmp_path, monkeypatch):
+def test_a_stop_between_two_files_of_a_batch_neither_loses_nor_repeats(
+    spark, lake, tmp_path, monkeypatch
+):
     folder = write_extracts(tmp_path, eventos=spread_events(0, 6))
     move = files.move
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "move", lambda *call: stop() if "month=01" in call[-1] else move(*call))
+        patch.setattr(
+            files, "move", lambda *call: stop() if "month=01" in call[-1] else move(*call)
+        )
         jobs.bronze_stream_ingest(spark, folder, lake.root)
     delivered = parquet_files(lake.path(EVENT_TABLE))
     assert len(delivered) == 2
@@ -83,44 +96,94 @@ def test_a_stop_between_two_files_of_a_batch_neither_loses_nor_repeats(spark, la
 def test_consumed_files_are_not_read_again(spark, lake, tmp_path):
     folder = write_extracts(tmp_path, eventos=spread_events(0, 2))
     jobs.bronze_stream_ingest(spark, folder, lake.root)
-    Path(folder, "eventos.parquet", "part-0.parquet").write_text("deliberately corrupted for this test")
+    Path(folder, "eventos.parquet", "part-0.parquet").write_text(
+        "deliberately corrupted for this test"
+    )
     add_file(folder, "eventos", spread_events(2, 1))
     assert jobs.bronze_stream_ingest(spark, folder, lake.root).count() == 3
 
 
-def test_events_without_an_arrival_time_get_the_utc_clock(spark, configure):
+def test_bare_events_from_any_source_get_the_utc_clock(spark, lake, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    stamped = ingest.with_arrival_keys(spark.range(1)).first()
-    assert abs(stamped.ts_chegada.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
-    assert stamped.arrival_stamp == stamped.ts_chegada.strftime("%Y%m%d_%H%M%S_%f")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "event.json").write_text(json.dumps({name: event(1)[name] for name in EVENT_FIELDS}))
+    [stored] = ingest.ingest_events(
+        spark.readStream.json(str(inbox), ddl(EVENT_FIELDS)), lake
+    ).collect()
+    assert abs(stored.ts_chegada.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+    assert stored.arrival_stamp == stored.ts_chegada.strftime("%Y%m%d_%H%M%S_%f")
+    assert_rows(compaction.compact_events(lake).select("month", "events"), [(stored.month, 1)])
+
+
+def test_a_retry_storm_is_not_paired_with_itself(spark, tmp_path):
+    week = timedelta(days=7)
+    storm = [event(number) for number in range(50_000)]
+    changed = [
+        event(-1, score=700.0, sent=week),
+        event(-2, score=700.0, sent=week + timedelta(microseconds=1)),
+    ]
+    pairs = jobs.stream_rescore_pairs(spark, write_extracts(tmp_path, eventos=storm + changed))
+    assert_rows(
+        pairs.groupBy("second_event", "score_change", "crossed_cutoff").count(),
+        [(-1, -50.0, True, 50_000)],
+    )
 
 
 def test_faulty_messages_are_kept_with_their_body(spark, lake, tmp_path):
     # Made-up bodies, all but the first deliberately corrupted.
-    bodies = ['{"ID_ALUNO": 1}', '{"ID_ALUNO": "um", "SG_UF": " AA"}', '{"ID_ALUNO": 1', "{'ID_ALUNO': 1}", "{}, {}", None]
-    messages = [{"id_mensagem": at, "ts_chegada": START, "corpo": body} for at, body in enumerate(bodies)]
-    decoded = jobs.decode_event_messages(spark, write_extracts(tmp_path, mensagens=messages), lake.root)
+    bodies = [
+        '{"ID_ALUNO": 1}',
+        '{"ID_ALUNO": "um", "SG_UF": " AA"}',
+        '{"ID_ALUNO": 1',
+        "{'ID_ALUNO': 1}",
+        "{}, {}",
+        None,
+    ]
+    messages = [
+        {"id_mensagem": at, "ts_chegada": START, "corpo": body} for at, body in enumerate(bodies)
+    ]
+    decoded = jobs.decode_event_messages(
+        spark, write_extracts(tmp_path, mensagens=messages), lake.root
+    )
     expected = [("ok", None, 1), ("bad_field", " AA", None), *[("malformed", None, None)] * 4]
     assert_rows(decoded.select("status", "sg_uf", "id_aluno"), expected)
-    assert_rows(lake.read(ingest.FAULTY_MESSAGES).select("id_mensagem", "corpo"), list(enumerate(bodies))[1:])
+    assert_rows(
+        lake.read(ingest.FAULTY_MESSAGES).select("id_mensagem", "corpo"),
+        list(enumerate(bodies))[1:],
+    )
 
 
-def test_each_event_lands_in_one_table_even_if_the_job_stops_between_them(spark, lake, tmp_path, monkeypatch):
+def test_each_event_lands_in_one_table_even_if_the_job_stops_between_them(
+    spark, lake, tmp_path, monkeypatch
+):
     folder = write_extracts(tmp_path, alunos=[student(1)], eventos=[event(1), event(2, sg_uf="aa")])
     append = sinks.Batch.append
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks.Batch, "append", lambda *call: stop() if call[1] == cleaning.QUARANTINE else append(*call))
+        patch.setattr(
+            sinks.Batch,
+            "append",
+            lambda *call: stop() if call[1] == cleaning.QUARANTINE else append(*call),
+        )
         jobs.stream_validate_events(spark, folder, lake.root)
     add_file(folder, "alunos", [student(2, state="aa")])
     jobs.stream_validate_events(spark, folder, lake.root)
-    landed = [row.id_evento for table in (cleaning.VALID_EVENTS, cleaning.QUARANTINE) for row in lake.read(table).collect()]
+    landed = [
+        row.id_evento
+        for table in (cleaning.VALID_EVENTS, cleaning.QUARANTINE)
+        for row in lake.read(table).collect()
+    ]
     assert sorted(landed) == [1, 2]
 
 
-def test_a_late_event_joins_two_sessions_and_exactly_thirty_minutes_is_no_pause(spark, lake, tmp_path):
+def test_a_late_event_joins_two_sessions_and_exactly_thirty_minutes_is_no_pause(
+    spark, lake, tmp_path
+):
     half_hour = timedelta(minutes=30)
     sent = [timedelta(), 2 * half_hour, 3 * half_hour + timedelta(microseconds=1)]
-    folder = write_extracts(tmp_path, eventos=[event(number, sent=at) for number, at in enumerate(sent)])
+    folder = write_extracts(
+        tmp_path, eventos=[event(number, sent=at) for number, at in enumerate(sent)]
+    )
     assert jobs.stream_school_sessions(spark, folder, lake.root).count() == 3
     add_file(folder, "eventos", [event(3, sent=half_hour, delay=timedelta(days=400))])
     sessions = jobs.stream_school_sessions(spark, folder, lake.root)
@@ -132,8 +195,10 @@ def test_coverage_estimates_are_close_and_do_not_rise_with_retries(spark, lake,
     folder = write_extracts(tmp_path, eventos=events + odd_tables()["eventos"])
     exact = query(
         folder,
-        """SELECT nu_ano_avaliacao, sg_uf, count(*), count(DISTINCT id_aluno), count(DISTINCT id_escola) FROM eventos
-           WHERE nu_ano_avaliacao IN (2025, 2026) AND sg_uf IS NOT NULL GROUP BY ALL ORDER BY ALL""",
+        """SELECT nu_ano_avaliacao, sg_uf, count(*),
+                  count(DISTINCT id_aluno), count(DISTINCT id_escola)
+           FROM eventos WHERE nu_ano_avaliacao IN (2025, 2026) AND sg_uf IS NOT NULL
+           GROUP BY ALL ORDER BY ALL""",
     )
     estimated = sorted(jobs.stream_approx_coverage(spark, folder, lake.root).collect())
     for estimate, truth in zip(estimated, exact.itertuples(index=False), strict=True):
@@ -151,7 +216,9 @@ def test_a_moved_student_is_withdrawn_also_after_old_versions_were_dropped(spark
         jobs.stream_municipal_scorecard(spark, folder, lake.root)
     for table in results.KEYED_TABLES:
         sinks.drop_old_versions(lake, table)
-    assert_rows(lake.read(results.SCORECARD.name).select("id_municipio", "rate"), [(101, 0.0), (102, 100.0)])
+    assert_rows(
+        lake.read(results.SCORECARD.name).select("id_municipio", "rate"), [(101, 0.0), (102, 100.0)]
+    )
 
     superseded_on_arrival = event(4, score=500.0, delay=timedelta(days=30))
     add_file(folder, "eventos", [event(3, sent=timedelta(days=3)), superseded_on_arrival])
@@ -171,10 +238,14 @@ def fragmented(spark, lake, tmp_path):
 
 def test_compaction_keeps_every_row_and_the_ingest_goes_on(spark, lake, fragmented):
     before = lake.read(EVENT_TABLE).collect()
-    partly = compaction.compact_events(lake, rows_per_file=6).select("month", "events", "files_before", "files_after")
+    partly = compaction.compact_events(lake, rows_per_file=6).select(
+        "month", "events", "files_before", "files_after"
+    )
     assert_rows(partly, [("12", 6, 3, 1), ("01", 9, 3, 2)])
     december = parquet_files(lake.path(f"{EVENT_TABLE}/year=2025/month=12"))
-    assert_rows(compaction.compact_events(lake).select("month", "files_after"), [("12", 1), ("01", 1)])
+    assert_rows(
+        compaction.compact_events(lake).select("month", "files_after"), [("12", 1), ("01", 1)]
+    )
     assert parquet_files(lake.path(f"{EVENT_TABLE}/year=2025/month=12")) == december
     assert_rows(lake.read(EVENT_TABLE), before)
 
@@ -184,7 +255,9 @@ def test_compaction_keeps_every_row_and_the_ingest_goes_on(spark, lake, fragment
     assert stored_numbers(spark, lake) == list(range(16))
 
 
-def test_the_ingest_completes_a_stopped_compaction_before_it_appends(spark, lake, fragmented, monkeypatch):
+def test_the_ingest_completes_a_stopped_compaction_before_it_appends(
+    spark, lake, fragmented, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(compaction, "overwrite_partitions", stop)
         compaction.compact_events(lake)
@@ -194,7 +267,9 @@ def test_the_ingest_completes_a_stopped_compaction_before_it_appends(spark, lake
     assert len(parquet_files(lake.path(EVENT_TABLE))) == 3
 
 
-def test_compaction_replaces_nothing_if_events_were_added_meanwhile(spark, lake, fragmented, monkeypatch):
+def test_compaction_replaces_nothing_if_events_were_added_meanwhile(
+    spark, lake, fragmented, monkeypatch
+):
     rewrite_table = rewrite.rewrite
 
     def ingest_first(*call):
