@@ -41,9 +41,10 @@ class Commands:
             self.lake,
             options.input,
             self.years,
-            not options.lenient,
-            options.run_id,
-            self.programme,
+            strict=not options.lenient,
+            cluster=options.cluster,
+            run_id=options.run_id,
+            programme=self.programme,
         )
         return [gold.headline_counts(self.lake)]
 
@@ -55,7 +56,8 @@ class Commands:
 
     def clean(self) -> list[DataFrame]:
         """Clean bronze into silver."""
-        return [silver.clean_layer(self.lake, self.years, not self.options.lenient)]
+        options = self.options
+        return [silver.clean_layer(self.lake, self.years, not options.lenient, options.cluster)]
 
     def integrate(self) -> list[DataFrame]:
         """Add the official municipal results to the silver students."""
@@ -145,6 +147,10 @@ _OPTIONS = {
         "action": "store_true",
         "help": "work around missing outcomes and conflicting official results",
     },
+    "cluster": {
+        "action": "store_true",
+        "help": "store silver students by municipality; pays off for large lakes",
+    },
     "run-id": {"help": "a name for this delivery; a restart with it skips finished stages"},
     "parquet": {"action": "store_true", "help": "the deliveries are Parquet extracts, not CSV"},
     "guard": {"action": "store_true", "help": "stop if a lookup would repeat an indicator row"},
@@ -157,9 +163,9 @@ _OPTIONS = {
     },
 }
 _COMMANDS = {
-    "run": ("input", "lake", "years", "lenient", "run-id"),
+    "run": ("input", "lake", "years", "lenient", "cluster", "run-id"),
     "ingest": ("input", "lake", "years", "parquet"),
-    "clean": ("lake", "years", "lenient"),
+    "clean": ("lake", "years", "lenient", "cluster"),
     "integrate": ("lake", "years", "lenient"),
     "gold": ("lake", "years", "guard"),
     "audit": ("lake", "years"),

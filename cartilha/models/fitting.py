@@ -32,9 +32,14 @@ def is_held_out() -> Column:
 
 def moment_columns(columns: Sequence[str]) -> list[Column]:
     """The aggregates from which `Moments.of` is built."""
-    pairs = [F.covar_pop(*sorted(pair)) * F.count("*") for pair in product(columns, repeat=2)]
-    means = F.array(*map(F.avg, columns))
-    return [F.count("*").alias("size"), means.alias("mean"), F.array(*pairs).alias("scatter")]
+    means = ", ".join(f"avg({name})" for name in columns)
+    pairs = map(sorted, product(columns, repeat=2))
+    scatter = ", ".join(f"covar_pop({first}, {second}) * count(*)" for first, second in pairs)
+    return [
+        F.expr("count(*) AS size"),
+        F.expr(f"array({means}) AS mean"),
+        F.expr(f"array({scatter}) AS scatter"),
+    ]
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.analytics.units import lasting_units, located_units
-from cartilha.functions.numeric import add_up, clamp, round6, square
+from cartilha.functions.numeric import add_up, clamp, round6, square, sum_or_zero
 from cartilha.models.fitting import FOLDS, Moments, fold, moment_columns
 from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
@@ -105,9 +105,9 @@ def rate_model_cross_validation(
 def _within_states(units: DataFrame, columns: list[str]) -> Moments:
     """The moments of `columns` after subtracting each state's means."""
     states = units.groupBy("sigla_uf").agg(*moment_columns(columns))
-    cells = [F.coalesce(F.sum(F.col("scatter")[at]), F.lit(0.0)) for at in range(len(columns) ** 2)]
+    cells = [F.expr(f"coalesce(sum(scatter[{at}]), 0)") for at in range(len(columns) ** 2)]
     centred = states.agg(
-        F.coalesce(F.sum("size"), F.lit(0)).alias("size"),
+        sum_or_zero("size").alias("size"),
         F.lit([0.0] * len(columns)).alias("mean"),
         F.array(*cells).alias("scatter"),
     )

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.text import named
+from cartilha.functions.text import quoted
 
 
 def lowercase_columns(frame: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def lowercase_columns(frame: DataFrame) -> DataFrame:
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
-    return frame.withColumns(
-        {
-            name: F.nanvl(named(name), F.lit(None).cast(kind))
-            for name, kind in frame.dtypes
-            if kind in ("double", "float")
-        }
+    columns = {quoted(name): kind in ("double", "float") for name, kind in frame.dtypes}
+    return frame.selectExpr(
+        *[
+            f"if(isnan({name}), NULL, {name}) AS {name}" if is_float else name
+            for name, is_float in columns.items()
+        ]
     )
 
 

@@ -34,6 +34,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
     spots = materialize(_search_radii(candidates, key, axes, wanted))
 
     peers = candidates.select(F.col(key).alias("peer_id"), F.struct(*axes).alias("_peer"))
+    # Levels are exponents of two, so there are a few dozen at most.
     levels = [level for [level] in spots.select("_level").distinct().collect()]
     peers = peers.withColumn("_level", F.explode(F.lit(levels).cast("array<bigint>")))
     width = F.pow(2.0, "_level")

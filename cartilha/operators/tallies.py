@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.numeric import percent, round2, split_for_summing, sum_or_zero
+from cartilha.functions.numeric import percent, round2, split_for_summing
 from cartilha.programme import Programme
 
 SCORE = "vl_proficiencia_lp"
@@ -51,12 +51,13 @@ def with_pools(tallies: DataFrame, pools: Mapping[str, Sequence[str]]) -> DataFr
 
 def side_by_side(tallies: DataFrame, keys: Sequence[str], programme: Programme) -> DataFrame:
     """Pivot the two years' tallies into `base_` and `current_` columns, zero without students."""
-    sums = {
-        f"{prefix}{name}": sum_or_zero(F.when(F.col("ano") == year, F.col(name)))
+    sums = [
+        f"coalesce(sum({name}) FILTER (WHERE ano = {year}), 0) AS {prefix}{name}"
         for prefix, year in zip(("base_", "current_"), programme.years, strict=True)
-        for name in tallies.drop("ano", *keys).columns
-    }
-    return tallies.groupBy(*keys).agg(*[total.alias(name) for name, total in sums.items()])
+        for name in tallies.columns
+        if name not in ("ano", *keys)
+    ]
+    return tallies.groupBy(*keys).agg(*map(F.expr, sums))
 
 
 def in_both_years() -> Column:

@@ -18,6 +18,7 @@ def run_batch(
     input_folder: str,
     years: Sequence[int] | None = None,
     strict: bool = True,
+    cluster: bool = False,
     run_id: str | None = None,
     programme: Programme = DEFAULT,
 ) -> None:
@@ -29,6 +30,7 @@ def run_batch(
         years: The years to replace; by default the programme's.
         strict: Write nothing at all if a tested student lacks an outcome, and stop before
             integrating if official results would multiply students.
+        cluster: Store silver students by municipality, as `silver.clean_layer` describes.
         run_id: A name for this delivery. A restart under the same name skips finished stages.
     """
     years = years or programme.years
@@ -43,7 +45,7 @@ def run_batch(
 
     stages = {
         "ingest": ingest,
-        "clean": lambda: silver.clean_layer(lake, years, strict),
+        "clean": lambda: silver.clean_layer(lake, years, strict, cluster),
         "integrate": lambda: silver.integrate_layer(lake, years, strict),
         "gold": lambda: gold.build_layer(lake, years, programme),
     }

@@ -36,10 +36,9 @@ def ingest(lake: Lake, input_folder: str, years: Sequence[int] = DEFAULT.years)
     All deliveries are opened before the first write, so a missing one leaves the lake as it was.
     """
     spark = lake.spark
-    deliveries = concurrently(
+    rows = concurrently(
         spark, lambda table: read_delivery(spark, input_folder, table), SOURCE_TABLES
     )
-    rows = dict(zip(SOURCE_TABLES, deliveries, strict=True))
     concurrently(spark, lambda table: land(lake, table, rows[table], years), SOURCE_TABLES)
 
 

@@ -1,7 +1,8 @@
 """Late and corrected student results.
 
 A correction replaces every stored row of its student and year. Corrections carry a receipt number
-`id_reenvio` and a time `ts_reenvio` besides the student columns that they have.
+`id_reenvio` and a time `ts_reenvio` besides the student columns that they have. Receipts are
+not stored, so a run should be given all corrections so far, not only the new ones.
 """
 
 from collections.abc import Sequence

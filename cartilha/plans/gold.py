@@ -45,7 +45,7 @@ def build_layer(
     )
     students, results, municipal_targets, state_targets = concurrently(
         lake.spark, lambda table: lake.read_years(table, years), tables
-    )
+    ).values()
     with Scratch(lake.spark) as scratch:
         cells = scratch.keep(scorecards.student_cells(students))
         rows = {
@@ -109,11 +109,9 @@ def gold_municipality(
     """Store and return the municipal scorecard: rate, targets, gap, risk and required growth."""
     results = clean_rows(spark, source, MUNICIPAL_RESULTS, programme.years)
     targets = clean_rows(spark, source, MUNICIPAL_TARGETS, programme.years)
+    cells = silver.with_official_results(_cells(spark, source, programme), results)
     with Scratch(spark) as scratch:
-        cells = scratch.keep(
-            silver.with_official_results(_cells(spark, source, programme), results)
-        )
-        rows = scorecards.municipal_scorecard(cells, targets, programme)
+        rows = scorecards.municipal_scorecard(scratch.keep(cells), targets, programme)
         return Lake.at(spark, lake_root).replace_years(MUNICIPALITIES, rows, programme.years)
 
 
@@ -142,9 +140,8 @@ def gold_evolution(
     cells = tally(rated_students(spark, source, programme), *silver.MUNICIPAL_KEY)
     rates = scorecards.metrics(cells, silver.MUNICIPAL_KEY)
     targets = clean_rows(spark, source, MUNICIPAL_TARGETS, [programme.target_edition])
-    return Lake.at(spark, lake_root).replace(
-        EVOLUTION, scorecards.evolution(rates, targets, programme)
-    )
+    rows = scorecards.evolution(rates, targets, programme)
+    return Lake.at(spark, lake_root).replace(EVOLUTION, rows)
 
 
 def gold_network(
@@ -154,9 +151,8 @@ def gold_network(
     programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Store and return the national comparison of school networks."""
-    rows = scorecards.network_scorecard(
-        tally(rated_students(spark, source, programme), "ano", "rede")
-    )
+    cells = tally(rated_students(spark, source, programme), "ano", "rede")
+    rows = scorecards.network_scorecard(cells)
     return Lake.at(spark, lake_root).replace_years(NETWORKS, rows, programme.years)
 
 

@@ -1,7 +1,7 @@
 """Silver: cleaned tables, and the students integrated with the official municipal results."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,43 +31,55 @@ MUNICIPAL_KEY = ("ano", "id_municipio", "rede")
 OFFICIAL_RATE = "mun_taxa_alfabetizacao"
 
 
-def clean_layer(lake: Lake, years: Sequence[int] = DEFAULT.years, strict: bool = True) -> DataFrame:
+def clean_layer(
+    lake: Lake, years: Sequence[int] = DEFAULT.years, strict: bool = True, cluster: bool = False
+) -> DataFrame:
     """Clean the listed years of all six bronze tables; return the rows left after each step.
 
-    A strict run writes no table if a tested student lacks an outcome. Otherwise such students are
-    counted as rejected and left out.
+    Args:
+        strict: Write no table if a tested student lacks an outcome. Otherwise such students are
+            counted as rejected and left out.
+        cluster: Store each municipality's students together, for one more shuffle. Once there are
+            more files than a municipality has students, this is what lets later jobs add students
+            up before their own shuffle. Spark splits very large municipalities over several files.
     """
-    stored = concurrently(
+    raw = concurrently(
         lake.spark, lambda table: lake.read_years(table.bronze, years), SOURCE_TABLES
     )
-    return clean_tables(lake, dict(zip(SOURCE_TABLES, stored, strict=True)), years, strict)
+    return clean_tables(lake, raw, years, strict, cluster)
 
 
 def clean_tables(
-    lake: Lake, deliveries: dict[Table, DataFrame], years: Sequence[int], strict: bool = True
+    lake: Lake,
+    deliveries: Mapping[Table, DataFrame],
+    years: Sequence[int],
+    strict: bool = True,
+    cluster: bool = False,
 ) -> DataFrame:
     """Check all `deliveries` of raw rows, then store each in silver, as `clean_layer` describes."""
     raw = {table: in_years(rows, table, years) for table, rows in deliveries.items()}
 
+    def check(table: Table) -> cleaning.Funnel:
+        funnel = cleaning.measure_funnel(raw[table], table)
+        if strict:
+            funnel.require_outcomes()
+        return funnel
+
     def store(table: Table) -> int:
-        return lake.replace_years(table.silver, cleaning.clean(raw[table], table), years).count()
+        rows = cleaning.clean(raw[table], table)
+        if cluster and table is STUDENTS:
+            rows = rows.hint("rebalance", "ano", "id_municipio")
+        return lake.replace_years(table.silver, rows, years).count()
 
-    funnels = concurrently(
-        lake.spark, lambda table: cleaning.measure_funnel(raw[table], table), raw
-    )
-    if strict:
-        for funnel in funnels:
-            funnel.require_outcomes()
+    funnels = concurrently(lake.spark, check, raw)
+    kept = concurrently(lake.spark, store, raw)
     report = [
-        (table.name, *funnel, funnel.after_presence - funnel.rejected - stored, stored)
-        for table, funnel, stored in zip(
-            raw, funnels, concurrently(lake.spark, store, raw), strict=True
-        )
+        (table.name, *funnel, funnel.after_presence - funnel.rejected - kept[table], kept[table])
+        for table, funnel in funnels.items()
     ]
     counts = (*cleaning.Funnel._fields, "duplicates_removed", "silver_rows")
-    return report_frame(
-        lake.spark, report, {"table_name": "string"} | dict.fromkeys(counts, "bigint")
-    )
+    columns = {"table_name": "string"} | dict.fromkeys(counts, "bigint")
+    return report_frame(lake.spark, report, columns)
 
 
 def with_official_results(rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def publish_clean(
     def publish(table: Table) -> DataFrame:
         return lake.replace_years(table.silver, clean_rows(lake.spark, source, table, years), years)
 
-    return concurrently(lake.spark, publish, tables)
+    return list(concurrently(lake.spark, publish, tables).values())
 
 
 def cleaning_report(

@@ -121,5 +121,4 @@ def state_label_conflicts(
 def _silver_tables(
     spark: SparkSession, source: Source, years: Sequence[int]
 ) -> dict[Table, DataFrame]:
-    rows = concurrently(spark, lambda table: clean_rows(spark, source, table, years), SOURCE_TABLES)
-    return dict(zip(SOURCE_TABLES, rows, strict=True))
+    return concurrently(spark, lambda table: clean_rows(spark, source, table, years), SOURCE_TABLES)

@@ -37,7 +37,7 @@ def missing_outcome_gate(
         "missing_outcomes": "bigint",
         "published": "boolean",
     }
-    return report_frame(spark, concurrently(spark, attempt, STUDENT_DELIVERIES), columns)
+    return report_frame(spark, concurrently(spark, attempt, STUDENT_DELIVERIES).values(), columns)
 
 
 def join_guard(
@@ -60,4 +60,4 @@ def join_guard(
         ("students", "joined_rows", "repeated_keys", "used_repeated_keys"), "bigint"
     )
     columns = {"delivery": "string", **counts, "published": "boolean"}
-    return report_frame(spark, concurrently(spark, attempt, RESULT_DELIVERIES), columns)
+    return report_frame(spark, concurrently(spark, attempt, RESULT_DELIVERIES).values(), columns)

@@ -48,7 +48,7 @@ def inventory(lake: Lake, layers: Sequence[str] = tuple(LAYERS)) -> DataFrame:
         return lake.read(table) if year is None else lake.read_years(table, [year])
 
     described, measured = [], []
-    for number, rows in enumerate(concurrently(lake.spark, read, folders)):
+    for number, rows in enumerate(concurrently(lake.spark, read, folders).values()):
         table, year = folders[number]
         counts_students = _STUDENTS in rows.columns
         described.append((number, *table.split("/"), year, len(rows.columns), counts_students))

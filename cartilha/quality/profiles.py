@@ -41,7 +41,7 @@ def source_column_profile(
         spark, lambda table: raw_rows(spark, source, table, programme.years), SOURCE_TABLES
     )
     names, cells = [], defaultdict(list)
-    for table, rows in zip(SOURCE_TABLES, frames, strict=True):
+    for table, rows in frames.items():
         for kind, fields in groupby(sorted(rows.schema, key=_widest_type), _widest_type):
             columns = [field.name for field in fields]
             values = F.posexplode(F.array(*[named(column).cast(kind) for column in columns]))

@@ -35,12 +35,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Apply `action` to all items at once, so small tables do not queue behind a large one.
 
     Every action runs to its end before the first failure is raised. The caller's job group and
     tags carry over, so cancelling the caller cancels these jobs too.
     """
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: future.result() for item, future in running.items()}

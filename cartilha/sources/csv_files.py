@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartilha.errors import MissingDataError
-from cartilha.functions.text import BYTE_ORDER_MARK, inferred_type, missing_to_null, named
+from cartilha.functions.text import BYTE_ORDER_MARK, inferred_type, missing_to_null, named, quoted
 from cartilha.operators.frames import nan_to_null, stack
 from cartilha.sources import files
 
@@ -62,15 +62,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _typed(name: str, kind: str) -> Column:
-    text = named(name)
+    text = spelled = quoted(name)
     if kind == "string":
-        return text
-    spelled = text
+        return F.col(text)
     if kind in ("int", "bigint"):
         # Exporters write an integer column with gaps as `3.0`.
-        spelled = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        spelled = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
     failure = F.raise_error(F.lit(f"column {name} holds a value that is not of type {kind}"))
-    return F.when(text.isNotNull(), F.coalesce(spelled.try_cast(kind), failure))
+    return F.when(F.isnotnull(text), F.coalesce(F.expr(f"try_cast({spelled} AS {kind})"), failure))
 
 
 def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int | None) -> DataFrame:
@@ -113,12 +112,13 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], names: Sequence[s
         F.col("_metadata.file_block_start").alias("split"),
         ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2).alias("odd"),
     )
-    in_file = Window.partitionBy("file").orderBy("split")
-    offsets = (
-        lines.groupBy("file", "split")
-        .agg(F.sum("odd").alias("odd"))
-        .select("file", "split", (F.sum("odd").over(in_file) - F.col("odd")).alias("offset"))
-    )
+    in_file = Window.partitionBy("file")
+    unbalanced = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+    offset = F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")
+    offset = F.when(F.sum("odd").over(in_file) % 2 == 0, offset).otherwise(unbalanced)
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
+    offsets = splits.select("file", "split", offset.alias("offset"))
+
     in_split = Window.partitionBy("file", "split").orderBy("line")
     placed = (
         lines.withColumn("line", F.monotonically_increasing_id())
@@ -127,6 +127,7 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], names: Sequence[s
         .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
         .where(~F.col("is_header"))
     )
+
     is_fragment = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", text)))
     rejoined = (
@@ -135,6 +136,7 @@ def _read_in_splits(spark: SparkSession, paths: Sequence[str], names: Sequence[s
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
     records = placed.where(~is_fragment).select(text).union(rejoined.select(text))
+
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     schema = ", ".join(f"field{number} string" for number in range(len(names)))
     parsed = records.where(record != "").select(

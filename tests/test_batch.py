@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha import Lake, Programme
+from cartilha.definitions import sql_definition
 from cartilha.errors import MissingDataError, MissingOutcomeError
 from cartilha.operators.joins import FanOutError
 from cartilha.plans import bronze, cleaning, gold, scorecards, silver
@@ -15,7 +16,7 @@ from cartilha.quality import duplicates, gates
 from cartilha.quality.inventory import inventory
 from cartilha.schemas import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, SOURCE_TABLES, STUDENTS
 from tests.builders import correction, result, student, target, write_deliveries, write_extracts
-from tests.support import Stop, assert_rows, parquet_files, physical_plan, stop
+from tests.support import Stop, assert_matches_sql, assert_rows, parquet_files, physical_plan, stop
 
 YEARS = [2023, 2024]
 COUNTRY = {
@@ -170,6 +171,17 @@ def test_gold_reads_no_remarks_and_shuffles_once(built, configure):
     assert "tx_observacao" not in plan
 
 
+def test_clustering_keeps_each_municipality_in_one_file(spark, lake, folders, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    raw = {STUDENTS: raw_rows(spark, folders["odd"], STUDENTS)}
+    silver.clean_tables(lake, raw, YEARS, strict=False, cluster=True)
+    stored = lake.read_years(STUDENTS.silver, YEARS)
+    assert_matches_sql(stored, sql_definition("silver_students"), folders["odd"])
+    places = stored.select("ano", "id_municipio", F.input_file_name()).distinct().collect()
+    assert len(places) == len({place[:2] for place in places})
+    assert len(stored.inputFiles()) > 8
+
+
 def test_unknown_columns_pass_through_and_tell_rows_apart(spark, tmp_path):
     students = [student(1, network=0), student(1, network=9), student(2, in_alfabetizado=1.9)]
     raw = raw_rows(spark, write_extracts(tmp_path, alunos=students), STUDENTS)

@@ -57,6 +57,12 @@ def test_a_broken_line_fails_the_read(spark, tmp_path, line, complaint, split_ab
         read_csv(spark, str(tmp_path), TYPES, split_above_bytes=split_above_bytes).collect()
 
 
+def test_a_stray_quote_fails_a_split_read_instead_of_swallowing_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"open\n2,next\n')
+    with pytest.raises(Exception, match="never closed"):
+        read_csv(spark, str(tmp_path), TYPES, split_above_bytes=0).collect()
+
+
 def test_a_missing_delivery_is_an_error(spark, tmp_path):
     with pytest.raises(MissingDataError):
         read_csv(spark, str(tmp_path / "none.csv"))
