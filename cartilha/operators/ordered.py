@@ -60,8 +60,9 @@ def _sliced(
 
     position = F.col("_position")
     rows = rows.withColumn("_position", F.when(is_split, F.struct("_group", *order)))
+    rows = rows.withColumn("_slice", cuts.count_below(position))
     is_tied = position.isNotNull() & position.eqNullSafe(cuts.at(F.col("_slice")))
-    return cuts.with_slice(rows, position, "_slice").withColumn("_tied", is_tied), is_split
+    return rows.withColumn("_tied", is_tied), is_split
 
 
 def _carried_sums(rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:

@@ -42,19 +42,19 @@ class CutPoints:
         values = json.loads(sample.agg(F.to_json(spaced)).first()[0])[:-1]
         return cls(values, literal(values, f"array<{sample.schema['at'].dataType.simpleString()}>"))
 
-    def with_slice(self, frame: DataFrame, position: Column, name: str) -> DataFrame:
-        """Add the number of cut points below `position`; 0 where that is null.
+    def count_below(self, position: Column) -> Column:
+        """How many cut points lie below `position`, by binary search; null for a null position.
 
-        Each step of the binary search is a projection of its own. Spark compiles those, whereas it
-        would interpret a loop written with `aggregate`.
+        The search must stay a loop. Unrolled into projections it would be compiled, but optimizer
+        rules inline each step into the next, and the plan grows exponentially.
         """
-        frame = frame.withColumn(name, F.lit(0))
-        for power in reversed(range(len(self.values).bit_length())):
-            further = F.col(name) + 2**power
-            frame = frame.withColumn(
-                name, F.when(self.at(further - 1) < position, further).otherwise(F.col(name))
-            )
-        return frame
+        strides = [2**power for power in reversed(range(len(self.values).bit_length()))]
+
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(self.at(found + stride - 1) < position, found + stride).otherwise(found)
+
+        search = F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
+        return F.when(position.isNotNull(), search)
 
     def at(self, index: Column) -> Column:
         """The cut point with `index` others before it; null beyond the last."""

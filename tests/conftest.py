@@ -66,7 +66,7 @@ def in_parallel(request):
 
     Small Spark jobs mostly wait for planning, so this saves minutes.
     """
-    pool, started = ThreadPoolExecutor(4), {}
+    pool, started = ThreadPoolExecutor(6), {}
 
     def outcome(test, check):
         for item in request.session.items:

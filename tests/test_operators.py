@@ -56,10 +56,20 @@ def test_running_totals_spread_a_hot_group_and_a_hot_value(skewed, configure):
     assert max(per_task.values()) < 0.2 * per_task.total()
 
 
+def test_running_totals_can_be_planned_for_a_large_cluster(spark, configure):
+    configure("spark.sql.shuffle.partitions", "10000")
+    rows = spark.range(500_000).withColumn("key", F.col("id") % 2)
+    totals = running_totals(rows, ["key"], ["id"], rows=F.lit(1))
+    assert totals.where("rows_through = id DIV 2 + 1 AND rows_total = 250000").count() == 500_000
+
+
 def test_slices_rise_with_position_and_are_balanced(spark):
     crowded = spark.range(20000).select(F.pow(0.999, "id").alias("at"))
     cuts = CutPoints.sample(crowded, F.col("at"))
-    slices = [row.slice for row in sorted(cuts.with_slice(crowded, F.col("at"), "slice").collect())]
+    slices = [
+        row.slice
+        for row in sorted(crowded.withColumn("slice", cuts.count_below(F.col("at"))).collect())
+    ]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < 4000
 
