@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.errors import LakeError
 from cartilha.functions.numeric import sum_or_zero
+from cartilha.operators.frames import stack
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,6 +27,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` for a `table` in which one key may have very many rows.
+
+    Spark cannot split the right side of a left join, but it can split either side of an inner one.
+    The rows without a match are therefore added separately, reusing the shuffles that made `rows`.
+    """
+    # An anti join would be pushed below the aggregations of `rows`, and so compute them again.
+    present = table.select(*keys).distinct().withColumn("_matched", F.lit(True))
+    unmatched = lookup(rows, present, keys).where(F.isnull("_matched")).drop("_matched")
+    return stack([lookup(rows, table, keys, "inner"), unmatched])
+
+
 class FanOut(NamedTuple):
     """What a left `lookup` does to the number of rows."""
 

@@ -8,7 +8,7 @@ Lookups that match several rows repeat an indicator row, so that conflicting sou
 With `guard` set, they raise instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.indicators import flag, gap, required_growth, risk_flag
 from cartilha.functions.numeric import round2
 from cartilha.operators.frames import having
-from cartilha.operators.joins import lookup, require_no_fan_out
+from cartilha.operators.joins import lookup, lookup_all, require_no_fan_out
 from cartilha.operators.tallies import add_tallies, mean_score, published_rate, tally, with_pools
 from cartilha.plans.silver import MUNICIPAL_KEY, OFFICIAL_RATE
 from cartilha.programme import Programme
@@ -61,7 +61,9 @@ def municipal_scorecard(
         rows, cells.select("id_municipio", "sigla_uf").distinct(), ["id_municipio"], guard
     )
     renamed = {target_column(year): f"meta_mun_alf_{year}" for year in programme.target_years}
-    rows = _attach(rows, _measures(targets, MUNICIPAL_KEY, renamed), MUNICIPAL_KEY, guard)
+    rows = _attach(
+        rows, _measures(targets, MUNICIPAL_KEY, renamed), MUNICIPAL_KEY, guard, lookup_all
+    )
 
     rate, years_left = F.col(RATE), (programme.horizon - F.col("ano")).cast("int")
     target = F.col(f"meta_mun_alf_{programme.target_year}")
@@ -133,7 +135,7 @@ def evolution(
     target = f"meta_mun_alf_{programme.target_year}"
     edition = targets.where(F.col("ano") == programme.target_edition)
     renamed = {target_column(programme.target_year): target}
-    rows = _attach(rows, _measures(edition, UNIT_KEY, renamed), UNIT_KEY, guard)
+    rows = _attach(rows, _measures(edition, UNIT_KEY, renamed), UNIT_KEY, guard, lookup_all)
 
     change = gap(F.col(f"taxa_{programme.current_year}"), F.col(f"taxa_{programme.base_year}"))
     reached = {
@@ -146,8 +148,14 @@ def _measures(table: DataFrame, keys: Sequence[str], renamed: Mapping[str, str])
     return table.select(*keys, *[F.col(name).alias(new) for name, new in renamed.items()])
 
 
-def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], guard: bool) -> DataFrame:
+def _attach(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    guard: bool,
+    join: Callable[..., DataFrame] = lookup,
+) -> DataFrame:
     table = having(table, *keys)
     if guard:
         require_no_fan_out(rows, table, keys)
-    return lookup(rows, table, keys)
+    return join(rows, table, keys)

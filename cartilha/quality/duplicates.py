@@ -9,7 +9,8 @@ from cartilha.functions.text import named
 from cartilha.operators.duplicates import count_duplicates, duplicate_examples, repeated_keys
 from cartilha.operators.frames import having, stack_labelled
 from cartilha.operators.joins import lookup
-from cartilha.plans.inputs import Source, clean_rows
+from cartilha.plans.cleaning import standardize
+from cartilha.plans.inputs import Source, clean_rows, raw_rows
 from cartilha.plans.silver import MUNICIPAL_KEY, publish_clean
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import MUNICIPAL_TARGETS, SOURCE_TABLES, STUDENTS, Table
@@ -55,19 +56,24 @@ def student_key_conflicts(
 ) -> DataFrame:
     """Every repeated student key, and the columns in which its rows disagree.
 
-    Keys are counted first, so the comparison of all columns runs on the few repeated ones only.
+    Keys are counted first, so the comparison of all columns runs on the few repeated ones only. In
+    an extract they are counted before cleaning, which then has only those keys' rows to do.
     """
     students = clean_rows(spark, source, STUDENTS, programme.years)
-    repeated = lookup(students, repeated_keys(students, STUDENTS.key), STUDENTS.key, "semi")
+    counted = students
+    if not isinstance(source, Lake):
+        counted = standardize(raw_rows(spark, source, STUDENTS, programme.years), STUDENTS)
+    repeated = lookup(students, repeated_keys(counted, STUDENTS.key), STUDENTS.key, "semi")
 
     def varies(value: Column) -> Column:
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
     compared = sorted(set(students.columns) - set(STUDENTS.key))
     differing = F.array_compact(F.array(*[F.when(varies(named(name)), name) for name in compared]))
-    return repeated.groupBy(*STUDENTS.key).agg(
+    conflicts = repeated.groupBy(*STUDENTS.key).agg(
         F.count("*").alias("row_count"), differing.alias("differing_columns")
     )
+    return conflicts.where("row_count > 1")
 
 
 def gold_fanout_audit(

@@ -71,6 +71,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def student_scans(plan: str) -> int:
+    """How often a plan reads whole student rows, which it must to remove repeated ones."""
+    return sum("FileScan" in line and "tx_observacao" in line for line in plan.splitlines())
+
+
 def parquet_files(folder: str) -> set[Path]:
     """The data files at or below `folder`, without staged or checkpointed ones."""
     found = Path(folder).rglob("*.parquet")

@@ -16,7 +16,15 @@ from cartilha.quality import duplicates, gates
 from cartilha.quality.inventory import inventory
 from cartilha.schemas import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS, SOURCE_TABLES, STUDENTS
 from tests.builders import correction, result, student, target, write_deliveries, write_extracts
-from tests.support import Stop, assert_matches_sql, assert_rows, parquet_files, physical_plan, stop
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    parquet_files,
+    physical_plan,
+    stop,
+    student_scans,
+)
 
 YEARS = [2023, 2024]
 COUNTRY = {
@@ -171,6 +179,14 @@ def test_gold_reads_no_remarks_and_shuffles_once(built, configure):
     assert "tx_observacao" not in plan
 
 
+def test_the_comparison_of_years_scans_the_students_once(spark, tmp_path):
+    folder = write_extracts(tmp_path, **COUNTRY)
+    cells = scorecards.student_cells(clean_rows(spark, folder, STUDENTS, YEARS))
+    rates = scorecards.metrics(cells, silver.MUNICIPAL_KEY)
+    targets = clean_rows(spark, folder, MUNICIPAL_TARGETS, YEARS)
+    assert student_scans(physical_plan(scorecards.evolution(rates, targets, Programme()))) == 1
+
+
 def test_clustering_keeps_each_municipality_in_one_file(spark, lake, folders, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     raw = {STUDENTS: raw_rows(spark, folders["odd"], STUDENTS)}

@@ -7,7 +7,7 @@ from cartilha.definitions import has_definition, sql_definition
 from cartilha.plans import bronze, corrections, gold, silver
 from cartilha.quality import duplicates
 from cartilha.streaming import jobs
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, student_scans
 
 OFFERED = [*catalog.REPORTS.values(), *catalog.DELIVERY_JOBS.values()]
 DEFINED = [
@@ -39,6 +39,8 @@ def test_job_matches_its_definition(spark, folders, in_parallel, request, job, d
         assert_matches_sql(result, sql_definition(job.__name__), folders[data])
         plan = physical_plan(result)
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        if job in catalog.REPORTS.values():
+            assert student_scans(plan) <= 1
 
     in_parallel(request, check)
 
@@ -68,7 +70,7 @@ def odd_lake(spark, folders):
     "name",
     [
         "gold_state",
-        "year_census",
+        "year_census", "student_key_conflicts",
         "participation_rates",
         "batch_stream_series",
         "horizon_scenarios",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartilha.operators.components import connected_components
 from cartilha.operators.duplicates import count_duplicates, duplicate_examples
 from cartilha.operators.frames import differs_from, stack
-from cartilha.operators.joins import FanOut, FanOutError, lookup, require_no_fan_out
+from cartilha.operators.joins import FanOut, FanOutError, lookup, lookup_all, require_no_fan_out
 from cartilha.operators.kmeans import kmeans
 from cartilha.operators.neighbours import nearest_neighbours
 from cartilha.operators.ordered import exact_percentiles, latest_rows, running_totals, top_rows
@@ -101,19 +101,31 @@ def test_the_latest_row_keeps_its_nulls(spark):
     )
 
 
-def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(spark, configure):
+@pytest.fixture
+def hot_nulls(spark, configure):
+    """Rows of which four in five have a null key, in a session that may not broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60000, numPartitions=8).select(
-        "id", F.when(F.col("id") % 5 == 0, F.col("id")).alias("key")
-    )
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    key = F.when(F.col("id") % 5 == 0, F.col("id"))
+    return spark.range(60000, numPartitions=8).withColumn("key", key)
+
+
+def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(hot_nulls):
+    joined = lookup(hot_nulls, hot_nulls.groupBy("key").count(), ["key"])
     assert "SortMergeJoin(skew=true)" in physical_plan(joined)
     assert joined.where("key IS NULL AND count = 48000").count() == 48000
 
 
+def test_a_hot_key_in_the_lookup_table_is_split_too(spark, hot_nulls):
+    joined = lookup_all(
+        spark.createDataFrame([(None,), (5,), (6,)], "key bigint"), hot_nulls, ["key"]
+    )
+    assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+    assert_rows(joined.groupBy("key").agg(F.count("id")), [(None, 48000), (5, 1), (6, 0)])
+
+
 def test_only_repeated_keys_that_are_used_fail_the_guard(spark):
     table = spark.createDataFrame([(1,), (2,), (2,), (None,), (None,), (None,)], "key int")
     assert require_no_fan_out(
