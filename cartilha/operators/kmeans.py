@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from cartilha.functions.literals import literal
 from cartilha.functions.numeric import add_up, square
 from cartilha.operators.ordered import running_totals
+from cartilha.schemas import ddl
 
 type Centres = list[list[float]]
 
+_MOST_PASSES = 500
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -59,7 +62,9 @@ def kmeans(
     """
     centres = _slice_means(points, axes, start_order, counts) if counts else {}
     splits: dict[int, Clustering] = {}
-    while centres:
+    for _ in range(_MOST_PASSES):
+        if not centres:
+            return dict(sorted(splits.items()))
         earlier = {count: split.centres for count, split in splits.items()}
         for count, clusters in _assign(points.select(*axes), centres, earlier).items():
             means, sizes = [row.mean for row in clusters], [row.size for row in clusters]
@@ -74,7 +79,7 @@ def kmeans(
             else:
                 splits.pop(count, None)
                 centres[count] = [*means, _farthest_point(points, axes, means)]
-    return dict(sorted(splits.items()))
+    raise ArithmeticError(f"k-means did not settle for {list(centres)} clusters")
 
 
 def _slice_means(
@@ -95,39 +100,26 @@ def _assign(
 ) -> dict[int, list[Row]]:
     """One pass: statistics of every count's non-empty clusters, and how many points have moved."""
     axes = points.columns
-    runs = [
-        (count, np.array(now), np.array(earlier.get(count, now))) for count, now in centres.items()
-    ]
+    summed = ("size", "moved", "squares", *axes)
+
+    # Nested functions travel to the executors by value, so these need no copy of the package.
+    def distances(columns: list[np.ndarray], to: Centres) -> np.ndarray:
+        pairs = zip(columns, np.transpose(to), strict=True)
+        return sum(np.subtract.outer(values, centre) ** 2 for values, centre in pairs)
 
     def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [column.to_numpy() for column in batch.columns]
-            for count, *both in runs:
-                now, before = (
-                    sum(np.subtract.outer(x, c) ** 2 for x, c in zip(columns, at.T, strict=True))
-                    for at in both
-                )
-                cluster = now.argmin(axis=1)
-                amounts = {
-                    "size": np.ones(len(cluster)),
-                    "moved": cluster != before.argmin(axis=1),
-                    "squares": now.min(axis=1),
-                }
-                amounts.update(zip(axes, columns, strict=True))
-                sums = {
-                    name: np.bincount(cluster, amount, minlength=count)
-                    for name, amount in amounts.items()
-                }
-                yield pa.record_batch(
-                    {"k": np.full(count, count), "cluster": np.arange(count), **sums}
-                )
-
-    schema = ", ".join(
-        [
-            "k bigint, cluster bigint",
-            *[f"{name} double" for name in ("size", "moved", "squares", *axes)],
-        ]
-    )
+            for count, current in centres.items():
+                squares = distances(columns, current)
+                cluster = squares.argmin(axis=1)
+                moved = cluster != distances(columns, earlier.get(count, current)).argmin(axis=1)
+                amounts = [np.ones(len(cluster)), moved, squares.min(axis=1), *columns]
+                sums = [np.bincount(cluster, amount, minlength=count) for amount in amounts]
+                labels = [np.full(count, count), np.arange(count)]
+                yield pa.record_batch([*labels, *sums], ["k", "cluster", *summed])
+
+    schema = ddl({"k": "bigint", "cluster": "bigint"} | dict.fromkeys(summed, "double"))
     totals = points.mapInArrow(batch_sums, schema).where("size > 0").groupBy("k", "cluster").agg(
         F.sum("size").cast("bigint").alias("size"),
         F.sum("moved").alias("moved"),

@@ -34,9 +34,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The non-empty data lines with the typed `columns` and the `rejection` reason, if any."""
     positions = {f"at_{name}": F.array_position("header", name).cast("int") - 1 for name in columns}
-    data = _with_fields(lines, file_headers(lines).withColumns(positions)).where(
-        _is_data() & ~_is_empty()
-    )
+    headers = file_headers(lines).withColumns(positions)
+    data = _with_fields(lines, headers).where(_is_data() & ~_is_empty())
     written = data.withColumns(
         {
             f"written_{name}": text.missing_to_null(F.get("fields", F.col(f"at_{name}")))

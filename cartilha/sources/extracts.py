@@ -14,8 +14,18 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_extract(
-    spark: SparkSession, folder: str, name: str, columns: Mapping[str, str]
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    columns: Mapping[str, str],
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """An extract as a stream with a declared schema."""
+    """An extract as a stream with a declared schema.
+
+    A backlog is cut into micro-batches of about `batch_bytes`; by default it is a single one.
+    """
+    reader = spark.readStream.schema(ddl(columns))
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(ddl(columns)).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -93,6 +93,14 @@ def test_a_stop_between_two_files_of_a_batch_neither_loses_nor_repeats(
     assert delivered < parquet_files(lake.path(EVENT_TABLE))
 
 
+def test_a_backlog_cut_into_many_batches_is_drained_and_deduplicated(spark, lake, tmp_path):
+    for file in range(4):
+        add_file(tmp_path, "eventos", [event(2 * file), event(2 * file + 1, pupil=10 + file)])
+    sends = cleaning.deduplicate(jobs.event_stream(spark, str(tmp_path), batch_bytes=1), lake)
+    assert_rows(sends.select("id_aluno"), [(1,), (10,), (11,), (12,), (13,)])
+    assert len(files.children(spark, lake.path(f"_checkpoints/{cleaning.SENDS}/outbox"))) == 4
+
+
 def test_consumed_files_are_not_read_again(spark, lake, tmp_path):
     folder = write_extracts(tmp_path, eventos=spread_events(0, 2))
     jobs.bronze_stream_ingest(spark, folder, lake.root)
