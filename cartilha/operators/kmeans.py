@@ -103,7 +103,7 @@ def _assign(
     summed = ("size", "moved", "squares", *axes)
 
     # Nested functions travel to the executors by value, so these need no copy of the package.
-    def distances(columns: list[np.ndarray], to: Centres) -> np.ndarray:
+    def distances(columns: list[np.ndarray], to: list[list[float]]) -> np.ndarray:
         pairs = zip(columns, np.transpose(to), strict=True)
         return sum(np.subtract.outer(values, centre) ** 2 for values, centre in pairs)
 

@@ -1,10 +1,13 @@
 """Table operators, against brute force and under skew."""
 
+import io
+import pickle
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -197,3 +200,20 @@ def test_kmeans_leaves_no_cluster_empty_when_most_points_coincide(spark):
         points.select("x", splits[4].label(["x"])).distinct(),
         [(0.0, 1), (1.0, 2), (5.0, 3), (6.0, 4)],
     )
+
+
+def test_kmeans_needs_no_copy_of_the_package_on_the_executors(spark, monkeypatch):
+    class BareUnpickler(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("cartilha")
+            return super().find_class(module, name)
+
+    points = spark.range(4).selectExpr("id", "double(id) AS x")
+    map_in_arrow = type(points).mapInArrow
+
+    def send_bare(frame, function, schema):
+        received = BareUnpickler(io.BytesIO(cloudpickle.dumps(function))).load()
+        return map_in_arrow(frame, received, schema)
+
+    monkeypatch.setattr(type(points), "mapInArrow", send_bare)
+    assert kmeans(points, ["x"], ["id"], [2])[2].sizes == [2, 2]
