@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,35 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there already."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears under its name only once it is complete."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+    move(spark, draft, path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file, creating the folders above `target`."""
     system, location = _locate(spark, target)

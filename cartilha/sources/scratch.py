@@ -8,6 +8,7 @@ it only when it really is small.
 import re
 import tempfile
 from itertools import count
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,14 @@ from cartilha.sources.files import OwnFolder
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then uses the temporary folder.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 class Scratch:
@@ -45,11 +45,15 @@ class Scratch:
         frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def release(self) -> None:
+        """Remove the folder. What was kept in it can no longer be read."""
+        self._folder.remove()
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._folder.remove()
+        self.release()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
