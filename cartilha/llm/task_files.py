@@ -1,0 +1,46 @@
+"""Reading and writing binary files from inside tasks, at any URI that Arrow can open."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from cartilha.sources.files import any_data_file, make_folder, qualified
+
+BUFFER_BYTES = 1 << 20
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` and return its URI. Files of another run would mix in, so it must be empty."""
+    if existing := any_data_file(spark, folder):
+        raise FileExistsError(f"{folder} is not empty: it holds {existing}")
+    make_folder(spark, folder)
+    return qualified(spark, folder)
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The `path` of each matching file in `folder` as a URI, dealt out to tasks by size."""
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern).select("path")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file's bytes as they are stored, with random access."""
+    system, path = FileSystem.from_uri(uri)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only once it is complete.
+
+    A task that is lost leaves at most a hidden draft. One that runs twice replaces its own file.
+    """
+    system, path = FileSystem.from_uri(uri)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
+        yield stream
+    system.move(draft, path)
