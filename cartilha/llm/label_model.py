@@ -13,6 +13,9 @@ from cartilha.llm.training import sigmoid
 
 # What is assumed before any evidence, and how many documents that assumption is worth.
 _PRIOR_BALANCE, _PRIOR_FIRING, _PRIOR_WEIGHT = 0.1, (0.001, 0.1), 2.0
+# Weaker correlations count as none. Modelling them lets a class absorb a few of the other's cases.
+_LEAST_CORRELATION = 0.25
+_ANCHOR_WEIGHT = 20
 _MOST_ITERATIONS, _TOLERANCE = 100, 1e-6
 
 
@@ -37,10 +40,12 @@ class VoterTree(NamedTuple):
         voters = np.arange(len(firing))
         joint[voters, voters] = independent[voters, voters]
 
-        parents = _heaviest_tree((joint * np.log(joint / independent)).sum(axis=(2, 3)))
-        given_parent = joint[parents, voters, :, 1] / single[parents]
         spread = np.sqrt(firing * (1 - firing))
         correlations = (joint - independent)[:, :, 1, 1] / np.outer(spread, spread)
+        weak = np.abs(correlations) < _LEAST_CORRELATION
+        joint[weak] = independent[weak]
+        parents = _heaviest_tree((joint * np.log(joint / independent)).sum(axis=(2, 3)))
+        given_parent = joint[parents, voters, :, 1] / single[parents]
         return cls(firing, correlations + np.eye(len(firing)), parents, given_parent)
 
     def log_likelihood(self, votes: np.ndarray) -> np.ndarray:
@@ -60,11 +65,11 @@ class LabelModel(NamedTuple):
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> Self:
         """Fit to 0/1 patterns that occur `counts` times. `known` is their label, or NaN.
 
-        Known labels are optional. They anchor which class is which, and are weighted up to at
-        least the mass of the rest, lest a large corpus pull the classes towards another divide.
+        Known labels are optional. They anchor which class is which, and are made to outweigh the
+        rest (Nigam and others, 2000), lest a large corpus pull the classes to another divide.
         """
         labelled = ~np.isnan(known)
-        emphasis = max(counts[~labelled].sum() / max(counts[labelled].sum(), 1), 1)
+        emphasis = max(_ANCHOR_WEIGHT * counts[~labelled].sum() / max(counts[labelled].sum(), 1), 1)
         weights = counts * np.where(labelled, emphasis, 1)
         model = cls._likeliest(votes, counts * labelled, np.nan_to_num(known))
         chances = np.zeros(len(votes))

@@ -3,8 +3,8 @@
 1. Given voters are joined by lexicons that are mined from whatever labelled documents there are.
 2. All documents are put to the vote, and Spark counts the patterns of votes.
 3. A generative label model learns from those counts how accurate and how alike the voters are.
-4. Its posteriors label a sample of the corpus, on which a logistic regression over words and stems
-   is trained. That classifier alone gives the scores, and can pick up terms that no voter knows.
+4. Its posteriors label a sample of the corpus, on which a logistic regression over word stems is
+   trained. That classifier alone gives the scores, and can pick up terms that no voter knows.
 """
 
 from dataclasses import dataclass
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from cartilha.llm.batches import per_text
 from cartilha.llm.label_model import LabelModel
 from cartilha.llm.staging import stored_steps
-from cartilha.llm.toxicity_voters import DEFAULT_VOTERS, Voters, terms_of
+from cartilha.llm.toxicity_voters import DEFAULT_VOTERS, Voters, are_nested, terms_of
 from cartilha.llm.training import minimise, sample_texts, settled_labels, sigmoid
 from cartilha.sources.scratch import Scratch
 
 # The counts that reach the label model have a row for each pattern, so at most three times 2^20.
 MOST_VOTERS = 20
 _MINED_LEXICONS = 8
-_LEXICON_PRECISION, _FEATURE_PRECISION = 0.9, 0.7
+_LEXICON_PRECISION, _FEATURE_PRECISION = 0.85, 0.5
 # The log likelihood ratio from which a term's leaning is not taken for chance.
 _LEAST_EVIDENCE = 8.0
 _PENALTY = 0.1
@@ -34,8 +34,8 @@ _PENALTY = 0.1
 class Bounds:
     """The most documents to mine lexicons from and to train on, and the most terms to weigh."""
 
-    labelled_documents: int = 20_000
-    training_documents: int = 20_000
+    labelled_documents: int = 8_000
+    training_documents: int = 10_000
     terms: int = 2_000
 
 
@@ -49,8 +49,8 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The chance that each text is toxic."""
-        known = set(self.weights)
-        sums = [sum(map(self.weights.get, sorted(held & known))) for held in terms_of(texts)]
+        terms = terms_of(texts, among=set(self.weights))
+        sums = [sum(map(self.weights.get, sorted(held))) for held in terms]
         return sigmoid(self.bias + np.array(sums))
 
 
@@ -69,7 +69,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on all `documents`. `labels` has a `label`, 1 for toxic, for some or none of them.
 
-    Null and contradictory labels are ignored. Repeated rows vote once each.
+    A known label is its document's posterior. Null and contradictory labels are ignored.
+    Repeated rows vote once each.
     """
     if len(voters.names) + _MINED_LEXICONS > MOST_VOTERS or not voters.names:
         raise ValueError(f"give between 1 and {MOST_VOTERS - _MINED_LEXICONS} voters")
@@ -84,14 +85,14 @@ def fit_toxicity_model(
         label_model = _fit_label_model(documents, labels, voters)
 
         def weakly_labelled(texts: list[str]) -> list[tuple[list[str], float]]:
-            held = terms_of(texts)
-            posteriors = label_model.posterior(voters.vote(texts, held))
-            return list(zip(map(list, held), posteriors, strict=True))
+            posteriors = label_model.posterior(voters.vote(texts))
+            return list(zip(map(list, terms_of(texts)), posteriors, strict=True))
 
-        example = per_text(spark, weakly_labelled, "terms array<string>, target double")
-        ids = documents.select("doc_id").distinct()
+        example = per_text(spark, weakly_labelled, "terms array<string>, posterior double")
+        ids = documents.select("doc_id").distinct().join(labels, "doc_id", "left")
         sample = sample_texts(documents, ids, bounds.training_documents)
-        sample = sample.select("doc_id", example("text").alias("it")).select("doc_id", "it.*")
+        sample = sample.withColumn("it", example("text"))
+        sample = sample.select("doc_id", "it.terms", F.coalesce("label", "it.posterior"))
         evidence = _evidence(scratch, sample, _FEATURE_PRECISION, bounds.terms)
     return ToxicityModel(*_fit_logistic(evidence), voters, label_model)
 
@@ -108,9 +109,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _fit_label_model(documents: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
     bits = np.arange(len(voters.names))
-    pattern = per_text(
-        documents.sparkSession, lambda texts: voters.vote(texts, terms_of(texts)) @ 2**bits, "bigint"
-    )
+    pattern = per_text(documents.sparkSession, lambda texts: voters.vote(texts) @ 2**bits, "bigint")
     votes = documents.select("doc_id", pattern("text").alias("pattern"))
     counts = votes.join(labels, "doc_id", "left").groupBy("pattern", "label").count().toArrow()
     patterns = (counts["pattern"].to_numpy()[:, None] >> bits & 1).astype(np.int8)
@@ -134,12 +133,12 @@ def _evidence(scratch: Scratch, sample: DataFrame, precision: float, limit: int)
         uses.groupBy("term")
         .agg(share.alias("share"), F.round(evidence, 6).alias("evidence"))
         .where(f"share >= {max(precision, base_rate)} AND evidence >= {_LEAST_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "term")
+        .orderBy(F.desc("evidence"), F.desc("term"))
         .limit(limit)
     )
     found = uses.join(F.broadcast(telling), "term").groupBy("term", "evidence")
     found = found.agg(F.collect_list("doc_id").alias("holders")).toArrow()
-    found = found.sort_by([("evidence", "descending"), ("term", "ascending")])
+    found = found.sort_by([("evidence", "descending"), ("term", "descending")])
     ids = np.array(list(targets))
     rows = [np.sort(np.searchsorted(ids, holders.as_py())) for holders in found["holders"]]
     holders = dict(zip(found["term"].to_pylist(), rows, strict=True))
@@ -153,7 +152,8 @@ def _mine_lexicons(evidence: _Evidence) -> dict[str, frozenset[str]]:
     """
     explained, chosen = np.zeros(len(evidence.targets)), []
     for term, rows in evidence.holders.items():
-        if evidence.targets[rows] @ (explained[rows] < 2) >= 2:
+        wanted_votes = 1 if any(are_nested(term, other) for other in chosen) else 2
+        if evidence.targets[rows] @ (explained[rows] < wanted_votes) >= 2:
             chosen.append(term)
             explained[rows] += 1
     return {

@@ -1,6 +1,7 @@
 """Cheap, noisy signs of toxicity: word lists and patterns that each cast one vote on a text."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Set
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,9 @@ import pyarrow.compute as pc
 
 from cartilha.llm.words import fold
 
-STEM_LETTERS = 4
+STEM_LENGTHS = range(3, 9)
+_WORD_END, _RECURRING = "$", "+"
+_WORDS_PER_CHANCE_USE = 500
 
 # Everyday English words of abuse, by theme. Other languages are learnt from labelled documents.
 LEXICONS = {
@@ -29,13 +32,36 @@ PATTERNS = {
 }
 
 
-def terms_of(texts: list[str]) -> list[set[str]]:
-    """Each text's folded words, and the stems of the longer ones, written like `idio-`."""
-    vocabularies = [set(text.split()) for text in fold(texts).texts()]
-    return [
-        words | {word[:STEM_LETTERS] + "-" for word in words if len(word) > STEM_LETTERS}
-        for words in vocabularies
-    ]
+def word_term(word: str) -> str:
+    """The term that stands for a whole word."""
+    return (word + _WORD_END)[: STEM_LENGTHS[-1]]
+
+
+def are_nested(term: str, other: str) -> bool:
+    """Whether one term is a stem of the other, so that the same words bring about both."""
+    shorter, longer = sorted((it.removesuffix(_RECURRING) for it in (term, other)), key=len)
+    return longer.startswith(shorter)
+
+
+def terms_of(texts: list[str], among: Set[str] | None = None) -> list[set[str]]:
+    """Each text's terms, or only those `among` the given ones, which is quicker.
+
+    A term is the stem of a folded word: `fool` has `foo`, `fool` and, as a whole word, `fool$`. A
+    stem that recurs more often than a slip would, twice in a short text, also gives `fool+`.
+    """
+    shortest = STEM_LENGTHS[0]
+    beginnings = None if among is None else {term[:shortest] for term in among}
+    found = []
+    for text in fold(texts).texts():
+        words, uses = (text + " ").replace(" ", _WORD_END + " ").split(), Counter()
+        enough = 2 + len(words) // _WORDS_PER_CHANCE_USE
+        if beginnings is not None:
+            words = [word for word in words if word[:shortest] in beginnings]
+        for length in STEM_LENGTHS:
+            uses.update([word[:length] for word in words if len(word) >= length])
+        terms = {*uses, *[stem + _RECURRING for stem, count in uses.items() if count >= enough]}
+        found.append(terms if among is None else terms & among)
+    return found
 
 
 class Voters(NamedTuple):
@@ -49,8 +75,9 @@ class Voters(NamedTuple):
         """The voters in the order of their votes."""
         return [*self.lexicons, *self.patterns]
 
-    def vote(self, texts: list[str], terms: list[set[str]]) -> np.ndarray:
-        """A row of zeros and ones for each text, given also its `terms_of`."""
+    def vote(self, texts: list[str]) -> np.ndarray:
+        """A row of zeros and ones for each text."""
+        terms = terms_of(texts, among=frozenset().union(*self.lexicons.values()))
         strings = pa.array(texts, pa.large_string())
         by_lexicon = [
             [not lexicon.isdisjoint(held) for held in terms] for lexicon in self.lexicons.values()
@@ -63,5 +90,5 @@ class Voters(NamedTuple):
 
 
 DEFAULT_VOTERS = Voters(
-    {name: frozenset(words.split()) for name, words in LEXICONS.items()}, PATTERNS
+    {name: frozenset(map(word_term, words.split())) for name, words in LEXICONS.items()}, PATTERNS
 )
