@@ -1,35 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup
 from cartilha.sources.scratch import Scratch, materialize
 
+LINKS_PER_TASK = 200_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label every `node` that is linked to another with the lowest node of its `component`.
 
     `links` has two columns of node ids; direction and repeats do not matter. In each step every
-    node merges into the neighbour, itself included, that comes first in a fresh pseudo-random
+    node merges into the node, at most two links away, that comes first in a fresh pseudo-random
     order. That removes a constant share of the nodes on average, so even a long chain takes
-    logarithmically many steps, each on a smaller graph than the one before.
+    logarithmically many steps, each on a smaller graph than the one before. A star takes one.
     """
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.keep(_simplified(links.toDF("a", "b")))
         merges = []
-        while not edges.isEmpty():
-            merges.append(scratch.keep(_leaders(edges, seed=len(merges))))
+        # As the graph shrinks, so does the number of tasks that work on it.
+        while tasks := math.ceil(edges.count() / links_per_task):
+            edges = edges.coalesce(tasks)
+            merges.append(scratch.keep(_leaders(edges, seed=len(merges))).coalesce(tasks))
             for end in ("a", "b"):
                 edges = _relabelled(edges, end, merges[-1])
             edges = scratch.keep(_simplified(edges))
 
-        labels = merges.pop() if merges else edges.toDF("node", "leader")
+        labels = merges.pop() if merges else edges.toDF("node", "leader").limit(0)
         for earlier in reversed(merges):
             labels = _relabelled(earlier, "leader", labels)
-        labels = materialize(labels)
-    lowest = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup(labels, lowest, ["leader"]).drop("leader")
+        lowest = labels.groupBy("leader").agg(F.min("node").alias("component"))
+        return materialize(lookup(labels, lowest, ["leader"]).drop("leader"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -38,11 +43,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
-    return offers.groupBy("node").agg(F.min_by("first.id", "first.draw").alias("leader"))
+    def first_of(offers: DataFrame) -> DataFrame:
+        leader = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+        return offers.groupBy("node").agg(leader.alias("leader"))
+
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    near = first_of(ends.select("node", F.explode(F.array("node", "neighbour")).alias("leader")))
+    return first_of(lookup(ends, near.toDF("neighbour", "leader"), ["neighbour"]))
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
