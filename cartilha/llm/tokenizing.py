@@ -97,8 +97,8 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct = pa.array(self._ids_of(chunks.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = distinct.take(chunks.indices).buffers()
+        distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(chunks.indices).buffers()
         text_starts = np.searchsorted(cuts, np.append(0, ends + 1))
         bounds = np.frombuffer(offsets, np.int64, len(cuts))[text_starts] // ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE, bounds[-1]), bounds
