@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.components import connected_components
 from cartilha.operators.joins import lookup
-from cartilha.sources.scratch import Scratch
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -28,14 +27,14 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def linked_groups(
-    scratch: Scratch, shared: DataFrame, verify: Callable[[DataFrame], DataFrame], tile_weight: int
+    shared: DataFrame, verify: Callable[[DataFrame], DataFrame], tile_weight: int
 ) -> DataFrame:
     """The `component` of every `node` of the stored `shared_buckets` that has a verified link.
 
     `verify` turns tiles into the pairs of components that they link. Either side of a tile weighs
     about `tile_weight`.
     """
-    first = scratch.keep(connected_components(verify(_hub_tiles(shared, tile_weight))))
+    first = connected_components(verify(_hub_tiles(shared, tile_weight)))
     late = connected_components(verify(_stray_tiles(shared, first, tile_weight)))
     merged = lookup(first, late.toDF("component", "joined"), ["component"])
     merged = merged.select("node", F.coalesce("joined", "component").alias("component"))

@@ -25,11 +25,11 @@ def skip(items: Column, count: Column | int) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even if ids are null or repeat: the id and a digest of the text.
+    """What tells documents apart even if ids are null or repeat: the id and a hash of the text.
 
     The key sorts by id and is never null, so it can be joined on with plain equality.
     """
-    return F.struct("doc_id", F.unhex(F.md5(whole_text())).alias("digest"))
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

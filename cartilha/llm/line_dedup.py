@@ -1,23 +1,25 @@
 """Removing lines that repeat across a corpus, exactly or nearly. Only built-in functions are used.
 
 A line is normalised to its lower-case words and fingerprinted by a 64-bit SimHash of four blocks.
-The projection is sparse: a word votes, with its length as weight, on the bits of one block only.
+The projection is sparse: each distinct word votes, by its length, on the bits of one block only.
 Replacing a word can thus disturb two blocks at most, however short the line is, and in a long
 line the majority outvotes further changes. By the pigeonhole principle, fingerprints that differ
 in up to two blocks agree on one of the six pairs of blocks, so lines are joined on those pairs.
 Candidates are verified by edit distance, and verified links are closed into groups.
 """
 
-from functools import reduce
+import math
+import re
+import string
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.numeric import add_up
 from cartilha.llm.buckets import linked_groups, shared_buckets
-from cartilha.llm.expressions import WORD, bind, document_key, keyed_rows, skip
+from cartilha.llm.expressions import bind, document_key, keyed_rows, skip
 from cartilha.llm.staging import stored_steps
+from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
 from cartilha.sources.scratch import Scratch, materialize
 
@@ -26,8 +28,11 @@ BLOCKS, BLOCK_BITS = 4, 16
 # Blocks that hold next to nothing of their lines agree by chance, so they are not joined on.
 MIN_KEY_LETTERS = 12
 TILE_LINES = 500
-# Two 32-bit counters share a long. A text is shorter than 2^31 bytes, so neither overflows.
-_LANE_BITS = 32
+# A class of listed characters is several times faster to scan for than one of Unicode categories.
+_SEPARATORS = re.escape(string.punctuation + "\t\v\f\r\xa0¡«»¿") + "\u2000-\u206f"
+# The counters of all four blocks share the 52 exact bits of one double.
+_COUNTER_BITS = 13
+_CHUNK_WORDS = 64
 _LINE = ["digest", "simhash"]
 
 
@@ -42,7 +47,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) ->
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return rows.where(~changed | F.col("text").rlike(WORD)).select(F.inline(F.array(row)))
+    return rows.where(~changed | F.col("text").rlike(f"[^\\n {_SEPARATORS}]")).select(F.inline(F.array(row)))
 
 
 def deduplicate_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -62,7 +67,7 @@ def repeated_lines(
     Two candidates are linked if their edit distance is at most `1 - similarity` of the longer
     one. The first occurrence is that with the lowest `doc_id`, null first, and then the lowest
     line number. Lines without a word are layout and always stay. Rows with the same id and text
-    are one document and fare alike; different texts under one id are ordered by their digests.
+    are one document and fare alike; different texts under one id are ordered by their hashes.
 
     Equal lines are combined before any join, so a line may be in any share of the documents.
     """
@@ -83,50 +88,56 @@ def repeated_lines(
 
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
-    """The `digest`, `simhash` and `letters` per block of each `line` with a word, by `document`.
+    """The `digest`, `simhash` and packed `letters` per block of each `line` with a word.
 
     Votes are added up before the shuffle, which carries one row of counters per line and no text.
+    In a line too long for the counters, all words weigh one. Beyond 30,000 distinct words the
+    counters of neighbouring blocks run together, and fewer near copies are found.
     """
-    place = ["row", "document", "line"]
     rows = documents.select(
-        F.monotonically_increasing_id().alias("row"), document_key().alias("document"), "text"
-    )
-    lines = rows.select("row", "document", F.posexplode(_lines("text")).alias("line", "content"))
-    lines = lines.select(*place, _words("content").alias("words"))
+        F.monotonically_increasing_id().alias("row"), document_key().alias("key"), "text"
+    ).select("row", "key.*", "text")
+    place = [*rows.drop("text").columns, "line"]
+    lines = rows.select("*", F.posexplode(_lines("text")).alias("line", "content"))
+    is_short = F.octet_length("content") < 2**_COUNTER_BITS
+    lines = lines.select(*place, _words("content").alias("words"), is_short.alias("is_short"))
     lines = lines.withColumn("digest", F.xxhash64("words"))
-    # For a plain `explode`, Spark adds a test for emptiness that finds the words a second time.
-    words = lines.select(*place, "digest", F.explode_outer("words").alias("word"))
-    words = words.withColumns({"hash": F.xxhash64("word"), "weight": F.length("word")})
-    words = words.withColumn("block", F.expr(f"int(pmod(hash >> {BLOCK_BITS}, {BLOCKS}))"))
-    words = words.withColumn("votes", F.expr(f"(hash & {_mask(0)}) << (block * {BLOCK_BITS})"))
-
-    both_lanes = 1 | 1 << _LANE_BITS
-    ayes = [f"sum(((votes >> {bit}) & {both_lanes}) * weight)" for bit in range(_LANE_BITS)]
-    letters = [f"sum(int(block = {block}) * weight)" for block in range(BLOCKS)]
+    words = lines.withColumn("word", F.explode(F.array_distinct("words")))
+    words = words.withColumn("hash", F.xxhash64("word"))
+    units = F.array(*[F.lit(2.0 ** (block * _COUNTER_BITS)) for block in range(BLOCKS)])
+    unit = F.get(units, F.expr(f"int((hash >> {BLOCK_BITS}) & {BLOCKS - 1})"))
+    words = words.withColumn("vote", unit * F.expr("if(is_short, octet_length(word), 1)"))
+
+    sums = {f"ayes_{bit}": f"((hash >> {bit}) & 1) * vote" for bit in range(BLOCK_BITS)}
     counted = words.groupBy(*place, "digest").agg(
-        F.array(*map(F.expr, ayes)).alias("ayes"), F.array(*map(F.expr, letters)).alias("letters")
+        *[
+            F.expr(f"bigint(coalesce(sum({votes}), 0))").alias(name)
+            for name, votes in (sums | {"letters": "vote"}).items()
+        ]
     )
-    counted = counted.where(F.col("letters")[0].isNotNull())
-    return counted.select("document", "line", "digest", _majorities().alias("simhash"), "letters")
+    document = F.struct("doc_id", "text_hash").alias("document")
+    return counted.select(document, "line", "digest", _majorities().alias("simhash"), "letters")
 
 
 def block_keys() -> Column:
-    """The buckets of a fingerprinted line: one for each pair of blocks with enough letters."""
-    keys = [
-        F.when(
-            add_up(F.col("letters")[block] for block in pair) >= MIN_KEY_LETTERS,
-            F.xxhash64(F.lit(number), F.col("simhash").bitwiseAND(_mask(*pair))),
-        )
-        for number, pair in enumerate(combinations(range(BLOCKS), 2))
-    ]
-    return F.array_compact(F.array(*keys))
+    """The buckets of a fingerprinted line by pair of blocks; null where it has too few letters."""
+    return F.array(
+        *[
+            F.when(
+                F.expr(" + ".join(_counter("letters", block) for block in pair)) >= MIN_KEY_LETTERS,
+                F.xxhash64(F.lit(number), F.col("simhash").bitwiseAND(_mask(*pair))),
+            )
+            for number, pair in enumerate(combinations(range(BLOCKS), 2))
+        ]
+    )
 
 
 def are_similar(a: Column, b: Column, similarity: float) -> Column:
     """Whether two normalised lines are within `1 - similarity` of the longer one in edits.
 
-    The words that both begin and end with do not change the distance and are cut off first. What
-    is left is mostly so short that it settles the matter without the quadratic comparison.
+    The answer is exact, but the quadratic comparison is the last resort. The words that both lines
+    begin and end with do not change the distance, and cheap upper bounds on the distance of
+    what is left settle most pairs.
     """
 
     def trimmed_and_reversed(pair: Column) -> Column:
@@ -136,25 +147,66 @@ def are_similar(a: Column, b: Column, similarity: float) -> Column:
 
     def within(budget: Column) -> Column:
         def close(middles: Column) -> Column:
-            distance = F.call_function("levenshtein", middles[0], middles[1], budget)
-            longest = F.greatest(F.length(middles[0]), F.length(middles[1]))
-            return (longest <= budget) | (distance >= 0)
+            x, y = (F.concat_ws(" ", middles[side], F.lit("")) for side in range(2))
+            return (
+                (F.greatest(F.length(x), F.length(y)) <= budget)
+                | (F.length(x) + F.length(y) - 2 * _common_characters(middles) <= budget)
+                | (_chunked_distance(middles) <= budget)
+                | (F.call_function("levenshtein", x, y, budget) >= 0)
+            )
 
         pair = F.array(F.split(a, " "), F.split(b, " "))
-        pair = bind(bind(pair, trimmed_and_reversed), trimmed_and_reversed)
-        middles = F.transform(pair, lambda words: F.concat_ws(" ", words, F.lit("")))
+        middles = bind(bind(pair, trimmed_and_reversed), trimmed_and_reversed)
         return (F.abs(F.length(a) - F.length(b)) <= budget) & bind(middles, close)
 
     longer = F.greatest(F.length(a), F.length(b))
     return bind(F.floor(longer * (1 - similarity) + 1e-6).cast("int"), within)
 
 
+def _common_characters(pair: Column) -> Column:
+    """The length, with a space after each word, of some common subsequence of two lists of words.
+
+    Together with its successor, a word is nearly always unique in its line. Those that both lists
+    have, and have at the same rank among such words, come in the same order in both.
+    """
+
+    def with_successors(words: Column) -> Column:
+        return F.zip_with(words, skip(words, 1), lambda x, y: F.concat_ws(" ", x, y, F.lit("")))
+
+    def agreeing(lists: Column) -> Column:
+        x, y = F.array_intersect(lists[0], lists[1]), F.array_intersect(lists[1], lists[0])
+        lengths = F.zip_with(x, y, lambda a, b: F.when(a == b, F.instr(a, " ")).otherwise(0))
+        return F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+
+    return bind(F.transform(pair, with_successors), agreeing)
+
+
+def _chunked_distance(pair: Column) -> Column:
+    """The edits needed if both lists of words are cut into as many chunks, each to match its own.
+
+    This takes linear time, and serves long lines that repeat their words. Short ones give infinity.
+    """
+
+    def summed(chunks: Column) -> Column:
+        def chunk(words: Column, number: Column) -> Column:
+            start, end = (F.floor(it / chunks * F.size(words)) for it in (number, number + 1))
+            return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))
+
+        def add(total: Column, number: Column) -> Column:
+            return total + F.levenshtein(chunk(pair[0], number), chunk(pair[1], number))
+
+        total = F.aggregate(F.sequence(F.lit(0), chunks - 1), F.lit(0.0), add)
+        return F.when(chunks > 2, total).otherwise(math.inf)
+
+    return bind(F.ceil(F.size(pair[0]) / _CHUNK_WORDS), summed)
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
 def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " "), " "), "")
 
 
 def _mask(*blocks: int) -> int:
@@ -164,18 +216,30 @@ def _mask(*blocks: int) -> int:
 
 
 def _majorities() -> Column:
-    def majority(bit: int) -> Column:
-        lane, counter = divmod(bit, _LANE_BITS)
-        ayes = f"(ayes[{counter}] >> {lane * _LANE_BITS}) & {2**_LANE_BITS - 1}"
-        return F.expr(f"bigint(2 * ({ayes}) > letters[{bit // BLOCK_BITS}]) << {bit}")
+    """The fingerprint from the counters, deciding one bit of all blocks at a time.
+
+    Each counter is topped up so that its highest bit is set if it holds over half of its block's
+    letters. A multiplication then moves those bits from the counters' spacing to the blocks'.
+    """
+
+    def every(spacing: int) -> int:
+        return sum(1 << block * spacing for block in range(BLOCKS))
+
+    top = _COUNTER_BITS - 1
+    top_up = f"~(letters >> 1) & {(2**top - 1) * every(_COUNTER_BITS)}"
+    spread = f"* {every(BLOCK_BITS - _COUNTER_BITS)} & {every(BLOCK_BITS)}"
+    won = [f"(ayes_{bit} + ({top_up})) >> {top} & {every(_COUNTER_BITS)}" for bit in range(BLOCK_BITS)]
+    return F.expr(" | ".join(f"(({bits}) {spread}) << {bit}" for bit, bits in enumerate(won)))
+
 
-    return reduce(Column.bitwiseOR, map(majority, range(BLOCKS * BLOCK_BITS)))
+def _counter(packed: str, block: int) -> str:
+    return f"(({packed} >> {block * _COUNTER_BITS}) & {2**_COUNTER_BITS - 1})"
 
 
 def _similar_lines(
     scratch: Scratch, documents: DataFrame, distinct: DataFrame, similarity: float, tile_lines: int
 ) -> DataFrame:
-    members = distinct.select("node", F.explode(block_keys()).alias("bucket"))
+    members = having(distinct.select("node", F.explode(block_keys()).alias("bucket")), "bucket")
     shared = scratch.keep(shared_buckets(members)).withColumn("weight", F.lit(1))
     contents = scratch.keep(_contents(documents, distinct.join(shared, "node", "left_semi")))
 
@@ -188,7 +252,7 @@ def _similar_lines(
         links = filled.where("is_row").alias("a").join(filled.where("is_column").alias("b"), linked)
         return links.select("a.component", "b.component")
 
-    return linked_groups(scratch, shared, verify, tile_lines)
+    return linked_groups(shared, verify, tile_lines)
 
 
 def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:

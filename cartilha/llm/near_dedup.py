@@ -69,7 +69,7 @@ def group_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) ->
     """For every document: `doc_id`, its `group_id` and `group_size`, and whether it is `kept`.
 
     A group is connected by verified links and named after its lowest `doc_id`, the one that is
-    kept. A null id comes last, and different texts under one id are ordered by their digests. Rows
+    kept. A null id comes last, and different texts under one id are ordered by their hashes. Rows
     with the same id and text are one document and give one row. A text without a word, which may
     be null or empty, is grouped with equal texts only.
 
@@ -92,17 +92,19 @@ def _groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
     with stored_steps(spark) as scratch:
         sketches = scratch.keep(
             texts.select(
-                "document.*",
+                "document",
+                F.unhex(F.md5("text")).alias("digest"),
                 F.monotonically_increasing_id().alias("node"),
                 F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)).alias("weight"),
                 per_text(spark, likeness.buckets, "array<bigint>")("text").alias("buckets"),
             )
         )
-        named = sketches.groupBy("doc_id", "digest").agg(F.min("node").alias("node"))
+        named = sketches.groupBy("document", "digest").agg(F.min("node").alias("node"))
         distinct = scratch.keep(
             named.groupBy("digest").agg(
                 F.min("node").alias("node"),
-                F.min("doc_id").alias("doc_id"),
+                F.min("document.doc_id").alias("doc_id"),
+                F.min("document.text_hash").alias("text_hash"),
                 F.count("*").alias("copies"),
             )
         )
@@ -111,7 +113,7 @@ def _groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
         grouped = lookup(distinct, components, ["node"])
         grouped = grouped.withColumn("component", F.coalesce("component", "node"))
-        document = F.struct("doc_id", "digest")
+        document = F.struct("doc_id", "text_hash")
         groups = grouped.groupBy("component").agg(
             F.min_by(document, F.struct(F.isnull("doc_id"), document)).alias("keeper"),
             F.sum("copies").alias("group_size"),
@@ -119,10 +121,10 @@ def _groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
         by_digest = lookup(grouped.select("digest", "component"), groups, ["component"])
         return materialize(
             lookup(named, by_digest, ["digest"]).select(
-                document.alias("document"),
+                "document",
                 F.col("keeper.doc_id").alias("group_id"),
                 "group_size",
-                (document == F.col("keeper")).alias("kept"),
+                (F.col("document") == F.col("keeper")).alias("kept"),
             )
         )
 
@@ -132,8 +134,7 @@ def _similar_texts(
 ) -> DataFrame:
     members = sketches.select("node", "weight", F.explode("buckets").alias("bucket"))
     shared = scratch.keep(shared_buckets(members))
-    wanted = sketches.join(shared, "node", "left_semi")
-    wanted = wanted.select(F.struct("doc_id", "digest").alias("document"), "node")
+    wanted = sketches.select("document", "node").join(shared, "node", "left_semi")
     contents = texts.join(wanted, "document").dropDuplicates(["document"])
     contents = scratch.keep(contents.select("node", "text"))
 
@@ -144,4 +145,4 @@ def _similar_texts(
         filled = lookup(tiles, contents, ["node"], "inner")
         return filled.groupBy("tile").applyInArrow(links, "a bigint, b bigint")
 
-    return linked_groups(scratch, shared, verify, likeness.tile_bytes)
+    return linked_groups(shared, verify, likeness.tile_bytes)
