@@ -16,6 +16,7 @@ _PRIOR_BALANCE, _PRIOR_FIRING, _PRIOR_WEIGHT = 0.1, (0.001, 0.1), 2.0
 # Weaker correlations count as none. Modelling them lets a class absorb a few of the other's cases.
 _LEAST_CORRELATION = 0.25
 _ANCHOR_WEIGHT = 20
+_QUORUMS = (2, 3)
 _MOST_ITERATIONS, _TOLERANCE = 100, 1e-6
 
 
@@ -71,14 +72,24 @@ class LabelModel(NamedTuple):
         labelled = ~np.isnan(known)
         emphasis = max(_ANCHOR_WEIGHT * counts[~labelled].sum() / max(counts[labelled].sum(), 1), 1)
         weights = counts * np.where(labelled, emphasis, 1)
-        model = cls._likeliest(votes, counts * labelled, np.nan_to_num(known))
-        chances = np.zeros(len(votes))
-        for _ in range(_MOST_ITERATIONS):
-            earlier, chances = chances, np.where(labelled, known, model.posterior(votes))
-            model = cls._likeliest(votes, weights, chances)
-            if np.abs(chances - earlier).max(initial=0) < _TOLERANCE:
-                break
-        return model
+
+        def refined(guess: np.ndarray) -> Self:
+            for _ in range(_MOST_ITERATIONS):
+                model = cls._likeliest(votes, weights, np.where(labelled, known, guess))
+                earlier, guess = guess, model.posterior(votes)
+                if np.abs(guess - earlier).max(initial=0) < _TOLERANCE:
+                    break
+            return model
+
+        def likelihood(model: Self) -> float:
+            negative, positive = model._log_joints(votes)
+            either = np.logaddexp(negative, positive)
+            return weights @ np.select([known == 0, known == 1], [negative, positive], either)
+
+        # From a single start, two voters that repeat each other can pass for a class of their own.
+        anchored = cls._likeliest(votes, counts * labelled, np.nan_to_num(known)).posterior(votes)
+        starts = [anchored, *[votes.sum(axis=1) >= quorum for quorum in _QUORUMS]]
+        return max(map(refined, starts), key=likelihood)
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -88,8 +99,14 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that each pattern belongs to a positive."""
-        evidence = self.positive.log_likelihood(votes) - self.negative.log_likelihood(votes)
-        return sigmoid(np.log(self.balance / (1 - self.balance)) + evidence)
+        negative, positive = self._log_joints(votes)
+        return sigmoid(positive - negative)
+
+    def _log_joints(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (
+            np.log(1 - self.balance) + self.negative.log_likelihood(votes),
+            np.log(self.balance) + self.positive.log_likelihood(votes),
+        )
 
     @classmethod
     def _likeliest(cls, votes: np.ndarray, weights: np.ndarray, chances: np.ndarray) -> Self:
