@@ -19,8 +19,10 @@ class Posterior(NamedTuple):
     log_partition: float
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> Posterior:
-    """Exact inference. Label 1 scores its `emissions`, and label `b` after `a` `transitions[a, b]`."""
+def forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> Posterior:
+    """Exact inference. Label 1 scores `emissions`, and `b` after `a` `transitions[a, b]`."""
     lengths = np.diff(bounds)
     longest_first = np.argsort(-lengths)
     starts, descending = bounds[:-1][longest_first], -lengths[longest_first]
@@ -64,8 +66,10 @@ class ChainModel(NamedTuple):
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float) -> Self:
-        """Maximise the conditional likelihood of `labels`, less `penalty` on the squared weights."""
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float
+    ) -> Self:
+        """Maximise the conditional likelihood of `labels`, less a ridge `penalty`."""
         inner = followers(bounds)
         pairs = np.bincount(2 * labels[inner - 1] + labels[inner], minlength=4)
         observed = np.concatenate([labels @ features, pairs])
@@ -75,7 +79,9 @@ class ChainModel(NamedTuple):
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             posterior = model(parameters).infer(features, bounds)
-            expected = np.concatenate([posterior.marginals @ features, posterior.transitions.ravel()])
+            expected = np.concatenate(
+                [posterior.marginals @ features, posterior.transitions.ravel()]
+            )
             loss = posterior.log_partition + parameters @ (penalty / 2 * parameters - observed)
             return loss, expected - observed + penalty * parameters
 

@@ -45,7 +45,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, search: Search = Search()
     return rows.select("row.doc_id", F.sort_array("leaks").alias("leaks"))
 
 
-def drop_contaminated(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, items: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing."""
     return _with_leaks(documents, items, search).where(F.size("leaks") == 0).select("row.*")
 

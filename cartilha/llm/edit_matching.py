@@ -60,7 +60,7 @@ def edit_distances[Bits: (int, np.ndarray)](equal: Iterable[Bits], length: Bits)
 
 
 def closest(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance from `pattern` to any part of `text`, and where the first one ends."""
+    """The least edit distance from `pattern` to any part of `text`, and where that part ends."""
     places = defaultdict(int)
     for place, character in enumerate(pattern):
         places[character] |= 1 << place
@@ -109,8 +109,8 @@ class Matcher:
             whole = self._verify([_joined_stretch(blocks)], places, joined, limits)
             if best := whole or self._verify(self._excerpts(blocks), places, joined, limits):
                 distance, start, end = best
-                span = folded.original_offset(text, start), folded.original_offset(text, end - 1) + 1
-                matches[text].append(Match(pattern, bool(whole), distance, *span))
+                first, last = (folded.original_offset(text, at) for at in (start, end - 1))
+                matches[text].append(Match(pattern, bool(whole), distance, first, last + 1))
         return matches
 
     def _anchors(self, folded: Folded, joined: str) -> Iterator[list[int]]:
@@ -124,13 +124,13 @@ class Matcher:
                 uses = self._uses[ranges(first_uses[run], counts[run])]
                 pattern, piece_end, *block = uses.T
                 last = np.repeat(lasts[run], counts[run])
-                text, shift = np.searchsorted(folded.bounds, last, "right") - 1, last + 1 - piece_end
-                passed = self._blocks_match(folded.points, shift, *block)
+                text = np.searchsorted(folded.bounds, last, "right") - 1
+                shift = last + 1 - piece_end
+                passed = self._blocks_match(folded.points, shift, block)
                 yield from np.column_stack([text, pattern, block[0], shift])[passed].tolist()
 
-    def _blocks_match(
-        self, points: np.ndarray, shift: np.ndarray, start: np.ndarray, end: np.ndarray, budget: np.ndarray
-    ) -> np.ndarray:
+    def _blocks_match(self, points: np.ndarray, shift: np.ndarray, block: list) -> np.ndarray:
+        start, end, budget = block
         # A longer block is a single piece and was found intact, so its beginning will match too.
         length = np.minimum(end - start, _LANE_BITS)
         width = 32 if length.max() <= 32 else 64

@@ -63,7 +63,7 @@ class Island:
         return self._best_fit(child)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve loose bins and a few others, form full bins from their items, best-fit the rest."""
+        """Dissolve loose bins and a few others, refill exactly what can be, best-fit the rest."""
         room = self._capacity - self._fills(packing)
         loose = self._draw(room, _LOOSE_BINS_DISSOLVED)
         others = self._draw(np.ones(len(room)), _OTHER_BINS_DISSOLVED)
@@ -107,7 +107,7 @@ class Island:
 
 
 def _adding_up_to(total: int, pool: dict[int, int]) -> list[int] | None:
-    """Items of `pool` whose lengths add up to `total`, if any do. Reachable sums are kept as bits."""
+    """Items of `pool` whose lengths add up to `total`, if any do. Sums are kept as bits."""
     reachable, within, steps = 1, (2 << total) - 1, []
     for item, length in pool.items():
         if reachable >> total:

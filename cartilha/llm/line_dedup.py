@@ -47,7 +47,8 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) ->
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return rows.where(~changed | F.col("text").rlike(f"[^\\n {_SEPARATORS}]")).select(F.inline(F.array(row)))
+    has_words = F.col("text").rlike(f"[^\\n {_SEPARATORS}]")
+    return rows.where(~changed | has_words).select(F.inline(F.array(row)))
 
 
 def deduplicate_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -78,7 +79,9 @@ def repeated_lines(
         distinct = scratch.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         components = _similar_lines(scratch, documents, distinct, similarity, tile_lines)
-        grouped = lookup(distinct, components, ["node"]).where("copies > 1 OR component IS NOT NULL")
+        grouped = lookup(distinct, components, ["node"]).where(
+            "copies > 1 OR component IS NOT NULL"
+        )
         grouped = grouped.withColumn("component", F.coalesce("component", "node"))
         keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
         keepers = lookup(grouped, keepers, ["component"]).select(*_LINE, "keeper")
@@ -206,7 +209,9 @@ def _lines(text: Column | str) -> Column:
 
 
 def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " "), " "), "")
+    return F.array_remove(
+        F.split(F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " "), " "), ""
+    )
 
 
 def _mask(*blocks: int) -> int:
@@ -228,7 +233,9 @@ def _majorities() -> Column:
     top = _COUNTER_BITS - 1
     top_up = f"~(letters >> 1) & {(2**top - 1) * every(_COUNTER_BITS)}"
     spread = f"* {every(BLOCK_BITS - _COUNTER_BITS)} & {every(BLOCK_BITS)}"
-    won = [f"(ayes_{bit} + ({top_up})) >> {top} & {every(_COUNTER_BITS)}" for bit in range(BLOCK_BITS)]
+    won = [
+        f"(ayes_{bit} + ({top_up})) >> {top} & {every(_COUNTER_BITS)}" for bit in range(BLOCK_BITS)
+    ]
     return F.expr(" | ".join(f"(({bits}) {spread}) << {bit}" for bit, bits in enumerate(won)))
 
 
@@ -259,7 +266,9 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The normalised `content` of each wanted `node`, from its first occurrence."""
     places = F.collect_list(F.struct("node", "first.line")).alias("places")
     per_document = wanted.groupBy(F.col("first.document").alias("document")).agg(places)
-    texts = documents.select(document_key().alias("document"), "text").join(per_document, "document")
+    texts = documents.select(document_key().alias("document"), "text").join(
+        per_document, "document"
+    )
 
     def pick(lines: Column) -> Column:
         def content(place: Column) -> Column:

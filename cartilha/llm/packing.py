@@ -94,7 +94,9 @@ def pack_pieces(
         shard = F.pmod(F.xxhash64("item"), F.lit(shard_count)).alias("shard")
         items = F.sort_array(F.collect_list(F.struct("length", "item"))).alias("items")
         shards = scratch.keep(short.groupBy(shard).agg(items))
-        places = materialize(_places(shards, _best_packings(shards, shard_count, capacity, evolution)))
+        places = materialize(
+            _places(shards, _best_packings(shards, shard_count, capacity, evolution))
+        )
 
     row = F.col("row").withField("sequence_id", F.coalesce("sequence_id", "item"))
     row = row.withField("offset", F.coalesce("offset", F.lit(0)))
@@ -124,7 +126,9 @@ def run_epoch(packings: pa.Table, epoch: int, capacity: int, evolution: Evolutio
     """
     shard, number = packings["shard"][0].as_py(), packings["island"][0].as_py()
     lengths = packings["lengths"][0].values.to_numpy()
-    island = Island(lengths, capacity, np.random.default_rng([evolution.seed, shard, number, epoch]))
+    island = Island(
+        lengths, capacity, np.random.default_rng([evolution.seed, shard, number, epoch])
+    )
     arrived = [bins.values.to_numpy() for bins in packings["bins"] if bins.is_valid]
     parents = sorted(arrived, key=np.ndarray.tobytes) or island.founders(evolution.population)
     survivors = island.evolve(parents, evolution.population, evolution.children_per_epoch)

@@ -82,7 +82,7 @@ def build_ledger(documents: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """Add whether each row of the ledger is `kept`, and the version of the `policy` that said so."""
+    """Add whether each row of the ledger is `kept`, and the version of the `policy`."""
     return ledger.withColumns({"kept": ~policy.rejects(), "policy": F.lit(policy.version)})
 
 

@@ -19,8 +19,8 @@ from cartilha.sources.scratch import materialize
 class Detector(NamedTuple):
     """Leftmost matches of `pattern` that do not overlap, and whose `group` is long enough.
 
-    The group is the secret. A detector that is not `certain` also matches ids and checksums, so
-    its finds count only if they look live.
+    The group is the secret, and must end the match. A detector that is not `certain` also matches
+    ids and checksums, so its finds count only if they look live.
     """
 
     kind: str
@@ -41,7 +41,9 @@ DETECTORS = (
     Detector("access", r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", r"[0-9a-f]{24,}"),
     # The published prefixes of GitHub, GitLab, Slack, Stripe and Google tokens.
-    Detector("vendor", r"\b(?:gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_|AIza)[\w-]{16,}", certain=False),
+    Detector(
+        "vendor", r"\b(?:gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_|AIza)[\w-]{16,}", certain=False
+    ),
     Detector(
         "random",
         r"(?<![\w+-])(?=[\w+-]{20})(?=[\w+-]*?\d)(?=[\w+-]*?[a-z])(?=[\w+-]*?[A-Z])[\w+-]+",
@@ -108,7 +110,9 @@ def find_secrets(
         .otherwise("placeholder")
     )
     judged = lookup(candidates, holders, ["digest"]).withColumn("verdict", verdict)
-    secret = F.struct("start", "place", "end", "kind", "digest", "repositories", "owners", "verdict")
+    secret = F.struct(
+        "start", "place", "end", "kind", "digest", "repositories", "owners", "verdict"
+    )
     ordered = F.transform(F.sort_array(F.collect_list(secret)), lambda it: it.dropFields("place"))
     per_row = judged.where("certain OR verdict = 'live'").groupBy("row").agg(ordered.alias("all"))
     return scanned.join(per_row, "row", "left").select(
@@ -124,8 +128,9 @@ def _matches(text: Column, detector: Detector) -> Column:
     pattern = F.lit(detector.pattern)
 
     def describe(match: Column, gap: Column) -> Column:
-        # On its own, a match has lost the surroundings that a pattern may look at.
-        value = F.regexp_extract(match, detector.pattern, detector.group) if detector.group else match
+        value = match
+        if detector.group:
+            value = F.regexp_extract(match, detector.pattern, detector.group)
         variety = F.size(F.array_distinct(F.split(value, "")))
         looks_random = (variety >= _MIN_DISTINCT_CHARACTERS) & ~value.rlike(_PLACEHOLDER)
         return F.struct(

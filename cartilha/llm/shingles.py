@@ -96,7 +96,8 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
 def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit key for each text and band of its signature."""
     places = np.arange(registers.shape[1], dtype=np.uint64) * _STEP
-    return scramble(registers + places).reshape(len(registers), bands, -1).sum(axis=2).view(np.int64)
+    by_band = scramble(registers + places).reshape(len(registers), bands, -1)
+    return by_band.sum(axis=2).view(np.int64)
 
 
 def probability_jaccard(shingles: Shingles, first: int, second: int) -> float:

@@ -18,12 +18,12 @@ from cartilha.functions.literals import report_frame
 from cartilha.llm.batches import bounded_runs, text_slices
 from cartilha.llm.bit_packing import BLOCK_TOKENS, TokenFile, TokenFileWriter
 from cartilha.llm.staging import stored_steps
-from cartilha.llm.task_files import create_file, new_folder, open_file
 from cartilha.llm.tokenizing import SLICE_BYTES, Encoder, id_strings
 from cartilha.schemas import ddl
 from cartilha.session import shuffle_partitions
 from cartilha.sources.files import qualified
 from cartilha.sources.shipping import ship_package
+from cartilha.sources.task_files import create_file, new_folder, open_file
 
 _MANIFEST = {"file": "string", "start": "bigint", "n_tokens": "bigint"}
 _DOCUMENTS = {"doc_id": "bigint", "start": "bigint", "n_tokens": "bigint", "ids": "binary"}
@@ -64,7 +64,9 @@ def write_tokens(
     with stored_steps(spark):
         files = sorted(ordered.mapInArrow(write, "file string, n_tokens bigint").collect())
     ends = accumulate(tokens for _, tokens in files)
-    entries = [(name, end - tokens, tokens) for (name, tokens), end in zip(files, ends, strict=True)]
+    entries = [
+        (name, end - tokens, tokens) for (name, tokens), end in zip(files, ends, strict=True)
+    ]
     report_frame(spark, entries, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 

@@ -95,7 +95,8 @@ class Encoder:
         is_cut[0] = is_cut[ends] = is_cut[ends + 1] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        chunks = chunks.dictionary_encode()
 
         distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         _, offsets, ids = pa.array(distinct, pa.large_binary()).take(chunks.indices).buffers()

@@ -55,7 +55,7 @@ class ToxicityModel(NamedTuple):
 
 
 class _Evidence(NamedTuple):
-    """The targets of a sample, and for each telling term, strongest first, the rows that hold it."""
+    """The targets of a sample, and the rows that hold each telling term, strongest first."""
 
     targets: np.ndarray
     holders: dict[str, np.ndarray]

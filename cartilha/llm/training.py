@@ -19,7 +19,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def settled_labels(labels: DataFrame) -> DataFrame:
-    """One `label`, 0 or 1, for each `doc_id`. Nulls and documents labelled both ways are left out."""
+    """One `label`, 0 or 1, for each `doc_id`. Nulls and contradictions are left out."""
     usable = labels.select("doc_id", F.col("label").cast("int"))
     usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)")
     ends = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))

@@ -21,7 +21,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from cartilha.llm.staging import stored_steps
-from cartilha.llm.task_files import create_file, list_files, new_folder, open_file
 from cartilha.llm.warc_records import (
     RECORD_END,
     ArchiveError,
@@ -34,6 +33,7 @@ from cartilha.session import shuffle_partitions
 from cartilha.sources.files import qualified
 from cartilha.sources.scratch import materialize
 from cartilha.sources.shipping import ship_package
+from cartilha.sources.task_files import create_file, list_files, new_folder, open_file
 
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".index"
 MIN_REVISIT_BYTES = 1000
@@ -80,7 +80,9 @@ def write_archives(
         yield pa.record_batch({"records": [count]})
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha"))
+    rows = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha")
+    )
     responses = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha")
@@ -90,7 +92,9 @@ def write_archives(
     with stored_steps(spark) as scratch:
         rows = lookup(rows, scratch.keep(responses), ["sha"])
         refers_to = F.nullif(F.col("response"), F.col("page_id")).alias("refers_to")
-        written = rows.select("page_id", "url", "payload", refers_to).mapInArrow(write, "records long")
+        written = rows.select("page_id", "url", "payload", refers_to).mapInArrow(
+            write, "records long"
+        )
         return sum(archive.records for archive in written.collect())
 
 
@@ -147,7 +151,9 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame | None = Non
                         records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    places = (read_index(spark, folder) if index is None else index).select("file", "offset", "length")
+    places = (read_index(spark, folder) if index is None else index).select(
+        "file", "offset", "length"
+    )
     # An entry is far smaller than its record, so tasks are sized by the stretches they point to.
     stretch = F.expr(f"offset DIV {_STRETCH_BYTES}")
     dealt = places.repartition(shuffle_partitions(spark), "file", stretch)

@@ -44,7 +44,9 @@ def page_record(
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        fields |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(refers_to, digest)}
+        fields |= {
+            "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(refers_to, digest)
+        }
     return _head("WARC/1.1", fields) + block + RECORD_END
 
 

@@ -61,7 +61,9 @@ def edit_distance(pattern: str, text: str, anywhere: bool = False) -> int:
     for number, wanted in enumerate(pattern, start=1):
         above, row = row, [number]
         for column, character in enumerate(text):
-            row.append(min(above[column] + (character != wanted), above[column + 1] + 1, row[-1] + 1))
+            row.append(
+                min(above[column] + (character != wanted), above[column + 1] + 1, row[-1] + 1)
+            )
     return min(row) if anywhere else row[-1]
 
 

@@ -35,7 +35,10 @@ def test_every_item_within_its_budget_is_found_and_no_other(error_rate):
         return text
 
     items = [letters(length) for length in (1, 9, 10, 21, 30, 64, 110)]
-    texts = [letters(draw.choice([0, 15])) + damaged(item) + letters(at % 3) for at, item in enumerate(items * 6)]
+    texts = [
+        letters(draw.choice([0, 15])) + damaged(item) + letters(at % 3)
+        for at, item in enumerate(items * 6)
+    ]
     for text, matches in zip(texts, Matcher(items, error_rate, None).find(texts), strict=True):
         distances = [corpus.edit_distance(item, text, anywhere=True) for item in items]
         within = [at for at, item in enumerate(items) if distances[at] <= len(item) * error_rate]
@@ -72,7 +75,10 @@ def test_leaks_have_spans_however_the_benchmark_is_sharded(spark, shard_chars):
     start = len(filler) + 1
     leaks = [
         [(1, True, 1, 2, 2 + len(first))],
-        [(None, True, 0, start, start + len(spaced)), (1, True, 0, start + len(spaced) + 1, len(texts[1]))],
+        [
+            (None, True, 0, start, start + len(spaced)),
+            (1, True, 0, start + len(spaced) + 1, len(texts[1])),
+        ],
         *[[]] * len(corpus.ODD_TEXTS),
     ]
     search = Search(shard_chars=shard_chars)

@@ -32,7 +32,9 @@ def empty_folder(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [*jobs.JOBS.values(), corpus_pipeline.run], ids=lambda it: it.__name__)
+@pytest.mark.parametrize(
+    "job", [*jobs.JOBS.values(), corpus_pipeline.run], ids=lambda it: it.__name__
+)
 def test_tables_without_rows_give_no_rows(spark, empty_folder, in_parallel, request, job):
     assert in_parallel(request, lambda job: job(spark, empty_folder).collect()) == []
 
@@ -49,8 +51,12 @@ def test_classifiers_are_accurate_on_held_out_documents_whose_labels_they_never_
     truth = dict(read_extract(spark, source, "labels").select("doc_id", label).collect())
     held_out = {it for it in truth if zlib.crc32(str(it).encode()) % folds == fold}
     misleading = [(it, 1 - value if it in held_out else value) for it, value in truth.items()]
-    corpus.table(spark, f"doc_id bigint, {label} bigint", misleading).write.parquet(f"{tmp_path}/labels.parquet")
-    read_extract(spark, source, "documents").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus.table(spark, f"doc_id bigint, {label} bigint", misleading).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    read_extract(spark, source, "documents").repartition(4).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
 
     scores = [row for row in job(spark, str(tmp_path)).collect() if row.doc_id in truth]
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
@@ -79,7 +85,9 @@ def test_digests_of_the_shared_documents_equal_brute_force(spark):
 
 def test_archived_pages_match_their_definition(spark, tmp_path):
     pages = read_extract(spark, data_folder("sf0.001"), "pages")
-    pages.union(pages.withColumn("page_id", F.col("page_id") + 1000)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages.union(pages.withColumn("page_id", F.col("page_id") + 1000)).write.parquet(
+        f"{tmp_path}/pages.parquet"
+    )
     with connect(str(tmp_path)) as connection:
         connection.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
         expected = connection.sql(sql_definition("archived_pages")).fetchall()
@@ -100,7 +108,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
     rows = [*enumerate(texts), (1, texts[1])]
     corpus.untidy_documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    corpus.table(spark, TABLES["benchmark"], [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus.table(spark, TABLES["benchmark"], [(1, item)]).write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     sequences_of(pieces, 2048)

@@ -27,7 +27,9 @@ def test_fingerprints_are_the_weighted_majorities_of_each_blocks_words(spark):
         for word in set(words):
             for bit in range(16):
                 weight = len(word.encode()) if is_short else 1
-                votes[(hashes[word] >> 16 & 3) * 16 + bit] += weight * (hashes[word] >> bit & 1 or -1)
+                votes[(hashes[word] >> 16 & 3) * 16 + bit] += weight * (
+                    hashes[word] >> bit & 1 or -1
+                )
         bits = sum(1 << bit for bit, balance in enumerate(votes) if balance > 0)
         return int.from_bytes(bits.to_bytes(8), signed=True)
 
@@ -55,12 +57,16 @@ def test_the_shortcuts_of_the_verification_never_change_its_answer(spark):
 def test_groups_equal_those_of_comparing_all_pairs_in_every_bucket(spark):
     draw = random.Random(2)
     bases = [" ".join(corpus.words(draw, 10)) for _ in range(3)]
-    edited = [corpus.with_other_words(draw, base, 1 + copy % 2) for base in bases for copy in range(20)]
+    edited = [
+        corpus.with_other_words(draw, base, 1 + copy % 2) for base in bases for copy in range(20)
+    ]
     # Reordered words have the hub's fingerprint but are far from it, and close only to each other.
     reordered = " ".join(reversed(bases[0].split()))
     lines = [*bases, *edited, *[f"{reordered} {number}" for number in range(8)], bases[1]]
     documents = corpus.documents(spark, lines)
-    prints = line_dedup.fingerprint_lines(documents).select("document.doc_id", line_dedup.block_keys())
+    prints = line_dedup.fingerprint_lines(documents).select(
+        "document.doc_id", line_dedup.block_keys()
+    )
     keys = {number: set(found) - {None} for number, found in prints.collect()}
     pairs = combinations(range(len(lines)), 2)
     links = [(a, b) for a, b in pairs if keys[a] & keys[b] and is_similar(lines[a], lines[b])]

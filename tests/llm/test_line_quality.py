@@ -51,13 +51,19 @@ def test_a_mixed_document_scores_the_share_of_its_good_characters(spark):
         return "\n".join(" | ".join(corpus.words(draw, draw.randint(5, 20))) for _ in range(lines))
 
     texts = [f"{corpus.prose(draw) if number % 3 else junk(4)}\n{footer}" for number in range(90)]
-    labels = [(number, int(number % 3 > 0)) for number in range(90)] + [(1, 0), (None, 1), (2, None)]
-    model = fit_line_model(corpus.documents(spark, texts), corpus.table(spark, LABELS, labels), 60, 4)
+    labels = [(number, int(number % 3 > 0)) for number in range(90)] + [
+        (1, 0), (None, 1), (2, None)
+    ]
+    model = fit_line_model(
+        corpus.documents(spark, texts), corpus.table(spark, LABELS, labels), 60, 4
+    )
 
     good, bad = corpus.prose(draw, 3), junk(2)
     rows = [(1, f"{good}\n\n{bad}"), (2, corpus.prose(draw, 5000)), (3, bad), (3, bad)]
     rows += [(None, text) for text in corpus.ODD_TEXTS]
-    mixed, very_long, first, second, *odd = score_quality(corpus.untidy_documents(spark, rows), model).collect()
+    mixed, very_long, first, second, *odd = score_quality(
+        corpus.untidy_documents(spark, rows), model
+    ).collect()
     assert [round(score) for score in mixed.line_scores] == [1, 1, 1, 0, 0]
     assert mixed.score == pytest.approx(len(good) / len(good + bad), abs=0.1)
     assert very_long.score > 0.9 and len(very_long.line_scores) == 5000

@@ -72,7 +72,10 @@ def test_groups_equal_brute_force_when_buckets_are_cut_into_many_tiles(spark):
     )
     assert_rows(
         group_near_copies(corpus.documents(spark, texts), Likeness(tile_bytes=8192)),
-        [(number, group, groups.count(group), number == group) for number, group in enumerate(groups)],
+        [
+            (number, group, groups.count(group), number == group)
+            for number, group in enumerate(groups)
+        ],
     )
 
 

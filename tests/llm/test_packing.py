@@ -71,7 +71,9 @@ def test_every_token_of_odd_documents_lands_in_one_sequence(spark):
     draw = random.Random(0)
     texts = [*corpus.ODD_TEXTS, "a " * 63, "a " * 64, corpus.sentence(draw, 3000)]
     rows = [*enumerate(texts), (None, "nameless"), (99, "twice"), (99, "twice")]
-    pieces = cut_pieces(corpus.untidy_documents(spark, rows), vocabulary_file(PACKING_VOCABULARY), 64)
+    pieces = cut_pieces(
+        corpus.untidy_documents(spark, rows), vocabulary_file(PACKING_VOCABULARY), 64
+    )
     packed = pack_pieces(pieces, 64)
     assert_rows(
         packed.select("doc_id", "piece", "start", "length", "ids"),

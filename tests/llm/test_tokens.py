@@ -56,7 +56,9 @@ def test_ids_of_every_width_are_packed_without_gaps(width):
     ids = np.append(np.random.default_rng(width).integers(2**width, size=36), 2**width - 1)
     packed = pack_bits(ids.astype("<u4"), width)
     assert len(packed) == 5 * width
-    assert int.from_bytes(packed, "little") == sum(int(it) << at * width for at, it in enumerate(ids))
+    assert int.from_bytes(packed, "little") == sum(
+        int(it) << at * width for at, it in enumerate(ids)
+    )
     assert unpack_bits(packed, width).tolist() == [*ids, 0, 0, 0]
 
 
@@ -75,7 +77,9 @@ def test_any_range_is_read_back_and_a_cut_off_file_is_refused():
     file = TokenFile(pa.BufferReader(content))
     assert (file.doc_ids.to_pylist(), file.bounds.tolist()) == ([None, 7, 9], [0, 1, 21, 40])
     for end in range(41):
-        assert all(file.read(start, end).tolist() == ids[start:end].tolist() for start in range(end + 1))
+        assert all(
+            file.read(start, end).tolist() == ids[start:end].tolist() for start in range(end + 1)
+        )
     with pytest.raises(ValueError, match="not a complete"):
         TokenFile(pa.BufferReader(content[:-1]))
 
@@ -83,7 +87,9 @@ def test_any_range_is_read_back_and_a_cut_off_file_is_refused():
 def test_a_store_returns_every_document_in_id_order(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw, folder = random.Random(1), tmp_path / "token store"
-    texts = [*corpus.ODD_TEXTS, corpus.sentence(draw, 40_000), *[corpus.prose(draw) for _ in range(60)]]
+    texts = [
+        *corpus.ODD_TEXTS, corpus.sentence(draw, 40_000), *[corpus.prose(draw) for _ in range(60)]
+    ]
     rows = [(None, "nameless"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     given = corpus.untidy_documents(spark, draw.sample(rows, len(rows)))
     write_tokens(given, str(folder), vocabulary_file(STORAGE_VOCABULARY), block_tokens=1024)

@@ -25,7 +25,9 @@ def test_accuracies_and_correlations_are_recovered_without_any_label():
     assert model.accuracies == pytest.approx(votes[truth].sum(axis=0) / votes.sum(axis=0), abs=0.02)
     assert model.negative.correlations[4, 5] > 0.9 > 0.05 > abs(model.negative.correlations[0, 1])
     [parroted] = model.posterior(np.array([[0, 0, 0, 0, 1, 1]]))
-    assert parroted == pytest.approx(truth[(votes == [0, 0, 0, 0, 1, 1]).all(axis=1)].mean(), abs=0.01)
+    assert parroted == pytest.approx(
+        truth[(votes == [0, 0, 0, 0, 1, 1]).all(axis=1)].mean(), abs=0.01
+    )
 
 
 def test_terms_are_stems_and_voters_match_whole_words():
@@ -33,14 +35,19 @@ def test_terms_are_stems_and_voters_match_whole_words():
     assert terms_of(["Fool, ah FOOLS!", ""]) == [stems | {"foo+", "fool+"}, set()]
     assert terms_of(["Fool, ah FOOLS!"], among={"fool+", "fools+", "ah$"}) == [{"fool+", "ah$"}]
     votes = DEFAULT_VOTERS.vote(["Shut up, you IDIOT!!!", "a foolproof plan"])
-    fired = [[name for name, vote in zip(DEFAULT_VOTERS.names, row, strict=True) if vote] for row in votes]
+    fired = [
+        [name for name, vote in zip(DEFAULT_VOTERS.names, row, strict=True) if vote]
+        for row in votes
+    ]
     assert fired == [["stupidity", "name_calling", "dismissal", "exclaiming"], []]
 
 
 def test_the_classifier_learns_a_word_that_no_voter_knows_without_any_label(spark):
     draw, insults = random.Random(1), ["idiot", "loser", "scum", "jerk"]
     texts = [
-        corpus.prose(draw, 2) + ("" if number % 5 else f" {' '.join(draw.sample(insults, 2))} xyzzy")
+        corpus.prose(draw, 2) + (
+            "" if number % 5 else f" {' '.join(draw.sample(insults, 2))} xyzzy"
+        )
         for number in range(300)
     ]
     no_labels = corpus.table(spark, "doc_id bigint, label bigint", [(None, 1), (1, None)])
@@ -48,7 +55,9 @@ def test_the_classifier_learns_a_word_that_no_voter_knows_without_any_label(spar
     model = fit_toxicity_model(training, no_labels)
     assert model.score(["what a xyzzy"])[0] > 0.3
 
-    toxic = [(1, corpus.sentence(draw, 100_000) + " Idiot, xyzzy scum"), (1, texts[0]), (1, texts[0])]
+    toxic = [
+        (1, corpus.sentence(draw, 100_000) + " Idiot, xyzzy scum"), (1, texts[0]), (1, texts[0])
+    ]
     harmless = [(None, text) for text in (corpus.prose(draw), *corpus.ODD_TEXTS)]
     scores = score_toxicity(corpus.untidy_documents(spark, toxic + harmless), model).collect()
     assert [round(row.score, 1) for row in scores] == [1] * len(toxic) + [0] * len(harmless)

@@ -37,7 +37,9 @@ def test_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path):
     given = corpus.table(spark, "page_id bigint, url string, html string, response bigint", pages)
     whole, members = str(tmp_path / "whole files"), str(tmp_path / "members")
     assert write_archives(given.coalesce(3), whole) == len(pages)
-    assert sum(row.records for row in normalise_archives(spark, whole, members).collect()) == len(pages)
+    assert sum(
+        row.records for row in normalise_archives(spark, whole, members).collect()
+    ) == len(pages)
 
     def expected(page_id, _, html, refers_to):
         payload = (html or "").encode()
@@ -68,7 +70,10 @@ def test_every_foreign_record_becomes_one_member_with_its_bytes_unchanged(spark,
     assert [zlib.decompress(member, 31) for member in members] == records
     assert b"".join(members) == content and gzip.decompress(content) == b"".join(records)
     responses = read_records(spark, str(target)).where("record_type = 'response'")
-    assert_rows(responses.select("page_id", "url", "payload"), [(None, "http://b.example/", b"\r\n\x00\xff")])
+    assert_rows(
+        responses.select("page_id", "url", "payload"),
+        [(None, "http://b.example/", b"\r\n\x00\xff")],
+    )
 
 
 @pytest.mark.parametrize(
