@@ -9,6 +9,26 @@ class MissingDataError(LakeError):
     """A delivery, table or year folder that the job needs does not exist."""
 
 
+class MalformedCsvError(LakeError):
+    """A CSV file cannot be read without guessing."""
+
+
+class RunMismatchError(LakeError):
+    """A run is restarted with other settings than it began with."""
+
+
+class LateEventError(LakeError):
+    """An event arrived before one that an earlier run has already acted on."""
+
+
+class MigrationError(LakeError):
+    """Taking over an old lake would change a row."""
+
+
+class DisclosureError(LakeError):
+    """A table would reveal the results of a very small group of children."""
+
+
 class UnfinishedRewriteError(LakeError):
     """A table is being rewritten, or its rewrite was stopped and has not been rerun."""
 

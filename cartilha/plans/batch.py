@@ -1,12 +1,13 @@
 """The whole batch run, from CSV deliveries to gold."""
 
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from cartilha.plans import bronze, cleaning, gold, silver
-from cartilha.plans.inputs import in_years
+from cartilha.errors import RunMismatchError
+from cartilha.plans import bronze, gold, silver
 from cartilha.programme import DEFAULT, Programme
-from cartilha.schemas import STUDENTS
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 
@@ -31,20 +32,15 @@ def run_batch(
         strict: Write nothing at all if a tested student lacks an outcome, and stop before
             integrating if official results would multiply students.
         cluster: Store silver students by municipality, as `silver.clean_layer` describes.
-        run_id: A name for this delivery. A restart under the same name skips finished stages.
+        run_id: A name for this delivery. A restart under the same name skips finished stages,
+            and is refused if any other argument differs.
     """
     years = years or programme.years
-
-    def ingest() -> None:
-        if strict:
-            students = bronze.read_delivery(lake.spark, input_folder, STUDENTS)
-            cleaning.measure_funnel(
-                in_years(students, STUDENTS, years), STUDENTS
-            ).require_outcomes()
-        bronze.ingest(lake, input_folder, years)
-
+    if run_id:
+        settings = {"input": input_folder, "years": sorted(set(years)), "strict": strict}
+        _pin_settings(lake, run_id, settings | {"cluster": cluster} | asdict(programme))
     stages = {
-        "ingest": ingest,
+        "ingest": lambda: bronze.ingest(lake, input_folder, years, strict),
         "clean": lambda: silver.clean_layer(lake, years, strict, cluster),
         "integrate": lambda: silver.integrate_layer(lake, years, strict),
         "gold": lambda: gold.build_layer(lake, years, programme),
@@ -58,3 +54,11 @@ def run_batch(
         stage()
         if marker:
             files.touch(lake.spark, marker)
+
+
+def _pin_settings(lake: Lake, run_id: str, settings: dict[str, object]) -> None:
+    path, wanted = lake.path(f"_runs/{run_id}/settings.json"), json.dumps(settings, sort_keys=True)
+    if not files.exists(lake.spark, path):
+        files.write_bytes(lake.spark, path, wanted.encode())
+    elif (pinned := files.read_bytes(lake.spark, path).decode()) != wanted:
+        raise RunMismatchError(f"run {run_id} began with other settings: {pinned}")

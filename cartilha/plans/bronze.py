@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cartilha.errors import MissingDataError
 from cartilha.functions.literals import report_frame
 from cartilha.operators.frames import having, stack_labelled
-from cartilha.plans.cleaning import sat_the_test
-from cartilha.plans.inputs import Source
+from cartilha.plans.cleaning import measure_funnel, sat_the_test
+from cartilha.plans.inputs import Source, in_years
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import MUNICIPAL_RESULTS, SOURCE_TABLES, STUDENTS, Table
 from cartilha.session import concurrently
@@ -17,29 +17,40 @@ from cartilha.sources import files
 from cartilha.sources.csv_files import read_csv
 from cartilha.sources.extracts import read_extract
 from cartilha.sources.lake import Lake
+from cartilha.sources.scratch import Scratch
 
 
 def read_delivery(
     spark: SparkSession, input_folder: str, table: Table, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """A table's CSV delivery: the file or folder `<name>.csv`, or the folder `<name>`."""
+    """A table's CSV delivery: all that is called `<name>`, `<name>.csv` or `<name>.csv.gz`."""
     names = [name for name in (table.name, table.long_name) if name]
-    for path in (f"{input_folder}/{name}{ending}" for name in names for ending in (".csv", "")):
-        if files.exists(spark, path):
-            return read_csv(spark, path, table.columns, columns)
+    paths = [
+        f"{input_folder}/{name}{ending}" for name in names for ending in ("", ".csv", ".csv.gz")
+    ]
+    if delivered := [path for path in paths if files.exists(spark, path)]:
+        return read_csv(spark, delivered, table.csv_types, columns)
     raise MissingDataError(f"{input_folder} has no delivery of {table.name}")
 
 
-def ingest(lake: Lake, input_folder: str, years: Sequence[int] = DEFAULT.years) -> None:
-    """Land the listed years of all six CSV deliveries, without a shuffle.
+def ingest(
+    lake: Lake, input_folder: str, years: Sequence[int] = DEFAULT.years, strict: bool = False
+) -> None:
+    """Land the listed years of all six CSV deliveries, without shuffling a row.
 
     All deliveries are opened before the first write, so a missing one leaves the lake as it was.
+    A `strict` ingest also writes nothing if a tested student has no outcome. It parses the students
+    once, into a staged table that it checks and then publishes.
     """
     spark = lake.spark
     rows = concurrently(
         spark, lambda table: read_delivery(spark, input_folder, table), SOURCE_TABLES
     )
-    concurrently(spark, lambda table: land(lake, table, rows[table], years), SOURCE_TABLES)
+    with Scratch(spark) as scratch:
+        if strict:
+            rows[STUDENTS] = scratch.keep(in_years(rows[STUDENTS], STUDENTS, years))
+            measure_funnel(rows[STUDENTS], STUDENTS).require_outcomes()
+        concurrently(spark, lambda table: land(lake, table, rows[table], years), SOURCE_TABLES)
 
 
 def ingest_extracts(

@@ -63,6 +63,14 @@ class Table:
     year_column: str = "ano"
     long_name: str | None = None
 
+    @property
+    def csv_types(self) -> dict[str, str]:
+        """The types to read text with. Any target may come with a fraction."""
+        return {
+            name: "double" if name.startswith(TARGET_PREFIX) else kind
+            for name, kind in self.columns.items()
+        }
+
     @property
     def bronze(self) -> str:
         return f"bronze/{self.name}"
@@ -85,7 +93,7 @@ _TARGET_COLUMNS = {
     "rede": "string",
     **{target_column(year): "double" for year in range(2024, 2031)},
 }
-# The municipal and national files give the final target as a whole number.
+# The municipal and national files usually give the final target as a whole number.
 _WHOLE_FINAL_TARGET = {**_TARGET_COLUMNS, target_column(2030): "int"}
 
 STUDENTS = Table(

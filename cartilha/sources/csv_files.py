@@ -1,52 +1,54 @@
-"""Well-formed CSV deliveries: UTF-8, comma-separated, with a header, quotes doubled inside quotes.
+"""CSV deliveries: UTF-8, comma-separated, plain or compressed, read alike at every size.
 
-A line with the wrong number of fields, or a value that does not fit its declared type, fails the
-read. Deliveries that are known to be dirty go through `csv_lines`, which sets such lines aside.
+The first line that is not blank is the header. CR, LF and CRLF all end a record. A quote opens a
+value only at the start of a field, and is doubled inside one. Fields that a line lacks are null.
+
+A line with too many fields, a quote that is never closed or a value that does not fit its declared
+type fails the read. Deliveries that are known to be dirty go through `csv_lines`, which sets such
+lines aside.
+
+Spark's reader gives a file with line breaks in its values to a single task. Here a first pass finds
+out which splits begin inside quotes, so that every task can parse its own. No row is shuffled.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cartilha.errors import MissingDataError
-from cartilha.functions.text import BYTE_ORDER_MARK, inferred_type, missing_to_null, named, quoted
-from cartilha.operators.frames import nan_to_null, stack
+from cartilha.errors import MalformedCsvError, MissingDataError
+from cartilha.functions.text import inferred_type, missing_to_null, named, quoted
+from cartilha.operators.frames import nan_to_null
 from cartilha.sources import files
+from cartilha.sources.csv_splits import Split, codec_of
+from cartilha.sources.shipping import ship_package
+from cartilha.sources.task_files import list_files
 
-_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-}
-_NEVER_SPLIT_BYTES = 256 << 20
-_ALWAYS_SPLIT_BYTES = 4 << 30
+_SMALLEST_SPLIT_BYTES, _LARGEST_SPLIT_BYTES = 4 << 20, 256 << 20
+
+type Tasks = list[list[Split]]
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     types: Mapping[str, str] | None = None,
     columns: Sequence[str] | None = None,
-    split_above_bytes: int | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, binding each file's fields by its own header.
+    """Read CSV files, or folders of them, binding each file's fields by its own header.
 
     Args:
         types: Types by lower-case column name. Other columns get the narrowest type that fits all
             their values, which costs one more pass.
-        columns: The only columns to parse; all by default.
-        split_above_bytes: Files of up to this size are read by one task each, larger ones by many.
-            Splitting costs a shuffle, so by default it is kept for files that hold up the job.
+        columns: The only columns to convert; all by default.
+        split_bytes: How much one task reads, which never changes the rows. A compressed file is
+            always read by one task.
     """
-    text = _read_as_text(spark, path, split_above_bytes)
-    text = text.select(
-        *[missing_to_null(named(name)).alias(name) for name in columns or text.columns]
-    )
+    text = _read_as_text(spark, [path] if isinstance(path, str) else path, columns, split_bytes)
+    text = text.select(*[missing_to_null(named(name)).alias(name) for name in text.columns])
     kinds = {name: (types or {}).get(name.lower()) for name in text.columns}
     if undeclared := [name for name, kind in kinds.items() if kind is None]:
         inferred = text.agg(*[inferred_type(named(name)) for name in undeclared]).first()
@@ -58,7 +60,8 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export `rows` to a new folder of files that `read_csv` reads back unchanged."""
-    rows.write.options(**_OPTIONS).csv(path, header=True)
+    untrimmed = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed.csv(path, header=True, escape='"')
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -72,74 +75,85 @@ def _typed(name: str, kind: str) -> Column:
     return F.when(F.isnotnull(text), F.coalesce(F.expr(f"try_cast({spelled} AS {kind})"), failure))
 
 
-def _read_as_text(spark: SparkSession, path: str, split_above_bytes: int | None) -> DataFrame:
-    """One scan per layout, as Spark's reader would bind all files by the first one's header."""
-    found = list(files.data_files(spark, path))
-    if split_above_bytes is None:
-        fair_share = sum(size for _, size in found) // spark.sparkContext.defaultParallelism
-        split_above_bytes = min(max(2 * fair_share, _NEVER_SPLIT_BYTES), _ALWAYS_SPLIT_BYTES)
-    headers = files.first_lines(spark, [file for file, _ in found])
-    layouts = defaultdict(list)
-    for (file, size), header in zip(found, headers, strict=True):
-        if header:
-            [names] = csv.reader([header.removeprefix(BYTE_ORDER_MARK)])
-            layouts[tuple(names), size > split_above_bytes].append(file)
-    if not layouts:
-        raise MissingDataError(f"{path} holds no CSV file with a header")
-
-    scans = []
-    for (names, is_large), paths in layouts.items():
-        schema = StructType([StructField(name, StringType()) for name in names])
-        if is_large:
-            scans.append(_read_in_splits(spark, paths, names))
-        else:
-            scans.append(
-                spark.read.options(**_OPTIONS).csv(paths, schema, header=True, multiLine=True)
-            )
-    return stack(scans)
-
-
-def _read_in_splits(spark: SparkSession, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Read large files in parallel, which Spark's reader cannot when values hold line breaks.
-
-    A line with an odd number of quotes opens or closes a record of several lines. Counting such
-    lines, first per split and then within it, tells every line which record it is part of.
-    """
-    text = F.col("value")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        text,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2).alias("odd"),
-    )
-    in_file = Window.partitionBy("file")
-    unbalanced = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
-    offset = F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")
-    offset = F.when(F.sum("odd").over(in_file) % 2 == 0, offset).otherwise(unbalanced)
-    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
-    offsets = splits.select("file", "split", offset.alias("offset"))
-
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    placed = (
-        lines.withColumn("line", F.monotonically_increasing_id())
-        .join(offsets, ["file", "split"])
-        .withColumn("odd_before", F.col("offset") + F.sum("odd").over(in_split) - F.col("odd"))
-        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
-        .where(~F.col("is_header"))
-    )
+def _read_as_text(
+    spark: SparkSession,
+    paths: Sequence[str],
+    columns: Sequence[str] | None,
+    split_bytes: int | None,
+) -> DataFrame:
+    tasks, headers = _survey(spark, _cut(spark, paths, split_bytes))
+    spellings = {}
+    for header in headers:
+        if len({name.lower() for name in header}) < len(header):
+            raise MalformedCsvError(f"a header names a column twice: {header}")
+        spellings |= {name.lower(): name for name in header if name.lower() not in spellings}
+    if not spellings:
+        raise MissingDataError(f"{', '.join(paths)} holds no CSV file with a header")
+    names = list(columns or spellings.values())
+    if missing := [name for name in names if name.lower() not in spellings]:
+        raise MissingDataError(f"no file of {', '.join(paths)} has the columns {missing}")
+
+    def parse(splits: list[Split]) -> Iterator[pa.RecordBatch]:
+        for split in splits:
+            yield from split.rows(names)
+
+    return _run(spark, tasks, parse, ", ".join(f"{quoted(name)} string" for name in names))
+
+
+def _cut(spark: SparkSession, paths: Sequence[str], split_bytes: int | None) -> Tasks:
+    """The splits of all files in order, with small ones sharing a task."""
+    present = [path for path in paths if files.exists(spark, path)]
+    found = sorted(list_files(spark, present).collect()) if present else []
+    if not split_bytes:
+        fair_share = sum(length for _, length in found) // spark.sparkContext.defaultParallelism
+        split_bytes = min(max(fair_share + 1, _SMALLEST_SPLIT_BYTES), _LARGEST_SPLIT_BYTES)
+    tasks, load = [[]], 0
+    for uri, length in found:
+        step = length if codec_of(uri) else split_bytes
+        for start in range(0, length, step):
+            if load >= split_bytes:
+                tasks.append([])
+                load = 0
+            tasks[-1].append(Split(uri, start, step if start + step < length else None))
+            load += min(step, length - start)
+    return tasks
+
+
+def _survey(spark: SparkSession, tasks: Tasks) -> tuple[Tasks, list[list[str]]]:
+    """The splits with their starting states, and the headers. A task reports two bits per split."""
+
+    def examine(splits: list[Split]) -> Iterator[pa.RecordBatch]:
+        headers = dict.fromkeys(tuple(split.header()) for split in splits if not split.start)
+        outcomes = [split.quote_outcomes() if split.size else [False, False] for split in splits]
+        yield pa.record_batch({"report": [json.dumps([list(headers), outcomes])]})
+
+    settled, all_headers, in_quotes = [], [], False
+    for splits, [report] in zip(
+        tasks, _run(spark, tasks, examine, "report string").collect(), strict=True
+    ):
+        headers, outcomes = json.loads(report)
+        all_headers += [header for header in headers if header not in all_headers]
+        settled.append([])
+        for split, outcome in zip(splits, outcomes, strict=True):
+            settled[-1].append(split._replace(starts_in_quotes=in_quotes))
+            in_quotes = outcome[in_quotes]
+    return settled, all_headers
+
+
+def _run(
+    spark: SparkSession,
+    tasks: Tasks,
+    work: Callable[[list[Split]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """What `work` yields for each list of splits, in a Spark task of its own."""
+    ship_package(spark)
 
-    is_fragment = (F.col("odd") == 1) | (F.col("odd_before") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", text)))
-    rejoined = (
-        placed.where(is_fragment)
-        .groupBy("file", F.floor(F.col("odd_before") / 2))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
-    )
-    records = placed.where(~is_fragment).select(text).union(rejoined.select(text))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for splits in batch["splits"].to_pylist():
+                yield from work([Split(*fields) for fields in json.loads(splits)])
 
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    schema = ", ".join(f"field{number} string" for number in range(len(names)))
-    parsed = records.where(record != "").select(
-        F.from_csv(record, schema, _OPTIONS).alias("record")
-    )
-    return parsed.select("record.*").toDF(*names)
+    numbered = pa.table({"task": range(len(tasks)), "splits": [*map(json.dumps, tasks)]})
+    dealt = spark.createDataFrame(numbered).repartitionById(len(tasks), F.col("task").cast("int"))
+    return dealt.mapInArrow(run, schema)

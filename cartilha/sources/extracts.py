@@ -2,15 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartilha.operators.frames import nan_to_null
 from cartilha.schemas import ddl
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows and columns of an extract. NaN, which exporters write for a gap, becomes null."""
-    return nan_to_null(spark.read.parquet(f"{folder}/{name}.parquet"))
+def read_extract(
+    spark: SparkSession, folder: str, name: str, where: Column | str = "true"
+) -> DataFrame:
+    """The rows of an extract. NaN, which exporters write for a gap, becomes null.
+
+    `where` sees the values as stored, which lets Spark hand all of it to the Parquet reader.
+    """
+    return nan_to_null(spark.read.parquet(f"{folder}/{name}.parquet").where(where))
 
 
 def stream_extract(

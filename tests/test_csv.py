@@ -1,15 +1,21 @@
 """Reading CSV deliveries. All file contents are made up, and some deliberately corrupted."""
 
 import csv
+import gzip
+import io
 import random
+import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.errors import MissingDataError
-from cartilha.plans import bronze, extra_sittings
+from cartilha.plans import bronze, extra_sittings, gold
+from cartilha.plans.batch import run_batch
 from cartilha.sources.csv_files import read_csv, write_csv
-from tests.builders import AWKWARD_TEXTS, student, write_deliveries, write_extracts
+from cartilha.sources.csv_splits import Split
+from tests.builders import AWKWARD_TEXTS, student, target, write_deliveries, write_extracts
 from tests.support import assert_rows, physical_plan
 
 TYPES = {"id": "int", "score": "double", "note": "string"}
@@ -46,21 +52,22 @@ def test_undeclared_columns_are_inferred_from_all_values(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, None])
+@pytest.mark.parametrize("split_bytes", [5, None])
 @pytest.mark.parametrize(
     ("line", "complaint"),
-    [('1,"7,5"', "score holds"), ("1.5,2", "id holds"), ("1,2,3", "MALFORMED")],
+    [('1,"7,5"', "score holds"), ("1.5,2", "id holds"), ("1,2,3", "Expected 2 columns")],
 )
-def test_a_broken_line_fails_the_read(spark, tmp_path, line, complaint, split_above_bytes):
+def test_a_broken_line_fails_the_read(spark, tmp_path, line, complaint, split_bytes):
     (tmp_path / "a.csv").write_text(f"id,score\n{line}\n")
     with pytest.raises(Exception, match=complaint):
-        read_csv(spark, str(tmp_path), TYPES, split_above_bytes=split_above_bytes).collect()
+        read_csv(spark, str(tmp_path), TYPES, split_bytes=split_bytes).collect()
 
 
-def test_a_stray_quote_fails_a_split_read_instead_of_swallowing_lines(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [5, None])
+def test_an_open_quote_fails_the_read_instead_of_swallowing_lines(spark, tmp_path, split_bytes):
     (tmp_path / "a.csv").write_text('id,note\n1,"open\n2,next\n')
     with pytest.raises(Exception, match="never closed"):
-        read_csv(spark, str(tmp_path), TYPES, split_above_bytes=0).collect()
+        read_csv(spark, str(tmp_path), TYPES, split_bytes=split_bytes).collect()
 
 
 def test_a_missing_delivery_is_an_error(spark, tmp_path):
@@ -68,19 +75,85 @@ def test_a_missing_delivery_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "none.csv"))
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, ending):
-    configure("spark.sql.files.maxPartitionBytes", "1000")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, ending):
     draw = random.Random(0)
     spans_several_splits = 'line, "quoted"\n\n' * 300
     notes = [*draw.choices(AWKWARD_TEXTS[:-1], k=600), spans_several_splits, "last"]
     rows = [(note, number, note) for number, note in enumerate(notes)]
     with open(tmp_path / "large.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator=ending).writerows([("note", "id", "again"), *rows, ()])
-    read = read_csv(spark, str(tmp_path), TYPES | {"again": "string"}, split_above_bytes=1000)
+    read = read_csv(spark, str(tmp_path), TYPES | {"again": "string"}, split_bytes=1000)
     assert_rows(read, rows)
-    assert read.rdd.getNumPartitions() >= 8
+    assert read.select(F.spark_partition_id()).distinct().count() >= 8
+    assert "Exchange" not in physical_plan(read).partition("MapInArrow")[0]
+
+
+def untidy_text(draw):
+    """A header after blank lines, then records with stray quotes and every kind of line end."""
+    ends = ["\n", "\r", "\r\n", "\n\n"]
+    fields = ["", "é", '5" ruler', 'a""', '"x,y"', '"\r"', '"1\r\n\n""2"",\n"', '"a"b"', ' "', '""']
+    records = [",".join(draw.choices(fields, k=draw.randint(1, 3))) for _ in range(8)]
+    start = draw.choice(["", "\N{BYTE ORDER MARK}"]) + "".join(
+        draw.choices(ends, k=draw.randint(0, 2))
+    )
+    lines = [draw.choice(["a,b,c", '"a",b,"c"']), *records]
+    return start + "".join(line + draw.choice(ends) for line in lines) + draw.choice(["", "last"])
+
+
+def python_rows(text):
+    records = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
+    return [(*record, "", "")[:3] for record in records if record][1:]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 20, 1000])
+def test_splits_of_any_size_give_the_rows_of_pythons_reader(tmp_path, size):
+    draw, path = random.Random(size), tmp_path / "a.csv"
+    for _ in range(min(8 * size, 80)):
+        text = untidy_text(draw)
+        length, rows, in_quotes = path.write_bytes(text.encode()), [], False
+        for start in range(0, length, size):
+            split = Split(path.as_uri(), start, size, in_quotes)
+            rows += [
+                tuple(row.values()) for batch in split.rows([*"abc"]) for row in batch.to_pylist()
+            ]
+            in_quotes = split.quote_outcomes()[in_quotes]
+        assert sorted(rows) == sorted(python_rows(text)), repr(text)
+
+
+@pytest.mark.parametrize("split_bytes", [25, 90, None])
+def test_plain_and_compressed_files_are_read_together_at_any_split_size(
+    spark, tmp_path, split_bytes
+):
+    draw = random.Random(0)
+    texts = [untidy_text(draw) for _ in range(4)] + ["\n\r\n"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"plain {number}.csv").write_bytes(text.encode())
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    assert_rows(
+        read_csv(spark, str(tmp_path), dict.fromkeys("abc", "string"), split_bytes=split_bytes),
+        [[value or None for value in row] for text in texts * 2 for row in python_rows(text)],
+    )
+
+
+def test_short_lines_gzip_and_a_fractional_target_reach_gold(lake, tmp_path, monkeypatch):
+    folder = tmp_path / "csv"
+    write_deliveries(folder, alunos=[student(1)], meta_municipio=[target(101, 2024, 60, 80.5)])
+    header = (folder / "alunos.csv").read_text().splitlines()[0]
+    short_line = "2,2024,AA,101,1,3,2,1,1,700.0,0"
+    (folder / "alunos.csv.gz").write_bytes(gzip.compress(f"\n{header}\n{short_line}\n".encode()))
+    land, plans = bronze.land, {}
+
+    def watched(lake, table, rows, years):
+        plans[table.name] = physical_plan(rows) if table.name == "alunos" else ""
+        return land(lake, table, rows, years)
+
+    monkeypatch.setattr(bronze, "land", watched)
+    run_batch(lake, str(folder))
+    scorecard = lake.read(gold.MUNICIPALITIES)
+    assert_rows(scorecard.select("taxa_real_calculada", "meta_mun_alf_2030"), [(50.0, 80.5)])
+    # A strict run publishes the students that it has checked, without parsing them again.
+    assert "MapInArrow" not in plans["alunos"]
 
 
 def test_the_state_lookup_parses_two_columns_only(spark, tmp_path):
@@ -93,7 +166,7 @@ def test_the_state_lookup_parses_two_columns_only(spark, tmp_path):
     ]
     members = bronze.municipalities_by_state(spark, write_deliveries(tmp_path, alunos=students))
     assert_rows(members, [("AA", [101, 102], 2), ("aa", [], 0)])
-    assert "ReadSchema: struct<SG_UF:string,CO_MUNICIPIO:string>" in physical_plan(members)
+    assert re.search(r"MapInArrow .*\[sg_uf#\d+, co_municipio#\d+]", physical_plan(members))
 
 
 def test_rejected_lines_are_set_aside_with_their_text(spark, lake, tmp_path):
