@@ -1,4 +1,4 @@
-"""Many-to-one joins, and the check that they really are many-to-one."""
+"""Joins that survive hot keys, and the check that a join really is many-to-one."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.errors import LakeError
 from cartilha.functions.numeric import sum_or_zero
 from cartilha.operators.frames import stack
+from cartilha.session import shuffle_partitions
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,6 +40,33 @@ def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return stack([lookup(rows, table, keys, "inner"), unmatched])
 
 
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = 500
+) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides.
+
+    Adaptive execution goes by input size and misses keys that are large only in output. Here each
+    key's pairs are cut into tiles that go to different tasks. Both sides are scanned twice.
+    """
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias(name))
+
+    grids = strips(left, "_row").join(strips(right, "_column"), list(keys))
+    # Joined on a floating-point key, the tiles would be shuffled again and merged by size.
+    grids = grids.withColumn("_key", F.to_json(F.struct(*keys)))
+    tile = ["_key", "_row", "_column"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64(*rows.columns), F.col(own))
+        placed = lookup(rows, grids, keys, "inner").withColumn(own, strip)
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+        return copied.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    pairs = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").drop(*keys), tile)
+    return pairs.drop(*tile)
+
+
 class FanOut(NamedTuple):
     """What a left `lookup` does to the number of rows."""
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.clock import DAY, micros, period_number
 from cartilha.operators.frames import having, stack_labelled
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import lookup, spread_join
 from cartilha.operators.tallies import SCORE
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import EVENT_STUDENT, ddl
-from cartilha.session import shuffle_partitions
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
 from cartilha.streaming.sinks import Batch, drain, stored_rows
@@ -58,7 +57,7 @@ def detect_rescoring(
         with Scratch(lake.spark) as scratch:
             fresh = scratch.keep(rows)
             suspects = scratch.keep(_events_of_rescored_students(fresh, lake))
-            pairs = _changed_pairs(suspects, within_days).where("first_is_fresh OR second_is_fresh")
+            pairs = changed_pairs(scratch, suspects, within_days)
             batch.append(RESCORES, pairs.withColumns(changes).select(*_COLUMNS))
             batch.append(_SENT_SCORES, fresh, ["period"])
 
@@ -77,12 +76,12 @@ def _events_of_rescored_students(fresh: DataFrame, lake: Lake) -> DataFrame:
     return lookup(known, students.where("is_rescored"), EVENT_STUDENT, "semi")
 
 
-def _changed_pairs(events: DataFrame, within_days: int) -> DataFrame:
-    """Pairs of events, in columns prefixed `first_` and `second_`.
+def changed_pairs(scratch: Scratch, events: DataFrame, within_days: int) -> DataFrame:
+    """Pairs of stored events of which one `is_fresh`, in columns prefixed `first_` and `second_`.
 
     An event is matched with the other scores of the following days, and only then with the events
     that have those scores. A score sent a million times is thus never compared with its own
-    copies, and the work follows the number of pairs reported.
+    copies, and the work follows the number of pairs reported, spread over all tasks.
     """
     events = events.withColumn("day", period_number(F.col("sent"), DAY))
     details = events.drop(*EVENT_STUDENT).columns
@@ -90,16 +89,14 @@ def _changed_pairs(events: DataFrame, within_days: int) -> DataFrame:
         events.withColumnsRenamed({name: f"{side}_{name}" for name in details})
         for side in ("first", "second")
     )
-    day_key = [*EVENT_STUDENT, "second_day"]
+    day_key = [*EVENT_STUDENT, "second_day", "second_is_fresh"]
     score_key = [*day_key, "second_score"]
     following_days = F.explode(F.sequence("first_day", F.col("first_day") + within_days))
-    pause = F.col("second_sent") - F.col("first_sent")
-    # A few events can make many pairs, so their size is no guide to the number of tasks.
-    return (
-        first.repartition(shuffle_partitions(events.sparkSession), "first_event")
-        .withColumn("second_day", following_days)
-        .join(second.select(*score_key).distinct(), day_key)
-        .where("first_score != second_score")
-        .join(second, score_key)
-        .where(pause.between(1, within_days * DAY))
+    unreported = F.expr("explode(if(first_is_fresh, array(true, false), array(true)))")
+    seeking = first.withColumn("second_day", following_days).withColumn(
+        "second_is_fresh", unreported
     )
+    other_scores = spread_join(seeking, second.select(*score_key).distinct(), day_key)
+    other_scores = scratch.keep(other_scores.where("first_score != second_score"))
+    pause = F.col("second_sent") - F.col("first_sent")
+    return spread_join(other_scores, second, score_key).where(pause.between(1, within_days * DAY))

@@ -2,35 +2,30 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cartilha.errors import LateEventError
 from cartilha.functions.clock import micros
 from cartilha.functions.indicators import gap, risk_flag, target_for
 from cartilha.operators.frames import having, stack
 from cartilha.operators.joins import lookup
-from cartilha.operators.ordered import latest_rows, running_totals
+from cartilha.operators.ordered import running_totals
 from cartilha.operators.tallies import OUTCOME, add_tallies, published_rate
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import EVENT_FIELDS, EVENT_STUDENT, SEND_ORDER, STUDENT_RENAMES
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
-from cartilha.streaming.sinks import (
-    Batch,
-    KeyedTable,
-    current_rows,
-    drain,
-    keep_current,
-    stored_rows,
-)
+from cartilha.streaming.live_tables import LiveTable
+from cartilha.streaming.sinks import Batch, KeyedTable, drain, stored_rows
 
 _MUNICIPALITY = ("ano", "id_municipio")
 
 ALERTS = "gold/alertas_risco"
-LATEST_RESULTS = KeyedTable("silver/resultado_atual", EVENT_STUDENT)
-SCORECARD = KeyedTable("gold/painel_municipio", _MUNICIPALITY)
-_COUNTED_RESULTS = KeyedTable("state/resultados_contados", ("ano", "id_aluno"))
+LATEST_RESULTS = LiveTable("silver/resultado_atual", EVENT_STUDENT)
+SCORECARD = LiveTable("gold/painel_municipio", _MUNICIPALITY)
+COUNTED_RESULTS = LiveTable("state/resultados_contados", ("ano", "id_aluno"))
+_ALERT_QUEUE = "state/fila_alertas"
 _RUNNING_TOTALS = KeyedTable("state/totais_municipio", _MUNICIPALITY)
-KEYED_TABLES = (LATEST_RESULTS, SCORECARD, _COUNTED_RESULTS, _RUNNING_TOTALS)
+KEYED_TABLES = (_RUNNING_TOTALS,)
 
 _SCORECARD_SCHEMA = (
     "ano int, id_municipio bigint, students bigint, "
@@ -44,8 +39,12 @@ _ALERT_SCHEMA = (
 def track_latest_results(events: DataFrame, lake: Lake) -> DataFrame:
     """Keep each student's last sent event of a year, and how many deliveries there were."""
     identified = having(events, *EVENT_STUDENT).select(*EVENT_FIELDS, "id_evento", "ts_envio")
-    latest = latest_rows(identified, EVENT_STUDENT, SEND_ORDER, deliveries=F.count("*"))
-    return keep_current(latest, lake, LATEST_RESULTS)
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        LATEST_RESULTS.keep_latest(batch, rows, SEND_ORDER)
+
+    drain(identified, lake, LATEST_RESULTS.name, update)
+    return LATEST_RESULTS.read(lake, f"{identified.schema.toDDL()}, deliveries bigint")
 
 
 def track_scorecard(
@@ -56,17 +55,10 @@ def track_scorecard(
     A batch withdraws what its students counted for before and adds what they count for now, so it
     rewrites only the municipalities that they left or are in.
     """
-    student = _COUNTED_RESULTS.keys
     results = having(events, "id_aluno").withColumnsRenamed(STUDENT_RENAMES)
     results = results.where(F.col("ano").isin(*programme.stream_years))
-    latest = latest_rows(
-        results.select(*student, "id_municipio", OUTCOME, *SEND_ORDER), student, SEND_ORDER
-    )
-
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        tallies = {"students": F.lit(sign), "outcome_sum": sign * F.col(OUTCOME)}
-        return having(rows, "id_municipio", OUTCOME).withColumns(tallies)
-
+    results = results.select(*COUNTED_RESULTS.keys, "id_municipio", OUTCOME, *SEND_ORDER)
+    tallies = {"students": F.col("sign"), "outcome_sum": F.col("sign") * F.col(OUTCOME)}
     rate = published_rate()
     target = target_for(F.col("ano"), programme.target_years)
     indicators = {
@@ -76,22 +68,19 @@ def track_scorecard(
         "flag_risco": risk_flag(rate, programme.risk_rate),
     }
 
+    def rescore(stored: DataFrame, change: DataFrame) -> DataFrame:
+        totals = add_tallies(stack([stored, change]), *_MUNICIPALITY).where("students > 0")
+        scored = totals.join(targets, "id_municipio", "left").withColumns(indicators)
+        return scored.select(*totals.columns, *indicators)
+
     def update(rows: DataFrame, batch: Batch) -> None:
-        with Scratch(lake.spark) as scratch:
-            now = scratch.keep(rows)
-            before = batch.previous(_COUNTED_RESULTS, now)
-            change = scratch.keep(
-                add_tallies(stack([counted(now, 1), counted(before, -1)]), *_MUNICIPALITY)
-            )
-            totals = add_tallies(stack([change, batch.previous(SCORECARD, change)]), *_MUNICIPALITY)
-            scored = totals.join(targets, "id_municipio", "left").withColumns(indicators)
-            batch.upsert(SCORECARD, scored.select(*totals.columns, *indicators))
-            batch.upsert(_COUNTED_RESULTS, now)
+        changed = having(
+            COUNTED_RESULTS.keep_latest(batch, rows, SEND_ORDER), "id_municipio", OUTCOME
+        )
+        SCORECARD.update(batch, add_tallies(changed.withColumns(tallies), *_MUNICIPALITY), rescore)
 
-    drain(latest.drop(*SEND_ORDER), lake, SCORECARD.name, update, "update")
-    return current_rows(
-        lake, SCORECARD, StructType.fromDDL(_SCORECARD_SCHEMA)
-    ).where("students > 0")
+    drain(results, lake, SCORECARD.name, update)
+    return SCORECARD.read(lake, _SCORECARD_SCHEMA)
 
 
 def raise_risk_alerts(
@@ -99,9 +88,12 @@ def raise_risk_alerts(
 ) -> DataFrame:
     """Append an alert for each event that takes a municipality's running rate into or out of risk.
 
-    Events count in order of arrival. A batch may be in any order, but later batches must hold later
-    arrivals, as they do when the consumer stamps them. A stateful Python function would go through
-    a capital's events in one task; running totals on top of the stored ones spread them out.
+    Events count in order of arrival. A run first queues its whole backlog, in whatever batches and
+    order it comes, and then evaluates the queue at once. An alert cannot be taken back, so a run
+    raises `LateEventError` if an event arrived before one of its municipality that has counted.
+
+    A stateful Python function would go through a capital's events in one task; running totals on
+    top of the stored ones spread them out.
     """
     counting = (
         having(events.withColumnsRenamed(STUDENT_RENAMES), *_MUNICIPALITY)
@@ -109,6 +101,7 @@ def raise_risk_alerts(
         .select("id_evento", *_MUNICIPALITY, OUTCOME, micros(F.col("ts_chegada")).alias("arrived"))
     )
     amounts = {"events": F.lit(1), "literate": F.col(OUTCOME)}
+    arrival = F.struct("arrived", "id_evento")
 
     def is_at_risk(count: Column, literate: Column) -> Column:
         return (count >= fewest_events) & (100 * literate < programme.risk_rate * count)
@@ -118,13 +111,20 @@ def raise_risk_alerts(
     alert = F.when(after, "entered").otherwise("recovered").alias("alert")
 
     def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_MUNICIPALITY).agg(*[F.sum(name).alias(name) for name in amounts])
+        sums = [F.sum(name).alias(name) for name in amounts]
+        return rows.groupBy(*_MUNICIPALITY).agg(*sums, F.max("last_counted").alias("last_counted"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
         with Scratch(lake.spark) as scratch:
             rows = scratch.keep(rows)
-            added = totals(rows.withColumns(amounts))
+            added = totals(rows.withColumns(amounts | {"last_counted": arrival}))
             opening = scratch.keep(batch.previous(_RUNNING_TOTALS, added))
+            late = lookup(rows, opening, _MUNICIPALITY).where(arrival < F.col("last_counted"))
+            if event := late.first():
+                raise LateEventError(
+                    f"event {event.id_evento} arrived before event {event.last_counted.id_evento}, "
+                    "which an earlier run has counted"
+                )
             in_batch = running_totals(rows, _MUNICIPALITY, ["arrived", "id_evento"], **amounts)
             overall = lookup(in_batch, opening, _MUNICIPALITY).withColumns(
                 {name: F.coalesce(name, F.lit(0)) + F.col(f"{name}_through") for name in amounts}
@@ -133,5 +133,8 @@ def raise_risk_alerts(
             batch.append(ALERTS, turning.select("id_evento", *_MUNICIPALITY, alert, *amounts))
             batch.upsert(_RUNNING_TOTALS, totals(stack([opening, added])))
 
-    drain(counting, lake, ALERTS, update)
+    drain(counting, lake, _ALERT_QUEUE, lambda rows, batch: batch.append(_ALERT_QUEUE, rows))
+    if lake.has(_ALERT_QUEUE):
+        queue = lake.spark.readStream.schema(counting.schema).parquet(lake.path(_ALERT_QUEUE))
+        drain(queue, lake, ALERTS, update)
     return stored_rows(lake, ALERTS, _ALERT_SCHEMA)

@@ -22,10 +22,12 @@ DEFINED = [name for name in catalog.STREAM_JOBS if has_definition(name)]
 
 def forget_last_commit(lake_root):
     """Leave a checkpoint as a stop between a batch's last write and its commit would."""
-    [commits] = Path(lake_root, "_checkpoints").glob("*/*/commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink()
+    checkpoints = list(Path(lake_root, "_checkpoints").glob("*/*/commits"))
+    assert checkpoints
+    for commits in checkpoints:
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink()
 
 
 @pytest.mark.parametrize("name", DEFINED)
