@@ -48,6 +48,11 @@ def national_target_tracking(
     )
 
 
+def network_pools(programme: Programme) -> dict[str, tuple[str, ...]]:
+    """The subtotals of the rollup, and the networks that each one pools."""
+    return {PUBLIC: programme.public_networks, "Total": inputs.RATED_NETWORKS}
+
+
 def indicator_rollup(
     spark: SparkSession, source: Source, programme: Programme = DEFAULT
 ) -> DataFrame:
@@ -56,10 +61,9 @@ def indicator_rollup(
     The nine combinations of level and subtotal multiply municipal tallies, not students.
     """
     students = having(inputs.rated_students(spark, source, programme), "sigla_uf", "id_municipio")
-    pools = {PUBLIC: programme.public_networks, "Total": inputs.RATED_NETWORKS}
     keys = ["ano", "rede", "sigla_uf", "id_municipio"]
     totals = (
-        with_pools(tally(students, *keys), pools)
+        with_pools(tally(students, *keys), network_pools(programme))
         .groupingSets([keys[:2], keys[:3], keys], *keys)
         .agg(*[F.sum(name).alias(name) for name in TALLIES])
     )

@@ -1,10 +1,11 @@
 """Exact descriptions of the score distribution."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartilha.functions.numeric import add_up, clamp, percent
+from cartilha.functions.numeric import add_up, clamp, percent, square
 from cartilha.operators.frames import having
+from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import exact_percentiles, running_totals
 from cartilha.operators.tallies import SCORE
 from cartilha.plans.inputs import Source, scored_students
@@ -66,26 +67,44 @@ def cutoff_bunching(
     source: Source,
     width: float = 5.0,
     critical_z: float = 3.0,
+    least_excess: float = 0.05,
     programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Per municipality, the scores within `width` points below and above the cutoff.
 
-    Honest marking puts about as many on either side of so narrow a band. An excess above it of more
-    than `critical_z` standard deviations suggests that near misses were marked up.
+    Where the distribution slopes, honest marking puts more scores on one side. The slope is taken
+    from the next three widths on either side, and gives the number that is `expected_above`. An
+    excess of over `critical_z` standard deviations, and of over `least_excess` of the expected
+    number, suggests that near misses were marked up.
     """
     margin = F.col(SCORE) - programme.cutoff
+    bands = {
+        "far_below": (-4, -1), "just_below": (-1, 0), "just_above": (0, 1), "far_above": (1, 4)
+    }
+
+    def within(low: int, high: int) -> Column:
+        return (margin >= low * width) & (margin < high * width)
+
     students = having(scored_students(spark, source, programme), "id_municipio")
-    below, above = F.count_if(margin < 0), F.count_if(margin >= 0)
-    z = (above - below) / F.sqrt(F.count("*"))
-    return (
-        students.where((margin >= -width) & (margin < width))
+    counts = (
+        students.where(within(-4, 4))
         .groupBy("ano", "id_municipio")
-        .agg(
-            below.alias("just_below"),
-            above.alias("just_above"),
-            z.alias("z"),
-            (z > critical_z).alias("suspect"),
-        )
+        .agg(*[F.count_if(within(*band)).alias(name) for name, band in bands.items()])
+    )
+    # The middles of the outer bands are five times as far apart as those of the inner ones.
+    far_below, far_above, reach = F.col("far_below") + 0.5, F.col("far_above") + 0.5, 5
+    share = 1 / (1 + F.pow(far_below / far_above, 1 / reach))
+    near = F.col("just_below") + F.col("just_above")
+    excess, variance = F.col("just_above") - near * share, near * share * (1 - share)
+    z = excess / F.sqrt(variance + square(variance / reach) * (1 / far_below + 1 / far_above))
+    return counts.where(near > 0).select(
+        "ano",
+        "id_municipio",
+        "just_below",
+        "just_above",
+        (near * share).alias("expected_above"),
+        z.alias("z"),
+        ((z > critical_z) & (excess > least_excess * near * share)).alias("suspect"),
     )
 
 
@@ -96,20 +115,30 @@ def municipal_score_percentiles(
     keys = ["ano", "id_municipio"]
     students = having(scored_students(spark, source, programme), "id_municipio")
     shares = {f"p{point}": point / 100 for point in (10, 25, 50, 75, 90)}
-    percentiles = exact_percentiles(materialize(students.select(*keys, SCORE)), keys, SCORE, shares)
+    histogram = materialize(students.groupBy(*keys, SCORE).count())
+    percentiles = exact_percentiles(histogram, keys, SCORE, shares, weight="count")
     return percentiles.withColumnRenamed("row_count", "students")
 
 
 def student_percentile_rank(
     spark: SparkSession, source: Source, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """For every student, the percentage of the country and the municipality scoring no higher."""
-    students = scored_students(spark, source, programme).select(
-        "id_aluno", "ano", "id_municipio", F.col(SCORE).alias("score")
+    """For every student, the percentage of the country and the municipality scoring no higher.
+
+    The students are stored once. The national figure comes from each year's counts per score.
+    """
+    students = materialize(
+        scored_students(spark, source, programme).select(
+            "id_aluno", "ano", "id_municipio", F.col(SCORE).alias("score")
+        )
     )
     share = percent(F.col("peers_through"), F.col("peers_total"))
-    for scope, keys in (("national", ["ano"]), ("municipal", ["ano", "id_municipio"])):
-        placed = running_totals(materialize(students), keys, ["score"], peers=F.lit(1))
-        rank = F.when(F.isnotnull(keys[-1]), share).alias(f"{scope}_percentile")
-        students = placed.select(*students.columns, rank)
-    return students
+    histogram = materialize(students.groupBy("ano", "score").count())
+    national = running_totals(histogram, ["ano"], ["score"], peers=F.col("count"))
+    national = national.select("ano", "score", share.alias("national_percentile"))
+    placed = running_totals(students, ["ano", "id_municipio"], ["score"], peers=F.lit(1))
+    return lookup(placed, national, ["ano", "score"]).select(
+        *students.columns,
+        "national_percentile",
+        F.when(F.isnotnull("id_municipio"), share).alias("municipal_percentile"),
+    )

@@ -8,7 +8,7 @@ from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import exact_percentiles, percentile, running_totals
 from cartilha.operators.tallies import OUTCOME, SCORE, exact_rate, mean_score, tally
-from cartilha.plans.inputs import Source, public_students, rated_students, scored_students
+from cartilha.plans.inputs import Source, public_students, published_students, scored_students
 from cartilha.plans.scorecards import RATE, STATE_KEY, member_rates, student_cells
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import MUNICIPAL, STATE_RUN
@@ -56,7 +56,7 @@ def spread_extremes(
 
     A spread between two municipalities of a handful of students is noise. Ties go to the lower id.
     """
-    members = member_rates(materialize(student_cells(rated_students(spark, source, programme))))
+    members = member_rates(materialize(student_cells(published_students(spark, source, programme))))
     member = [
         "id_municipio", F.col(RATE).alias("rate"), F.col("total_alunos_avaliados").alias("students")
     ]

@@ -1,4 +1,4 @@
-WITH pupils AS $rated_students,
+WITH pupils AS $published_students,
 members AS (
     SELECT *, unnest(['best', 'worst']) AS extreme
     FROM (SELECT DISTINCT ano, sigla_uf, id_municipio, rede FROM pupils WHERE sigla_uf IS NOT NULL)

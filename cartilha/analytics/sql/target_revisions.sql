@@ -5,8 +5,10 @@ WITH versions AS (
     WHERE id_municipio IS NOT NULL AND rede IS NOT NULL
     GROUP BY ALL
 )
-SELECT versions.*, round_even((new_target - old_target) * 100, 0) / 100 + 0.0 AS change,
+SELECT versions.*,
+       CASE WHEN old_target IS NULL THEN 'new' WHEN new_target IS NULL THEN 'withdrawn' ELSE 'changed' END AS status,
+       round_even((new_target - old_target) * 100, 0) / 100 + 0.0 AS change,
        CASE WHEN target_year = 2024 THEN (rate_2024 >= old_target) != (rate_2024 >= new_target) END
            AS changes_verdict
 FROM versions LEFT JOIN $unit_counts USING (id_municipio, rede)
-WHERE old_target != new_target
+WHERE old_target IS DISTINCT FROM new_target

@@ -17,7 +17,7 @@ from cartilha.plans import inputs
 from cartilha.plans.inputs import Source
 from cartilha.plans.scorecards import UNIT_KEY
 from cartilha.programme import DEFAULT, Programme
-from cartilha.schemas import MUNICIPAL_TARGETS, PUBLIC, STATE_TARGETS, STUDENTS, target_column
+from cartilha.schemas import MUNICIPAL_TARGETS, PUBLIC, STATE_TARGETS, target_column
 from cartilha.sources.scratch import materialize
 
 _PLACE = ("sigla_uf", "id_municipio")
@@ -142,10 +142,10 @@ def equalization_floor(
 def target_revisions(
     spark: SparkSession, source: Source, programme: Programme = DEFAULT
 ) -> DataFrame:
-    """The municipal targets that the edition in force changed, and whether that changed a verdict.
+    """The municipal targets that the edition in force has `changed`, made `new` or `withdrawn`.
 
-    `changes_verdict` is known for the current year's target of a unit with students: it is true
-    if the unit's rate reaches one of the two versions but not the other.
+    `changes_verdict` is known for the current year's changed target of a unit with students: it is
+    true if the unit's rate reaches one of the two versions but not the other.
     """
 
     def version(edition: int, name: str) -> DataFrame:
@@ -154,23 +154,35 @@ def target_revisions(
         path = F.array(*map(target_column, programme.target_years))
         return wide.select(*UNIT_KEY, path.alias(name))
 
-    students = inputs.clean_rows(spark, source, STUDENTS, [programme.current_year])
+    students = inputs.counted_students(
+        spark, source, [programme.current_year], inputs.RATED_NETWORKS
+    )
     rates = tally(students, *UNIT_KEY).select(*UNIT_KEY, published_rate().alias("rate"))
     units = (
         version(programme.target_edition - 1, "old_target")
-        .join(version(programme.target_edition, "new_target"), list(UNIT_KEY))
+        .join(version(programme.target_edition, "new_target"), list(UNIT_KEY), "full")
         .join(rates, list(UNIT_KEY), "left")
     )
 
-    years = F.lit(list(programme.target_years)).alias("target_year")
     old, new, rate = F.col("old_target"), F.col("new_target"), F.col("rate")
+    versions = [
+        F.struct(
+            F.lit(year).alias("target_year"),
+            old[at].alias("old_target"),
+            new[at].alias("new_target"),
+        )
+        for at, year in enumerate(programme.target_years)
+    ]
+    status = F.when(old.isNull(), "new").when(new.isNull(), "withdrawn").otherwise("changed")
     changes_verdict = F.when(
         F.col("target_year") == programme.current_year, (rate >= old) != (rate >= new)
     )
     return (
-        units.select(*UNIT_KEY, rate, F.inline(F.arrays_zip(years, old, new)))
-        .where(old != new)
-        .withColumns({"change": gap(new, old), "changes_verdict": changes_verdict})
+        units.select(*UNIT_KEY, rate, F.inline(F.array(*versions)))
+        .where(~old.eqNullSafe(new))
+        .withColumns(
+            {"status": status, "change": gap(new, old), "changes_verdict": changes_verdict}
+        )
         .drop("rate")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartilha.analytics import (
     dashboards,
+    disclosure,
     distributions,
     inequality,
     progress,
@@ -13,8 +14,8 @@ from cartilha.analytics import (
     sketches,
     targets,
 )
-from cartilha.models import classifiers, forecast, grouping, outlook, regression, schools
-from cartilha.plans import bronze, extra_sittings, gold
+from cartilha.models import backtest, classifiers, forecast, grouping, outlook, regression, schools
+from cartilha.plans import bronze, extra_sittings, gold, history
 from cartilha.quality import duplicates, gates, profiles, reconciliation
 from cartilha.streaming import jobs
 
@@ -44,6 +45,7 @@ REPORTS = _by_name(
     dashboards.indicator_rollup,
     dashboards.school_scorecard,
     dashboards.participation_rates,
+    disclosure.small_cell_suppression,
     progress.risk_transitions,
     progress.significant_changes,
     progress.batch_stream_series,
@@ -74,6 +76,7 @@ REPORTS = _by_name(
     regression.rate_model_cross_validation,
     forecast.rate_forecast_holdout,
     forecast.rate_factor_contributions,
+    backtest.forecast_backtest,
     classifiers.risk_classifier,
     classifiers.student_literacy_model,
     grouping.vulnerability_clusters,
@@ -88,6 +91,7 @@ DELIVERY_JOBS = _by_name(
     extra_sittings.student_file_report,
     extra_sittings.student_file_schemas,
     bronze.stacked_student_deliveries,
+    history.student_result_history,
     reconciliation.delivery_diff,
     gates.missing_outcome_gate,
     gates.join_guard,
@@ -96,6 +100,7 @@ DELIVERY_JOBS = _by_name(
 STREAM_JOBS = _by_name(
     jobs.bronze_stream_ingest,
     jobs.decode_event_messages,
+    jobs.stream_full_run,
     jobs.stream_deduplicate,
     jobs.stream_validate_events,
     jobs.stream_into_silver,

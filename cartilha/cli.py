@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha import catalog
 from cartilha.errors import LakeError
-from cartilha.plans import batch, bronze, corrections, gold, silver
+from cartilha.plans import batch, bronze, corrections, gold, migration, silver
 from cartilha.plans.inputs import EVENT_TABLE, Source
 from cartilha.programme import DEFAULT, Programme
 from cartilha.quality import duplicates
@@ -54,6 +54,10 @@ class Commands:
         land(self.lake, self.options.input, self.years)
         return [inventory(self.lake, ["bronze"]).drop("null_cells", "students")]
 
+    def migrate(self) -> list[DataFrame]:
+        """Take over the bronze layer of a lake that was written with pandas."""
+        return [migration.migrate_bronze(Lake(self.spark, self.options.input), self.lake)]
+
     def clean(self) -> list[DataFrame]:
         """Clean bronze into silver."""
         options = self.options
@@ -76,7 +80,7 @@ class Commands:
 
     def inventory(self) -> list[DataFrame]:
         """Count what every table and year of the lake holds."""
-        return [inventory(self.lake).drop("null_cells")]
+        return self._deliver(inventory(self.lake).drop("null_cells"))
 
     def members(self) -> list[DataFrame]:
         """List each state's municipalities from the students' CSV delivery."""
@@ -97,7 +101,8 @@ class Commands:
 
     def report(self) -> list[DataFrame]:
         """Compute a report from a lake or from a folder of extracts."""
-        return self._call(catalog.REPORTS[self.options.name], self.options.input or self.lake, None)
+        source = self.options.input or self.lake
+        return self._call(catalog.REPORTS[self.options.name], source, self.lake.root)
 
     def delivery(self) -> list[DataFrame]:
         """Examine or load a side delivery."""
@@ -112,7 +117,7 @@ class Commands:
         )
 
     def _call(
-        self, job: Callable[..., DataFrame], source: Source, lake_root: str | None
+        self, job: Callable[..., DataFrame], source: Source, lake_root: str
     ) -> list[DataFrame]:
         offered = {"lake_root": lake_root, "programme": self.programme}
         taken = {
@@ -165,11 +170,12 @@ _OPTIONS = {
 _COMMANDS = {
     "run": ("input", "lake", "years", "lenient", "cluster", "run-id"),
     "ingest": ("input", "lake", "years", "parquet"),
+    "migrate": ("input", "lake"),
     "clean": ("lake", "years", "lenient", "cluster"),
     "integrate": ("lake", "years", "lenient"),
     "gold": ("lake", "years", "guard"),
     "audit": ("lake", "years"),
-    "inventory": ("lake",),
+    "inventory": ("lake", "output"),
     "members": ("input", "output"),
     "correct": ("input", "lake", "years", "recount", "output"),
     "compact": ("lake",),
@@ -190,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--programme", type=_programme_file, default=DEFAULT, help="JSON file of programme settings"
     )
+    parser.add_argument("--rows", type=int, default=100, help="the most rows to print of a table")
     parser.set_defaults(lake=None, years=None)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, options in _COMMANDS.items():
@@ -225,7 +232,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or start_session(f"cartilha {options.command}")
     try:
         for table in getattr(Commands(spark, options), options.command)():
-            table.show(40, truncate=60)
+            table.show(options.rows, truncate=60)
     except LakeError as refusal:
         print(f"cartilha {options.command}: {refusal}", file=sys.stderr)
         return 1

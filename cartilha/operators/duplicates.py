@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numeric import sum_or_zero
-from cartilha.functions.text import named
+from cartilha.operators.joins import lookup
 
 
 def count_duplicates(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row with the size of `frame` and its surplus copies of whole rows and of keys."""
-    by_row = frame.groupBy(*map(named, frame.columns)).agg(F.count("*").alias("_copies"))
-    by_key = by_row.groupBy(*key).agg(
-        F.sum("_copies").alias("rows"), F.count("*").alias("variants")
+    """One row with the size of `frame` and its surplus copies of whole rows and of keys.
+
+    Keys are counted first, and whole rows are compared only where a key repeats.
+    """
+    by_key = frame.groupBy(*key).agg(F.count("*").alias("_rows"))
+    variants = lookup(frame, by_key.where("_rows > 1"), key, "semi").distinct()
+    shares = by_key.selectExpr("_rows AS rows", "1 AS keys", "int(_rows = 1) AS variants").union(
+        variants.selectExpr("0", "0", "1")
     )
     row_count = sum_or_zero("rows")
-    return by_key.agg(
+    return shares.agg(
         row_count.alias("row_count"),
         (row_count - sum_or_zero("variants")).alias("duplicate_rows"),
-        (row_count - F.count("*")).alias("duplicate_keys"),
+        (row_count - sum_or_zero("keys")).alias("duplicate_keys"),
     )
 
 

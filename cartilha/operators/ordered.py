@@ -95,12 +95,20 @@ def percentile(value: str, counted: str, share: float) -> Column:
 
 
 def exact_percentiles(
-    frame: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Each group's `row_count` and the named percentiles of a stored frame's non-null `value`."""
-    counted = running_totals(frame.select(*keys, value), keys, [value], rows=F.lit(1))
+    """Each group's `row_count` and the named percentiles of a stored frame's non-null `value`.
+
+    `weight` names a column that says for how many rows each one stands.
+    """
+    rows = frame.select(*keys, value, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+    counted = running_totals(rows, keys, [value], rows=F.col("_weight"))
     return counted.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
+        F.sum("_weight").alias("row_count"),
         *[percentile(value, "rows", share).alias(name) for name, share in shares.items()],
     )
 

@@ -4,7 +4,7 @@ Their order matters. Filters come first, so that an absent student's missing out
 Repeats collapse last, so that rows which differ only in an unknown network code become one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +58,19 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
     return collapse_and_decode(_with_whole_outcome(rows), schemas.STUDENT_NETWORKS)
 
 
+def is_counted(networks: Sequence[str], needed: Sequence[str] = ()) -> Column:
+    """Whether a raw student of `networks` was tested and has a value in the `needed` columns."""
+    codes = [code for code, label in schemas.STUDENT_NETWORKS.items() if label in networks]
+    has_values = " AND ".join(f"{name} IS NOT NULL" for name in (OUTCOME, *needed))
+    return F.col("tp_dependencia").isin(codes) & sat_the_test() & F.expr(has_values)
+
+
+def counted(raw: DataFrame, networks: Sequence[str], needed: Sequence[str] = ()) -> DataFrame:
+    """The distinct students that `is_counted`, under silver names but with their raw outcome."""
+    rows = lowercase_columns(raw).where(is_counted(networks, needed)).distinct()
+    return with_network_labels(rows.withColumnsRenamed(schemas.STUDENT_RENAMES))
+
+
 def with_network_labels(
     rows: DataFrame, networks: Mapping[int, str] = schemas.STUDENT_NETWORKS
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Late and corrected student results.
 
 A correction replaces every stored row of its student and year. Corrections carry a receipt number
-`id_reenvio` and a time `ts_reenvio` besides the student columns that they have. Receipts are
-not stored, so a run should be given all corrections so far, not only the new ones.
+`id_reenvio` and a time `ts_reenvio` besides the student columns that they have. The winning
+corrections are kept with their receipts, so an older one that a later run brings changes nothing.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.numeric import percent, sum_or_zero
-from cartilha.operators.frames import having, stack, stack_labelled
+from cartilha.operators.frames import having, nan_to_null, stack, stack_labelled
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import latest_rows
 from cartilha.operators.tallies import exact_rate, tally
 from cartilha.plans import bronze, cleaning
-from cartilha.plans.inputs import raw_rows
+from cartilha.plans.inputs import RATED_NETWORKS, raw_rows
 from cartilha.plans.silver import MUNICIPAL_KEY
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import STUDENTS
@@ -25,6 +25,7 @@ from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch, materialize
 
 EXTRACT = "alunos_reenvio"
+APPLIED = "state/reenvios_aplicados"
 MUNICIPAL_COUNTS = "gold/contagens_municipio"
 
 _STUDENT_KEY = ("id_aluno", STUDENTS.year_column)
@@ -32,10 +33,13 @@ _RECEIPT = ("ts_reenvio", "id_reenvio")
 _RAW_GROUP = (STUDENTS.year_column, "co_municipio", "tp_dependencia")
 
 
-def winning_corrections(corrections: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Each identified student's last received correction for one of `years`."""
+def winning_corrections(lake: Lake, corrections: DataFrame, years: Sequence[int]) -> DataFrame:
+    """For each student that `corrections` name in `years`, the last received now or ever before."""
     usable = having(corrections, "id_aluno").where(F.col(STUDENTS.year_column).isin(*years))
-    return latest_rows(usable, _STUDENT_KEY, _RECEIPT).drop(*_RECEIPT)
+    earlier = lookup(
+        _applied(lake, usable, years), usable.select(*_STUDENT_KEY).distinct(), _STUDENT_KEY, "semi"
+    )
+    return latest_rows(stack([usable, earlier]), _STUDENT_KEY, _RECEIPT)
 
 
 def merge(students: DataFrame, winners: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def upsert_students(lake: Lake, corrections: DataFrame, years: Sequence[int]) ->
     """
     lake.recover(STUDENTS.bronze)
     with Scratch(lake.spark) as scratch:
-        winners = scratch.keep(winning_corrections(corrections, years))
+        winners = scratch.keep(winning_corrections(lake, corrections, years))
         touched = _years_in(winners, STUDENTS.year_column)
         students = lake.read_years(STUDENTS.bronze, touched or years)
 
@@ -60,15 +64,17 @@ def upsert_students(lake: Lake, corrections: DataFrame, years: Sequence[int]) ->
         action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action")
         actions = materialize(stack([keys, known]).groupBy(*_STUDENT_KEY).agg(action))
         if touched:
-            lake.rewrite_years(
-                STUDENTS.bronze, merge(students, winners), touched, STUDENTS.year_column
-            )
+            applied = merge(_applied(lake, winners, touched), winners)
+            lake.rewrite_years(APPLIED, applied, touched, STUDENTS.year_column)
+            merged = merge(students, winners.drop(*_RECEIPT))
+            lake.rewrite_years(STUDENTS.bronze, merged, touched, STUDENTS.year_column)
     return actions
 
 
 def municipal_counts(students: DataFrame) -> DataFrame:
     """Tested and literate students among raw rows, per year, municipality and network."""
-    counts = tally(having(cleaning.clean(students, STUDENTS), *MUNICIPAL_KEY), *MUNICIPAL_KEY)
+    tested = cleaning.counted(nan_to_null(students), RATED_NETWORKS)
+    counts = tally(having(tested, *MUNICIPAL_KEY), *MUNICIPAL_KEY)
     return counts.select(*MUNICIPAL_KEY, "students", "literate", exact_rate().alias("rate"))
 
 
@@ -82,7 +88,7 @@ def refresh_counts(
     """
     lake.recover(MUNICIPAL_COUNTS)
     with Scratch(lake.spark) as scratch:
-        winners = scratch.keep(winning_corrections(corrections, years))
+        winners = scratch.keep(winning_corrections(lake, corrections, years).drop(*_RECEIPT))
         displaced = lookup(students, winners.select(*_STUDENT_KEY), _STUDENT_KEY, "semi")
         movers = stack([displaced, winners]).select(*_RAW_GROUP)
         affected = scratch.keep(having(movers, *_RAW_GROUP).distinct())
@@ -142,6 +148,13 @@ def corrected_counts(
     return refresh_counts(lake, students, read_extract(spark, folder, EXTRACT), programme.years)
 
 
+def _applied(lake: Lake, like: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The stored winners of `years`; no rows, with the columns of `like`, if there are none yet."""
+    lake.recover(APPLIED)
+    stored = [year for year in lake.years(APPLIED) if year in years]
+    return lake.read_years(APPLIED, stored) if stored else like.limit(0)
+
+
 def _changed_groups(before: DataFrame, after: DataFrame) -> DataFrame:
     counts = [
         sum_or_zero(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}")

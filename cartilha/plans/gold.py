@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.operators.frames import stack_labelled
 from cartilha.operators.tallies import tally
 from cartilha.plans import scorecards, silver
-from cartilha.plans.inputs import Source, clean_rows, rated_students
+from cartilha.plans.inputs import Source, clean_rows, published_students
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import (
     MUNICIPAL_RESULTS,
@@ -137,7 +137,7 @@ def gold_evolution(
     programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Store and return the comparison of both years for each municipality and network."""
-    cells = tally(rated_students(spark, source, programme), *silver.MUNICIPAL_KEY)
+    cells = tally(published_students(spark, source, programme), *silver.MUNICIPAL_KEY)
     rates = scorecards.metrics(cells, silver.MUNICIPAL_KEY)
     targets = clean_rows(spark, source, MUNICIPAL_TARGETS, [programme.target_edition])
     rows = scorecards.evolution(rates, targets, programme)
@@ -151,7 +151,7 @@ def gold_network(
     programme: Programme = DEFAULT,
 ) -> DataFrame:
     """Store and return the national comparison of school networks."""
-    cells = tally(rated_students(spark, source, programme), "ano", "rede")
+    cells = tally(published_students(spark, source, programme), "ano", "rede")
     rows = scorecards.network_scorecard(cells)
     return Lake.at(spark, lake_root).replace_years(NETWORKS, rows, programme.years)
 

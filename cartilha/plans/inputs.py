@@ -7,7 +7,7 @@ of repeated students.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha import schemas
@@ -32,13 +32,17 @@ def in_years(raw: DataFrame, table: Table, years: Sequence[int]) -> DataFrame:
 
 
 def raw_rows(
-    spark: SparkSession, source: Source, table: Table, years: Sequence[int] | None = None
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    years: Sequence[int] | None = None,
+    where: Column | str = "true",
 ) -> DataFrame:
-    """The uncleaned rows of `years`, or of any year."""
+    """The uncleaned rows of `years`, or of any year. `where` sees NaN as it is stored."""
     if isinstance(source, Lake):
         stored = source.read_years(table.bronze, years or source.years(table.bronze))
-        return nan_to_null(lowercase_columns(stored))
-    rows = read_extract(spark, source, table.name)
+        return nan_to_null(lowercase_columns(stored.where(where)))
+    rows = read_extract(spark, source, table.name, where)
     return in_years(rows, table, years) if years else rows
 
 
@@ -59,31 +63,63 @@ def clean_rows(
     return cleaning.clean(raw_rows(spark, source, table, years), table)
 
 
+def published_students(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:
+    """The silver students of known networks, from whom the gold tables are built."""
+    return having(clean_rows(spark, source, STUDENTS, programme.years), "rede")
+
+
+def counted_students(
+    spark: SparkSession,
+    source: Source,
+    years: Sequence[int],
+    networks: Sequence[str],
+    needed: Sequence[str] = (),
+) -> DataFrame:
+    """The distinct tested students of `networks` who have a value in the `needed` columns.
+
+    Reports take an outcome as it was delivered, so only 1 is literate. Silver cuts off fractions,
+    and therefore stands in for the raw rows only if the lake's years have none.
+    """
+    if isinstance(source, Lake) and not _has_fractional_outcomes(source, years):
+        students = source.read_years(STUDENTS.silver, years)
+        return having(students, OUTCOME, *needed).where(F.col("rede").isin(*networks))
+    condition = cleaning.is_counted(networks, needed)
+    return cleaning.counted(raw_rows(spark, source, STUDENTS, years, condition), networks, needed)
+
+
+def _has_fractional_outcomes(lake: Lake, years: Sequence[int]) -> bool:
+    if not set(years) <= set(lake.years(STUDENTS.bronze)):
+        return False
+    # The first two tests let the reader skip nearly every row group by its dictionary.
+    unusual = f"{OUTCOME} != 0 AND {OUTCOME} != 1 AND {OUTCOME} != rint({OUTCOME})"
+    return not lake.read_years(STUDENTS.bronze, years).where(unusual).isEmpty()
+
+
 def rated_students(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:
     """Tested students of the federal, state-run and municipal networks."""
-    students = clean_rows(spark, source, STUDENTS, programme.years)
-    return students.where(F.col("rede").isin(*RATED_NETWORKS))
+    return counted_students(spark, source, programme.years, RATED_NETWORKS)
 
 
 def public_students(
     spark: SparkSession, source: Source, programme: Programme, year: int | None = None
 ) -> DataFrame:
     """Tested students of the public network, of one `year` or of both."""
-    students = clean_rows(spark, source, STUDENTS, [year] if year else programme.years)
-    return students.where(F.col("rede").isin(*programme.public_networks))
+    years = [year] if year else programme.years
+    return counted_students(spark, source, years, programme.public_networks)
 
 
 def scored_students(
     spark: SparkSession, source: Source, programme: Programme, year: int | None = None
 ) -> DataFrame:
     """Those `public_students` who have a score."""
-    return having(public_students(spark, source, programme, year), SCORE)
+    years = [year] if year else programme.years
+    return counted_students(spark, source, years, programme.public_networks, [SCORE])
 
 
 def municipal_students(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:
     """The current year's tested students in the schools that a known municipality runs."""
-    students = clean_rows(spark, source, STUDENTS, [programme.current_year])
-    return having(students, "id_municipio").where(F.col("rede") == MUNICIPAL)
+    students = counted_students(spark, source, [programme.current_year], [MUNICIPAL])
+    return having(students, "id_municipio")
 
 
 def streamed_students(spark: SparkSession, source: Source, programme: Programme) -> DataFrame:

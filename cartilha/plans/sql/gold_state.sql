@@ -1,4 +1,4 @@
-WITH students AS (SELECT * FROM $rated_students WHERE sigla_uf IS NOT NULL),
+WITH students AS (SELECT * FROM $published_students WHERE sigla_uf IS NOT NULL),
 metrics AS (
     SELECT ano, sigla_uf, rede,
            round_even(avg(in_alfabetizado::DOUBLE) * 100 * 100, 0) / 100 AS taxa_real_calculada,

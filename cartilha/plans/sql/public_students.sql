@@ -1 +1 @@
-SELECT * FROM $silver_students WHERE rede IN ('Estadual', 'Municipal')
+SELECT * FROM $tested_students WHERE rede IN ('Estadual', 'Municipal')

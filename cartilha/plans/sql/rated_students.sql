@@ -1 +1 @@
-SELECT * FROM $silver_students WHERE rede IS NOT NULL
+SELECT * FROM $tested_students WHERE rede IS NOT NULL

@@ -1 +1 @@
-SELECT * FROM $enrolled_students WHERE in_presenca_lp = 1 AND in_alfabetizado IS NOT NULL
+SELECT DISTINCT * REPLACE (trunc(in_alfabetizado)::BIGINT AS in_alfabetizado) FROM $tested_students

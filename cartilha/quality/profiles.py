@@ -15,7 +15,15 @@ from cartilha.operators.frames import having, stack, stack_labelled
 from cartilha.operators.joins import lookup
 from cartilha.operators.tallies import OUTCOME, SCORE
 from cartilha.plans.cleaning import count_losses
-from cartilha.plans.inputs import Source, clean_rows, public_students, raw_events, raw_rows
+from cartilha.plans.inputs import (
+    Source,
+    clean_rows,
+    counted_students,
+    public_students,
+    raw_events,
+    raw_rows,
+    streamed_students,
+)
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import (
     MUNICIPAL,
@@ -87,17 +95,19 @@ def source_coverage_audit(
 ) -> DataFrame:
     """Municipal networks that lack students, an official result or a target in some year."""
 
-    def evidence(table: Table, name: str, *required: str) -> DataFrame:
-        rows = clean_rows(spark, source, table, programme.years).where(F.col("rede") == MUNICIPAL)
+    def municipal(table: Table) -> DataFrame:
+        return clean_rows(spark, source, table, programme.years).where(F.col("rede") == MUNICIPAL)
+
+    def evidence(rows: DataFrame, name: str, *required: str) -> DataFrame:
         return having(rows, "id_municipio", *required).select(
             "ano", "id_municipio", F.lit(1).alias(name)
         )
 
     found = stack(
         [
-            evidence(STUDENTS, "student"),
-            evidence(MUNICIPAL_RESULTS, "result", "taxa_alfabetizacao"),
-            evidence(MUNICIPAL_TARGETS, "target", target_column(programme.target_year)),
+            evidence(counted_students(spark, source, programme.years, [MUNICIPAL]), "student"),
+            evidence(municipal(MUNICIPAL_RESULTS), "result", "taxa_alfabetizacao"),
+            evidence(municipal(MUNICIPAL_TARGETS), "target", target_column(programme.target_year)),
         ]
     )
     coverage = found.groupBy("ano", "id_municipio").agg(
@@ -120,8 +130,9 @@ def reporting_completeness(
 ) -> DataFrame:
     """How much of each municipality has reported for each streamed year.
 
-    The public schools of the current year are expected to report, and `coverage` is the percentage
-    of their students whose school has. A live rate with low coverage says little.
+    The public schools of the current year are expected to report as many students as they tested
+    then. `coverage` is the percentage of that number for whom they have sent an outcome, and can
+    pass 100 where a cohort has grown. A live rate with low coverage says little.
     """
     students = having(
         public_students(spark, source, programme, programme.current_year),
@@ -130,18 +141,15 @@ def reporting_completeness(
     )
     expected = students.groupBy("id_municipio", "id_escola").count()
     expected = expected.withColumn("ano", F.explode(F.lit(list(programme.stream_years))))
-    senders = (
-        raw_events(spark, source)
-        .select(F.col("nu_ano_avaliacao").alias("ano"), "id_escola")
-        .distinct()
-    )
-    schools = lookup(expected, senders.withColumn("has_reported", F.lit(1)), ["ano", "id_escola"])
+    school = ["ano", "id_municipio", "id_escola"]
+    sent = streamed_students(spark, source, programme).groupBy(*school)
+    schools = lookup(expected, sent.agg(F.count("*").alias("reported")), school)
     return schools.groupBy("ano", "id_municipio").agg(
         F.count("*").alias("expected_schools"),
-        F.count("has_reported").alias("reporting_schools"),
-        percent(
-            sum_or_zero(F.col("has_reported") * F.col("count")), F.sum("count")
-        ).alias("coverage"),
+        F.count("reported").alias("reporting_schools"),
+        F.sum("count").alias("expected_students"),
+        sum_or_zero("reported").alias("reported_students"),
+        percent(sum_or_zero("reported"), F.sum("count")).alias("coverage"),
     )
 
 

@@ -1,10 +1,15 @@
 WITH expected AS (
-    SELECT unnest([2025, 2026]) AS ano, id_municipio, id_escola FROM $public_students s
+    SELECT unnest([2025, 2026]) AS ano, id_municipio, id_escola, count(*) AS students FROM $public_students s
     WHERE s.ano = 2024 AND id_municipio IS NOT NULL AND id_escola IS NOT NULL
+    GROUP BY id_municipio, id_escola
+),
+sent AS (
+    SELECT nu_ano_avaliacao AS ano, co_municipio AS id_municipio, id_escola, count(*) AS reported
+    FROM $stream_latest_result WHERE in_alfabetizado IS NOT NULL
+    GROUP BY ALL
 )
-SELECT ano, id_municipio, count(DISTINCT id_escola) AS expected_schools,
-       count(DISTINCT id_escola) FILTER (has_reported) AS reporting_schools,
-       100 * avg(has_reported::INT) AS coverage
-FROM (SELECT *, EXISTS (FROM eventos e WHERE e.id_escola = x.id_escola AND nu_ano_avaliacao = ano) AS has_reported
-      FROM expected x)
+SELECT ano, id_municipio, count(*) AS expected_schools, count(reported) AS reporting_schools,
+       sum(students)::BIGINT AS expected_students, coalesce(sum(reported), 0)::BIGINT AS reported_students,
+       100 * reported_students / expected_students AS coverage
+FROM expected LEFT JOIN sent USING (ano, id_municipio, id_escola)
 GROUP BY ano, id_municipio

@@ -1,6 +1,6 @@
 SELECT ano, id_municipio, coalesce(n, 0) AS students,
        coalesce(published, false) AS has_result, coalesce(agreed, false) AS has_target
-FROM (SELECT ano, id_municipio, count(*) AS n FROM $silver_students WHERE rede = 'Municipal' GROUP BY ALL)
+FROM (SELECT ano, id_municipio, count(*) AS n FROM $tested_students WHERE rede = 'Municipal' GROUP BY ALL)
 FULL JOIN (SELECT DISTINCT ano, id_municipio, true AS published FROM $silver_municipal_results
            WHERE rede = 'Municipal' AND taxa_alfabetizacao IS NOT NULL) USING (ano, id_municipio)
 FULL JOIN (SELECT DISTINCT ano, id_municipio, true AS agreed FROM $silver_municipal_targets

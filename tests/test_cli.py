@@ -7,7 +7,7 @@ import pytest
 from cartilha.cli import main
 from cartilha.plans import corrections, gold
 from tests.builders import correction, event, student, write_deliveries, write_extracts
-from tests.support import assert_rows
+from tests.support import assert_rows, parquet_files
 
 STUDENTS = [student(1, 700.0, 2023), student(1), student(2, None)]
 
@@ -15,8 +15,11 @@ STUDENTS = [student(1, 700.0, 2023), student(1), student(2, None)]
 def test_stages_run_one_by_one_and_reports_read_the_lake(spark, lake, tmp_path, capsys):
     deliveries = write_deliveries(tmp_path / "csv", alunos=STUDENTS)
     at_lake = ["--lake", lake.root]
-    assert main(["run", "--input", deliveries, *at_lake]) == 1
+    named_run = ["run", "--input", deliveries, *at_lake, "--run-id", "march"]
+    assert main(named_run) == 1
     assert "1 of 3 tested students have no outcome" in capsys.readouterr().err
+    assert main([*named_run, "--years", "2023"]) == 1
+    assert "began with other settings" in capsys.readouterr().err
 
     for command in (
         ["ingest", "--input", deliveries],
@@ -35,6 +38,12 @@ def test_stages_run_one_by_one_and_reports_read_the_lake(spark, lake, tmp_path,
         spark.read.parquet(output).select("ano", "participation"), [(2023, 100.0), (2024, 50.0)]
     )
 
+    assert main(["inventory", *at_lake, "--output", f"{output}-inventory"]) == 0
+    assert spark.read.parquet(f"{output}-inventory").count() == 33
+    stored = parquet_files(lake.root)
+    assert main(["report", "approx_distinct_rollup", *at_lake]) == 0
+    assert parquet_files(lake.root) > stored
+
     extracts = write_extracts(
         tmp_path / "extracts", alunos_reenvio=[correction(1, 1, 2, 700.0)], eventos=[event(1)]
     )

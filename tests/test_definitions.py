@@ -5,8 +5,11 @@ import pytest
 from cartilha import Lake, catalog
 from cartilha.definitions import has_definition, sql_definition
 from cartilha.plans import bronze, corrections, gold, silver
+from cartilha.plans.inputs import scored_students
+from cartilha.programme import DEFAULT
 from cartilha.quality import duplicates
 from cartilha.streaming import jobs
+from tests.builders import student, write_extracts
 from tests.support import assert_matches_sql, physical_plan, student_scans
 
 OFFERED = [*catalog.REPORTS.values(), *catalog.DELIVERY_JOBS.values()]
@@ -85,3 +88,19 @@ def test_report_gives_the_same_from_a_stored_lake(
         )
 
     in_parallel(request, check)
+
+
+def test_the_students_filters_reach_the_parquet_reader(spark, folders, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plan = physical_plan(scored_students(spark, folders["small"], DEFAULT))
+    pushed = plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
+    wanted = ("In(tp_dependencia", "IsNotNull(in_alfabetizado)", "IsNotNull(vl_proficiencia_lp)")
+    assert all(condition in pushed for condition in wanted)
+
+
+def test_only_gold_cuts_off_a_fractional_outcome(spark, lake, tmp_path):
+    folder = write_extracts(tmp_path, alunos=[student(1, in_alfabetizado=1.5)])
+    silver.cleaning_report(spark, folder, lake.root)
+    for report in ("indicator_rollup", "participation_rates"):
+        assert {row.literate for row in catalog.REPORTS[report](spark, lake).collect()} == {0}
+    assert gold.gold_network(spark, lake).first().taxa_real_calculada == 100
