@@ -29,8 +29,10 @@ class VoterTree(NamedTuple):
     given_parent: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, weights: np.ndarray, prior_firing: float) -> Self:
-        """The likeliest tree for weighted patterns. The prior has independent voters."""
+    def fit(
+        cls, votes: np.ndarray, weights: np.ndarray, prior_firing: float, apart: np.ndarray | bool
+    ) -> Self:
+        """The likeliest tree for weighted patterns that links no pair of voters kept `apart`."""
         states = np.stack([1 - votes, votes])
         prior = np.array([1 - prior_firing, prior_firing])
         counts = np.einsum("api,bpj->ijab", states * weights[:, None], states, optimize=True)
@@ -43,7 +45,7 @@ class VoterTree(NamedTuple):
 
         spread = np.sqrt(firing * (1 - firing))
         correlations = (joint - independent)[:, :, 1, 1] / np.outer(spread, spread)
-        weak = np.abs(correlations) < _LEAST_CORRELATION
+        weak = apart | (np.abs(correlations) < _LEAST_CORRELATION)
         joint[weak] = independent[weak]
         parents = _heaviest_tree((joint * np.log(joint / independent)).sum(axis=(2, 3)))
         given_parent = joint[parents, voters, :, 1] / single[parents]
@@ -111,11 +113,11 @@ class LabelModel(NamedTuple):
     @classmethod
     def _likeliest(cls, votes: np.ndarray, weights: np.ndarray, chances: np.ndarray) -> Self:
         positives = weights @ chances + _PRIOR_WEIGHT * _PRIOR_BALANCE
-        return cls(
-            positives / (weights.sum() + _PRIOR_WEIGHT),
-            VoterTree.fit(votes, weights * (1 - chances), _PRIOR_FIRING[0]),
-            VoterTree.fit(votes, weights * chances, _PRIOR_FIRING[1]),
-        )
+        positive = VoterTree.fit(votes, weights * chances, _PRIOR_FIRING[1], apart=False)
+        # Voters that merely repeat each other do so in both classes. Other agreement is evidence.
+        unrelated = positive.correlations < _LEAST_CORRELATION
+        negative = VoterTree.fit(votes, weights * (1 - chances), _PRIOR_FIRING[0], unrelated)
+        return cls(positives / (weights.sum() + _PRIOR_WEIGHT), negative, positive)
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The label model on simulated voters, and the classifier on made-up abuse."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -30,6 +31,13 @@ def test_accuracies_and_correlations_are_recovered_without_any_label():
     )
 
 
+def test_agreement_of_unrelated_voters_is_not_explained_away():
+    pairs = [[voter in pair for voter in range(4)] for pair in combinations(range(4), 2)]
+    patterns = np.array([*pairs, [False] * 4], np.int8)
+    model = LabelModel.fit(patterns, np.array([8, 12, 10, 9, 11, 10, 240]), np.full(7, np.nan))
+    assert model.posterior(patterns) == pytest.approx([1] * 6 + [0], abs=0.02)
+
+
 def test_terms_are_stems_and_voters_match_whole_words():
     stems = {"foo", "fool", "fool$", "fools", "fools$", "ah$"}
     assert terms_of(["Fool, ah FOOLS!", ""]) == [stems | {"foo+", "fool+"}, set()]
