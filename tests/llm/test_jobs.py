@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cartilha.definitions import sql_definition
 from cartilha.llm import jobs
+from cartilha.llm.__main__ import main
 from cartilha.sources.extracts import read_extract
 from tests.llm import corpus
 from tests.llm.test_packing import sequences_of
@@ -91,7 +92,10 @@ def test_archived_pages_match_their_definition(spark, tmp_path):
     with connect(str(tmp_path)) as connection:
         connection.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
         expected = connection.sql(sql_definition("archived_pages")).fetchall()
-    assert_rows(jobs.archived_pages(spark, str(tmp_path)), expected)
+    result, archives = f"{tmp_path}/result", tmp_path / "archives"
+    main(["archived_pages", "--input", str(tmp_path), "--output", result, "--files", str(archives)])
+    assert_rows(spark.read.parquet(result), expected)
+    assert list(archives.glob("*.warc.gz.index"))
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
