@@ -48,7 +48,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) ->
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
     has_words = F.col("text").rlike(f"[^\\n {_SEPARATORS}]")
-    return rows.where(~changed | has_words).select(F.inline(F.array(row)))
+    return rows.where(~changed | has_words).select(row.alias("row")).select("row.*")
 
 
 def deduplicate_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
