@@ -32,7 +32,7 @@ TILE_LINES = 500
 _SEPARATORS = re.escape(string.punctuation + "\t\v\f\r\xa0¡«»¿") + "\u2000-\u206f"
 # The counters of all four blocks share the 52 exact bits of one double.
 _COUNTER_BITS = 13
-_CHUNK_WORDS = 64
+_CHUNK_WORDS, _CHUNK_EDITS = 48, 60
 _LINE = ["digest", "simhash"]
 
 
@@ -178,10 +178,15 @@ def _common_characters(pair: Column) -> Column:
 
     def agreeing(lists: Column) -> Column:
         x, y = F.array_intersect(lists[0], lists[1]), F.array_intersect(lists[1], lists[0])
-        lengths = F.zip_with(x, y, lambda a, b: F.when(a == b, F.instr(a, " ")).otherwise(0))
-        return F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+        return F.array_compact(F.zip_with(x, y, lambda a, b: F.when(a == b, a)))
 
-    return bind(F.transform(pair, with_successors), agreeing)
+    def own_length(words: Column, following: Column) -> Column:
+        overlaps = following.startswith(F.substring_index(words, " ", -2))
+        return F.when(overlaps, F.instr(words, " ")).otherwise(F.length(words))
+
+    common = bind(F.transform(pair, with_successors), agreeing)
+    lengths = bind(common, lambda it: F.zip_with(it, skip(it, 1), own_length))
+    return F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
 
 
 def _chunked_distance(pair: Column) -> Column:
@@ -196,7 +201,9 @@ def _chunked_distance(pair: Column) -> Column:
             return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))
 
         def add(total: Column, number: Column) -> Column:
-            return total + F.levenshtein(chunk(pair[0], number), chunk(pair[1], number))
+            edits = F.levenshtein(chunk(pair[0], number), chunk(pair[1], number), _CHUNK_EDITS)
+            rewritten = F.greatest(*[F.length(chunk(pair[side], number)) for side in range(2)])
+            return total + bind(edits, lambda it: F.when(it >= 0, it).otherwise(rewritten))
 
         total = F.aggregate(F.sequence(F.lit(0), chunks - 1), F.lit(0.0), add)
         return F.when(chunks > 2, total).otherwise(math.inf)

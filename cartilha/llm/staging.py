@@ -10,6 +10,8 @@ from cartilha.sources.scratch import Scratch
 _SETTINGS = {
     # Shuffle files otherwise stay until the JVM happens to collect its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose one side proves this small in every partition need not sort the other.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Arrow batches live outside the heap, once in the executor and once in its Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
