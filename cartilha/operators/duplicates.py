@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numeric import sum_or_zero
+from cartilha.operators.frames import stack
 from cartilha.operators.joins import lookup
+from cartilha.sources.scratch import materialize
 
 
 def count_duplicates(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row with the size of `frame` and its surplus copies of whole rows and of keys.
 
-    Keys are counted first, and whole rows are compared only where a key repeats.
+    Keys are counted first, and whole rows are compared only where a key repeats. Those keys are
+    stored, so that Spark knows their size and, if they are few, never shuffles the other rows.
     """
-    by_key = frame.groupBy(*key).agg(F.count("*").alias("_rows"))
-    variants = lookup(frame, by_key.where("_rows > 1"), key, "semi").distinct()
-    shares = by_key.selectExpr("_rows AS rows", "1 AS keys", "int(_rows = 1) AS variants").union(
-        variants.selectExpr("0", "0", "1")
-    )
-    row_count = sum_or_zero("rows")
-    return shares.agg(
-        row_count.alias("row_count"),
-        (row_count - sum_or_zero("variants")).alias("duplicate_rows"),
-        (row_count - sum_or_zero("keys")).alias("duplicate_keys"),
-    )
+    repeated = materialize(repeated_keys(frame, key))
+    variants = lookup(frame, repeated.select(*key), key, "semi").distinct()
+    shares = [
+        frame.selectExpr("1 AS row_count"),
+        repeated.selectExpr("row_count AS duplicate_rows", "row_count - 1 AS duplicate_keys"),
+        variants.selectExpr("-1 AS duplicate_rows"),
+    ]
+    totals = ("row_count", "duplicate_rows", "duplicate_keys")
+    return stack(shares).agg(*[sum_or_zero(name).alias(name) for name in totals])
 
 
 def repeated_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:

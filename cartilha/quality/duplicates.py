@@ -20,9 +20,12 @@ from cartilha.sources.lake import Lake
 
 def audit_duplicates(lake: Lake, years: Sequence[int] = DEFAULT.years) -> DataFrame:
     """Rows, surplus whole rows and surplus keys of each stored silver table. Only reads."""
-    tables = _silver_tables(lake.spark, lake, years)
-    counts = {table.name: count_duplicates(rows, table.key) for table, rows in tables.items()}
-    return stack_labelled(counts, "table_name")
+
+    def audit(table: Table) -> DataFrame:
+        return count_duplicates(lake.read_years(table.silver, years), table.key)
+
+    counts = concurrently(lake.spark, audit, SOURCE_TABLES)
+    return stack_labelled({table.name: rows for table, rows in counts.items()}, "table_name")
 
 
 def silver_duplicate_audit(

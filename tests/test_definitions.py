@@ -3,11 +3,15 @@
 import pytest
 
 from cartilha import Lake, catalog
+from cartilha.analytics import distributions
 from cartilha.definitions import has_definition, sql_definition
+from cartilha.operators.duplicates import count_duplicates
 from cartilha.plans import bronze, corrections, gold, silver
 from cartilha.plans.inputs import scored_students
 from cartilha.programme import DEFAULT
 from cartilha.quality import duplicates
+from cartilha.sources.extracts import read_extract
+from cartilha.sources.scratch import materialize
 from cartilha.streaming import jobs
 from tests.builders import student, write_extracts
 from tests.support import assert_matches_sql, physical_plan, student_scans
@@ -104,3 +108,26 @@ def test_only_gold_cuts_off_a_fractional_outcome(spark, lake, tmp_path):
     for report in ("indicator_rollup", "participation_rates"):
         assert {row.literate for row in catalog.REPORTS[report](spark, lake).collect()} == {0}
     assert gold.gold_network(spark, lake).first().taxa_real_calculada == 100
+
+
+def test_the_audit_shuffles_only_the_rows_of_repeated_keys(spark, folders):
+    students = read_extract(spark, folders["small"], "alunos")
+    above, _, below = physical_plan(count_duplicates(students, ["id_aluno"])).partition("LeftSemi")
+    assert "Exchange hashpartitioning" in above and "Exchange hashpartitioning" not in below
+
+
+def test_percentiles_store_counts_per_score_and_ranks_store_the_students_once(
+    spark, tmp_path, monkeypatch
+):
+    folder = write_extracts(tmp_path, alunos=[student(at, 700.0 + at % 3) for at in range(90)])
+    sizes = []
+
+    def watched(frame):
+        stored = materialize(frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(distributions, "materialize", watched)
+    distributions.municipal_score_percentiles(spark, folder)
+    distributions.student_percentile_rank(spark, folder)
+    assert sizes == [3, 90, 3]
