@@ -70,7 +70,8 @@ def repeated_lines(
     line number. Lines without a word are layout and always stay. Rows with the same id and text
     are one document and fare alike; different texts under one id are ordered by their hashes.
 
-    Equal lines are combined before any join, so a line may be in any share of the documents.
+    A line may be in any share of the documents: equal lines are combined before the search, and
+    the `lookup` that takes the verdicts back to the occurrences splits hot keys.
     """
     with stored_steps(documents.sparkSession) as scratch:
         occurrences = scratch.keep(fingerprint_lines(documents))
@@ -79,9 +80,8 @@ def repeated_lines(
         distinct = scratch.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         components = _similar_lines(scratch, documents, distinct, similarity, tile_lines)
-        grouped = lookup(distinct, components, ["node"]).where(
-            "copies > 1 OR component IS NOT NULL"
-        )
+        grouped = lookup(distinct, components, ["node"])
+        grouped = grouped.where("copies > 1 OR component IS NOT NULL")
         grouped = grouped.withColumn("component", F.coalesce("component", "node"))
         keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
         keepers = lookup(grouped, keepers, ["component"]).select(*_LINE, "keeper")
@@ -216,9 +216,8 @@ def _lines(text: Column | str) -> Column:
 
 
 def _words(line: Column | str) -> Column:
-    return F.array_remove(
-        F.split(F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " "), " "), ""
-    )
+    spaced = F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _mask(*blocks: int) -> int:
@@ -273,9 +272,8 @@ def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The normalised `content` of each wanted `node`, from its first occurrence."""
     places = F.collect_list(F.struct("node", "first.line")).alias("places")
     per_document = wanted.groupBy(F.col("first.document").alias("document")).agg(places)
-    texts = documents.select(document_key().alias("document"), "text").join(
-        per_document, "document"
-    )
+    texts = documents.select(document_key().alias("document"), "text")
+    texts = texts.join(per_document, "document")
 
     def pick(lines: Column) -> Column:
         def content(place: Column) -> Column:

@@ -61,9 +61,8 @@ def test_a_mixed_document_scores_the_share_of_its_good_characters(spark):
     good, bad = corpus.prose(draw, 3), junk(2)
     rows = [(1, f"{good}\n\n{bad}"), (2, corpus.prose(draw, 5000)), (3, bad), (3, bad)]
     rows += [(None, text) for text in corpus.ODD_TEXTS]
-    mixed, very_long, first, second, *odd = score_quality(
-        corpus.untidy_documents(spark, rows), model
-    ).collect()
+    scores = score_quality(corpus.untidy_documents(spark, rows), model)
+    mixed, very_long, first, second, *odd = scores.collect()
     assert [round(score) for score in mixed.line_scores] == [1, 1, 1, 0, 0]
     assert mixed.score == pytest.approx(len(good) / len(good + bad), abs=0.1)
     assert very_long.score > 0.9 and len(very_long.line_scores) == 5000

@@ -26,9 +26,8 @@ def test_measurements_equal_brute_force(spark):
     draw = random.Random(0)
     parts = ["a ", "b ", "a ", "b\n", "a\t", " \r\n", "\xa0", "<é😀> ", "\v"]
     jumbles = [
-        "".join(
-            draw.choices(parts[: draw.randint(1, 9)], k=draw.randint(0, 90))
-        ) for _ in range(200)
+        "".join(draw.choices(parts[: draw.randint(1, 9)], k=draw.randint(0, 90)))
+        for _ in range(200)
     ]
     very_long = corpus.sentence(draw, 100_000)
     texts = [*jumbles, *corpus.ODD_TEXTS, "a " * 8, "a " * 9, f"{very_long} {very_long[:5000]}"]

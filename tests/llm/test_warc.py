@@ -37,9 +37,8 @@ def test_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path):
     given = corpus.table(spark, "page_id bigint, url string, html string, response bigint", pages)
     whole, members = str(tmp_path / "whole files"), str(tmp_path / "members")
     assert write_archives(given.coalesce(3), whole) == len(pages)
-    assert sum(
-        row.records for row in normalise_archives(spark, whole, members).collect()
-    ) == len(pages)
+    rewritten = normalise_archives(spark, whole, members).collect()
+    assert sum(archive.records for archive in rewritten) == len(pages)
 
     def expected(page_id, _, html, refers_to):
         payload = (html or "").encode()
