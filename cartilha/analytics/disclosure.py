@@ -60,12 +60,11 @@ def with_status(cells: DataFrame, pools: Mapping[str, Sequence[str]], fewest: in
     code. A pool is hidden wherever one of its networks is.
     """
     is_small = F.col("students") < fewest
+    by_size = F.struct("students", "sigla_uf", "id_municipio")
     own = cells.where(F.col("rede").isin(*RATED_NETWORKS))
     siblings = own.where("nivel != 'brasil'").groupBy("ano", "rede", _parent_state()).agg(
         sum_or_zero(F.when(is_small, F.col("students"))).alias("in_small_cells"),
-        F.min(
-            F.when(~is_small, F.struct("students", "sigla_uf", "id_municipio"))
-        ).alias("smallest"),
+        F.min(F.when(~is_small, by_size)).alias("smallest"),
     )
 
     def smallest_of(groups: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes to a few year or month folders; keeping them all open saves sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A run has hundreds of plans, and a stream repeats its own in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Results may arrive weeks late, so stream state is never dropped and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -81,7 +81,7 @@ def _read_as_text(
     columns: Sequence[str] | None,
     split_bytes: int | None,
 ) -> DataFrame:
-    tasks, headers = _survey(spark, _cut(spark, paths, split_bytes))
+    tasks, headers = _examine(spark, _cut(spark, paths, split_bytes))
     spellings = {}
     for header in headers:
         if len({name.lower() for name in header}) < len(header):
@@ -119,7 +119,7 @@ def _cut(spark: SparkSession, paths: Sequence[str], split_bytes: int | None) ->
     return tasks
 
 
-def _survey(spark: SparkSession, tasks: Tasks) -> tuple[Tasks, list[list[str]]]:
+def _examine(spark: SparkSession, tasks: Tasks) -> tuple[Tasks, list[list[str]]]:
     """The splits with their starting states, and the headers. A task reports two bits per split."""
 
     def examine(splits: list[Split]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +148,12 @@ def _run(
 ) -> DataFrame:
     """What `work` yields for each list of splits, in a Spark task of its own."""
     ship_package(spark)
+    # Like the file list of Spark's own scans, this has an entry for each split.
+    shared = spark.sparkContext.broadcast(tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for splits in batch["splits"].to_pylist():
-                yield from work([Split(*fields) for fields in json.loads(splits)])
+            for number in batch["id"].to_pylist():
+                yield from work(shared.value[number])
 
-    numbered = pa.table({"task": range(len(tasks)), "splits": [*map(json.dumps, tasks)]})
-    dealt = spark.createDataFrame(numbered).repartitionById(len(tasks), F.col("task").cast("int"))
-    return dealt.mapInArrow(run, schema)
+    return spark.range(len(tasks), numPartitions=len(tasks)).mapInArrow(run, schema)

@@ -22,6 +22,8 @@ from cartilha.sources.task_files import open_file
 
 _CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 _BLOCK_BYTES = 8 << 20
+# A value that runs on for this long has lost its closing quote, and is not held in memory.
+_LONGEST_VALUE_BYTES = 256 << 20
 # Read like this, a character is a byte, and quotes, commas and line ends are the same as in UTF-8.
 _BYTES = "latin-1"
 _QUOTED_VALUE = r'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"'
@@ -93,13 +95,13 @@ class Split(NamedTuple):
         return text + self._rest_of_record(file, ends_in_quotes(names, False))
 
     def _rest_of_record(self, file: TextIO, in_quotes: bool) -> str:
-        lines = []
+        rest = io.StringIO(newline="")
         while in_quotes:
-            lines.append(file.readline())
-            if not lines[-1]:
+            line = file.readline()
+            if not rest.write(line) or rest.tell() > _LONGEST_VALUE_BYTES:
                 raise MalformedCsvError(f"a quote is never closed in {self.uri}")
-            in_quotes = ends_in_quotes(lines[-1], True)
-        return "".join(lines)
+            in_quotes = ends_in_quotes(line, True)
+        return rest.getvalue()
 
     def _records(self) -> Iterator[str]:
         with self._open(0) as file:
@@ -142,9 +144,8 @@ class Split(NamedTuple):
             complete = parse(records.encode(_BYTES))
         except pa.ArrowInvalid as error:
             raise MalformedCsvError(f"{self.uri}: {error}") from error
-        return pa.concat_tables(
-            [complete, parse("\n".join(padded).encode())]
-        ).rename_columns(columns)
+        short = parse("\n".join(padded).encode())
+        return pa.concat_tables([complete, short]).rename_columns(columns)
 
 
 def _has_content(text: str) -> bool:

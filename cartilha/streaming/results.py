@@ -21,7 +21,7 @@ _MUNICIPALITY = ("ano", "id_municipio")
 
 ALERTS = "gold/alertas_risco"
 LATEST_RESULTS = LiveTable("silver/resultado_atual", EVENT_STUDENT)
-SCORECARD = LiveTable("gold/painel_municipio", _MUNICIPALITY)
+SCORECARD = LiveTable("gold/painel_municipio", _MUNICIPALITY, ranges=8)
 COUNTED_RESULTS = LiveTable("state/resultados_contados", ("ano", "id_aluno"))
 _ALERT_QUEUE = "state/fila_alertas"
 _RUNNING_TOTALS = KeyedTable("state/totais_municipio", _MUNICIPALITY)
