@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from cartilha.llm.batches import per_text
 from cartilha.llm.edit_matching import Matcher
 from cartilha.llm.expressions import whole_text
-from cartilha.sources.scratch import Scratch
+from cartilha.operators.frames import stack
+from cartilha.operators.joins import lookup
+from cartilha.sources.scratch import Scratch, materialize
 
 _LEAKS = "array<struct<item_id: bigint, whole: boolean, distance: int, start: bigint, end: bigint>>"
 
@@ -39,7 +41,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, search: Search = Search()
     A leak is the closest occurrence of an item, and the first one on a tie. It says whether the
     `whole` item was found, its edit `distance`, and its `start` and exclusive `end` in code points.
     `items` has an `item_id` and a `text`. Repeated items count once. Items and documents without
-    a word, which may be null or empty, match nothing. Documents are never shuffled.
+    a word, which may be null or empty, match nothing.
+
+    The documents are read once for each shard of items, and never stored. With several shards, the
+    earlier passes' leaks are looked up by a digest of the text; with one, nothing is shuffled.
     """
     rows = _with_leaks(documents.select("doc_id", "text"), items, search)
     return rows.select("row.doc_id", F.sort_array("leaks").alias("leaks"))
@@ -53,17 +58,21 @@ def drop_contaminated(
 
 
 def _with_leaks(documents: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """One pass for each shard. The rows are stored between passes, so a task holds one shard."""
-    spark, stored = documents.sparkSession, []
-    rows = documents.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, shard in enumerate(_shards(items, search.shard_chars)):
-        if number:
-            stored.append(Scratch(spark))
-            rows = stored[-1].keep(rows)
-        if len(stored) > 1:
-            stored.pop(0).release()
-        rows = rows.withColumn("leaks", F.concat("leaks", _leaks(spark, shard, search)))
-    return rows
+    """Each `row` with its `leaks`. Every shard has its own pass, so a task holds only one."""
+    spark = documents.sparkSession
+    rows = documents.select(F.struct("*").alias("row"), F.sha2(whole_text(), 256).alias("digest"))
+    searched, finds = rows.withColumn("leaks", F.array().cast(_LEAKS)), []
+    with Scratch(spark) as scratch:
+        for number, shard in enumerate(_shards(items, search.shard_chars)):
+            if number:
+                finds.append(scratch.keep(searched.where("size(leaks) > 0").drop("row").distinct()))
+            searched = rows.withColumn("leaks", _leaks(spark, shard, search))
+        if finds:
+            merged = F.flatten(F.collect_list("leaks")).alias("earlier")
+            earlier = materialize(stack(finds).groupBy("digest").agg(merged))
+            all_leaks = F.concat("leaks", F.coalesce("earlier", F.array()))
+            searched = lookup(searched, earlier, ["digest"]).withColumn("leaks", all_leaks)
+    return searched.select("row", "leaks")
 
 
 def _shards(items: DataFrame, limit: int) -> Iterator[list[Row]]:

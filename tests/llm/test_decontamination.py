@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from cartilha.llm.decontamination import Search, drop_contaminated, find_leaks
 from cartilha.llm.edit_matching import Matcher, closest
 from cartilha.llm.words import fold
+from cartilha.sources.scratch import Scratch
 from tests.llm import corpus
 from tests.support import assert_rows, physical_plan
 
@@ -95,3 +96,24 @@ def test_the_filter_keeps_clean_rows_as_they_are_and_searches_once(spark):
     plan = physical_plan(kept)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert drop_contaminated(given_rows, corpus.table(spark, ITEMS, [])).count() == 6
+
+
+def test_only_leaks_are_stored_between_the_passes_of_a_sharded_benchmark(spark, monkeypatch):
+    draw, keep, stored = random.Random(5), Scratch.keep, []
+    items = [corpus.sentence(draw) for _ in range(3)]
+    clean = [(1, "harmless"), (1, "harmless"), (None, None), (2, "")]
+    leaking = [(doc_id, f"see {item}") for item in items for doc_id in (None, 1, 1, 3)]
+
+    def watched(scratch, frame):
+        kept = keep(scratch, frame)
+        stored.append((kept.columns, kept.count()))
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    kept = drop_contaminated(
+        corpus.untidy_documents(spark, clean + leaking),
+        corpus.table(spark, ITEMS, enumerate(items)),
+        Search(shard_chars=10),
+    )
+    assert_rows(kept, corpus.untidy_documents(spark, clean).collect())
+    assert stored == [(["digest", "leaks"], 1)] * 2 + [(["digest", "earlier"], 2)]
