@@ -5,15 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.literals import literal
 from cartilha.functions.numeric import add_up, square
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import top_rows
 from cartilha.operators.slicing import SAMPLES_PER_SLICE, CutPoints
+from cartilha.session import shuffle_partitions
 from cartilha.sources.scratch import materialize
 
 # Cells are at least 2^-30 wide, and reaches are padded so that rounding cannot lose a cell.
 _SMALLEST_REACH = 2.0**-30
 _PADDING = 1 + 1e-6
+_MOST_CELLS_PER_AXIS = 3
+_GRIDS = "array<struct<level: bigint, strips: bigint, low: array<double>, high: array<double>>>"
 
 
 def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count: int) -> DataFrame:
@@ -34,18 +38,10 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
     spots = materialize(_search_radii(candidates, key, axes, wanted))
 
     peers = candidates.select(F.col(key).alias("peer_id"), F.struct(*axes).alias("_peer"))
-    # Levels are exponents of two, so there are a few dozen at most.
-    levels = [level for [level] in spots.select("_level").distinct().collect()]
-    peers = peers.withColumn("_level", F.explode(F.lit(levels).cast("array<bigint>")))
-    width = F.pow(2.0, "_level")
-    cell = {axis: f"_cell_{axis}" for axis in axes}
-    for axis in axes:
-        ends = [F.floor((F.col(axis) + side * F.col("_reach")) / width) for side in (-1, 1)]
-        spots = spots.withColumn(cell[axis], F.explode(F.sequence(*ends)))
-        peers = peers.withColumn(cell[axis], F.floor(F.col("_peer")[axis] / width))
+    peers, spots = place_on_grids(peers, spots, axes)
 
     # Spark does not see how much the generators add to either side, and might broadcast one.
-    met = peers.join(spots.hint("merge"), ["_level", *cell.values()])
+    met = peers.join(spots.hint("merge"), "_cell")
     within = met.withColumn("distance", _distance(F.col("_peer"), axes)).where("distance <= _reach")
     closest_first = ["distance", "peer_id"]
     nearest = top_rows(within.select(*axes, *closest_first), axes, closest_first, wanted, "_rank")
@@ -54,6 +50,56 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
     return ranked.select(key, "peer_rank", "peer_id", "distance")
 
 
+def place_on_grids(
+    peers: DataFrame, spots: DataFrame, axes: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides into each `_cell` where they may meet. No pair shares more than one.
+
+    A peer goes only to the grids whose searched region it lies in. A grid with few searchers, such
+    as the coarse one of an outlier, may hold nearly all peers in one cell. Its cells are cut into
+    strips that share out the peers and each get a copy of the searchers.
+    """
+    grids = _grids(spots, axes)
+
+    def cell(level: Column, strip: Column, steps: Sequence[Column]) -> Column:
+        return F.struct(level.alias("level"), strip.alias("strip"), F.array(*steps).alias("steps"))
+
+    grid, peer = F.col("_grid"), F.col("_peer")
+    peers = peers.withColumn("_grid", F.explode(grids))
+    for at, axis in enumerate(axes):
+        peers = peers.where(peer[axis].between(grid["low"][at], grid["high"][at]))
+    steps = [F.floor(peer[axis] / F.pow(2.0, grid["level"])) for axis in axes]
+    strip = F.pmod(F.xxhash64("peer_id"), grid["strips"])
+    peers = peers.withColumn("_cell", cell(grid["level"], strip, steps)).drop("_grid")
+
+    level, reach = F.col("_level"), F.col("_reach")
+    strips = F.filter(grids, lambda it: it["level"] == level)[0]["strips"]
+    copies = spots.withColumn("_strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+    for axis in axes:
+        ends = [F.floor((F.col(axis) + side * reach) / F.pow(2.0, level)) for side in (-1, 1)]
+        copies = copies.withColumn(f"_step_{axis}", F.explode(F.sequence(*ends)))
+    searched = cell(level, F.col("_strip"), [F.col(f"_step_{axis}") for axis in axes])
+    return peers, copies.select(*spots.columns, searched.alias("_cell"))
+
+
+def _grids(spots: DataFrame, axes: Sequence[str]) -> Column:
+    """Each level's searched region and number of strips. As exponents of two, levels are few.
+
+    Strips never make the copies of a grid's searchers outnumber the spots of all grids.
+    """
+    reach = F.col("_reach")
+    low = F.array(*[F.min(F.col(axis) - reach) for axis in axes]).alias("low")
+    high = F.array(*[F.max(F.col(axis) + reach) for axis in axes]).alias("high")
+    regions = spots.groupBy("_level").agg(F.count("*").alias("searchers"), low, high).collect()
+    room = sum(region.searchers for region in regions) // _MOST_CELLS_PER_AXIS ** len(axes)
+    tasks = shuffle_partitions(spots.sparkSession)
+    grids = [
+        {"level": level, "strips": min(max(room // searchers, 1), tasks), "low": low, "high": high}
+        for level, searchers, low, high in regions
+    ]
+    return literal(grids, _GRIDS)
+
+
 def _distance(other: Column, axes: Sequence[str]) -> Column:
     return F.sqrt(add_up(square(F.col(axis) - other[axis]) for axis in axes))
 

@@ -16,7 +16,7 @@ from cartilha.operators.duplicates import count_duplicates, duplicate_examples
 from cartilha.operators.frames import differs_from, stack
 from cartilha.operators.joins import FanOut, FanOutError, lookup, lookup_all, require_no_fan_out
 from cartilha.operators.kmeans import kmeans
-from cartilha.operators.neighbours import nearest_neighbours
+from cartilha.operators.neighbours import nearest_neighbours, place_on_grids
 from cartilha.operators.ordered import exact_percentiles, latest_rows, running_totals, top_rows
 from cartilha.operators.slicing import CutPoints
 from cartilha.sources.scratch import materialize
@@ -191,6 +191,19 @@ def test_nearest_neighbours_equal_brute_force(spark, spots):
     assert_rows(nearest_neighbours(points, "key", ["x", "y", "z"], 5), expected, 1e-12)
 
 
+def test_an_outliers_cell_is_split_and_peers_skip_the_grids_that_cannot_reach_them(spark):
+    peers = spark.range(1000).selectExpr("id peer_id", "struct(id / 1000 AS x, 0d AS y) _peer")
+    spots = spark.createDataFrame(
+        [(100.0, 0.0, 120.0, 7), (0.5, 0.0, 0.0105, -6)] + [(-9.0, 0.0, 1.0, 0)] * 100,
+        "x double, y double, _reach double, _level bigint",
+    )
+    placed, searched = place_on_grids(peers, spots, ["x", "y"])
+    sizes = placed.groupBy("_cell").count()
+    assert sizes.agg(F.max("count")).first()[0] < 200
+    assert_rows(sizes.groupBy("_cell.level").sum("count"), [(7, 1000), (-6, 21)])
+    assert_rows(placed.join(searched, "_cell").groupBy("x").count(), [(100.0, 1000), (0.5, 21)])
+
+
 def test_kmeans_leaves_no_cluster_empty_when_most_points_coincide(spark):
     rows = [(key, 0.0) for key in range(60)] + [(60, 1.0), (61, 5.0), (62, 6.0)]
     points = materialize(spark.createDataFrame(rows, "key int, x double"))
