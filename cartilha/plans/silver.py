@@ -21,7 +21,7 @@ from cartilha.schemas import (
     TARGET_TABLES,
     Table,
 )
-from cartilha.session import concurrently
+from cartilha.session import check_and_store, concurrently
 from cartilha.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -71,8 +71,12 @@ def clean_tables(
             rows = rows.hint("rebalance", "ano", "id_municipio")
         return lake.replace_years(table.silver, rows, years).count()
 
-    funnels = concurrently(lake.spark, check, raw)
-    kept = concurrently(lake.spark, store, raw)
+    funnels, kept = check_and_store(
+        lake.spark,
+        lambda: concurrently(lake.spark, check, raw),
+        lambda: concurrently(lake.spark, store, raw),
+        strict,
+    )
     report = [
         (table.name, *funnel, funnel.after_presence - funnel.rejected - kept[table], kept[table])
         for table, funnel in funnels.items()
@@ -111,8 +115,12 @@ def integrate(
     join would have done to the number of students.
     """
     check = require_no_fan_out if strict else measure_fan_out
-    fan_out = check(students, results, MUNICIPAL_KEY)
-    stored = lake.replace_years(INTEGRATED, with_official_results(students, results), years)
+    fan_out, stored = check_and_store(
+        lake.spark,
+        lambda: check(students, results, MUNICIPAL_KEY),
+        lambda: lake.replace_years(INTEGRATED, with_official_results(students, results), years),
+        strict,
+    )
     if (row_count := stored.count()) != fan_out.rows:
         raise RowCountError(f"{INTEGRATED} has {row_count} rows for {fan_out.rows} students")
     log.info("%s has %d rows with the columns %s", INTEGRATED, row_count, ", ".join(stored.columns))

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A run has hundreds of plans, and a stream repeats its own in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session has classes of its own. Isolated, each stream would compile all its plans anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to the listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Noting the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Results may arrive weeks late, so stream state is never dropped and belongs on disk.
@@ -50,3 +54,13 @@ def concurrently[Item, Result](
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in running.items()}
+
+
+def check_and_store[Findings, Stored](
+    spark: SparkSession, check: Callable[[], Findings], store: Callable[[], Stored], strict: bool
+) -> tuple[Findings, Stored]:
+    """Both results. A `strict` check must pass before anything is stored; others run alongside."""
+    if strict:
+        return check(), store()
+    results = concurrently(spark, lambda step: step(), (store, check))
+    return results[check], results[store]
