@@ -1,8 +1,11 @@
 """Fixtures shared by all tests."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cartilha import Lake
 from cartilha.session import start_session
@@ -13,7 +16,8 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task may fail and be tried again.
+        "spark.master": "local[*, 3]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -47,6 +51,27 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def losing_tasks(monkeypatch):
+    """Loses every `mapInArrow` task twice: with its input half read, and with all its work done."""
+    map_in_arrow = DataFrame.mapInArrow
+
+    def with_losses(frame, work, schema):
+        def cut_off(batches):
+            yield from islice(batches, 1)
+            raise ConnectionError("lost halfway")
+
+        def attempt(batches):
+            number = TaskContext.get().attemptNumber()
+            yield from work(batches if number else cut_off(batches))
+            if number < 2:
+                raise ConnectionError("lost before reporting")
+
+        return map_in_arrow(frame, attempt, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", with_losses)
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of extracts: the shared ones, made-up odd ones, and ones without any row."""

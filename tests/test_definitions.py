@@ -77,7 +77,8 @@ def odd_lake(spark, folders):
     "name",
     [
         "gold_state",
-        "year_census", "student_key_conflicts",
+        "year_census",
+        "student_key_conflicts",
         "participation_rates",
         "batch_stream_series",
         "horizon_scenarios",
