@@ -6,6 +6,9 @@ Replacing a word can thus disturb two blocks at most, however short the line is,
 line the majority outvotes further changes. By the pigeonhole principle, fingerprints that differ
 in up to two blocks agree on one of the six pairs of blocks, so lines are joined on those pairs.
 Candidates are verified by edit distance, and verified links are closed into groups.
+
+That joins the closest copies cheaply, but similar lines can differ in more blocks. All remaining
+links between groups come from `line_pieces`, so the groups are those of comparing all pairs.
 """
 
 import math
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.buckets import linked_groups, shared_buckets
 from cartilha.llm.expressions import bind, document_key, keyed_rows, skip
+from cartilha.llm.line_pieces import candidate_pairs, edit_budget
 from cartilha.llm.staging import stored_steps
+from cartilha.operators.components import connected_components
 from cartilha.operators.frames import having
 from cartilha.operators.joins import lookup
 from cartilha.sources.scratch import Scratch, materialize
@@ -65,7 +70,7 @@ def repeated_lines(
 ) -> DataFrame:
     """The `document` and `line` number, from 0, of all but the first occurrence in each group.
 
-    Two candidates are linked if their edit distance is at most `1 - similarity` of the longer
+    Any two lines are linked if their edit distance is at most `1 - similarity` of the longer
     one. The first occurrence is that with the lowest `doc_id`, null first, and then the lowest
     line number. Lines without a word are layout and always stay. Rows with the same id and text
     are one document and fare alike; different texts under one id are ordered by their hashes.
@@ -163,7 +168,7 @@ def are_similar(a: Column, b: Column, similarity: float) -> Column:
         return (F.abs(F.length(a) - F.length(b)) <= budget) & bind(middles, close)
 
     longer = F.greatest(F.length(a), F.length(b))
-    return bind(F.floor(longer * (1 - similarity) + 1e-6).cast("int"), within)
+    return bind(edit_budget(longer, similarity), within)
 
 
 def _common_characters(pair: Column) -> Column:
@@ -252,9 +257,25 @@ def _counter(packed: str, block: int) -> str:
 def _similar_lines(
     scratch: Scratch, documents: DataFrame, distinct: DataFrame, similarity: float, tile_lines: int
 ) -> DataFrame:
+    """The `component` of every `node` that is similar to another."""
+    contents = scratch.keep(_contents(documents, distinct))
+    groups = scratch.keep(_bucket_groups(scratch, contents, distinct, similarity, tile_lines))
+    lines = lookup(contents, groups, ["node"])
+    lines = scratch.keep(lines.withColumn("component", F.coalesce("component", "node")))
+    pairs = candidate_pairs(lines, similarity)
+    for end in ("longer", "shorter"):
+        pairs = lookup(pairs, contents.toDF(end, f"{end}_content"), [end], "inner")
+    links = pairs.where(are_similar(F.col("longer_content"), F.col("shorter_content"), similarity))
+    return connected_components(groups.union(links.select("longer", "shorter")))
+
+
+def _bucket_groups(
+    scratch: Scratch, contents: DataFrame, distinct: DataFrame, similarity: float, tile_lines: int
+) -> DataFrame:
+    """The groups that the fingerprints lead to, whose inner pairs need not be listed again."""
     members = having(distinct.select("node", F.explode(block_keys()).alias("bucket")), "bucket")
     shared = scratch.keep(shared_buckets(members)).withColumn("weight", F.lit(1))
-    contents = scratch.keep(_contents(documents, distinct.join(shared, "node", "left_semi")))
+    contents = scratch.keep(contents.join(shared, "node", "left_semi"))
 
     def verify(tiles: DataFrame) -> DataFrame:
         filled = scratch.keep(lookup(tiles, contents, ["node"], "inner"))

@@ -1,6 +1,6 @@
 """Keeping the disk use of operators with several stored steps low."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -18,16 +18,17 @@ _SETTINGS = {
 
 
 @contextmanager
-def stored_steps(spark: SparkSession) -> Iterator[Scratch]:
+def stored_steps(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[Scratch]:
     """A `Scratch` for steps that each run once, and release their shuffle files as they end.
 
-    The session's settings are restored afterwards.
+    The session's settings, among them the `extra` ones for these steps, are restored afterwards.
     """
-    earlier = {name: spark.conf.get(name) for name in _SETTINGS}
-    changed = [name for name, value in _SETTINGS.items() if earlier[name] != value]
+    settings = {**_SETTINGS, **(extra or {})}
+    earlier = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name, value in settings.items() if earlier[name] != value]
     try:
         for name in changed:
-            spark.conf.set(name, _SETTINGS[name])
+            spark.conf.set(name, settings[name])
         with Scratch(spark) as scratch:
             yield scratch
     finally:

@@ -3,10 +3,12 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartilha.llm import line_dedup
 from cartilha.llm.line_dedup import are_similar, deduplicate_lines, drop_repeated_lines
+from cartilha.llm.line_pieces import candidate_pairs
 from tests.llm import corpus
 from tests.support import assert_rows, physical_plan
 
@@ -54,7 +56,7 @@ def test_the_shortcuts_of_the_verification_never_change_its_answer(spark):
     assert_rows(rows.withColumn("similar", are_similar(rows.a, rows.b, 0.85)), expected)
 
 
-def test_groups_equal_those_of_comparing_all_pairs_in_every_bucket(spark):
+def test_groups_equal_those_of_comparing_all_pairs(spark):
     draw = random.Random(2)
     bases = [" ".join(corpus.words(draw, 10)) for _ in range(3)]
     edited = [
@@ -64,12 +66,8 @@ def test_groups_equal_those_of_comparing_all_pairs_in_every_bucket(spark):
     reordered = " ".join(reversed(bases[0].split()))
     lines = [*bases, *edited, *[f"{reordered} {number}" for number in range(8)], bases[1]]
     documents = corpus.documents(spark, lines)
-    prints = line_dedup.fingerprint_lines(documents).select(
-        "document.doc_id", line_dedup.block_keys()
-    )
-    keys = {number: set(found) - {None} for number, found in prints.collect()}
     pairs = combinations(range(len(lines)), 2)
-    links = [(a, b) for a, b in pairs if keys[a] & keys[b] and is_similar(lines[a], lines[b])]
+    links = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b])]
     firsts = corpus.lowest_of_groups(len(lines), links)
 
     repeated = line_dedup.repeated_lines(documents, tile_lines=3).select("document.doc_id")
@@ -77,6 +75,41 @@ def test_groups_equal_those_of_comparing_all_pairs_in_every_bucket(spark):
     assert 4 <= len(set(firsts)) < len(lines) // 2
 
 
+def test_copies_go_up_to_the_edit_budget_however_many_words_differ(spark):
+    draw = random.Random(5)
+    originals = [" ".join(corpus.words(draw, count)) for count in (10, 30, 100, 300) * 5]
+
+    # Made-up damage, spread evenly. No line has a digit, so each one costs exactly one edit.
+    def damaged(line, digit, beyond_budget):
+        edits = len(line) * 15 // 100 + beyond_budget
+        places = {len(line) * edit // edits for edit in range(edits)}
+        return "".join(digit if at in places else it for at, it in enumerate(line))
+
+    within = [damaged(line, "0", 0) for line in originals]
+    beyond = [damaged(line, "1", 1) for line in originals]
+    documents = corpus.documents(spark, map("\n".join, (originals, within, beyond)))
+    repeated = line_dedup.repeated_lines(documents).select("document.doc_id", "line")
+    assert_rows(repeated, [(1, line) for line in range(len(originals))])
+
+
+@pytest.mark.parametrize("similarity", [0.6, 0.85, 0.95])
+def test_every_similar_pair_is_a_candidate_once(spark, similarity):
+    draw, lines = random.Random(6), []
+    # Made-up chains of random insertions, deletions and replacements.
+    for length in (3, 6, 7, 13, 14, 20, 27, 32, 40, 64):
+        line = draw.choices("abcdé日😀", k=length)
+        for _ in range(12):
+            lines.append("".join(line) or "a")
+            at = draw.randrange(len(line) + 1)
+            line[at : at + draw.randint(0, 1)] = draw.choices("abcdé日😀", k=draw.randint(0, 1))
+    rows = [(node, node, line) for node, line in enumerate(lines)]
+    table = corpus.table(spark, "node bigint, component bigint, content string", rows)
+    found = [tuple(sorted(pair)) for pair in candidate_pairs(table, similarity, 1500).collect()]
+    pairs = list(combinations(range(len(lines)), 2))
+    assert {(a, b) for a, b in pairs if is_similar(lines[a], lines[b], similarity)} <= set(found)
+    assert len(set(found)) == len(found) < len(pairs) // 2
+
+
 def test_a_typo_is_caught_and_unrelated_lines_stay(spark):
     draw = random.Random(3)
     originals = [corpus.sentence(draw, draw.randint(8, 60)) for _ in range(200)]
