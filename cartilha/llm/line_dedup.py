@@ -31,6 +31,7 @@ from cartilha.sources.scratch import Scratch, materialize
 SIMILARITY = 0.85
 BLOCKS, BLOCK_BITS = 4, 16
 # Blocks that hold next to nothing of their lines agree by chance, so they are not joined on.
+# Such lines meet their near copies through `candidate_pairs`.
 MIN_KEY_LETTERS = 12
 TILE_LINES = 500
 # A class of listed characters is several times faster to scan for than one of Unicode categories.

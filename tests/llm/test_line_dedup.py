@@ -110,6 +110,23 @@ def test_every_similar_pair_is_a_candidate_once(spark, similarity):
     assert len(set(found)) == len(found) < len(pairs) // 2
 
 
+def test_short_lines_with_one_edit_fare_as_in_comparing_all_pairs(spark):
+    draw, lines = random.Random(7), ["contact", "contct", "search", "starch"]
+    # Made-up typos: a replaced, an added and a lost character.
+    for count in [*range(1, 9)] * 2:
+        for new, lost in (("q", 1), ("q", 0), ("", 1)):
+            line = " ".join(corpus.words(draw, count))
+            at = draw.randrange(1, len(line) - 1)
+            lines += [line, line[:at] + new + line[at + lost :]]
+    pairs = combinations(range(len(lines)), 2)
+    links = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b])]
+    firsts = corpus.lowest_of_groups(len(lines), links)
+
+    repeated = line_dedup.repeated_lines(corpus.documents(spark, lines)).select("document.doc_id")
+    assert_rows(repeated, [(number,) for number, first in enumerate(firsts) if first != number])
+    assert firsts[:4] == [0, 0, 2, 3] and len(links) > 40
+
+
 def test_a_typo_is_caught_and_unrelated_lines_stay(spark):
     draw = random.Random(3)
     originals = [corpus.sentence(draw, draw.randint(8, 60)) for _ in range(200)]
