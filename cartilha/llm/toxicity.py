@@ -32,11 +32,10 @@ _PENALTY = 0.1
 
 @dataclass(frozen=True)
 class Bounds:
-    """The most documents to mine lexicons from and to train on, and the most terms to weigh."""
+    """The most documents to mine lexicons from and to train on."""
 
     labelled_documents: int = 8_000
     training_documents: int = 10_000
-    terms: int = 2_000
 
 
 class ToxicityModel(NamedTuple):
@@ -70,7 +69,7 @@ def fit_toxicity_model(
     """Train on all `documents`. `labels` has a `label`, 1 for toxic, for some or none of them.
 
     A known label is its document's posterior. Null and contradictory labels are ignored.
-    Repeated rows vote once each.
+    Repeated rows vote once each, but copies of a text are one example of its terms.
     """
     if len(voters.names) + _MINED_LEXICONS > MOST_VOTERS or not voters.names:
         raise ValueError(f"give between 1 and {MOST_VOTERS - _MINED_LEXICONS} voters")
@@ -78,9 +77,10 @@ def fit_toxicity_model(
     with stored_steps(spark) as scratch:
         labels = scratch.keep(settled_labels(labels))
         terms = per_text(spark, lambda texts: [*map(list, terms_of(texts))], "array<string>")
-        labelled = sample_texts(documents, labels, bounds.labelled_documents)
-        labelled = labelled.select("doc_id", terms("text"), F.col("label").cast("double"))
-        mined = _mine_lexicons(_evidence(scratch, labelled, _LEXICON_PRECISION, bounds.terms))
+        labelled = _distinct_sample(documents, labels, bounds.labelled_documents)
+        # Copying a text must not make voters of its harmless words.
+        labelled = labelled.select("doc_id", terms("text"), "label", F.lit(1).alias("copies"))
+        mined = _mine_lexicons(_evidence(scratch, labelled, _LEXICON_PRECISION))
         voters = Voters({**voters.lexicons, **mined}, voters.patterns)
         label_model = _fit_label_model(documents, labels, voters)
 
@@ -90,10 +90,10 @@ def fit_toxicity_model(
 
         example = per_text(spark, weakly_labelled, "terms array<string>, posterior double")
         ids = documents.select("doc_id").distinct().join(labels, "doc_id", "left")
-        sample = sample_texts(documents, ids, bounds.training_documents)
+        sample = _distinct_sample(documents, ids, bounds.training_documents)
         sample = sample.withColumn("it", example("text"))
-        sample = sample.select("doc_id", "it.terms", F.coalesce("label", "it.posterior"))
-        evidence = _evidence(scratch, sample, _FEATURE_PRECISION, bounds.terms)
+        sample = sample.select("doc_id", "it.terms", F.coalesce("label", "it.posterior"), "copies")
+        evidence = _evidence(scratch, sample, _FEATURE_PRECISION)
     return ToxicityModel(*_fit_logistic(evidence), voters, label_model)
 
 
@@ -107,6 +107,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", score("text").alias("score"))
 
 
+def _distinct_sample(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The `sample_texts`, each text once, with its number of `copies` and their mean label."""
+    texts = sample_texts(documents, ids, size).groupBy("text")
+    return texts.agg(
+        F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"), F.count("*").alias("copies")
+    )
+
+
 def _fit_label_model(documents: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
     bits = np.arange(len(voters.names))
     pattern = per_text(documents.sparkSession, lambda texts: voters.vote(texts) @ 2**bits, "bigint")
@@ -117,24 +125,33 @@ def _fit_label_model(documents: DataFrame, labels: DataFrame, voters: Voters) ->
     return LabelModel.fit(patterns, counts["count"].to_numpy(), known)
 
 
-def _evidence(scratch: Scratch, sample: DataFrame, precision: float, limit: int) -> _Evidence:
-    """The `limit` terms that lean most surely to toxic, from rows of id, terms and target."""
-    sample = scratch.keep(sample.toDF("doc_id", "terms", "target"))
-    targets = dict(sorted(sample.select("doc_id", "target").collect()))
-    base_rate = (sum(targets.values()) + 1) / (len(targets) + 2)
+def _evidence(scratch: Scratch, sample: DataFrame, precision: float) -> _Evidence:
+    """All terms that lean to toxic beyond chance, from rows of id, terms, target and copies.
+
+    A term may do so with copies counted, which keeps the terms of a much copied text, or with each
+    text counted once, which keeps those that such a text would drown.
+    """
+    sample = scratch.keep(sample.toDF("doc_id", "terms", "target", "copies"))
+    examples = sorted(sample.drop("terms").collect())
+    targets = {it.doc_id: it.target for it in examples}
 
     def surprise(share: Column, expected: float) -> Column:
         return F.when(share > 0, share * F.log(share / expected)).otherwise(0)
 
-    uses = sample.select("doc_id", "target", F.explode("terms").alias("term"))
-    share = F.avg("target")
-    evidence = F.count("*") * (surprise(share, base_rate) + surprise(1 - share, 1 - base_rate))
+    def leaning(weight: Column, toxic: float, total: int) -> Column:
+        base_rate = (toxic + 1) / (total + 2)
+        share = F.sum(weight * F.col("target")) / F.sum(weight)
+        per_row = surprise(share, base_rate) + surprise(1 - share, 1 - base_rate)
+        return F.when(share >= max(precision, base_rate), F.sum(weight) * per_row)
+
+    by_text = leaning(F.lit(1), sum(targets.values()), len(targets))
+    toxic_rows = sum(it.copies * it.target for it in examples)
+    by_row = leaning(F.col("copies"), toxic_rows, sum(it.copies for it in examples))
+    uses = sample.select("doc_id", "target", "copies", F.explode("terms").alias("term"))
     telling = (
         uses.groupBy("term")
-        .agg(share.alias("share"), F.round(evidence, 6).alias("evidence"))
-        .where(f"share >= {max(precision, base_rate)} AND evidence >= {_LEAST_EVIDENCE}")
-        .orderBy(F.desc("evidence"), F.desc("term"))
-        .limit(limit)
+        .agg(F.round(F.greatest(by_text, by_row), 6).alias("evidence"))
+        .where(f"evidence >= {_LEAST_EVIDENCE}")
     )
     found = uses.join(F.broadcast(telling), "term").groupBy("term", "evidence")
     found = found.agg(F.collect_list("doc_id").alias("holders")).toArrow()

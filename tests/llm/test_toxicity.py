@@ -69,3 +69,23 @@ def test_the_classifier_learns_a_word_that_no_voter_knows_without_any_label(spar
     harmless = [(None, text) for text in (corpus.prose(draw), *corpus.ODD_TEXTS)]
     scores = score_toxicity(corpus.untidy_documents(spark, toxic + harmless), model).collect()
     assert [round(row.score, 1) for row in scores] == [1] * len(toxic) + [0] * len(harmless)
+
+
+@pytest.mark.parametrize("changed_words", [0, 2])
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_abuse(spark, changed_words):
+    # The rant, its copies and the abusive documents are made up.
+    draw, insults = random.Random(2), ["idiot", "loser", "scum", "jerk"]
+    rant = corpus.sentence(draw, 1000)
+
+    def abusive():
+        return f"{corpus.prose(draw, 2)} {' '.join(draw.sample(insults, 2))}"
+
+    copies = [corpus.with_other_words(draw, rant, changed_words) for _ in range(100)]
+    toxic = [f"{copy} vile moron" for copy in copies] + [abusive() for _ in range(50)]
+    texts = toxic + [corpus.prose(draw, 2) for _ in range(150)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = fit_toxicity_model(
+        corpus.documents(spark, texts), corpus.table(spark, "doc_id bigint, label bigint", labels)
+    )
+    assert min(model.score([toxic[0], *[abusive() for _ in range(20)]])) > 0.7
+    assert max(model.score([corpus.prose(draw, 2) for _ in range(20)])) < 0.3
