@@ -36,8 +36,8 @@ MIN_KEY_LETTERS = 12
 TILE_LINES = 500
 # A class of listed characters is several times faster to scan for than one of Unicode categories.
 _SEPARATORS = re.escape(string.punctuation + "\t\v\f\r\xa0¡«»¿") + "\u2000-\u206f"
-# The counters of all four blocks share the 52 exact bits of one double.
-_COUNTER_BITS = 13
+# Two blocks share a long. No string has 2^31 bytes, so their counters never run together.
+_COUNTER_BITS = 31
 _CHUNK_WORDS, _CHUNK_EDITS = 48, 60
 _LINE = ["digest", "simhash"]
 
@@ -97,35 +97,40 @@ def repeated_lines(
 
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
-    """The `digest`, `simhash` and packed `letters` per block of each `line` with a word.
+    """The `digest`, `simhash` and `letters` per block of each `line` with a word.
 
     Votes are added up before the shuffle, which carries one row of counters per line and no text.
-    In a line too long for the counters, all words weigh one. Beyond 30,000 distinct words the
-    counters of neighbouring blocks run together, and fewer near copies are found.
+    All three depend on the normalised words alone, and a word weighs alike in lines of any length.
     """
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"), document_key().alias("key"), "text"
     ).select("row", "key.*", "text")
     place = [*rows.drop("text").columns, "line"]
     lines = rows.select("*", F.posexplode(_lines("text")).alias("line", "content"))
-    is_short = F.octet_length("content") < 2**_COUNTER_BITS
-    lines = lines.select(*place, _words("content").alias("words"), is_short.alias("is_short"))
+    lines = lines.select(*place, _words("content").alias("words"))
     lines = lines.withColumn("digest", F.xxhash64("words"))
     words = lines.withColumn("word", F.explode(F.array_distinct("words")))
     words = words.withColumn("hash", F.xxhash64("word"))
-    units = F.array(*[F.lit(2.0 ** (block * _COUNTER_BITS)) for block in range(BLOCKS)])
-    unit = F.get(units, F.expr(f"int((hash >> {BLOCK_BITS}) & {BLOCKS - 1})"))
-    words = words.withColumn("vote", unit * F.expr("if(is_short, octet_length(word), 1)"))
+    words = words.withColumn("block", F.expr(f"int((hash >> {BLOCK_BITS}) & {BLOCKS - 1})"))
+    vote = f"bigint(octet_length(word)) << (block % 2 * {_COUNTER_BITS})"
+    packs = range(BLOCKS // 2)
+    words = words.withColumns(
+        {f"vote_{pack}": F.expr(f"if(block DIV 2 = {pack}, {vote}, 0)") for pack in packs}
+    )
 
-    sums = {f"ayes_{bit}": f"((hash >> {bit}) & 1) * vote" for bit in range(BLOCK_BITS)}
+    sums = {f"ayes_{bit}": f"((hash >> {bit}) & 1)" for bit in range(BLOCK_BITS)} | {"letters": "1"}
     counted = words.groupBy(*place, "digest").agg(
         *[
-            F.expr(f"bigint(coalesce(sum({votes}), 0))").alias(name)
-            for name, votes in (sums | {"letters": "vote"}).items()
+            F.expr(f"coalesce(sum({counts} * vote_{pack}), 0)").alias(f"{name}_{pack}")
+            for name, counts in sums.items()
+            for pack in packs
         ]
     )
     document = F.struct("doc_id", "text_hash").alias("document")
-    return counted.select(document, "line", "digest", _majorities().alias("simhash"), "letters")
+    letters = F.array(*[F.expr(_counter("letters", block)) for block in range(BLOCKS)])
+    return counted.select(
+        document, "line", "digest", _majorities().alias("simhash"), letters.alias("letters")
+    )
 
 
 def block_keys() -> Column:
@@ -133,7 +138,7 @@ def block_keys() -> Column:
     return F.array(
         *[
             F.when(
-                F.expr(" + ".join(_counter("letters", block) for block in pair)) >= MIN_KEY_LETTERS,
+                F.expr(" + ".join(f"letters[{block}]" for block in pair)) >= MIN_KEY_LETTERS,
                 F.xxhash64(F.lit(number), F.col("simhash").bitwiseAND(_mask(*pair))),
             )
             for number, pair in enumerate(combinations(range(BLOCKS), 2))
@@ -233,26 +238,28 @@ def _mask(*blocks: int) -> int:
 
 
 def _majorities() -> Column:
-    """The fingerprint from the counters, deciding one bit of all blocks at a time.
+    """The fingerprint from the counters, deciding one bit of two blocks at a time.
 
     Each counter is topped up so that its highest bit is set if it holds over half of its block's
-    letters. A multiplication then moves those bits from the counters' spacing to the blocks'.
+    letters. A shift then moves those bits from the counters' spacing to the blocks'.
     """
+    top, both = _COUNTER_BITS - 1, 1 + 2**_COUNTER_BITS
 
-    def every(spacing: int) -> int:
-        return sum(1 << block * spacing for block in range(BLOCKS))
+    def two_blocks(pack: int) -> str:
+        top_up = f"~(letters_{pack} >> 1) & {(2**top - 1) * both}"
+        won = " | ".join(
+            f"(((ayes_{bit}_{pack} + ({top_up})) >> {top} & {both}) << {bit})"
+            for bit in range(BLOCK_BITS)
+        )
+        lower = f"({won}) & {_mask(0)}"
+        upper = f"(({won}) >> {_COUNTER_BITS}) << {BLOCK_BITS}"
+        return f"((({lower}) | ({upper})) << {2 * pack * BLOCK_BITS})"
 
-    top = _COUNTER_BITS - 1
-    top_up = f"~(letters >> 1) & {(2**top - 1) * every(_COUNTER_BITS)}"
-    spread = f"* {every(BLOCK_BITS - _COUNTER_BITS)} & {every(BLOCK_BITS)}"
-    won = [
-        f"(ayes_{bit} + ({top_up})) >> {top} & {every(_COUNTER_BITS)}" for bit in range(BLOCK_BITS)
-    ]
-    return F.expr(" | ".join(f"(({bits}) {spread}) << {bit}" for bit, bits in enumerate(won)))
+    return F.expr(" | ".join(map(two_blocks, range(BLOCKS // 2))))
 
 
-def _counter(packed: str, block: int) -> str:
-    return f"(({packed} >> {block * _COUNTER_BITS}) & {2**_COUNTER_BITS - 1})"
+def _counter(name: str, block: int) -> str:
+    return f"(({name}_{block // 2} >> {block % 2 * _COUNTER_BITS}) & {2**_COUNTER_BITS - 1})"
 
 
 def _similar_lines(

@@ -20,15 +20,15 @@ def is_similar(first, second, similarity=0.85):
 
 def test_fingerprints_are_the_weighted_majorities_of_each_blocks_words(spark):
     draw = random.Random(0)
-    lines = [corpus.words(draw, count) for count in (1, 2, 3, 10, 60, 700, 2500)]
+    lines = [corpus.words(draw, count) for count in (1, 2, 3, 10, 60, 700, 2500, 50_000)]
     vocabulary = corpus.documents(spark, {word for line in lines for word in line})
     hashes = dict(vocabulary.select("text", F.xxhash64("text")).collect())
 
     def simhash(words):
-        is_short, votes = len(" ".join(words).encode()) < 8192, [0] * 64
+        votes = [0] * 64
         for word in set(words):
             for bit in range(16):
-                weight = len(word.encode()) if is_short else 1
+                weight = len(word.encode())
                 votes[(hashes[word] >> 16 & 3) * 16 + bit] += weight * (
                     hashes[word] >> bit & 1 or -1
                 )
@@ -40,6 +40,14 @@ def test_fingerprints_are_the_weighted_majorities_of_each_blocks_words(spark):
     assert "Python" not in physical_plan(prints)
 
 
+def test_lines_of_the_same_words_have_one_fingerprint_whatever_their_raw_size(spark):
+    words = corpus.words(random.Random(8), 1000)
+    lines = [" ".join(words), " -- ".join(words)]
+    prints = line_dedup.fingerprint_lines(corpus.documents(spark, lines))
+    plain, dashed = prints.select("digest", "simhash", "letters").collect()
+    assert plain == dashed
+
+
 def test_the_shortcuts_of_the_verification_never_change_its_answer(spark):
     draw, pairs = random.Random(1), [("a" * 17 + "bbb", "a" * 20), ("a" * 16 + "bbbb", "a" * 20)]
     for count in [*range(1, 25)] * 6 + [140] * 4:
