@@ -22,7 +22,7 @@ class Search:
 
     An item leaks where it occurs with at most `error_rate` edits per character. So does an excerpt
     of `excerpt_chars` characters, about twelve words; `None` looks for whole items only. Excerpts
-    start at every second piece, so by default any verbatim passage of 120 characters is found.
+    are found wherever in the item they begin.
     No more than `shard_chars` characters of items, or a single item, are broadcast at a time.
     """
 

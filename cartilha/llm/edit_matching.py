@@ -72,20 +72,22 @@ class Matcher:
     """Finds `patterns` within `error_rate` edits per character, ignoring case and punctuation.
 
     Where a whole pattern is not found, any run of its blocks that is `excerpt_chars` long is
-    looked for, with one edit less than it has pieces. `None` turns that off.
+    looked for, with one edit less than it has pieces. Failing that, so is every window of just that
+    length, wherever it begins, within `error_rate`. `None` turns both off.
     """
 
     def __init__(self, patterns: list[str], error_rate: float, excerpt_chars: int | None):
         folded = fold(patterns)
         self._points, self._joined = folded.points, to_text(folded.points)
         self._excerpt_chars = excerpt_chars
+        self._window_budget = _budget(excerpt_chars or 0, error_rate)
         self._blocks: list[list[Stretch]] = []
         uses = defaultdict(list)
         for pattern, (start, end) in enumerate(pairwise(folded.bounds.tolist())):
-            self._blocks.append([])
-            for cuts in _cut(start, end - 1, error_rate):
-                block = Stretch(cuts[0], cuts[-1], len(cuts) - 2)
-                self._blocks[-1].append(block)
+            blocks = _cut(start, end - 1, error_rate)
+            self._blocks.append([*map(_block, blocks)])
+            for cuts in blocks + _cut_for_windows(start, end - 1, error_rate, excerpt_chars):
+                block = _block(cuts)
                 for piece_start, piece_end in pairwise(cuts):
                     uses[self._joined[piece_start:piece_end]].append((pattern, piece_end, *block))
         self._uses = np.array([use for of_piece in uses.values() for use in of_piece], np.int64)
@@ -107,7 +109,8 @@ class Matcher:
             limits = folded.bounds[text], folded.bounds[text + 1] - 1
             blocks = self._blocks[pattern]
             whole = self._verify([_joined_stretch(blocks)], places, joined, limits)
-            if best := whole or self._verify(self._excerpts(blocks), places, joined, limits):
+            best = whole or self._verify(self._excerpts(blocks), places, joined, limits)
+            if best := best or self._verify_windows(blocks, places, joined, limits):
                 distance, start, end = best
                 first, last = (folded.original_offset(text, at) for at in (start, end - 1))
                 matches[text].append(Match(pattern, bool(whole), distance, first, last + 1))
@@ -151,6 +154,31 @@ class Matcher:
             for first, last in enumerate(lasts[lasts < len(blocks)].tolist()):
                 yield _joined_stretch(blocks[first : last + 1])
 
+    def _verify_windows(
+        self,
+        blocks: list[Stretch],
+        anchors: set[tuple[int, int]],
+        joined: str,
+        limits: tuple[int, int],
+    ) -> tuple[int, int, int] | None:
+        """The closest match of a window of the pattern that begins at any character."""
+        if self._excerpt_chars is None:
+            return None
+        size, budget = self._excerpt_chars, self._window_budget
+        first, last = blocks[0].start, blocks[-1].end
+
+        # A window has half of its length on one side of its anchor, which rules out chance hits.
+        def has_half(anchor: tuple[int, int]) -> bool:
+            at, reach = anchor[0], (size + 1) // 2
+            halves = [Stretch(start, start + reach, budget) for start in (at + 1 - reach, at)]
+            inside = [half for half in halves if first <= half.start and half.end <= last]
+            return self._verify(inside, {anchor}, joined, limits) is not None
+
+        if not (anchors := set(filter(has_half, anchors))):
+            return None
+        windows = (Stretch(start, start + size, budget) for start in range(first, last - size + 1))
+        return self._verify(windows, anchors, joined, limits)
+
     def _verify(
         self,
         stretches: Iterable[Stretch],
@@ -172,18 +200,36 @@ class Matcher:
         return min(found, default=None)
 
 
+def _budget(length: int, error_rate: float) -> int:
+    return int(length * error_rate + 1e-9)
+
+
 def _cut(start: int, end: int, error_rate: float) -> list[list[int]]:
     """The boundaries of a pattern's pieces, block by block; none for an empty pattern."""
     length = end - start
     if length <= 0:
         return []
-    pieces = int(length * error_rate + 1e-9) + 1
+    pieces = _budget(length, error_rate) + 1
     cuts = [start + length * piece // pieces for piece in range(pieces + 1)]
     size = 2 if pieces > 1 and 3 * (length // pieces + 1) <= _LANE_BITS else 1
     firsts = [*range(0, pieces - size + 1, size), pieces]
     return [cuts[first : following + 1] for first, following in pairwise(firsts)]
 
 
+def _cut_for_windows(start: int, end: int, error_rate: float, chars: int | None) -> list[list[int]]:
+    """Overlapping blocks of pieces so short that any window of `chars` has more than its edits."""
+    if not chars or end - start <= chars:
+        return []
+    size = min(2, chars)
+    pieces = (_budget(chars, error_rate) // size + 1) * size
+    cuts = [*range(start, end + 1, min((chars + 1) // (pieces + 1), _LANE_BITS // size))]
+    return [cuts[first : first + size + 1] for first in range(len(cuts) - size)]
+
+
+def _block(cuts: list[int]) -> Stretch:
+    return Stretch(cuts[0], cuts[-1], len(cuts) - 2)
+
+
 def _joined_stretch(blocks: list[Stretch]) -> Stretch:
     pieces = sum(block.budget + 1 for block in blocks)
     return Stretch(blocks[0].start, blocks[-1].end, pieces - 1)

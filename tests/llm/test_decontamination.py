@@ -60,6 +60,24 @@ def test_any_long_passage_of_an_item_is_found_but_no_short_one():
     assert not any(matcher.find([f"0000 {item[start : start + 55]} 0000" for start in starts]))
 
 
+@pytest.mark.parametrize("error_rate, edits", [(0, 0), (0.06, 4), (0.1, 0), (0.1, 7)])
+def test_an_excerpt_of_the_least_length_is_found_wherever_it_begins(error_rate, edits):
+    draw = random.Random(6)
+    item = "".join(corpus.words(draw, 50))
+
+    # Made-up damage: characters replaced by a digit, followed by one, or lost.
+    def damaged(passage):
+        places = draw.sample(range(len(passage)), edits)
+        return "".join(
+            draw.choice(["0", it + "0", ""]) if at in places else it
+            for at, it in enumerate(passage)
+        )
+
+    texts = [f"0000 {damaged(item[start : start + 72])} 0000" for start in range(len(item) - 71)]
+    found = Matcher([item], error_rate, 72).find(texts)
+    assert [[match.whole for match in matches] for matches in found] == [[False]] * len(texts)
+
+
 def test_a_match_does_not_reach_from_one_text_into_the_next():
     item = corpus.sentence(random.Random(2), 8)
     assert Matcher([item], 0.1, None).find([item[:25], item[25:]]) == [[], []]
