@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from cartilha.operators.components import connected_components
 from cartilha.operators.duplicates import count_duplicates, duplicate_examples
 from cartilha.operators.frames import differs_from, stack
-from cartilha.operators.joins import FanOut, FanOutError, lookup, lookup_all, require_no_fan_out
+from cartilha.operators.joins import (
+    FanOut,
+    FanOutError,
+    lookup,
+    lookup_all,
+    require_no_fan_out,
+    spread_join,
+)
 from cartilha.operators.kmeans import kmeans
 from cartilha.operators.neighbours import nearest_neighbours, place_on_grids
 from cartilha.operators.ordered import exact_percentiles, latest_rows, running_totals, top_rows
@@ -230,3 +237,11 @@ def test_kmeans_needs_no_copy_of_the_package_on_the_executors(spark, monkeypatch
 
     monkeypatch.setattr(type(points), "mapInArrow", send_bare)
     assert kmeans(points, ["x"], ["id"], [2])[2].sizes == [2, 2]
+
+
+def test_spread_join_broadcasts_no_side_that_only_looks_small(spark):
+    stored = materialize(spark.range(200).selectExpr("id % 20 AS key", "id"))
+    copies = stored.select("key", F.expr("explode(sequence(1, 16))").alias("copy"))
+    counts = spread_join(copies, stored, ["key"], rows_per_tile=50).groupBy("key").count()
+    assert_rows(counts, [(key, 160 * 10) for key in range(20)])
+    assert "Broadcast" not in physical_plan(counts)
