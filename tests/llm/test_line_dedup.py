@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.llm import line_dedup
+from cartilha.llm import line_dedup, line_pieces
 from cartilha.llm.line_dedup import are_similar, deduplicate_lines, drop_repeated_lines
 from cartilha.llm.line_pieces import candidate_pairs
+from cartilha.sources.scratch import Scratch
 from tests.llm import corpus
 from tests.support import assert_rows, physical_plan
 
@@ -118,6 +119,35 @@ def test_every_similar_pair_is_a_candidate_once(spark, similarity):
     assert len(set(found)) == len(found) < len(pairs) // 2
 
 
+def test_tiles_run_in_small_waves_that_store_all_links_and_nothing_else(spark, monkeypatch):
+    draw = random.Random(9)
+    lines = ["".join(draw.choices("ab", k=14)) for _ in range(96)]
+    rows = [(node, node, line) for node, line in enumerate(lines)]
+    table = corpus.table(spark, "node bigint, component bigint, content string", rows)
+    tiles, keep_all, copies, plans = line_pieces._tiles, Scratch.keep_all, [], []
+
+    def counted(*arguments):
+        sides = tiles(*arguments)
+        copies.append(sum(side.count() for side in sides))
+        return sides
+
+    def explained(scratch, waves):
+        waves = list(waves)
+        plans.append(physical_plan(waves[0]))
+        return keep_all(scratch, waves)
+
+    monkeypatch.setattr(line_pieces, "_tiles", counted)
+    monkeypatch.setattr(Scratch, "keep_all", explained)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    links = candidate_pairs(table, 0.85, 3000, lambda a, b: are_similar(a, b, 0.85))
+    pairs = combinations(range(len(lines)), 2)
+    expected = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b])]
+    assert_rows(links, expected)
+    assert len(expected) > 20
+    assert sum(copies) == 8 * len(lines) and max(copies) < 3 * len(lines)
+    assert "ENSURE_REQUIREMENTS" not in plans[0]
+
+
 def test_short_lines_with_one_edit_fare_as_in_comparing_all_pairs(spark):
     draw, lines = random.Random(7), ["contact", "contct", "search", "starch"]
     # Made-up typos: a replaced, an added and a lost character.
