@@ -4,7 +4,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from cartilha.sources import lake as lake_module
+from cartilha.sources.scratch import materialize
+from tests.support import assert_rows, parquet_files
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 YEARS = [2023, 2024]
@@ -21,3 +23,16 @@ def open_files(spark, configure):
 def test_years_are_written_without_sorting_and_the_session_is_restored(spark, lake, open_files):
     assert_rows(lake.replace_years("bronze/a", open_files, YEARS), [(2023, "4"), (2024, "4")])
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+@pytest.mark.parametrize("size, tasks", [("128MB", 3), ("8m", 12)])
+def test_a_writing_task_reads_a_small_share_of_the_input(spark, tmp_path, size, tasks):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    lake = lake_module.Lake(spark, str(tmp_path))
+    # Spark counts every file as 4 MB at least.
+    rows = materialize(spark.range(24, numPartitions=24).withColumn("ano", F.lit(2023)))
+    assert lake.replace_years("silver/a", rows, [2023]).count() == 24
+    assert len(parquet_files(lake.path("silver/a"))) == tasks
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
