@@ -1,9 +1,12 @@
 """Writing to the lake from a session with Spark's default settings."""
 
+from threading import Event
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from cartilha.session import concurrently
 from cartilha.sources import lake as lake_module
 from cartilha.sources.scratch import materialize
 from tests.support import assert_rows, parquet_files
@@ -36,3 +39,25 @@ def test_a_writing_task_reads_a_small_share_of_the_input(spark, tmp_path, size,
     assert lake.replace_years("silver/a", rows, [2023]).count() == 24
     assert len(parquet_files(lake.path("silver/a"))) == tasks
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
+def test_a_write_keeps_its_settings_when_an_earlier_one_ends(spark, lake, open_files, monkeypatch):
+    first_begun, second_begun, first_done = Event(), Event(), Event()
+    overwrite = lake_module.overwrite_partitions
+
+    def overlapping(rows, path, *columns):
+        is_first = path.endswith("first")
+        (first_begun if is_first else second_begun).set()
+        assert (second_begun if is_first else first_done).wait(60)
+        overwrite(rows, path, *columns)
+
+    def store(name):
+        assert name == "first" or first_begun.wait(60)
+        stored = lake.replace_years(f"silver/{name}", open_files, YEARS)
+        first_done.set()
+        return stored
+
+    monkeypatch.setattr(lake_module, "overwrite_partitions", overlapping)
+    stored = concurrently(spark, store, ["first", "second"])
+    assert_rows(stored["second"], [(2023, "4"), (2024, "4")])
+    assert spark.conf.get(OPEN_FILES) == "0"
