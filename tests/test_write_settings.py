@@ -4,6 +4,7 @@ from threading import Event
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartilha.session import concurrently
@@ -61,3 +62,10 @@ def test_a_write_keeps_its_settings_when_an_earlier_one_ends(spark, lake, open_f
     stored = concurrently(spark, store, ["first", "second"])
     assert_rows(stored["second"], [(2023, "4"), (2024, "4")])
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_stopped_write_restores_the_session_and_restarts_without_sorting(spark, lake, open_files):
+    with pytest.raises(PySparkException, match="stopped"):
+        lake.replace_years("gold/a", open_files.where("isnull(raise_error('stopped'))"), YEARS)
+    assert spark.conf.get(OPEN_FILES) == "0"
+    assert_rows(lake.replace_years("gold/a", open_files, YEARS), [(2023, "4"), (2024, "4")])
