@@ -21,7 +21,8 @@ from cartilha.functions.text import BYTE_ORDER_MARK
 from cartilha.sources.task_files import open_file
 
 _CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
-_BLOCK_BYTES = 8 << 20
+# Parsing a block of short lines takes about twelve times its size in memory.
+_BLOCK_BYTES = 1 << 20
 # A value that runs on for this long has lost its closing quote, and is not held in memory.
 _LONGEST_VALUE_BYTES = 256 << 20
 # Read like this, a character is a byte, and quotes, commas and line ends are the same as in UTF-8.

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import pytest
@@ -194,3 +195,16 @@ def test_rejected_lines_are_set_aside_with_their_text(spark, lake, tmp_path):
         (9, 5, texts[4], "overlong"), (9, 6, texts[5], "bad_number"), (9, 7, texts[6], "bad_number")
     ]
     assert_rows(lake.read(extra_sittings.REJECTED), rejected)
+
+
+def test_short_lines_are_padded_in_little_memory(tmp_path):
+    file = tmp_path / "short.csv"
+    file.write_text("id,score,note\n" + "1234567890,743.0000000000000000000000\n" * 250_000)
+    tracemalloc.start()
+    try:
+        rows = sum(len(batch) for batch in Split(file.as_uri(), 0, None).rows(list(TYPES)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rows == 250_000
+    assert peak < 12 << 20
