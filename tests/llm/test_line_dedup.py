@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against brute force."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -119,6 +120,53 @@ def test_every_similar_pair_is_a_candidate_once(spark, similarity):
     assert len(set(found)) == len(found) < len(pairs) // 2
 
 
+def line_table(spark, lines):
+    rows = [(node, node, line) for node, line in enumerate(lines)]
+    return corpus.table(spark, "node bigint, component bigint, content string", rows)
+
+
+def test_a_common_word_does_not_make_unrelated_lines_candidates(spark):
+    draw = random.Random(10)
+
+    def letters(count):
+        return "".join(draw.choices(string.ascii_lowercase, k=count))
+
+    lines = [f"{letters(30)} that {letters(30)}" for _ in range(60)]
+    lines.append(lines[0][:-1])
+    assert_rows(candidate_pairs(line_table(spark, lines), 0.85), [(0, 60)])
+
+
+@pytest.mark.parametrize("similarity, draws", [(0.5, 1), (0.7, 8), (0.85, 8), (0.97, 8), (1.0, 8)])
+def test_no_pair_is_lost_wherever_a_full_budget_of_edits_falls(spark, similarity, draws):
+    draw, lines = random.Random(11), []
+    # Made-up damage of every kind: spread evenly, in twos, at random, or all at one end.
+    for length in [*range(1, 150), 400, 401, 1500] * draws:
+        line = draw.choices(string.ascii_lowercase + " éж日😀\x00\x85", k=length)
+        edits = int(length * (1 - similarity) + 1e-6)
+        layouts = (
+            [length * edit // edits for edit in range(edits)],
+            [length * (edit // 2 * 2) // edits + edit % 2 for edit in range(edits)],
+            draw.sample(range(length), edits),
+            range(edits),
+            range(length - edits, length),
+        )
+        kinds = draw.choice([[("0", 1)], [("", 1)], [("0", 0)], [("0", 1), ("", 1), ("0", 0)]])
+        copy = list(line)
+        for at in sorted(draw.choice(layouts), reverse=True):
+            new, lost = draw.choice(kinds)
+            copy[at : at + lost] = new
+        lines += ["".join(line), "".join(copy)]
+        lines += ["".join(line), "0" * (edits // 2) + "".join(line[: length - (edits + 1) // 2])]
+    found = candidate_pairs(line_table(spark, lines), similarity)
+    found = found.where("longer DIV 2 = shorter DIV 2").selectExpr("longer DIV 2")
+    assert_rows(found, [(pair,) for pair in range(len(lines) // 2)])
+
+
+def test_long_lines_that_repeat_themselves_are_paired(spark):
+    lines = ["0 " * 200_000, "0 " * 190_000 + "1", "1 " * 200_000]
+    assert_rows(candidate_pairs(line_table(spark, lines), 0.85), [(0, 1)])
+
+
 def test_tiles_run_in_small_waves_that_store_all_links_and_nothing_else(spark, monkeypatch):
     draw = random.Random(9)
     lines = ["".join(draw.choices("ab", k=14)) for _ in range(96)]
