@@ -20,6 +20,7 @@ from cartilha.schemas import (
 from cartilha.session import concurrently
 from cartilha.sources.lake import Lake
 from cartilha.sources.scratch import Scratch
+from cartilha.sources.write_settings import lean_tasks
 
 MUNICIPALITIES = "gold/indicadores_municipio"
 STATES = "gold/indicadores_uf"
@@ -47,7 +48,8 @@ def build_layer(
         lake.spark, lambda table: lake.read_years(table, years), tables
     ).values()
     with Scratch(lake.spark) as scratch:
-        cells = scratch.keep(scorecards.student_cells(students))
+        with lean_tasks(students):
+            cells = scratch.keep(scorecards.student_cells(students))
         rows = {
             MUNICIPALITIES: scorecards.municipal_scorecard(
                 cells, municipal_targets, programme, guard

@@ -2,6 +2,7 @@
 
 from threading import Event
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from cartilha.sources.scratch import materialize
 from tests.support import assert_rows, parquet_files
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 YEARS = [2023, 2024]
 
 
@@ -24,6 +26,15 @@ def open_files(spark, configure):
     return spark.range(2023, 2025, 1, 1).select(F.col("id").alias("ano"), seen(F.lit(OPEN_FILES)))
 
 
+@pytest.fixture(scope="module")
+def large_rows(spark):
+    """Some 20 MB of stored rows, in a session that asks for a single shuffle partition."""
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+    return materialize(spark.range(2_500_000).selectExpr("2023 AS ano", "xxhash64(id) AS id"))
+
+
 def test_years_are_written_without_sorting_and_the_session_is_restored(spark, lake, open_files):
     assert_rows(lake.replace_years("bronze/a", open_files, YEARS), [(2023, "4"), (2024, "4")])
     assert spark.conf.get(OPEN_FILES) == "0"
@@ -42,6 +53,21 @@ def test_a_writing_task_reads_a_small_share_of_the_input(spark, tmp_path, size,
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
 
 
+def test_the_shuffle_of_a_write_has_more_tasks_for_more_input(large_rows, tmp_path):
+    lake = lake_module.Lake(large_rows.sparkSession, str(tmp_path))
+    assert lake.replace_years("silver/a", large_rows.distinct(), [2023]).count() == 2_500_000
+    assert len(parquet_files(lake.path("silver/a"))) == 3
+    assert lake.spark.conf.get(FIRST_PARTITIONS, None) is None
+
+
+def test_a_large_file_is_stored_in_row_groups_that_tasks_can_share(large_rows, tmp_path):
+    lake = lake_module.Lake(large_rows.sparkSession, str(tmp_path))
+    lake.replace_years("bronze/a", large_rows.coalesce(1), [2023])
+    (file,) = parquet_files(lake.path("bronze/a"))
+    assert pq.read_metadata(file).num_row_groups == 3
+    assert lake.spark.conf.get("parquet.block.size", None) is None
+
+
 def test_a_write_keeps_its_settings_when_an_earlier_one_ends(spark, lake, open_files, monkeypatch):
     first_begun, second_begun, first_done = Event(), Event(), Event()
     overwrite = lake_module.overwrite_partitions
