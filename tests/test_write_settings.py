@@ -95,3 +95,12 @@ def test_a_stopped_write_restores_the_session_and_restarts_without_sorting(spark
         lake.replace_years("gold/a", open_files.where("isnull(raise_error('stopped'))"), YEARS)
     assert spark.conf.get(OPEN_FILES) == "0"
     assert_rows(lake.replace_years("gold/a", open_files, YEARS), [(2023, "4"), (2024, "4")])
+
+
+def test_a_whole_table_is_replaced_in_small_tasks_after_a_stop(large_rows, tmp_path):
+    lake = lake_module.Lake(large_rows.sparkSession, str(tmp_path))
+    with pytest.raises(PySparkException, match="stopped"):
+        lake.replace("gold/a", large_rows.where("isnull(raise_error('stopped'))"))
+    assert lake.spark.conf.get(FIRST_PARTITIONS, None) is None
+    assert lake.replace("gold/a", large_rows.distinct()).count() == 2_500_000
+    assert len(parquet_files(lake.path("gold/a"))) == 3
