@@ -162,6 +162,44 @@ def test_no_pair_is_lost_wherever_a_full_budget_of_edits_falls(spark, similarity
     assert_rows(found, [(pair,) for pair in range(len(lines) // 2)])
 
 
+@pytest.mark.parametrize("similarity, draws", [(0.5, 1), (0.7, 4), (0.85, 8), (0.97, 4)])
+def test_no_pair_is_lost_if_all_pieces_are_common_and_shared_out(
+    spark, monkeypatch, similarity, draws
+):
+    monkeypatch.setattr(line_pieces, "_COMMON_COPIES", 0)
+    monkeypatch.setattr(line_pieces, "_MOST_COMMON", 1_000_000)
+    monkeypatch.setattr(line_pieces, "_TASK_CHARS", 500 * draws)
+    monkeypatch.setattr(line_pieces, "_CELL_WEIGHT", 12_000 * draws)
+    test_no_pair_is_lost_wherever_a_full_budget_of_edits_falls(spark, similarity, draws)
+
+
+def lines_around(phrase, count):
+    """Unrelated lines of 60 characters that have `phrase` at the same place."""
+    draw = random.Random(12)
+    lines = ["".join(draw.choices(string.ascii_lowercase, k=60)) for _ in range(count)]
+    return [line[:24] + phrase + line[24 + len(phrase) :] for line in lines]
+
+
+def test_a_common_phrase_makes_few_unrelated_lines_candidates(spark):
+    lines = lines_around(" as well as ", 100)
+    found = candidate_pairs(line_table(spark, [*lines, lines[0][:-1]]), 0.85).collect()
+    assert (0, 100) in found and len(found) < 2 * len(lines)
+
+
+def test_lines_do_not_all_meet_in_the_join_for_a_common_piece(spark, monkeypatch):
+    shares, meetings = line_pieces._shares, []
+
+    def counted(*arguments):
+        for pieces, windows in shares(*arguments):
+            meetings.append(pieces.join(windows, ["part", "key"]).count())
+            yield pieces, windows
+
+    monkeypatch.setattr(line_pieces, "_shares", counted)
+    lines = lines_around(" that ", 1000)
+    assert (0, 1000) in candidate_pairs(line_table(spark, [*lines, lines[0][:-1]]), 0.85).collect()
+    assert len(lines) < sum(meetings) < 20 * len(lines)
+
+
 def test_long_lines_that_repeat_themselves_are_paired(spark):
     lines = ["0 " * 200_000, "0 " * 190_000 + "1", "1 " * 200_000]
     assert_rows(candidate_pairs(line_table(spark, lines), 0.85), [(0, 1)])
