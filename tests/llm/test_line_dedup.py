@@ -234,6 +234,49 @@ def test_tiles_run_in_small_waves_that_store_all_links_and_nothing_else(spark, m
     assert "ENSURE_REQUIREMENTS" not in plans[0]
 
 
+def test_a_wave_is_planned_once_with_one_broadcast_and_packs_no_line_again(spark, monkeypatch):
+    keep_all, plans = Scratch.keep_all, []
+
+    def explained(scratch, waves):
+        waves = list(waves)
+        plans.extend(wave._jdf.queryExecution().executedPlan().toString() for wave in waves)
+        return keep_all(scratch, waves)
+
+    monkeypatch.setattr(Scratch, "keep_all", explained)
+    monkeypatch.setattr(line_pieces, "_TASK_CHARS", 60)
+    lines = lines_around("", 20)
+    with Scratch(spark) as scratch:
+        stored = line_pieces.keep_by_length(scratch, line_table(spark, [*lines, lines[0][:-1]]))
+        assert_rows(candidate_pairs(stored, 0.85), [(0, 20)])
+    (plan,) = plans
+    assert "AdaptiveSparkPlan" not in plan and "conv(" not in plan
+    assert plan.count("ShuffledHashJoin") == 3 and plan.count("- BroadcastExchange") == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_earlier_plans_are_released_before_every_wave(spark, monkeypatch):
+    tiles, steps = line_pieces._tiles, []
+
+    def noted(*arguments):
+        steps.append("wave")
+        return tiles(*arguments)
+
+    monkeypatch.setattr(line_pieces, "_tiles", noted)
+    monkeypatch.setattr(line_pieces, "release_finished_plans", lambda _: steps.append("release"))
+    monkeypatch.setattr(line_pieces, "_TASKS_PER_CORE", 0)
+    lines = ["a" * 20, "a" * 19 + "b", "c" * 40, "c" * 39 + "d"]
+    assert_rows(candidate_pairs(line_table(spark, lines), 0.85), [(0, 1), (2, 3)])
+    assert steps == ["release", "wave"] * 2
+
+
+def test_a_phrase_that_moved_further_than_edits_explain_makes_no_candidate(spark):
+    first, second, third = lines_around("", 3)
+    moved_start = second[:4] + first[:18] + second[22:]
+    moved_end = third[:38] + first[-18:] + third[-4:]
+    table = line_table(spark, [first, moved_start, moved_end, first[9:]])
+    assert_rows(candidate_pairs(table, 0.85).where("longer = 0"), [(0, 3)])
+
+
 def test_short_lines_with_one_edit_fare_as_in_comparing_all_pairs(spark):
     draw, lines = random.Random(7), ["contact", "contct", "search", "starch"]
     # Made-up typos: a replaced, an added and a lost character.
