@@ -277,6 +277,18 @@ def test_a_phrase_that_moved_further_than_edits_explain_makes_no_candidate(spark
     assert_rows(candidate_pairs(table, 0.85).where("longer = 0"), [(0, 3)])
 
 
+def test_candidates_are_judged_alike_whether_short_or_long(spark):
+    draw, pairs = random.Random(13), []
+    # Made-up damage. No line has a digit, so each one costs exactly one edit.
+    for length in (7, 60, 199, 200, 201, 400):
+        line = "".join(draw.choices("abcdé日😀", k=length))
+        for edits in (length * 15 // 100, length * 15 // 100 + 1):
+            pairs += [(line, "0" * edits + line[edits:]), (line, line[:-edits])]
+    rows = corpus.table(spark, "a string, b string", pairs)
+    judged = rows.withColumn("similar", line_dedup.is_link(rows.a, rows.b, 0.85))
+    assert_rows(judged, [(*pair, is_similar(*pair)) for pair in pairs])
+
+
 def test_short_lines_with_one_edit_fare_as_in_comparing_all_pairs(spark):
     draw, lines = random.Random(7), ["contact", "contct", "search", "starch"]
     # Made-up typos: a replaced, an added and a lost character.
