student_result_history: read the stored history once per load

Symptom: Loading a few corrections read and shuffled the whole stored history twice.
Evidence: On 3.6 million student rows, a semi join and an anti join each scanned 3.5 million history rows and shuffled about 110 MB in every load.
Fix: One join marks the corrected students. The pass that stages the other rows sets theirs aside, and only those are rebuilt (new `revise` option of Lake.rewrite_years).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1897 -> 1824 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 5.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8814 -> 6996 s, shuffle 39.50 -> 25.35 GB, spill 0.00 -> 0.00 GB, read 40.27 -> 31.14 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 608 -> 319 MB; with hot keys, at 1 GB of input CPU 1516 -> 1773 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.98 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -20,7 +20,7 @@ from cartilha.plans.inputs import in_years, raw_rows
 from cartilha.programme import DEFAULT, Programme
 from cartilha.schemas import STUDENTS
 from cartilha.sources.extracts import read_extract
-from cartilha.sources.lake import Lake
+from cartilha.sources.lake import TO_REVISE, Lake
 from cartilha.sources.scratch import Scratch
 
 HISTORY = "silver/historico_alunos"
@@ -59,24 +59,20 @@ def load_corrections(lake: Lake, corrections: DataFrame, years: Sequence[int]) -
     arriving = _identified(corrections, years).select(
         *_STUDENT, "ts_reenvio", "id_reenvio", *_RESULT
     )
-    touched = [year for [year] in arriving.select(STUDENTS.year_column).distinct().collect()]
-    if not touched:
-        return
-    earlier = [
-        lake.read_years(_RECEIVED, [year]) for year in lake.years(_RECEIVED) if year in touched
-    ]
-    received = latest_rows(stack([arriving, *earlier]), [*_STUDENT, "ts_reenvio"], ["id_reenvio"])
-    lake.rewrite_years(_RECEIVED, received, touched, STUDENTS.year_column)
-
-    def rows_of(table: str, how: str) -> DataFrame:
-        return lookup(lake.read_years(table, touched), named, _STUDENT, how)
-
     with Scratch(lake.spark) as scratch:
         named = scratch.keep(arriving.select(*_STUDENT).distinct())
-        delivered = scratch.keep(rows_of(HISTORY, "semi").where("version = 0").drop("valid_to"))
-        rebuilt = _versions(scratch, delivered, rows_of(_RECEIVED, "semi"))
-        history = stack([rows_of(HISTORY, "anti"), rebuilt])
-        lake.rewrite_years(HISTORY, history, touched, STUDENTS.year_column)
+        touched = [year for [year] in named.select(STUDENTS.year_column).distinct().collect()]
+        if not touched:
+            return
+        _receive(lake, arriving, touched)
+        received = lookup(lake.read_years(_RECEIVED, touched), named, _STUDENT, "semi")
+
+        def rebuild(stored: DataFrame) -> DataFrame:
+            return _versions(scratch, stored.where("version = 0").drop("valid_to"), received)
+
+        marks = named.withColumn(TO_REVISE, F.lit(True))
+        history = lookup(lake.read_years(HISTORY, touched), marks, _STUDENT)
+        lake.rewrite_years(HISTORY, history, touched, STUDENTS.year_column, rebuild)
 
 
 def as_of(history: DataFrame, moment: Column) -> DataFrame:
@@ -101,6 +97,14 @@ def _identified(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     return nan_to_null(in_years(having(rows, "id_aluno"), STUDENTS, years))
 
 
+def _receive(lake: Lake, arriving: DataFrame, years: Sequence[int]) -> None:
+    earlier = [
+        lake.read_years(_RECEIVED, [year]) for year in lake.years(_RECEIVED) if year in years
+    ]
+    received = latest_rows(stack([arriving, *earlier]), [*_STUDENT, "ts_reenvio"], ["id_reenvio"])
+    lake.rewrite_years(_RECEIVED, received, years, STUDENTS.year_column)
+
+
 def _versions(scratch: Scratch, delivered: DataFrame, corrections: DataFrame) -> DataFrame:
     """Neighbours in time meet by number, since a window would not split a busy student."""
 

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -22,6 +22,12 @@ log = logging.getLogger(__name__)
 # pandas saves its row index under this name. Left in, it would make every row unique.
 _PANDAS_INDEX = "__index_level_0__"
 
+TO_REVISE = "_to_revise"
+# Beside the years of a staged copy: the rows that await revision, and those that replace them.
+_SET_ASIDE, _REVISED = "aside", "revised"
+
+type Revision = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -89,10 +95,29 @@ class Lake:
         return self.spark.read.schema(rows.schema).parquet(*_year_folders(path, years))
 
     def rewrite_years(
-        self, table: str, rows: DataFrame, years: Sequence[int], year_column: str = "ano"
+        self,
+        table: str,
+        rows: DataFrame,
+        years: Sequence[int],
+        year_column: str = "ano",
+        revise: Revision | None = None,
     ) -> None:
-        """Like `replace_years` for rows computed from `table` itself: a stop loses nothing."""
-        stage = partial(_write_years, _with_folder_year(rows, years, year_column), years=years)
+        """Like `replace_years` for rows computed from `table` itself: a stop loses nothing.
+
+        Args:
+            revise: Takes the `rows` whose further column `TO_REVISE` is true, and returns what to
+                store in their place. They are set aside by the pass that stages the other rows.
+        """
+        dated = partial(_with_folder_year, years=years, year_column=year_column)
+
+        def stage(path: str) -> None:
+            if revise:
+                revised = dated(revise(_write_years_or_set_aside(dated(rows), path, years)))
+                with lean_tasks(revised):
+                    revised.write.parquet(f"{path}/{_REVISED}")
+            else:
+                _write_years(dated(rows), path, years)
+
         rewrite.rewrite(self.spark, self.path(table), stage, partial(self._copy_years, table))
 
     def recover(self, table: str) -> None:
@@ -101,7 +126,10 @@ class Lake:
 
     def _copy_years(self, table: str, staged: str) -> None:
         years = _stored_years(self.spark, staged)
-        _write_years(self.spark.read.parquet(staged), self.path(table), years)
+        rows = self.spark.read.option("basePath", staged).parquet(*_year_folders(staged, years))
+        if files.exists(self.spark, revised := f"{staged}/{_REVISED}"):
+            rows = stack([rows, self.spark.read.parquet(revised)])
+        _write_years(rows, self.path(table), years)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -124,6 +152,17 @@ def _with_folder_year(rows: DataFrame, years: Sequence[int], year_column: str) -
     return rows.where(year.isin(*years)).withColumn("year", year.cast("int"))
 
 
+def _write_years_or_set_aside(rows: DataFrame, path: str, years: Sequence[int]) -> DataFrame:
+    """Like `_write_years`, but the rows `TO_REVISE` get a folder of their own and are returned."""
+    spark, aside = rows.sparkSession, f"{path}/year={_SET_ASIDE}"
+    folder = F.when(F.col(TO_REVISE), _SET_ASIDE).otherwise(F.col("year").cast("string"))
+    rows = rows.withColumn("year", folder).drop(TO_REVISE)
+    _write_years(rows, path, years)
+    # The write makes no folder if no row is marked.
+    files.make_folder(spark, aside)
+    return spark.read.schema(rows.drop("year").schema).parquet(aside)
+
+
 def _write_years(rows: DataFrame, path: str, years: Sequence[int]) -> None:
     """Write all years in one pass, then empty those that the pass had no rows for.
 

@@ -5,6 +5,7 @@ from itertools import islice
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from cartilha import Lake
@@ -51,6 +52,28 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def count_reads(spark, monkeypatch):
+    """Gives a counter of the rows that all jobs from now on read from the years of a lake table."""
+
+    def watch(watched):
+        read_years, counter = Lake.read_years, spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def count():
+            counter.add(1)
+            return True
+
+        def counting(lake, table, years):
+            rows = read_years(lake, table, years)
+            return rows.where(count.asNondeterministic()()) if table == watched else rows
+
+        monkeypatch.setattr(Lake, "read_years", counting)
+        return counter
+
+    return watch
+
+
 @pytest.fixture
 def losing_tasks(monkeypatch):
     """Loses every `mapInArrow` task twice: with its input half read, and with all its work done."""
