@@ -39,10 +39,12 @@ def run_batch(
     if run_id:
         settings = {"input": input_folder, "years": sorted(set(years)), "strict": strict}
         _pin_settings(lake, run_id, settings | {"cluster": cluster} | asdict(programme))
+    outcomes = {}
     stages = {
         "ingest": lambda: bronze.ingest(lake, input_folder, years, strict),
-        "clean": lambda: silver.clean_layer(lake, years, strict, cluster),
-        "integrate": lambda: silver.integrate_layer(lake, years, strict),
+        "clean": lambda: silver.stored_students(silver.clean_layer(lake, years, strict, cluster)),
+        # A restart that skips cleaning has no count of the students, and takes it anew.
+        "integrate": lambda: silver.integrate_layer(lake, years, strict, outcomes.get("clean")),
         "gold": lambda: gold.build_layer(lake, years, programme),
     }
     for name, stage in stages.items():
@@ -51,7 +53,7 @@ def run_batch(
             log.info("run %s has already finished stage %s", run_id, name)
             continue
         log.info("starting stage %s", name)
-        stage()
+        outcomes[name] = stage()
         if marker:
             files.touch(lake.spark, marker)
 

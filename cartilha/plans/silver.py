@@ -86,6 +86,11 @@ def clean_tables(
     return report_frame(lake.spark, report, columns)
 
 
+def stored_students(report: DataFrame) -> int:
+    """The number of silver students in a report of `clean_layer`."""
+    return next(row.silver_rows for row in report.collect() if row.table_name == STUDENTS.name)
+
+
 def with_official_results(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add the official municipal rate and mean score. Conflicts give nulls, never copies."""
     is_only_result = F.count("*") == 1
@@ -97,17 +102,27 @@ def with_official_results(rows: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def integrate_layer(
-    lake: Lake, years: Sequence[int] = DEFAULT.years, strict: bool = True
+    lake: Lake,
+    years: Sequence[int] = DEFAULT.years,
+    strict: bool = True,
+    student_count: int | None = None,
 ) -> FanOut:
-    """Build the integrated table from the listed years of silver students and municipal results."""
+    """Build the integrated table from the listed years of silver students and municipal results.
+
+    A caller that has just counted those students passes their `student_count`, and saves a scan.
+    """
     students = lake.read_years(STUDENTS.silver, years)
-    return integrate(
-        lake, students, lake.read_years(MUNICIPAL_RESULTS.silver, years), years, strict
-    )
+    results = lake.read_years(MUNICIPAL_RESULTS.silver, years)
+    return integrate(lake, students, results, years, strict, student_count)
 
 
 def integrate(
-    lake: Lake, students: DataFrame, results: DataFrame, years: Sequence[int], strict: bool = True
+    lake: Lake,
+    students: DataFrame,
+    results: DataFrame,
+    years: Sequence[int],
+    strict: bool = True,
+    student_count: int | None = None,
 ) -> FanOut:
     """Store cleaned `students` of `years` with their official results, one row for each.
 
@@ -117,7 +132,7 @@ def integrate(
     check = require_no_fan_out if strict else measure_fan_out
     fan_out, stored = check_and_store(
         lake.spark,
-        lambda: check(students, results, MUNICIPAL_KEY),
+        lambda: check(students, results, MUNICIPAL_KEY, student_count),
         lambda: lake.replace_years(INTEGRATED, with_official_results(students, results), years),
         strict,
     )

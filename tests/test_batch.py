@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha import Lake, Programme
 from cartilha.definitions import sql_definition
-from cartilha.errors import MissingDataError, MissingOutcomeError
+from cartilha.errors import MissingDataError, MissingOutcomeError, RowCountError
 from cartilha.operators.joins import FanOutError
 from cartilha.plans import bronze, cleaning, gold, scorecards, silver
 from cartilha.plans.batch import run_batch
@@ -61,6 +61,7 @@ COUNTRY = {
     "meta_uf": [target("AA", 2023, 62.0), target("AA", 2024, 62.0)],
     "meta_brasil": [target("BR", 2024, 60.0)],
 }
+ODD_STUDENTS = [student(1), student(1), student(1, 700.0), student(None, town=None, network=None)]
 EVOLUTION = [
     (101, "Estadual", 100.0, None, None, None, 0, 0, 0),
     (101, "Municipal", 33.33, 50.0, 50.0, 16.67, 0, 1, 1),
@@ -284,6 +285,27 @@ def test_a_restart_skips_finished_stages_and_ends_with_the_same_lake(
     assert_rows(inventory(lake), inventory(built).collect())
 
 
+@pytest.mark.parametrize("students, kept", [(ODD_STUDENTS, 3), ([], 0)])
+def test_a_run_does_not_count_the_cleaned_students_again(
+    lake, tmp_path, monkeypatch, count_reads, students, kept
+):
+    read = count_reads(STUDENTS.silver)
+    monkeypatch.setattr(gold, "build_layer", stop)
+    with pytest.raises(Stop):
+        run_batch(lake, write_deliveries(tmp_path / "csv", **COUNTRY | {"alunos": students}))
+    assert read.value == lake.read(silver.INTEGRATED).count() == kept
+    with pytest.raises(RowCountError):
+        silver.integrate_layer(lake, student_count=kept + 1)
+
+
+def test_a_restart_after_cleaning_counts_the_students_itself(lake, tmp_path):
+    tables = country_with(municipio=[result(101, 2024, 3, 53.0)])
+    deliveries = write_deliveries(tmp_path / "csv", **tables)
+    for _ in range(2):
+        with pytest.raises(FanOutError, match="11 rows into 13"):
+            run_batch(lake, deliveries, run_id="june")
+
+
 def test_gold_can_be_built_one_year_at_a_time(lake, tmp_path):
     silver.publish_clean(lake, write_extracts(tmp_path, **COUNTRY), SOURCE_TABLES, YEARS)
     silver.integrate_layer(lake)
